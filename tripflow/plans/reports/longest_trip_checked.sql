@@ -1,7 +1,7 @@
 SELECT
     vendorid AS vendor_id,
-    coalesce(max(km) FILTER (km <= 50 AND minutes >= 10), 0) AS distance_km,
-    coalesce(first(minutes ORDER BY km DESC, minutes) FILTER (km <= 50 AND minutes >= 10), 0) AS duration_min
+    CASE WHEN km <= 50 AND minutes >= 10 THEN km ELSE 0 END AS distance_km,
+    CASE WHEN km <= 50 AND minutes >= 10 THEN minutes ELSE 0 END AS duration_min
 FROM ($gps_measures)
 WHERE located AND in_range
-GROUP BY ALL
+QUALIFY row_number() OVER (PARTITION BY vendorid ORDER BY distance_km DESC, duration_min) = 1

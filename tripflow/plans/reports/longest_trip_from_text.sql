@@ -1,6 +1,6 @@
-WITH kept AS (
+WITH trips_gps AS (
     SELECT
-        fields[1] AS vendor_id,
+        fields[1] AS vendorid,
         CASE WHEN strftime(times[2], '%Y-%m-%d %H:%M:%S') = fields[2] THEN times[2] END AS tpep_pickup_datetime,
         CASE WHEN strftime(times[3], '%Y-%m-%d %H:%M:%S') = fields[3] THEN times[3] END AS tpep_dropoff_datetime,
         numbers[6] AS pickup_longitude, numbers[7] AS pickup_latitude,
@@ -10,9 +10,4 @@ WITH kept AS (
         AND 0 NOT IN (numbers[6], numbers[7], numbers[10], numbers[11])
         AND abs(numbers[6]) <= 180 AND abs(numbers[7]) <= 90 AND abs(numbers[10]) <= 180 AND abs(numbers[11]) <= 90
 )
-SELECT
-    vendor_id,
-    coalesce(max(km) FILTER (km <= 50 AND minutes >= 10), 0) AS distance_km,
-    coalesce(first(minutes ORDER BY km DESC, minutes) FILTER (km <= 50 AND minutes >= 10), 0) AS duration_min
-FROM (SELECT vendor_id, $haversine_km AS km, $trip_seconds / 60 AS minutes FROM kept)
-GROUP BY ALL
+$longest_trip_checked

@@ -20,8 +20,8 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
 
 
 def source_file_name() -> Column:
-    """The column ``file_name`` of a file scan."""
-    return F.col("_metadata.file_name").alias("file_name")
+    """The column ``file_name`` of a file scan. Spark escapes the name as in a URI, where + is no space."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def text_lines(scan: DataFrame) -> DataFrame:
