@@ -55,18 +55,19 @@ AMOUNTS = [Decimal(cents) / 100 for cents in range(-500, 20_000, 53)] + [Decimal
 
 @pytest.fixture(scope="module")
 def amount_store(spark, tmp_path_factory):
-    trips = frame(spark, TRIPS, [trip(total_amount=amount) for amount in AMOUNTS]).repartition(12)
+    trips = frame(spark, TRIPS, [trip(total_amount=amount) for amount in AMOUNTS]).repartition(2)
     folder = tmp_path_factory.mktemp("amounts")
-    return folder, store_by_amount(trips, str(folder), files=8)
+    return folder, store_by_amount(trips, str(folder))
 
 
 def test_statistics_let_a_search_skip_most_blocks(amount_store):
     folder, stored = amount_store
-    blocks = [pq.read_metadata(file).row_group(0) for file in data_files(folder)]
+    files = [pq.read_metadata(file) for file in data_files(folder)]
+    blocks = [file.row_group(index) for file in files for index in range(file.num_row_groups)]
     position = TRIPS.fieldNames().index("total_amount")
     to_read = [block for block in blocks if block.column(position).statistics.max > 180]
-    assert len(blocks) == 8 and len(to_read) == 1
-    assert max(block.num_rows for block in blocks) < 300
+    assert len(blocks) == 32 and len(to_read) == 2
+    assert max(block.num_rows for block in blocks) < 40
     assert "GreaterThan(total_amount,99.99)" in physical_plan(charged_over(stored, 99.999))
 
 

@@ -2,7 +2,8 @@
 
 Spark's casts accept more than a meter writes (``NaN``, ``7d``, a bare date) and refuse some of what
 it does write (``1.0`` as an integer), so each cast stands behind a pattern. Spaces around a number
-or a time are ignored.
+or a time are ignored. A reader takes the name of a string column and is written as SQL text, which
+builds a line's twenty fields many times faster than nested column calls do.
 """
 
 from pyspark.sql import Column
@@ -17,7 +18,6 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from tripflow.functions.common import ColumnOrName, as_column, is_finite
 from tripflow.schemas import MONEY
 
 _MANTISSA = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
@@ -26,58 +26,73 @@ _NUMBER = _MANTISSA + r"(?:[eE][+-]?+\d++)?"
 _DECIMAL = _MANTISSA + r"(?:[eE][+-]?+0*\d{1,4})?"
 _FINITE_NUMBER = r"[+-]?+\d{1,300}+(?:\.\d*+)?"
 _DIGITS = r"[+-]?+\d++"
+_WHOLE = _DIGITS + r"(?:\.0*+)?"
+# Numerals that have at most this many decimal places once written out, so that a decimal holds them exactly.
+_PLACES = 19
+_WITHIN_PLACES = (
+    r"[+-]?+(?=\.?\d)\d*+"
+    rf"(?:(?:\.\d{{0,{_PLACES}}}+0*+)?(?:[eE]\+?0*\d{{1,4}})?|(?:\.0*+)?[eE]-0*1?\d)"
+)
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _TIME_OF_DAY = rf"[ T]{_CLOCK}(?:\.\d{{1,6}})?"
 _DAY_OF_ANY_YEAR = r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"^ *+{pattern} *+\z")
+def _matches(field: str, pattern: str) -> str:
+    return rf"`{field}` RLIKE r'^ *+{pattern} *+\z'"
+
 
+def _cast_if(condition: str, field: str, type_name: str) -> Column:
+    return F.expr(f"CASE WHEN {condition} THEN try_cast(`{field}` AS {type_name}) END")
 
-def read_number(field: ColumnOrName) -> Column:
+
+def read_number(field: str) -> Column:
     """A finite decimal numeral such as ``7``, ``-1.50``, ``36.`` or ``2e3``, as a double."""
-    text = as_column(field)
-    number = text.try_cast("double")
-    readable = _matches(text, _FINITE_NUMBER) | (_matches(text, _NUMBER) & is_finite(number))
-    return F.when(readable, number)
+    return _cast_if(_is_number(field), field, "double")
+
+
+def is_number(field: str) -> Column:
+    """Whether ``read_number`` gives a value; quicker than reading it."""
+    return F.expr(_is_number(field))
+
+
+def _is_number(field: str) -> str:
+    in_range = f"abs(try_cast(`{field}` AS double)) < double('inf')"
+    return f"{_matches(field, _FINITE_NUMBER)} OR ({_matches(field, _NUMBER)} AND {in_range})"
 
 
-def read_digits(field: ColumnOrName) -> Column:
+def read_digits(field: str) -> Column:
     """An optional sign and digits only, as a 64-bit integer."""
-    text = as_column(field)
-    return F.when(_matches(text, _DIGITS), text.try_cast("long"))
+    return _cast_if(f"NOT contains(`{field}`, '.') AND {_matches(field, _DIGITS)}", field, "bigint")
 
 
-def read_integer(field: ColumnOrName, data_type: DataType | str = "long") -> Column:
+def read_integer(field: str, data_type: IntegerType | LongType) -> Column:
     """A number with a whole value that fits the type: ``1``, ``1.0`` or ``2e3``, but not ``1.5``."""
-    text = as_column(field)
-    exact = text.try_cast("decimal(38,19)")
-    whole = _matches(text, _DECIMAL) & (text.try_cast("double") % 1 == 0) & (exact % 1 == 0)
-    before_point = F.substring_index(text, ".", 1).try_cast(data_type)
-    return F.when(_matches(text, _DIGITS + r"(?:\.0*+)?"), before_point).when(whole, exact.try_cast(data_type))
+    written_out = f"try_cast(try_cast(`{field}` AS decimal(38, {_PLACES})) AS string)"
+    digits = f"""CASE
+        WHEN {_matches(field, _WHOLE)} THEN substring_index(`{field}`, '.', 1)
+        WHEN {_matches(field, _WITHIN_PLACES)} THEN replace({written_out}, '.{"0" * _PLACES}')
+    END"""
+    return F.expr(f"try_cast({digits} AS {data_type.simpleString()})")
 
 
-def read_money(field: ColumnOrName, data_type: DecimalType = MONEY) -> Column:
+def read_money(field: str, data_type: DecimalType = MONEY) -> Column:
     """A number taken to the nearest cent, halves away from zero, if it then fits the type."""
-    text = as_column(field)
-    return F.when(_matches(text, _DECIMAL), text.try_cast(data_type))
+    return _cast_if(_matches(field, _DECIMAL), field, data_type.simpleString())
 
 
-def read_time(field: ColumnOrName) -> Column:
+def read_time(field: str) -> Column:
     """A real ``yyyy-MM-dd HH:mm:ss``, with a space or ``T`` and up to six digits of fraction."""
-    text = as_column(field)
-    return F.when(_matches(text, _DATE + _TIME_OF_DAY), text.try_cast("timestamp_ntz"))
+    return _cast_if(_matches(field, _DATE + _TIME_OF_DAY), field, "timestamp_ntz")
 
 
-def read_strict_time(field: ColumnOrName) -> Column:
+def read_strict_time(field: str) -> Column:
     """A real time written exactly ``yyyy-MM-dd HH:mm:ss``: no ``T``, fraction or padding."""
-    text = as_column(field)
-    return F.when(text.rlike(rf"^{_DATE} {_CLOCK}\z"), text.try_cast("timestamp_ntz"))
+    return _cast_if(rf"`{field}` RLIKE r'^{_DATE} {_CLOCK}\z'", field, "timestamp_ntz")
 
 
-def read_as(field: ColumnOrName, data_type: DataType) -> Column:
+def read_as(field: str, data_type: DataType) -> Column:
     """Read a field as the type of its column. Text is kept as it is, unless it is empty."""
     match data_type:
         case StringType():

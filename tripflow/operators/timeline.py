@@ -82,7 +82,7 @@ def next_event_within(arrivals: DataFrame, events: DataFrame, key: str, horizon_
     firsts = events.groupBy(key, slot).agg(F.min("time").alias("time"))
     carried_back = firsts.select(*event_columns, (F.col("slot") - 1).alias("slot"))
 
-    later = Window.partitionBy(key, "slot").orderBy(F.desc("time")).rowsBetween(*_BEFORE_CURRENT)
+    later = Window.partitionBy("slot", key).orderBy(F.desc("time")).rowsBetween(*_BEFORE_CURRENT)
     in_time = F.col("next_time") <= F.col("time") + seconds_interval(horizon_seconds)
     return (
         instants.unionByName(carried_back)

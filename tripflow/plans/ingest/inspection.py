@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.fields import read_digits, read_number, read_time
+from tripflow.functions.fields import is_number, read_digits, read_time
 from tripflow.operators.joins import join_by_size
 from tripflow.schemas import TRIPS, TRIPS_EXTENDED, TRIPS_GPS
 from tripflow.sources.delimited import count_fields, split_at_commas
@@ -85,7 +85,7 @@ def _layout_name(header: str) -> Column:
 def _fitting_types(value: str) -> Column:
     return (
         F.when(read_digits(value).isNotNull(), _TYPE_BITS["integer"] | _TYPE_BITS["double"])
-        .when(read_number(value).isNotNull(), _TYPE_BITS["double"])
+        .when(is_number(value), _TYPE_BITS["double"])
         .when(read_time(value).isNotNull(), _TYPE_BITS["timestamp"])
         .otherwise(0)
     )

@@ -41,7 +41,7 @@ def run_night_trips(
     end_hour: int = NIGHT_END_HOUR,
 ) -> DataFrame:
     """Save each vendor's night pickups as CSV. Overwrites the run's folder."""
-    report = count_night_trips(read_trips(spark, trips_path), start_hour, end_hour)
+    report = count_night_trips(read_trips(spark, trips_path, ["vendorid", PICKUP_TIME]), start_hour, end_hour)
     folder = run_folder(spark, output_dir, "night_trips", run_id)
     return publish_csv(report, folder, ["vendor_id"], overwrite=True)
 
@@ -50,7 +50,7 @@ def run_monthly_trip_stats(
     spark: SparkSession, trips_path: str, output_dir: str, run_id: str | None = None
 ) -> DataFrame:
     """Save trip count and mean distance per month as CSV, by ascending month. Overwrites the run's folder."""
-    report = summarize_months(read_trips(spark, trips_path))
+    report = summarize_months(read_trips(spark, trips_path, [PICKUP_TIME, "trip_distance"]))
     folder = run_folder(spark, output_dir, "monthly_trip_stats", run_id)
     return publish_csv(report, folder, ["month_of_year"], overwrite=True)
 

@@ -16,6 +16,7 @@ from tripflow.sources.sinks import publish_csv, publish_tuples, run_folder
 from tripflow.sources.tables import load_table, read_gps_trips, table_path
 from tripflow.sources.workspace import scratch_folder
 
+_USED_COLUMNS = (PICKUP_TIME, *PICKUP_POINT)
 _HOUR_AFTER_FIRST_SPACE = r"^[^ ]*+ ([01]\d|2[0-3]):"
 
 
@@ -37,9 +38,10 @@ def mean_pickup_by_hour_text(lines: DataFrame) -> DataFrame:
     The hour is the two digits after the first space of the pickup time, kept as text, so a line
     with a damaged date still counts. Lines without such an hour or a pickup point are skipped.
     """
+    fields = text_fields(lines, TRIPS_GPS_LAYOUT, _USED_COLUMNS)
     hour = F.regexp_extract(PICKUP_TIME, _HOUR_AFTER_FIRST_SPACE, 1).alias("hour_of_day")
     pickup = F.struct(hour, *[read_number(name).alias(name) for name in PICKUP_POINT])
-    pickups = compute_once(text_fields(lines, TRIPS_GPS_LAYOUT), pickup=pickup).select("pickup.*")
+    pickups = compute_once(fields, pickup=pickup).select("pickup.*")
     located = pickups.where((F.col("hour_of_day") != "") & has_position(*PICKUP_POINT))
     return located.groupBy("hour_of_day").agg(*mean_pickup_point())
 
@@ -48,7 +50,7 @@ def run_hourly_centroid(
     spark: SparkSession, trips_gps_path: str, output_dir: str, run_id: str | None = None
 ) -> DataFrame:
     """Save the mean pickup point per hour as CSV, by ascending hour. Fails if the run's folder exists."""
-    report = mean_pickup_by_hour(read_gps_trips(spark, trips_gps_path))
+    report = mean_pickup_by_hour(read_gps_trips(spark, trips_gps_path, _USED_COLUMNS))
     return publish_csv(report, run_folder(spark, output_dir, "hourly_centroid", run_id), ["hour_of_day"])
 
 

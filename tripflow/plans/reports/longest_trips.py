@@ -29,6 +29,8 @@ from tripflow.sources.sinks import publish_csv, publish_tuples, run_folder
 from tripflow.sources.tables import load_table, read_gps_trips, table_path
 from tripflow.sources.workspace import scratch_folder
 
+_USED_COLUMNS = ("vendorid", PICKUP_TIME, DROPOFF_TIME, *END_POINTS)
+
 
 def measure_trips(trips_gps: DataFrame) -> DataFrame:
     """Vendor, ``distance_km``, ``duration_min`` and pickup time of the trips with both ends reported."""
@@ -89,7 +91,7 @@ def longest_in_text(lines: DataFrame) -> DataFrame:
     A line counts if each of its times has a space, and scores only if both are strictly formatted.
     """
     times = (PICKUP_TIME, DROPOFF_TIME)
-    fields = text_fields(lines, TRIPS_GPS_LAYOUT)
+    fields = text_fields(lines, TRIPS_GPS_LAYOUT, _USED_COLUMNS)
     timed = fields.where(F.col(PICKUP_TIME).contains(" ") & F.col(DROPOFF_TIME).contains(" "))
     trip = F.struct(
         "vendorid",
@@ -115,7 +117,7 @@ def run_longest_trip_with_ties(
     spark: SparkSession, trips_gps_path: str, output_dir: str, run_id: str | None = None
 ) -> DataFrame:
     """Save all of each vendor's longest trips as CSV. Fails if the run's folder exists."""
-    report = longest_with_ties(read_gps_trips(spark, trips_gps_path))
+    report = longest_with_ties(read_gps_trips(spark, trips_gps_path, _USED_COLUMNS))
     folder = run_folder(spark, output_dir, "longest_trip_with_ties", run_id)
     return publish_csv(report, folder, ["vendor_id", "duration_min"])
 
@@ -124,7 +126,7 @@ def run_longest_trip_bounded(
     spark: SparkSession, trips_gps_path: str, output_dir: str, run_id: str | None = None
 ) -> DataFrame:
     """Save one longest trip per vendor as CSV, by ascending vendor. Fails if the run's folder exists."""
-    report = longest_within_bounds(read_gps_trips(spark, trips_gps_path))
+    report = longest_within_bounds(read_gps_trips(spark, trips_gps_path, _USED_COLUMNS))
     return publish_csv(report, run_folder(spark, output_dir, "longest_trip_bounded", run_id), ["vendor_id"])
 
 

@@ -7,6 +7,7 @@ from tripflow.functions.common import ColumnOrName
 from tripflow.functions.trips import is_real_borough, sums_of
 from tripflow.operators.ranking import top_rows
 from tripflow.operators.zones import count_routes
+from tripflow.schemas import ROUTE
 from tripflow.sources.sinks import publish_csv, run_folder
 from tripflow.sources.tables import load_tables, read_trips, read_zones, table_path
 from tripflow.sources.workspace import scratch_folder
@@ -43,7 +44,7 @@ def run_intra_borough_trips(
     spark: SparkSession, trips_path: str, zones_path: str, output_dir: str, run_id: str | None = None
 ) -> DataFrame:
     """Save the trips within each borough as CSV, busiest first. Overwrites the run's folder."""
-    report = count_within_boroughs(read_trips(spark, trips_path), read_zones(spark, zones_path))
+    report = count_within_boroughs(read_trips(spark, trips_path, ROUTE), read_zones(spark, zones_path))
     folder = run_folder(spark, output_dir, "intra_borough_trips", run_id)
     return publish_csv(report, folder, [F.desc("total_trips"), "borough"], overwrite=True)
 
@@ -52,7 +53,7 @@ def run_zone_pair_flows(
     spark: SparkSession, trips_path: str, zones_path: str, output_dir: str, run_id: str | None = None
 ) -> DataFrame:
     """Save the trips of every pair of zones as CSV, busiest first. Overwrites the run's folder."""
-    report = count_zone_pairs(read_trips(spark, trips_path), read_zones(spark, zones_path))
+    report = count_zone_pairs(read_trips(spark, trips_path, ROUTE), read_zones(spark, zones_path))
     folder = run_folder(spark, output_dir, "zone_pair_flows", run_id)
     return publish_csv(report, folder, _busiest_pair_first(), overwrite=True)
 

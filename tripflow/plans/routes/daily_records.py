@@ -14,7 +14,7 @@ def longest_per_day(trips: DataFrame, k: int = 3) -> DataFrame:
     metered = trips.where(present(PICKUP_TIME) & is_positive("trip_distance")).select(
         vendor_id(), pickup_date(), pickup_time(), "trip_distance", "total_amount"
     )
-    longest = greatest_per_group(metered, ["vendor_id", "pickup_date"], "trip_distance", k)
+    longest = greatest_per_group(metered, ["pickup_date", "vendor_id"], "trip_distance", k)
     return longest.select("vendor_id", "pickup_date", "place", "pickup_time", "trip_distance", "total_amount")
 
 

@@ -1,5 +1,6 @@
 """Trips stored in order of the amount charged, so that a search by amount skips most of the data."""
 
+import math
 from decimal import ROUND_FLOOR, Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,20 +15,16 @@ _CENT = Decimal("0.01")
 _LARGEST_AMOUNT = (10**MONEY.precision - 1) * _CENT
 
 
-def store_by_amount(trips: DataFrame, store: str, files: int | None = None) -> DataFrame:
-    """Write all trips so that files, row groups and pages each cover a narrow range of ``total_amount``.
+def store_by_amount(trips: DataFrame, store: str, blocks_per_file: int = 16) -> DataFrame:
+    """Write all trips so that each Parquet row group and page covers a narrow range of ``total_amount``.
 
-    A common amount, such as a flat fare, is divided among files by where its rows came from. The
-    default number of files is the session's number of shuffle partitions. Returns the stored table.
+    Every task sorts its own rows and cuts them into up to ``blocks_per_file`` row groups. A search
+    has to open each file's footer in any case, so this lets it skip nearly as much as one global
+    order would, with no shuffle and no trouble from a common amount. Returns the stored table.
     """
-    files = files or int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    clustered = (
-        trips.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(files, "total_amount", "origin")
-        .drop("origin")
-        .sortWithinPartitions("total_amount")
-    )
-    return write_table(clustered, store)
+    largest_file = trips.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 1
+    options = {"parquet.block.row.count.limit": math.ceil(largest_file / blocks_per_file)}
+    return write_table(trips.sortWithinPartitions("total_amount"), store, options=options)
 
 
 def charged_over(trips: DataFrame, threshold: Decimal | float) -> DataFrame:

@@ -1,10 +1,12 @@
 """Trips stored in one folder per pickup month, so that a month can be read or replaced on its own."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tripflow.functions.times import month_label
+from tripflow.functions.times import month_label, midnight
 from tripflow.functions.trips import total_revenue
 from tripflow.schemas import PICKUP_TIME, TRIPS_EXTENDED
 from tripflow.sources.sinks import read_table, replace_folders, spread_over_folders, write_table
@@ -30,10 +32,19 @@ def replace_month(trips: DataFrame, store: str, month: str) -> None:
 
     Their other rows are left out on purpose: a stray clock must not wipe out another month.
     """
-    delivered = with_month(trips).where(F.col(MONTH) == month)
+    delivered = with_month(trips.where(_picked_up_in(month)))
     replace_folders(spread_over_folders(delivered, [MONTH]), store, [MONTH])
 
 
+def _picked_up_in(month: str) -> Column:
+    """A range of times rather than a test of the label, so that the scan can skip other months."""
+    time = F.col(PICKUP_TIME)
+    if month == NO_MONTH:
+        return time.isNull()
+    start = midnight(date.fromisoformat(f"{month}-01"))
+    return (time >= start) & (time < start + F.expr("INTERVAL 1 MONTH"))
+
+
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The stored trips. A filter on ``pickup_month`` reads only the folders it names."""
     return read_table(spark, store, StructType([*TRIPS_EXTENDED, StructField(MONTH, StringType())]))

@@ -4,6 +4,8 @@
 sets aside each line that does not fit. Neither ever fails on bad text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,26 +36,34 @@ def data_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     return lines.where(~F.col("line_text").rlike(rf"^(?: *+\z|{first_heading}(?:,|\z))"))
 
 
-def text_fields(lines: DataFrame, layout: Layout) -> DataFrame:
-    """The data lines, with one string column added for each column of the layout.
+def text_fields(lines: DataFrame, layout: Layout, columns: Sequence[str] | None = None) -> DataFrame:
+    """The data lines, with a string column added for each of the layout's columns, or the given ones.
 
     A field that the line lacks is null, and surplus fields are ignored.
     """
-    lines = data_lines(lines, layout)
+    lines, columns = data_lines(lines, layout), columns or layout.columns
     if layout.quoted:
         strings = ", ".join(f"{name} string" for name in layout.columns)
-        record = F.from_csv("line_text", strings, {"escape": '"'})
-        return compute_once(lines, record=record).select(*lines.columns, "record.*")
-    fields = [F.get("fields", position).alias(name) for position, name in enumerate(layout.columns)]
-    return compute_once(lines, fields=split_at_commas()).select(*lines.columns, *fields)
+        fields = F.from_csv("line_text", strings, {"escape": '"'})
+        picked = [f"fields.{name}" for name in columns]
+    else:
+        positions = {name: layout.columns.index(name) for name in columns}
+        fields = F.split("line_text", ",", max(positions.values()) + 2)
+        picked = [f"get(fields, {position}) AS {name}" for name, position in positions.items()]
+    return compute_once(lines, fields=fields).selectExpr(*lines.columns, *picked)
 
 
-def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+def parse_lines(lines: DataFrame, layout: Layout, columns: Sequence[str] | None = None) -> DataFrame:
     """The data lines, with the layout's typed columns in place of ``line_text``.
 
-    Missing, empty and unreadable fields are null. Only the columns a query uses are converted.
+    Missing, empty and unreadable fields are null. Only the columns that a query uses are converted.
+    Naming them is quicker still: lines are split no further than needed, and filters convert nothing twice.
     """
-    return text_fields(lines, layout).select(*_origin(lines), *_typed_fields(layout))
+    fields = text_fields(lines, layout, columns)
+    if columns is None:
+        return fields.select(*_origin(lines), *_typed_fields(layout, layout.columns))
+    typed = F.struct(*_typed_fields(layout, columns))
+    return compute_once(fields, typed=typed).select(*_origin(lines), "typed.*")
 
 
 def sort_out_lines(lines: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
@@ -65,36 +75,34 @@ def sort_out_lines(lines: DataFrame, layout: Layout) -> tuple[DataFrame, DataFra
     """
     if layout.quoted:
         raise ValueError(f"lines of the quoted layout {layout.name!r} cannot be checked by comma count")
-    origin = _origin(lines)
-    typed = F.struct(*_typed_fields(layout))
+    typed = F.struct(*_typed_fields(layout, layout.columns))
+    unreadable = [f"WHEN typed.{name} IS NULL AND {name} != '' THEN '{name}'" for name in layout.columns]
+    bad_column = F.expr(f"CASE {' '.join(unreadable)} END")
     fits = F.col("field_count").between(len(layout.required_columns), len(layout.columns))
-    bad_column = F.coalesce(
-        *[F.when(F.isnull(f"typed.{name}") & (F.col(name) != ""), name) for name in layout.columns]
-    )
-    reason = F.when(~fits, WRONG_FIELD_COUNT).when(bad_column.isNotNull(), BAD_VALUE)
+    is_good = fits & F.isnull("bad_column")
 
-    def read(candidates: DataFrame) -> DataFrame:
-        return compute_once(text_fields(candidates, layout), typed=typed, field_count=count_fields())
+    def check(candidates: DataFrame) -> DataFrame:
+        converted = compute_once(text_fields(candidates, layout), typed=typed)
+        return compute_once(converted, bad_column=bad_column, field_count=count_fields())
 
-    accepted = read(lines).where(reason.isNull()).select(*origin, "typed.*")
+    accepted = check(lines).where(is_good).select(*_origin(lines), "typed.*")
     # One pattern clears nearly every line, so finding the rejects does not convert them all again.
-    unusual = lines.where(~F.col("line_text").rlike(_everyday_line(layout)))
-    rejected = read(unusual).select(
-        *origin,
-        reason.alias("reason"),
-        F.when(fits, bad_column).alias("bad_column"),
+    faulty = check(lines.where(~F.col("line_text").rlike(_everyday_line(layout)))).where(~is_good)
+    return accepted, faulty.select(
+        *_origin(lines),
+        F.when(fits, BAD_VALUE).otherwise(WRONG_FIELD_COUNT).alias("reason"),
+        F.when(fits, F.col("bad_column")).alias("bad_column"),
         "field_count",
         "line_text",
     )
-    return accepted, rejected.where(F.isnotnull("reason"))
 
 
 def _origin(lines: DataFrame) -> list[str]:
     return [name for name in lines.columns if name != "line_text"]
 
 
-def _typed_fields(layout: Layout) -> list[Column]:
-    return [read_as(field.name, field.dataType).alias(field.name) for field in layout.schema]
+def _typed_fields(layout: Layout, columns: Sequence[str]) -> list[Column]:
+    return [read_as(name, layout.schema[name].dataType).alias(name) for name in columns]
 
 
 def _everyday_line(layout: Layout) -> str:

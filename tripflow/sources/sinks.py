@@ -1,7 +1,7 @@
 """Write Parquet tables, and deliver reports as single files in per-run folders."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -40,16 +40,18 @@ def _writer(table: DataFrame, overwrite: bool) -> DataFrameWriter:
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
-def write_table(table: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    table: DataFrame, folder: str, partition_by: Sequence[str] = (), options: Mapping | None = None
+) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return it as stored."""
-    writer = _writer(table, overwrite=True).option("partitionOverwriteMode", "static")
+    writer = _writer(table, overwrite=True).options(partitionOverwriteMode="static", **(options or {}))
     writer.parquet(folder, partitionBy=list(partition_by))
     return read_table(table.sparkSession, folder, table.schema)
 
 
 def replace_folders(table: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions of a Parquet table for which there are new rows, and no others."""
-    writer = _writer(table, overwrite=True).option("partitionOverwriteMode", "dynamic")
+    writer = _writer(table, overwrite=True).options(partitionOverwriteMode="dynamic")
     writer.parquet(folder, partitionBy=list(partition_by))
 
 

@@ -1,9 +1,12 @@
 """Read trips and zones from a data folder, or from any Parquet or CSV source."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
+from tripflow.functions.common import ColumnOrName
 from tripflow.functions.fields import read_as
 from tripflow.schemas import TABLE_SCHEMAS, TRIPS_GPS_LAYOUT, TRIPS_LAYOUT, ZONES_LAYOUT, Layout
 from tripflow.sources.delimited import parse_lines
@@ -29,14 +32,14 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [load_table(spark, data_dir, name) for name in names]
 
 
-def read_trips(spark: SparkSession, path: str) -> DataFrame:
+def read_trips(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Zone-coded trips from any source that ``read_source`` accepts."""
-    return read_source(spark, path, TRIPS_LAYOUT)
+    return read_source(spark, path, TRIPS_LAYOUT, columns)
 
 
-def read_gps_trips(spark: SparkSession, path: str) -> DataFrame:
+def read_gps_trips(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Coordinate trips from any source that ``read_source`` accepts."""
-    return read_source(spark, path, TRIPS_GPS_LAYOUT)
+    return read_source(spark, path, TRIPS_GPS_LAYOUT, columns)
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
@@ -44,10 +47,13 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
     return read_source(spark, path, ZONES_LAYOUT)
 
 
-def read_source(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+def read_source(
+    spark: SparkSession, path: str, layout: Layout, columns: Sequence[str] | None = None
+) -> DataFrame:
     """The layout's typed columns from a Parquet table, CSV files or a line table of CSV text.
 
     The content decides which it is, not the name. The path may be a file, a folder or a glob.
+    Naming the ``columns`` that a job needs speeds up the reading of CSV text.
     """
     sample = first_data_file(spark, path)
     if sample and is_parquet_file(spark, sample):
@@ -57,8 +63,8 @@ def read_source(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
             _refuse_other_layout(spark, sample, layout)
         table = text_lines(spark.read.text(path))
     if "line_text" in table.columns:
-        return parse_lines(table.select("line_text"), layout)
-    return normalize(table, layout)
+        return parse_lines(table.select("line_text"), layout, columns)
+    return normalize(table, layout).select(*(columns or ["*"]))
 
 
 def read_headed_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
@@ -75,15 +81,15 @@ def normalize(table: DataFrame, layout: Layout) -> DataFrame:
     missing = [name for name in layout.required_columns if name not in found]
     if missing:
         raise ValueError(f"not a {layout.name} table: it lacks {', '.join(missing)}")
-    columns = []
-    for wanted in layout.schema:
-        if field := found.get(wanted.name):
-            value = F.col(field.name)
-            if field.dataType != wanted.dataType:
-                is_text = field.dataType == StringType()
-                value = read_as(value, wanted.dataType) if is_text else value.try_cast(wanted.dataType)
-            columns.append(value.alias(wanted.name))
-    return table.select(*columns)
+    return table.select(*[_converted(found[field.name], field) for field in layout.schema if field.name in found])
+
+
+def _converted(stored: StructField, wanted: StructField) -> ColumnOrName:
+    if stored.dataType == wanted.dataType:
+        return wanted.name if stored.name == wanted.name else F.col(stored.name).alias(wanted.name)
+    if stored.dataType == StringType():
+        return read_as(stored.name, wanted.dataType).alias(wanted.name)
+    return F.col(stored.name).try_cast(wanted.dataType).alias(wanted.name)
 
 
 def _column_name(heading: str) -> str:
