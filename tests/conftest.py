@@ -13,6 +13,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # A zone with daylight saving, so that a result that depends on the zone shows up as wrong.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -167,9 +167,9 @@ def _sorted(table: pa.Table) -> pa.Table:
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 
-def physical_plan(table: DataFrame) -> str:
-    """The plan that Spark chooses before it adapts anything at run time, in full detail."""
-    return table.sparkSession._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
+def physical_plan(table: DataFrame, mode: str = "formatted") -> str:
+    """The plan that Spark chooses before it adapts anything at run time, as ``explain`` prints it."""
+    return table.sparkSession._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), mode)
 
 
 def great_circle_km(lon1: float, lat1: float, lon2: float, lat2: float) -> float:

@@ -117,8 +117,8 @@ def test_each_file_is_loaded_once(spark, tmp_path, monkeypatch, names_in_filter)
 def test_a_stopped_load_neither_loses_nor_doubles_a_file(spark, tmp_path, monkeypatch, stopped_in):
     source, target = write_lines(tmp_path / "a.csv", GPS_LINES), tmp_path / "out"
 
-    def write_then_stop(table, folder):
-        write_table(table, folder)
+    def write_then_stop(table, folder, **options):
+        write_table(table, folder, **options)
         if folder.endswith(f"{stopped_in}/load_run=1"):
             (target / stopped_in / "load_run=1" / "_SUCCESS").unlink()
             raise InterruptedError

@@ -21,7 +21,7 @@ from tripflow.operators.joins import (
 )
 from tripflow.operators.quantiles import lower_median, percentiles, table_medians
 from tripflow.operators.ranking import greatest_per_group, top_per_group, top_rows
-from tripflow.operators.timeline import daily_peak_overlap, merge_spells, next_event_within, short_spells
+from tripflow.operators.timeline import daily_peak_overlap, merge_spells, next_event, short_spells
 
 FACTS = [(key, number % 3) for number, key in enumerate([1] * 40 + [2, 2, 3, 9, None])]
 LOOKUP = [(1, "one"), (2, "two"), (2, "twice"), (4, "unused"), (None, "no key")]
@@ -144,17 +144,18 @@ def test_peak_overlap_counts_what_is_open_at_each_instant(spark):
     assert bag(found.select("date", "peak", "time")) == bag((day, *peak) for day, peak in peaks.items())
 
 
-@pytest.mark.parametrize("horizon", [900, 3600, 5000])
-def test_next_event_is_strictly_later_and_within_the_horizon(spark, horizon):
+@pytest.mark.parametrize("crowded", [0, 3, 1000])
+def test_the_next_event_is_the_earliest_strictly_later_one_at_any_slot_length(spark, crowded):
     dice = random.Random(5)
     arrivals = [(dice.choice([1, 1, 2, 3]), moment) for moment in some_times(dice, 300, 150)]
     events = [(dice.choice([1, 1, 2]), moment) for moment in some_times(dice, 70, 150)]
     expected = []
     for (key, moment), count in bag(arrivals).items():
-        later = [other for own, other in events if own == key and moment < other <= moment + timedelta(seconds=horizon)]
-        expected.append((key, moment, count, min(later, default=None)))
+        later = [other for own, other in events if own == key and other > moment]
+        expected.append((key, moment, min(later, default=None), count))
     tables = [frame(spark, "key long, time timestamp_ntz", side) for side in (arrivals, events)]
-    assert bag(next_event_within(*tables, "key", horizon)) == bag(expected)
+    matched = next_event(*tables, "key", crowded).groupBy("key", "time", "next_time").sum("arrivals")
+    assert bag(matched) == bag(expected)
 
 
 def test_spells_break_only_at_longer_gaps_however_they_are_batched(spark):

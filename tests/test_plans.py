@@ -10,6 +10,8 @@ from tripflow.plans.quality import billing, plausibility
 from tripflow.plans.reports import calendar_counts, centroids, extracts, longest_trips, revenue, zone_traffic
 from tripflow.plans.revenue import breakdowns
 from tripflow.plans.routes import daily_records, travel_times
+from tripflow.schemas import TRIPS_GPS_LAYOUT, TRIPS_LAYOUT
+from tripflow.sources.delimited import parse_lines, sort_out_lines
 from tripflow.sources.tables import load_tables, read_trips
 
 ENDS = "pickup_longitude pickup_latitude dropoff_longitude dropoff_latitude"
@@ -85,3 +87,13 @@ def test_a_report_on_csv_splits_each_line_once_and_converts_only_its_own_fields(
     trips = read_trips(spark, str(data_root / "sf0.001" / "trips_csv.parquet"))
     plan = physical_plan(calendar_counts.count_night_trips(trips))
     assert plan.count("split(") == 1 and "decimal(12,2)" not in plan
+
+
+@pytest.mark.parametrize("layout", [TRIPS_LAYOUT, TRIPS_GPS_LAYOUT], ids=lambda layout: layout.name)
+def test_the_code_that_converts_a_line_is_small_enough_to_be_compiled(spark, set_conf, data_root, layout):
+    """The JVM only interprets methods over 8000 bytes, which makes a conversion three times slower."""
+    set_conf("spark.sql.adaptive.enabled", False)
+    (lines,) = load_tables(spark, str(data_root / "sf0.001"), f"{layout.name}_csv")
+    for table in (parse_lines(lines, layout), *sort_out_lines(lines, layout)):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", physical_plan(table, "codegen"))
+        assert max(map(int, sizes)) < 8000

@@ -56,7 +56,7 @@ AMOUNTS = [Decimal(cents) / 100 for cents in range(-500, 20_000, 53)] + [Decimal
 @pytest.fixture(scope="module")
 def amount_store(spark, tmp_path_factory):
     trips = frame(spark, TRIPS, [trip(total_amount=amount) for amount in AMOUNTS]).repartition(2)
-    folder = tmp_path_factory.mktemp("amounts")
+    folder = tmp_path_factory.mktemp("store") / "by_amount"
     return folder, store_by_amount(trips, str(folder))
 
 

@@ -17,6 +17,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     spark = build_session(f"tripflow {options.name}", options.master, dict(options.conf))
     result = options.job(spark, **{name: getattr(options, name) for name in _parameters(options.job)})
+    if options.explain:
+        result.explain("formatted")
     if options.save:
         result.write.parquet(options.save)
         result = spark.read.parquet(options.save)
@@ -54,6 +56,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
         "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )
     general.add_argument("--rows", type=int, default=20, help="how many rows to print (default: 20)")
+    general.add_argument("--explain", action="store_true", help="print the plan of the returned result first")
     general.add_argument("--save", metavar="PATH", help="also write the whole result to a new Parquet folder")
 
 

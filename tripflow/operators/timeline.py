@@ -1,16 +1,18 @@
 """Operators that walk through time in order.
 
-Each one first collapses its rows to instants or time slots, and only then sorts. A window therefore
-holds at most what the clock allows, whatever the number of rows behind it.
+None of them sorts all the rows of a day or a key in one place. They cut time into short slots, work
+within each slot, and link the slots through one summary row apiece.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import calendar_date, seconds_interval, wall_seconds
+from tripflow.sources.workspace import checkpoint
 
 _UP_TO_CURRENT = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE_CURRENT = (Window.unboundedPreceding, -1)
+_CROWDED_SLOT_ROWS = 500_000
 
 
 def _slot(time: str, seconds: int) -> Column:
@@ -60,35 +62,42 @@ def _first_highest() -> tuple[Column, Column]:
     return (-best["depth"]).alias("level"), best["time"].alias("time")
 
 
-def next_event_within(arrivals: DataFrame, events: DataFrame, key: str, horizon_seconds: int) -> DataFrame:
-    """A forward as-of join of two tables with the columns ``key`` and ``time``.
+def next_event(arrivals: DataFrame, events: DataFrame, key: str, crowded: int = _CROWDED_SLOT_ROWS) -> DataFrame:
+    """A forward as-of join of two tables with the columns ``key`` and ``time``, neither of them null.
 
-    Gives one row per distinct key and time of ``arrivals``, with their number in ``arrivals``, and
-    in ``next_time`` the key's earliest strictly later event, or null if none is within the horizon.
+    Gives each arrival the ``next_time`` of its key's earliest strictly later event, or null. Equal
+    arrivals may come back as one row; ``arrivals`` says how many a row stands for.
 
-    Time is cut into slots as long as the horizon. A match then lies in the arrival's own slot or is
-    the first event of the next one, which is the only row that gets copied.
+    Each hour of a key is matched on its own, after it has been told the first event that follows
+    it. If one holds more than ``crowded`` rows, equal times are collapsed and the slots made shorter.
     """
-    slot = _slot("time", horizon_seconds).alias("slot")
-    events = events.where(F.isnotnull("time"))
-    event_columns = [key, "time", F.lit(0).alias("arrivals"), F.lit(True).alias("is_event")]
-    instants = (
-        arrivals.select(key, "time", F.lit(1).alias("arrivals"), F.lit(False).alias("is_event"))
-        .unionByName(events.select(*event_columns))
-        .groupBy(key, "time")
-        .agg(F.sum("arrivals").alias("arrivals"), F.max("is_event").alias("is_event"))
-        .select("*", slot)
-    )
-    firsts = events.groupBy(key, slot).agg(F.min("time").alias("time"))
-    carried_back = firsts.select(*event_columns, (F.col("slot") - 1).alias("slot"))
 
-    later = Window.partitionBy("slot", key).orderBy(F.desc("time")).rowsBetween(*_BEFORE_CURRENT)
-    in_time = F.col("next_time") <= F.col("time") + seconds_interval(horizon_seconds)
+    def tagged(table: DataFrame, is_event: bool) -> DataFrame:
+        return table.withColumns({"is_event": F.lit(is_event), "arrivals": F.lit(int(not is_event))})
+
+    def summarize(seconds: int) -> DataFrame:
+        slots = moments.groupBy(key, _slot("time", seconds).alias("slot"))
+        return slots.agg(first_event.alias("first_event"), F.count("*").alias("rows"))
+
+    moments = tagged(arrivals.select(key, "time"), False).union(tagged(events.select(key, "time"), True))
+    first_event = F.min(F.when(F.col("is_event"), F.col("time")))
+    slot_seconds = 3600
+    slots = checkpoint(summarize(slot_seconds))
+    fullest = slots.agg(F.max("rows")).first()[0] or 0
+    if fullest > crowded:
+        slot_seconds = max(1, slot_seconds * crowded // fullest)
+        slots = summarize(slot_seconds)
+        moments = moments.groupBy(key, "time", "is_event").agg(F.sum("arrivals").alias("arrivals"))
+
+    later_slots = Window.partitionBy(key).orderBy(F.desc("slot")).rowsBetween(*_BEFORE_CURRENT)
+    following = slots.select(key, "slot", F.min("first_event").over(later_slots).alias("time")).dropna()
+    later_rows = Window.partitionBy("slot", key).orderBy(F.desc("time"), "is_event").rowsBetween(*_BEFORE_CURRENT)
     return (
-        instants.unionByName(carried_back)
-        .withColumn("next_time", F.min(F.when(F.col("is_event"), F.col("time"))).over(later))
-        .where(F.col("arrivals") > 0)
-        .select(key, "time", "arrivals", F.when(in_time, F.col("next_time")).alias("next_time"))
+        moments.withColumn("slot", _slot("time", slot_seconds))
+        .unionByName(tagged(following, True))
+        .withColumn("next_time", first_event.over(later_rows))
+        .where(~F.col("is_event"))
+        .select(key, "time", "arrivals", "next_time")
     )
 
 

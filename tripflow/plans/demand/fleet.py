@@ -7,7 +7,7 @@ from tripflow.functions.common import present
 from tripflow.functions.times import seconds_interval
 from tripflow.functions.trips import MAX_TRIP_MINUTES, pickup_date, valid_ends
 from tripflow.operators.proximity import RIDE, Reach, rides_with_partner
-from tripflow.operators.timeline import daily_peak_overlap, next_event_within
+from tripflow.operators.timeline import daily_peak_overlap, next_event
 from tripflow.schemas import DROPOFF_KEY, DROPOFF_TIME, PICKUP_KEY, PICKUP_TIME
 from tripflow.sources.tables import load_table
 
@@ -33,14 +33,15 @@ def waits_after_dropoff(trips: DataFrame, max_wait_minutes: int = 60) -> DataFra
         return trips.where(present(key, time)).select(F.col(key).alias("location_id"), F.col(time).alias("time"))
 
     dropoffs, pickups = ends(DROPOFF_KEY, DROPOFF_TIME), ends(PICKUP_KEY, PICKUP_TIME)
-    matched = next_event_within(dropoffs, pickups, "location_id", max_wait_minutes * 60)
+    in_time = F.col("next_time") <= F.col("time") + seconds_interval(max_wait_minutes * 60)
     # A cast gives an interval's whole seconds, so it is stretched first to keep the microseconds.
-    wait_minutes = ((F.col("next_time") - F.col("time")) * 1_000_000).cast("long") / 60e6
-    served = F.sum(F.when(present("next_time"), F.col("arrivals")).otherwise(0))
-    return matched.groupBy("location_id").agg(
+    minutes = ((F.col("next_time") - F.col("time")) * 1_000_000).cast("long") / 60e6
+    waits = next_event(dropoffs, pickups, "location_id").withColumn("wait", F.when(in_time, minutes))
+    served = F.sum(F.when(present("wait"), F.col("arrivals")).otherwise(0))
+    return waits.groupBy("location_id").agg(
         F.sum("arrivals").alias("dropoffs"),
         served.alias("served_dropoffs"),
-        F.try_divide(F.sum(wait_minutes * F.col("arrivals")), served).alias("avg_wait_min"),
+        F.try_divide(F.sum(F.col("wait") * F.col("arrivals")), served).alias("avg_wait_min"),
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tripflow.plans.reports.calendar_counts import run_night_trips
 from tripflow.plans.reports.zone_traffic import run_intra_borough_trips, run_zone_pair_flows
 from tripflow.schemas import TRIPS_GPS_LAYOUT, TRIPS_LAYOUT, ZONES_LAYOUT, Layout
+from tripflow.sources.lines import read_numbered_lines
 from tripflow.sources.sinks import is_finished, read_csv_report, run_folder, spread_over_folders, write_table
 from tripflow.sources.tables import read_source, table_path
 from tripflow.sources.workspace import scratch_folder
@@ -22,7 +23,7 @@ def convert(
     Nothing is cleaned: a field that cannot be read is stored as null. Returns the stored table.
     """
     rows = spread_over_folders(read_source(spark, source_path, layout), partition_by)
-    return write_table(rows, target, partition_by)
+    return write_table(rows, target, partition_by, overwrite=True)
 
 
 def count_nulls(table: DataFrame) -> DataFrame:
@@ -59,21 +60,33 @@ def run_convert_and_run_reports(
         if not is_finished(spark, table):
             convert(spark, source, table, layout)
 
-    def report(name: str, job: str, run: Callable, tables: list[str], labels: str) -> DataFrame:
+    def finished_report(job: str, run: Callable, tables: Sequence[str], schema: str) -> DataFrame:
         folder = run_folder(spark, output_dir, job, run_id)
         if not is_finished(spark, folder):
             run(spark, *tables, output_dir, run_id)
-        return read_csv_report(spark, folder, f"{labels}, total_trips long").withColumn("report", F.lit(name))
-
-    reports = [
-        report("night", "night_trips", run_night_trips, [trips], "label string"),
-        report("intra_borough", "intra_borough_trips", run_intra_borough_trips, [trips, zones], "label string"),
-        report(
-            "zone_pairs", "zone_pair_flows", run_zone_pair_flows, [trips, zones], "label string, second_label string"
-        ),
-    ]
-    combined = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), reports)
-    return combined.select("report", "label", "second_label", "total_trips")
+        return read_csv_report(spark, folder, schema)
+
+    night = finished_report("night_trips", run_night_trips, [trips], "vendor_id string, night_trips long")
+    boroughs = finished_report(
+        "intra_borough_trips", run_intra_borough_trips, [trips, zones], "borough string, total_trips long"
+    )
+    pairs = finished_report(
+        "zone_pair_flows",
+        run_zone_pair_flows,
+        [trips, zones],
+        "pickup_zone string, dropoff_zone string, total_trips long",
+    )
+    return (
+        pairs.select(F.lit("zone_pairs"), "*")
+        .union(boroughs.select(F.lit("intra_borough"), "borough", F.lit(None), "total_trips"))
+        .union(night.select(F.lit("night"), "vendor_id", F.lit(None), "night_trips"))
+        .toDF("report", "label", "second_label", "total_trips")
+    )
+
+
+def run_archive_lines(spark: SparkSession, source_path: str, target_dir: str) -> DataFrame:
+    """Store text files as a new line table, so that later jobs need not number their lines again."""
+    return write_table(read_numbered_lines(spark, source_path), target_dir)
 
 
 def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,8 +52,8 @@ class FileLoader:
         records = parse_lines(lines.select("file_name", "line_text").where(whole), self._layout)
 
         run = f"{_RUN_PREFIX}{self._finished_runs() + 1}"
-        write_table(records, child(self._records, run))
-        write_table(new_files, child(self._ledger, run))
+        write_table(records, child(self._records, run), overwrite=True)
+        write_table(new_files, child(self._ledger, run), overwrite=True)
         return count
 
     def loaded_files(self) -> DataFrame:

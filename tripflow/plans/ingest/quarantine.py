@@ -21,8 +21,8 @@ def load_strictly(lines: DataFrame, layout: Layout, target_dir: str) -> tuple[Da
     and line number. Earlier tables are overwritten.
     """
     accepted, rejected = sort_out_lines(lines, layout)
-    stored = write_table(accepted, child(target_dir, ACCEPTED))
-    return stored, write_table(rejected, child(target_dir, QUARANTINE))
+    stored = write_table(accepted, child(target_dir, ACCEPTED), overwrite=True)
+    return stored, write_table(rejected, child(target_dir, QUARANTINE), overwrite=True)
 
 
 def run_normalize_trips_csv(spark: SparkSession, trips_path: str, target_dir: str) -> DataFrame:

@@ -21,8 +21,7 @@ from tripflow.sources.workspace import checkpoint
 _FEATURES = ["vendorid", PICKUP_KEY, "pickup_borough", "passenger_count", "hour", "fare_band"]
 _FARE_BANDS_PER_LOG = 3
 _HASHED_FEATURES = 1 << 14
-# The ridge penalty, in trips: a category with few of them stays close to no effect.
-_PRIOR_TRIPS = 8.0
+_RIDGE_PENALTY = 0.01
 
 
 def labelled_trips(trips: DataFrame) -> DataFrame:
@@ -39,15 +38,12 @@ def fit_tip_model(trips: DataFrame, zones: DataFrame) -> PipelineModel | None:
     """
     label = F.col("generous").cast("double").alias("label")
     groups = checkpoint(_with_features(trips, zones).groupBy(*_FEATURES, label).agg(F.count("*").alias("trips")))
-    total = groups.agg(F.sum("trips")).first()[0]
-    if not total:
+    if groups.isEmpty():
         return None
     hasher = FeatureHasher(
         inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES
     )
-    regression = LogisticRegression(
-        family="binomial", weightCol="trips", regParam=_PRIOR_TRIPS / total, standardization=False, tol=1e-5
-    )
+    regression = LogisticRegression(family="binomial", weightCol="trips", regParam=_RIDGE_PENALTY, tol=1e-4)
     return Pipeline(stages=[hasher, regression]).fit(groups)
 
 

@@ -75,7 +75,7 @@ def find_orphan_keys(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def run_validate_trips(spark: SparkSession, trips_path: str, zones_path: str, target_dir: str) -> DataFrame:
-    """Split trips into the tables ``valid`` and ``quarantine`` under a folder, and count failures per rule."""
+    """Split trips into the new tables ``valid`` and ``quarantine`` under a folder, and count failures per rule."""
     valid, failing = split_by_rules(read_trips(spark, trips_path), read_zones(spark, zones_path))
     return count_failures(
         write_table(valid, child(target_dir, "valid")), write_table(failing, child(target_dir, "quarantine"))

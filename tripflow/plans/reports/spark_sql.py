@@ -62,11 +62,10 @@ STATEMENTS = {
 }
 
 
-def register_views(spark: SparkSession, **tables: DataFrame) -> None:
-    """Make each table a temporary view under its argument name, and register the trip functions."""
+def register_views(**tables: DataFrame) -> None:
+    """Make each table a temporary view under its argument name."""
     for name, table in tables.items():
         table.createOrReplaceTempView(name)
-    register_functions(spark)
 
 
 def run_sql(
@@ -82,17 +81,19 @@ def run_sql(
         "trips_gps": (read_gps_trips, trips_gps_path),
         "zones": (read_zones, zones_path),
     }
-    register_views(spark, **{name: read(spark, path) for name, (read, path) in sources.items() if path})
+    register_views(**{name: read(spark, path) for name, (read, path) in sources.items() if path})
+    register_functions(spark)
     return spark.sql(STATEMENTS.get(statement, statement))
 
 
 def _query(spark: SparkSession, data_dir: str, statement: str, *tables: str) -> DataFrame:
-    register_views(spark, **{name: load_table(spark, data_dir, name) for name in tables})
+    register_views(**{name: load_table(spark, data_dir, name) for name in tables})
     return spark.sql(statement)
 
 
 def sql_longest_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``longest_trip_bounded``, from SQL that calls the distance by name."""
+    register_functions(spark)
     return _query(spark, data_dir, LONGEST_TRIP_BOUNDED, "trips_gps")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.schemas import MONEY
+from tripflow.sources.filesystem import child
 from tripflow.sources.sinks import write_table
 from tripflow.sources.tables import read_trips, table_path
 from tripflow.sources.workspace import scratch_folder
@@ -42,10 +43,11 @@ def charged_over(trips: DataFrame, threshold: Decimal | float) -> DataFrame:
 def run_high_amount_scan(
     spark: SparkSession, trips_path: str, target_dir: str, threshold: float = 100
 ) -> DataFrame:
-    """Store trips in order of amount, and fetch from the store those charged over the threshold."""
+    """Store trips by amount in a new folder, and fetch from it those charged over the threshold."""
     return charged_over(store_by_amount(read_trips(spark, trips_path), target_dir), threshold)
 
 
 def high_amount_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips charged over 100, found in a copy that is stored in order of amount."""
-    return run_high_amount_scan(spark, table_path(data_dir, "trips"), scratch_folder(spark, "amounts"))
+    store = child(scratch_folder(spark, "store"), "by_amount")
+    return run_high_amount_scan(spark, table_path(data_dir, "trips"), store)

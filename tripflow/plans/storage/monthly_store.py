@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tripflow.functions.times import month_label, midnight
 from tripflow.functions.trips import total_revenue
 from tripflow.schemas import PICKUP_TIME, TRIPS_EXTENDED
+from tripflow.sources.filesystem import child
 from tripflow.sources.sinks import read_table, replace_folders, spread_over_folders, write_table
 from tripflow.sources.tables import load_table, read_trips
 from tripflow.sources.workspace import scratch_folder
@@ -23,7 +24,7 @@ def with_month(trips: DataFrame) -> DataFrame:
 
 
 def store_by_month(trips: DataFrame, store: str) -> None:
-    """Write all trips, unchanged, in place of whatever the store held."""
+    """Write all trips, unchanged, to a new folder."""
     write_table(spread_over_folders(with_month(trips), [MONTH]), store, [MONTH])
 
 
@@ -64,7 +65,7 @@ def describe_store(spark: SparkSession, store: str) -> DataFrame:
 def run_monthly_trip_store(
     spark: SparkSession, trips_path: str, target_dir: str, month: str | None = None
 ) -> DataFrame:
-    """Store trips by pickup month, or replace only the given ``yyyy-MM``, and describe the store."""
+    """Store trips by pickup month in a new folder, or replace one ``yyyy-MM`` there, and describe the store."""
     trips = read_trips(spark, trips_path)
     if month is None:
         store_by_month(trips, target_dir)
@@ -75,7 +76,7 @@ def run_monthly_trip_store(
 
 def monthly_trip_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trips by pickup month, reload the busiest month in place, and describe the store."""
-    trips, store = load_table(spark, data_dir, "trips"), scratch_folder(spark, "months")
+    trips, store = load_table(spark, data_dir, "trips"), child(scratch_folder(spark, "store"), "by_month")
     store_by_month(trips, store)
     busiest = read_store(spark, store).groupBy(MONTH).count().orderBy(F.desc("count"), MONTH).first()
     if busiest:

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -40,7 +40,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line with its ``file_name`` and its ``line_no`` in that file, from 1."""
     if holds_parquet(spark, path):
         return _read_line_table(spark, path)
-    return number_lines(lines_by_split(spark.read.text(path)))
+    # Two scans might cut the files differently, so the serial numbers are stored before they are used.
+    return number_lines(stage(with_serial(lines_by_split(spark.read.text(path))), "lines"))
 
 
 def lines_by_split(scan: DataFrame) -> DataFrame:
@@ -53,14 +54,17 @@ def lines_by_split(scan: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Turn ``lines_by_split``, still in the order of the scan, into a line table.
+def with_serial(scanned: DataFrame) -> DataFrame:
+    """Add a ``serial`` that counts up within each split of ``lines_by_split``, still in scan order."""
+    return scanned.withColumn("serial", F.monotonically_increasing_id())
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Turn lines ``with_serial`` into a line table. They are read twice, and must be the same both times.
 
     No file has to pass through one task: each split counts its own lines, and a running total over
     the splits tells where each one ends.
     """
-    # Two scans might cut the files differently, so the serial numbers are fixed before they are used.
-    lines = stage(scanned.withColumn("serial", F.monotonically_increasing_id()), "lines")
     split = ["file_path", "split_start"]
     lines_to_split_end = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts = (

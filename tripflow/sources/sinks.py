@@ -41,10 +41,14 @@ def _writer(table: DataFrame, overwrite: bool) -> DataFrameWriter:
 
 
 def write_table(
-    table: DataFrame, folder: str, partition_by: Sequence[str] = (), options: Mapping | None = None
+    table: DataFrame,
+    folder: str,
+    partition_by: Sequence[str] = (),
+    overwrite: bool = False,
+    options: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Write a Parquet table in place of any earlier one, and return it as stored."""
-    writer = _writer(table, overwrite=True).options(partitionOverwriteMode="static", **(options or {}))
+    """Write a Parquet table and return it as stored. Unless ``overwrite`` is set, the folder must be new."""
+    writer = _writer(table, overwrite).options(partitionOverwriteMode="static", **(options or {}))
     writer.parquet(folder, partitionBy=list(partition_by))
     return read_table(table.sparkSession, folder, table.schema)
 

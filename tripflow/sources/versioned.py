@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 from tripflow.functions.times import month_label, month_start
 from tripflow.sources.filesystem import NewFolder, child, list_names, publish_text, read_text
 from tripflow.sources.sinks import empty_table, spread_over_folders
-from tripflow.sources.workspace import checkpoint
 
 _PART = "table_part"
 _WHOLE = "all"
@@ -74,11 +73,18 @@ class VersionedTable:
 
         The combined rows must stay within those parts. ``changes`` is computed once.
         """
-        current, changes = self._current(), checkpoint(changes)
-        touched = self._parts_of(changes) if current.folders else set()
+        current = self._current()
+        if not current.folders:
+            self.replace(combine(self.read(), changes), notes)
+            return
+        changes.persist()
+        try:
+            touched = self._parts_of(changes)
+            stored = self._read_folders([folder for part, folder in current.folders.items() if part in touched])
+            written = self._write(combine(stored, changes))
+        finally:
+            changes.unpersist()
         kept = {part: folder for part, folder in current.folders.items() if part not in touched}
-        stored = self._read_folders([current.folders[part] for part in current.folders if part in touched])
-        written = self._write(combine(stored, changes))
         self._commit(_Version(current.number + 1, kept | written, notes or {}))
 
     def _current(self) -> _Version:

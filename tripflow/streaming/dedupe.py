@@ -1,13 +1,10 @@
 """Deliver each distinct trip record of a live feed once, however long after its first copy it is re-sent.
 
-``dropDuplicates`` would hold every trip ever seen in the state store. The output table already has
-them, and a repeat has the pickup time of its original, so a batch is checked only against the
-stored records of its own months and times.
+``dropDuplicates`` would hold every trip ever seen in the state store, although the output table
+already has them. A repeat has the pickup month of its original, so a batch scans one column of
+hashes in its own months, and compares whole records only where a hash matches.
 """
 
-import operator
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,13 +12,16 @@ from pyspark.sql.types import StructType
 
 from tripflow.operators.joins import broadcast_if_small
 from tripflow.plans.storage.monthly_store import MONTH, with_month
-from tripflow.schemas import PICKUP_TIME, TRIPS
+from tripflow.schemas import TRIPS
 from tripflow.sources.filesystem import child
 from tripflow.sources.sinks import read_table, write_table
 from tripflow.sources.tables import table_path
 from tripflow.sources.workspace import scratch_folder
 from tripflow.streaming.feeds import read_feed, start
 
+_HASH = "record_hash"
+_BATCH = "batch_id"
+
 
 def read_distinct_trips(spark: SparkSession, output_dir: str, schema: StructType = TRIPS) -> DataFrame:
     """The output of ``start_dedupe_trips``."""
@@ -32,39 +32,29 @@ def start_dedupe_trips(trips: DataFrame, output_dir: str, every: str | None = No
     """Append the first copy of each record to a table. Null equals null, and NaN equals NaN."""
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        records = with_month(batch.distinct())
+        rows = with_month(batch).withColumn(_HASH, F.xxhash64(*batch.columns))
+        records = rows.distinct()
         if batch_id > 0:
             stored = _read_records(batch.sparkSession, output_dir, trips.schema)
-            seen = _possible_originals(stored.where(F.col("batch_id") < batch_id), batch)
+            seen = _possible_originals(stored.where(F.col(_BATCH) < batch_id), rows)
             records = records.subtract(seen.select(*records.columns))
-        folder = child(output_dir, "records", f"batch_id={batch_id}")
-        write_table(records.sortWithinPartitions(MONTH, PICKUP_TIME), folder, [MONTH])
+        write_table(records, child(output_dir, "records", f"{_BATCH}={batch_id}"), [MONTH], overwrite=True)
 
     return start(trips, append_new, output_dir, every)
 
 
 def _read_records(spark: SparkSession, output_dir: str, schema: StructType) -> DataFrame:
-    with_folders = StructType([*schema]).add("batch_id", "long").add(MONTH, "string")
-    return read_table(spark, child(output_dir, "records"), with_folders)
-
-
-def _possible_originals(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Narrow the stored records by folder, by Parquet's time statistics, and then by a hash of the row."""
-    time = F.col(PICKUP_TIME)
-    spans = (
-        with_month(batch)
-        .groupBy(MONTH)
-        .agg(F.min(time).cast("string"), F.max(time).cast("string"), F.count("*").alias("rows"))
-        .collect()
-    )
-    in_spans = [
-        (F.col(MONTH) == month) & (time.between(first, last) if first else time.isNull())
-        for month, first, last, _ in spans
-    ]
-    row_hash = F.xxhash64(*batch.columns)
-    hashes = broadcast_if_small(batch.select(row_hash.alias("row_hash")).distinct(), sum(span.rows for span in spans))
-    nearby = stored.where(reduce(operator.or_, in_spans, F.lit(False)))
-    return nearby.join(hashes, row_hash == F.col("row_hash"), "left_semi")
+    stored = StructType([*schema]).add(_HASH, "long").add(_BATCH, "long").add(MONTH, "string")
+    return read_table(spark, child(output_dir, "records"), stored)
+
+
+def _possible_originals(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored records with a hash among ``rows``, read only from the batches that have any."""
+    rows_per_month = dict(rows.groupBy(MONTH).count().collect())
+    hashes = broadcast_if_small(rows.select(_HASH).distinct(), sum(rows_per_month.values()))
+    matching = stored.where(F.col(MONTH).isin(list(rows_per_month))).join(hashes, _HASH, "left_semi")
+    batches = [batch_id for (batch_id,) in matching.select(_BATCH).distinct().collect()]
+    return matching.where(F.col(_BATCH).isin(batches))
 
 
 def run_stream_dedupe_trips(

@@ -10,7 +10,7 @@ from tripflow.plans.ingest.quarantine import ACCEPTED, QUARANTINE
 from tripflow.schemas import LINES, TRIPS_LAYOUT
 from tripflow.sources.delimited import sort_out_lines
 from tripflow.sources.filesystem import child
-from tripflow.sources.lines import holds_parquet, number_lines
+from tripflow.sources.lines import holds_parquet, number_lines, with_serial
 from tripflow.sources.sinks import read_table, write_table
 from tripflow.sources.tables import table_path
 from tripflow.sources.workspace import scratch_folder
@@ -27,9 +27,9 @@ def start_csv_ingest(lines: DataFrame, output_dir: str, every: str | None = None
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        numbered = batch if "line_no" in batch.columns else number_lines(batch)
+        numbered = batch if "line_no" in batch.columns else number_lines(with_serial(batch))
         for rows, table in zip(sort_out_lines(numbered, TRIPS_LAYOUT), (ACCEPTED, QUARANTINE)):
-            write_table(rows, child(output_dir, table, f"batch_id={batch_id}"))
+            write_table(rows, child(output_dir, table, f"batch_id={batch_id}"), overwrite=True)
 
     return start(lines, load, output_dir, every)
 
