@@ -28,7 +28,11 @@ def test_options_take_the_types_of_their_parameters():
     options = parse("query zone_demand_forecast --data-dir d --last 2024-06-30 --days 3 --conf a.b=c=d".split())
     assert (options.first, options.last, options.days) == (date(2024, 1, 1), date(2024, 6, 30), 3)
     assert options.conf == [("a.b", "c=d")]
-    for wrong in ("query trips_with_route --data-dir d --strategy fastest", "run night_trips", "query night_trips --data-dir d --conf x"):
+    for wrong in (
+        "query trips_with_route --data-dir d --strategy fastest",
+        "query night_trips --data-dir d --conf x",
+        "run night_trips",
+    ):
         with pytest.raises(SystemExit, match="2"):
             parse(wrong.split())
 

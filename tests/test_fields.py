@@ -23,11 +23,13 @@ NUMERAL = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
 READINGS = {
     DoubleType(): {
         **{"7": 7.0, "-1.50": -1.5, "36.": 36.0, ".5": 0.5, "2e3": 2000.0, " +4 ": 4.0, "1E-2": 0.01},
-        **dict.fromkeys(["", " ", "NaN", "Infinity", "inf", "$7.50", "1e999", "9" * 400, "7d", "0x1p3", "\t7", "7\n", "."]),
+        **dict.fromkeys(["", " ", ".", "NaN", "Infinity", "inf", "1e999", "9" * 400]),
+        **dict.fromkeys(["$7.50", "7d", "0x1p3", "\t7", "7\n"]),
     },
     IntegerType(): {
         **{"1": 1, "1.0": 1, "36.": 36, "2e3": 2000, "1.5e1": 15, " -7.00 ": -7, ".0": 0, "2147483647": 2**31 - 1},
-        **dict.fromkeys(["", "1.5", "2147483648", "1e10", "1e-30", "1.0000000000000000001", "two", "٣", "1e-999999999"]),
+        **dict.fromkeys(["", "two", "٣", "2147483648", "1e10"]),
+        **dict.fromkeys(["1.5", "1e-30", "1.0000000000000000001", "1.000000000000000000001", "1e-999999999"]),
     },
     LongType(): {
         **{"9223372036854775807.0": 2**63 - 1, "-9223372036854775808": -(2**63), "9.007199254740993e15": 2**53 + 1},
@@ -84,7 +86,8 @@ def exact_readings(text):
 @SOME_EXAMPLES
 @given(
     st.lists(
-        st.from_regex(r" ?[+-]?[0-9]{0,20}(\.[059]{0,4})?(e-?[0-9])? ?", fullmatch=True) | st.text("01.+- dN", max_size=5),
+        st.from_regex(r" ?[+-]?[0-9]{0,20}(\.[059]{0,4})?(e-?[0-9])? ?", fullmatch=True)
+        | st.text("01.+- dN", max_size=5),
         min_size=100,
         max_size=100,
     )
@@ -97,7 +100,8 @@ def test_numbers_read_as_exact_arithmetic_reads_them(spark, texts):
 
 @pytest.mark.parametrize("data_type", READINGS, ids=str)
 def test_everyday_spellings_are_all_readable(spark, data_type):
-    dates = [f"{year}-{month:02}-{day:02} 23:59:59" for year in (1900, 2024) for month in range(14) for day in range(33)]
+    days = [f"{month:02}-{day:02}" for month in range(14) for day in range(33)]
+    dates = [f"{year}-{day} 23:59:59" for year in (1900, 2024) for day in days]
     numbers = [sign + "9" * digits + tail for sign in ("", "-") for digits in range(22) for tail in ("", ".", ".999")]
     texts = frame(spark, "text string", [(text,) for text in [*dates, *numbers, *READINGS[data_type]]])
     everyday = texts.where(F.col("text").rlike(rf"^{everyday_pattern(data_type)}\z"))
@@ -107,7 +111,8 @@ def test_everyday_spellings_are_all_readable(spark, data_type):
 @SOME_EXAMPLES
 @given(st.lists(st.tuples(*[st.text('a é",\\#\t', max_size=6)] * 3), min_size=60, max_size=60))
 def test_quoted_lines_read_as_the_csv_module_reads_them(spark, zones):
-    texts = [",".join([str(key), *['"' + text.replace('"', '""') + '"' for text in zone]]) for key, zone in enumerate(zones)]
+    quoted = [['"' + text.replace('"', '""') + '"' for text in zone] for zone in zones]
+    texts = [",".join([str(key), *fields]) for key, fields in enumerate(quoted)]
     expected = [(int(key), *[text or None for text in zone]) for key, *zone in csv.reader(texts)]
     assert bag(parse_lines(lines(spark, *texts), ZONES_LAYOUT).select(*ZONES_LAYOUT.columns)) == bag(expected)
 

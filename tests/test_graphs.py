@@ -66,7 +66,8 @@ def zone_network(data_dir):
     zones = query_duckdb(data_dir, "SELECT locationid, borough FROM zones ORDER BY 1").to_pydict()
     places = {key: place for place, key in enumerate(zones["locationid"])}
     weights = np.zeros((len(places), len(places)))
-    for origin, destination in zip(*query_duckdb(data_dir, "SELECT pulocationid, dolocationid FROM trips").to_pydict().values()):
+    routes = query_duckdb(data_dir, "SELECT pulocationid, dolocationid FROM trips").to_pydict()
+    for origin, destination in zip(*routes.values()):
         if origin != destination and origin in places and destination in places:
             weights[places[origin], places[destination]] += 1
     return np.array(zones["locationid"]), np.array([repr(name) for name in zones["borough"]]), weights
@@ -100,11 +101,15 @@ def test_communities_beat_boroughs_and_no_move_or_merger_improves_them(spark, da
 def test_only_trips_between_different_listed_zones_link_them(spark, set_conf):
     zones = frame(spark, ZONES, ZONE_ROWS)
     ignored = [(6, 6), (6, None), (6, 99)]
-    trips = frame(spark, TRIPS, [trip(route=route) for route in [(1, 3), (3, 1), (7, 2), (7, 2)] * 3 + [(1, 2), *ignored]])
+    routes = [(1, 3), (3, 1), (7, 2), (7, 2)] * 3 + [(1, 2), *ignored]
+    trips = frame(spark, TRIPS, [trip(route=route) for route in routes])
     assert sorted(rows(group_zones(trips, zones))) == [(1, 1, 7), (2, 2, 7), (3, 1, 6), (7, 2, 6)]
     unlinked = frame(spark, TRIPS, [trip(route=route) for route in ignored])
     assert rows(group_zones(unlinked, zones)) == []
-    assert [score for _, score in rows(rank_zones(unlinked, zones))] == pytest.approx([1 / 8] * 8)
+    untidy = frame(spark, ZONES, [*ZONE_ROWS, ZONE_ROWS[0], (None, "North", "Keyless", None)])
+    ranks = rank_zones(unlinked, untidy)
+    assert ranks.dtypes == [("location_id", "bigint"), ("score", "double")]
+    assert rows(ranks) == [(key, pytest.approx(1 / 8)) for key in range(1, 9)]
     set_conf(SUMMARY_LIMIT_SETTING, 2)
     with pytest.raises(ValueError, match=SUMMARY_LIMIT_SETTING):
         group_zones(trips, zones)

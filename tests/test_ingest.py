@@ -5,7 +5,19 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import GPS_HEADER, TRIPS_HEADER, ZONES_HEADER, bag, csv_line, data_files, gps_trip, rows, trip, write_lines
+from tests.support import (
+    GPS_HEADER,
+    TRIPS_HEADER,
+    ZONES_HEADER,
+    bag,
+    csv_line,
+    data_files,
+    gps_trip,
+    line_rows,
+    rows,
+    trip,
+    write_lines,
+)
 from tripflow.plans.ingest import convert, incremental, inspection, quarantine
 from tripflow.schemas import TRIPS_EXTENDED, TRIPS_GPS, TRIPS_LAYOUT, ZONES
 from tripflow.sources.sinks import write_table
@@ -33,7 +45,8 @@ def test_conversion_writes_typed_tables_and_can_be_repeated(spark, tmp_path, del
     first = bag(convert.run_csv_to_parquet(spark, *delivered, str(tmp_path)))
     assert first == bag(convert.run_csv_to_parquet(spark, *delivered, str(tmp_path)))
     assert len(first) == 43
-    assert {("trips", "fare_amount", 4, 2), ("trips_gps", "vendorid", 4, 0), ("zones", "service_zone", 2, 1)} < set(first)
+    some_counts = {("trips", "fare_amount", 4, 2), ("trips_gps", "vendorid", 4, 0), ("zones", "service_zone", 2, 1)}
+    assert some_counts < set(first)
     for name, schema in {"trips": TRIPS_EXTENDED, "trips_gps": TRIPS_GPS, "zones": ZONES}.items():
         assert spark.read.parquet(str(tmp_path / f"{name}.parquet")).schema == schema
 
@@ -45,13 +58,23 @@ def test_conversion_can_partition_its_table(spark, tmp_path, delivered):
     assert len(data_files(tmp_path / "out" / "vendorid=1")) == 1
 
 
+def test_archived_lines_load_like_the_files_themselves(spark, tmp_path, delivered):
+    archive = str(tmp_path / "archive")
+    assert bag(convert.run_archive_lines(spark, delivered[0], archive)) == bag(line_rows({"trips.csv": TRIP_LINES}))
+    assert bag(inspection.run_csv_file_audit(spark, archive)) == bag(inspection.run_csv_file_audit(spark, delivered[0]))
+
+
 def test_a_restarted_chain_redoes_only_what_was_unfinished(spark, tmp_path, delivered):
     output = tmp_path / "out"
 
     def run():
         return bag(convert.run_convert_and_run_reports(spark, delivered[0], delivered[2], str(output), "7"))
 
-    expected = [("night", "1", None, 1), ("intra_borough", "North", None, 3), ("zone_pairs", "Harbour", "Mill, East", 3)]
+    expected = [
+        ("night", "1", None, 1),
+        ("intra_borough", "North", None, 3),
+        ("zone_pairs", "Harbour", "Mill, East", 3),
+    ]
     assert run() == bag(expected)
     finished = set(data_files(output))
     for unfinished in (output / "tables_7" / "trips.parquet", output / "night_trips_7"):

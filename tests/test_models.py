@@ -27,12 +27,14 @@ LATER = datetime(2024, 4, 1)
 
 @pytest.fixture
 def zones(spark):
-    return frame(spark, ZONES, ZONE_ROWS)
+    """A lookup as delivered, with a repeated key and a missing one."""
+    return frame(spark, ZONES, [*ZONE_ROWS, ZONE_ROWS[0], (None, "North", "Keyless", None)])
 
 
 def test_an_exact_tariff_is_recovered_and_an_ambiguous_one_is_null(spark):
     def charged(vendor, miles, minutes):
-        return trip(minutes=minutes, vendorid=vendor, trip_distance=miles, fare_amount=Decimal(f"{3 + 2.5 * miles + 0.4 * minutes:.2f}"))
+        fare = Decimal(f"{3 + 2.5 * miles + 0.4 * minutes:.2f}")
+        return trip(minutes=minutes, vendorid=vendor, trip_distance=miles, fare_amount=fare)
 
     trips = [charged(None, 1 + step % 7, 5 + step) for step in range(30)]
     trips += [charged(1, 0.1 * step, 3 * step) for step in range(1, 31)]
@@ -124,7 +126,8 @@ def test_the_forecast_holds_up_against_a_flat_one(spark, data_root, size, limit)
     flat = query_duckdb(data_root / size, statement).to_pandas()
     forecast = zone_demand_forecast(spark, str(data_root / size)).toArrow().to_pandas().merge(flat)
     assert len(forecast) == 14 * len(flat) and (forecast["predicted_pickups"] >= 0).all()
-    ours, baseline = (np.linalg.norm(forecast[name] - forecast["actual_pickups"]) for name in ("predicted_pickups", "flat"))
+    actual = forecast["actual_pickups"]
+    ours, baseline = (np.linalg.norm(forecast[name] - actual) for name in ("predicted_pickups", "flat"))
     assert ours <= limit * baseline
 
 
@@ -170,6 +173,7 @@ def test_trips_whose_measures_do_not_go_together_stand_out(spark):
         "distance_km": ordinary(5, dropoff_longitude=100.0),
     }
     scored = score_anomalies(frame(spark, TRIPS_GPS, trips + [row | {"vendorid": 9} for row in planted.values()] * 6))
-    assert bag(scored.where("vendor_id = 9").select("oddest_measure", "is_anomaly")) == bag([(name, True) for name in planted] * 6)
+    verdicts = scored.where("vendor_id = 9").select("oddest_measure", "is_anomaly")
+    assert bag(verdicts) == bag([(name, True) for name in planted] * 6)
     assert rows(scored.where("vendor_id = 2").select("distance_km", "is_anomaly")) == [(None, False)]
     assert scored.where((F.col("vendor_id") == 1) & F.col("is_anomaly")).count() <= 6

@@ -131,10 +131,11 @@ def some_times(dice, count, steps):
 
 def test_peak_overlap_counts_what_is_open_at_each_instant(spark):
     dice = random.Random(4)
-    intervals = [(start, start + timedelta(hours=dice.choice([-1, 0, 1, 6, 60]))) for start in some_times(dice, 200, 900)]
+    starts = some_times(dice, 200, 900)
+    intervals = [(start, start + timedelta(hours=dice.choice([-1, 0, 1, 6, 60]))) for start in starts]
     intervals += [(datetime(2025, 1, 1, 23), datetime(2025, 1, 2)), (NOON, None)]
     real = [(start, end) for start, end in intervals if end]
-    midnights = {datetime.combine(start.date() + timedelta(days=days), time()) for start, _ in real for days in range(4)}
+    midnights = {datetime.combine(start + timedelta(days=days), time()) for start, _ in real for days in range(4)}
     peaks = {}
     for instant in sorted(midnights | {start for start, _ in real}):
         level = sum(start <= instant < end for start, end in real)

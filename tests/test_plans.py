@@ -45,7 +45,8 @@ def operators(plan):
 )
 def test_trips_are_scanned_once_pruned_and_aggregated_before_any_shuffle(plan_of, job, tables, columns):
     plan = plan_of(job, tables)
-    (scan,) = [schema for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) if not schema.startswith("locationid")]
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    (scan,) = [schema for schema in scans if not schema.startswith("locationid")]
     assert re.findall(r"(\w+):", scan) == columns.split()
     steps = operators(plan)
     assert steps[steps.index("Exchange") - 1].endswith("Aggregate")

@@ -48,10 +48,15 @@ def test_search_finds_exactly_the_rides_with_a_partner(spark, place, crowded):
 
 @BOTH_SEARCHES
 def test_limits_are_inclusive_and_a_copy_is_no_partner(spark, crowded):
+    cases = [
+        (300, 0.1999, 0.4999, True),
+        (300.000001, 0, 0, False),
+        (0, 0.2001, 0, False),
+        (0, 0, 0.5001, False),
+        (0, 0, 0, False),
+    ]
     rides, expected = [], []
-    for day, (seconds, pickup_km, dropoff_km, partners) in enumerate(
-        [(300, 0.1999, 0.4999, True), (300.000001, 0, 0, False), (0, 0.2001, 0, False), (0, 0, 0.5001, False), (0, 0, 0, False)]
-    ):
+    for day, (seconds, pickup_km, dropoff_km, partners) in enumerate(cases):
         start = NOON + timedelta(days=day, hours=11, minutes=58)
         moved = (-41.3, 36.2 + pickup_km / KM_PER_DEGREE, -41.2, 36.3 + dropoff_km / KM_PER_DEGREE)
         pair = [(start, -41.3, 36.2, -41.2, 36.3), (start + timedelta(seconds=seconds), *moved)]

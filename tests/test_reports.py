@@ -125,7 +125,8 @@ def test_extracts_do_not_depend_on_the_join_strategy(spark, zones, strategy):
 @pytest.fixture(scope="module")
 def sources(tmp_path_factory):
     folder, night = tmp_path_factory.mktemp("delivered"), datetime(2024, 1, 9, 2)
-    trips = [trip(route=(1, 1), total_amount=5), *[trip(night, route=(3, 2), vendorid=2)] * 2, trip(night, route=(1, 2))]
+    trips = [trip(route=(1, 1), total_amount=5), trip(night, route=(1, 2))]
+    trips += [trip(night, route=(3, 2), vendorid=2)] * 2
     gps_trips = [gps_trip(vendorid=2), gps_trip(night)]
     lookup = ['1,"North","Harbour","Core"', '2,"South","The ""Steps"", East","Core"', '3,"South","Mill","Outer"']
     return {

@@ -7,7 +7,18 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import ZONE_ROWS, ZONES_HEADER, bag, data_files, frame, physical_plan, rows, trip, write_lines, write_parquet
+from tests.support import (
+    ZONE_ROWS,
+    ZONES_HEADER,
+    bag,
+    data_files,
+    frame,
+    physical_plan,
+    rows,
+    trip,
+    write_lines,
+    write_parquet,
+)
 from tripflow.plans.quality.validation import run_validate_trips
 from tripflow.plans.storage.amount_store import charged_over, store_by_amount
 from tripflow.plans.storage.daily_totals import run_merge_late_trips
@@ -22,8 +33,11 @@ def test_an_edition_replaces_adds_and_leaves_zones(spark, tmp_path):
     write_lines(tmp_path / "edition" / "b.csv", ['1,"Later"', '1.0,"North",,"Core"'])
     arguments = (spark, str(tmp_path / "edition"), str(tmp_path / "lookup"), initial)
     merged = [(1, "North", None, "Core"), ZONE_ROWS[2], ZONE_ROWS[6], (9, "Old", None, None)]
-    for outcomes in (["updated", "retained", "unchanged", "inserted"], ["unchanged", "retained", "unchanged", "unchanged"]):
-        assert bag(run_zone_lookup_upsert(*arguments)) == bag((*zone, outcome) for zone, outcome in zip(merged, outcomes))
+    first_time = ["updated", "retained", "unchanged", "inserted"]
+    second_time = ["unchanged", "retained", "unchanged", "unchanged"]
+    for outcomes in (first_time, second_time):
+        expected = [(*zone, outcome) for zone, outcome in zip(merged, outcomes)]
+        assert bag(run_zone_lookup_upsert(*arguments)) == bag(expected)
         assert bag(zone_lookup(spark, str(tmp_path / "lookup")).read()) == bag(merged)
 
 
@@ -78,7 +92,8 @@ def test_a_search_finds_the_same_rows_as_a_full_scan(amount_store, threshold):
 
 
 def test_validation_stores_each_row_once_with_its_failed_rules(spark, tmp_path):
-    valid = [trip(), trip(), trip(minutes=0, vendorid=None, ratecodeid=None, payment_type=None, store_and_fwd_flag=None)]
+    no_codes = dict.fromkeys(["vendorid", "ratecodeid", "payment_type", "store_and_fwd_flag"])
+    valid = [trip(), trip(), trip(minutes=0, **no_codes)]
     failing = {
         ("vendor", "flag"): trip(vendorid=3, store_and_fwd_flag="y"),
         ("rate_code", "payment", "zone"): trip(ratecodeid=0, payment_type=9, route=(1, 99)),

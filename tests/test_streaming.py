@@ -53,7 +53,8 @@ def test_batches_restarts_and_repeats_do_not_change_the_result(spark, tmp_path,
     write_data_folder(data_dir, zones=tables["zones"])
 
     def run():
-        return entry_points()[name](spark, *[str(data_dir / f"{table}.parquet") for table in STREAMS[name]], str(output))
+        sources = [str(data_dir / f"{table}.parquet") for table in STREAMS[name]]
+        return entry_points()[name](spark, *sources, str(output))
 
     pieces = [tables[fed][:500], tables[fed][500:-3], tables[fed][-3:], []]
     for batch_id, piece in enumerate(pieces):

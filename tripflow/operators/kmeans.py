@@ -8,7 +8,7 @@ each lies at the mean of its points, which usually holds at once.
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _GRID_SIDE = 512
@@ -20,6 +20,8 @@ _MOST_STEPS = 300
 
 
 class Centre(NamedTuple):
+    """A centre's position, and the number of points nearest to it."""
+
     x: float
     y: float
     points: int
@@ -73,7 +75,7 @@ def _assign_exactly(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray,
     return counts, means
 
 
-def _count_and_mean() -> list:
+def _count_and_mean() -> list[Column]:
     return [F.count("*").alias("points"), F.avg("x").alias("x"), F.avg("y").alias("y")]
 
 

@@ -23,7 +23,8 @@ from tripflow.sources.workspace import stage
 RIDE = [PICKUP_TIME, *END_POINTS]
 
 # Block sides, in reaches. Wider search blocks mean fewer copies of a ride but more comparisons.
-_SEARCH_BLOCK = 10
+_SPARSE_BLOCK = 10
+_DENSE_BLOCK = 5
 _NEIGHBOUR_BLOCK = 3
 _CROWDED_BLOCK_RIDES = 2000
 # Room for floating-point error at the edges of blocks and cells.
@@ -54,17 +55,18 @@ def rides_with_partner(rides: DataFrame, reach: Reach, crowded: int = _CROWDED_B
     ``crowded`` rows, the search is thinned out first; the result is the same.
     """
     rides = rides.select(*RIDE)
-    candidates = _filed(rides, reach, _SEARCH_BLOCK)
+    candidates = _filed(rides, reach, _SPARSE_BLOCK)
     fullest = candidates.groupBy("block").count().agg(F.max("count")).first()[0] or 0
     if fullest <= crowded:
-        seekers = _seeking_nearby(rides, reach)
+        seekers = _seeking_nearby(rides, reach, _SPARSE_BLOCK)
         same_block = seekers["block"] == candidates["block"]
         found = seekers.join(candidates.hint("merge"), same_block & _are_partners(reach), "left_semi")
         return found.select(*RIDE).distinct()
 
     rides = stage(rides.distinct(), "rides")
     unsettled = stage(_without_close_partner(rides, reach), "unsettled-rides")
-    meetings = skewed_join(_filed(rides, reach, _SEARCH_BLOCK), _seeking_nearby(unsettled, reach), ["block"])
+    seekers = _seeking_nearby(unsettled, reach, _DENSE_BLOCK)
+    meetings = skewed_join(_filed(rides, reach, _DENSE_BLOCK), seekers, ["block"])
     found = meetings.where(_are_partners(reach)).select(*RIDE).distinct()
     return rides.join(unsettled.join(found, RIDE, "left_anti"), RIDE, "left_anti")
 
@@ -108,12 +110,12 @@ def _filed(rides: DataFrame, reach: Reach, side: int) -> DataFrame:
     return rides.select(_block(reach, side).alias("block"), *others)
 
 
-def _seeking_nearby(rides: DataFrame, reach: Reach) -> DataFrame:
-    """Each ride once for every search block that its reach extends into."""
+def _seeking_nearby(rides: DataFrame, reach: Reach, side: int) -> DataFrame:
+    """Each ride once for every block that its reach extends into."""
     axes = {f"axis_{number}": axis for number, axis in enumerate(_axes(reach))}
     copies = compute_once(rides.select(*RIDE, *_time_limits(reach)), **axes)
     for name in axes:
-        first, last = (F.floor((F.col(name) + step) / _SEARCH_BLOCK) for step in (-_SLACK, _SLACK))
+        first, last = (F.floor((F.col(name) + step) / side) for step in (-_SLACK, _SLACK))
         copies = copies.withColumn(name, F.explode(F.sequence(first, last)))
     return copies.select(F.xxhash64(*axes).alias("block"), *RIDE, "earliest", "latest")
 

@@ -17,6 +17,11 @@ TripEnd = Literal["pickup", "dropoff"]
 ZONE_KEYS = {"pickup": PICKUP_KEY, "dropoff": DROPOFF_KEY}
 
 
+def listed_keys(zones: DataFrame, name: str) -> DataFrame:
+    """Each key of the lookup once, under the given column name. A delivered lookup may repeat or lack keys."""
+    return zones.select(F.col("locationid").alias(name)).dropna().distinct()
+
+
 def attach_zone(
     trips: DataFrame,
     zones: DataFrame,

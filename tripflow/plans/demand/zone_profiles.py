@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.common import present
 from tripflow.functions.times import is_night
 from tripflow.functions.trips import is_real_borough, pickup_date, sums_of, total_trips
-from tripflow.operators.zones import attach_zone
+from tripflow.operators.zones import attach_zone, listed_keys
 from tripflow.schemas import DROPOFF_KEY, DROPOFF_TIME, PICKUP_KEY, PICKUP_TIME
 from tripflow.sources.tables import load_tables
 
@@ -22,9 +22,9 @@ def net_flow_by_hour(trips: DataFrame, zones: DataFrame) -> DataFrame:
         ends = trips.groupBy(F.col(key).alias("location_id"), F.hour(time).alias("hour_of_day"))
         return ends.agg(F.count("*").alias(name))
 
-    hours = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day")
     return (
-        zones.select(F.col("locationid").alias("location_id"), hours)
+        listed_keys(zones, "location_id")
+        .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .join(count_ends(PICKUP_KEY, PICKUP_TIME, "pickups"), slot, "left")
         .join(count_ends(DROPOFF_KEY, DROPOFF_TIME, "dropoffs"), slot, "left")
         .fillna(0, ["pickups", "dropoffs"])

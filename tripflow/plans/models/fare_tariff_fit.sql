@@ -1,6 +1,8 @@
 -- The price per minute is the slope between the parts of fare and duration that distance does not explain.
 WITH used AS (
-    SELECT vendorid AS vendor_id, trip_distance AS miles, $trip_seconds / 60 AS minutes, CAST(fare_amount AS DOUBLE) AS fare
+    SELECT
+        vendorid AS vendor_id, trip_distance AS miles, $trip_seconds / 60 AS minutes,
+        CAST(fare_amount AS DOUBLE) AS fare
     FROM trips
     WHERE ratecodeid = 1 AND miles > 0 AND miles <= 100 AND minutes BETWEEN 1 AND 180 AND fare > 0 AND fare <= 500
 ),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.times import midnight
 from tripflow.functions.trips import pickup_date
+from tripflow.operators.zones import listed_keys
 from tripflow.schemas import PICKUP_KEY, PICKUP_TIME
 from tripflow.sources.tables import load_tables
 from tripflow.sources.workspace import checkpoint
@@ -29,7 +30,7 @@ def daily_pickups(trips: DataFrame, zones: DataFrame, first: date, last: date) -
         trips.where((time >= midnight(first)) & (time < midnight(last + timedelta(days=1))))
         .groupBy(F.col(PICKUP_KEY).alias("location_id"), pickup_date())
         .agg(F.count("*").alias("pickups"))
-        .join(zones.select(F.col("locationid").alias("location_id")), "location_id")
+        .join(listed_keys(zones, "location_id"), "location_id")
     )
 
 
@@ -49,7 +50,7 @@ def forecast_pickups(history: DataFrame, zones: DataFrame, first: date, last: da
         F.sum("pickups").alias("total"), F.array(*by_weekday).alias("by_weekday")
     )
     ahead = F.sequence(F.lit(last + timedelta(days=1)), F.lit(last + timedelta(days=days)))
-    wanted = zones.select(F.col("locationid").alias("location_id"), F.explode(ahead).alias("forecast_date"))
+    wanted = listed_keys(zones, "location_id").withColumn("forecast_date", F.explode(ahead))
 
     weekday, total = F.weekday("forecast_date"), F.zeroifnull("total")
     seen = F.zeroifnull(F.get("by_weekday", weekday))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.money import to_cents
 from tripflow.functions.times import midnight
 from tripflow.functions.trips import has_recorded_tip, pickup_time, vendor_id
-from tripflow.operators.zones import attach_zone
+from tripflow.operators.joins import lookup_join
 from tripflow.schemas import PICKUP_KEY, PICKUP_TIME
 from tripflow.sources.tables import load_tables
 from tripflow.sources.workspace import checkpoint
@@ -55,7 +55,9 @@ def score_tips(model: PipelineModel, trips: DataFrame, zones: DataFrame) -> Data
 
 def _with_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
     fare_band = F.floor(F.log("fare_amount") * _FARE_BANDS_PER_LOG)
-    return attach_zone(trips, zones, how="left").withColumns({"hour": F.hour(PICKUP_TIME), "fare_band": fare_band})
+    boroughs = zones.groupBy(F.col("locationid").alias(PICKUP_KEY)).agg(F.min("borough").alias("pickup_borough"))
+    located = lookup_join(trips, boroughs, [PICKUP_KEY], "left")
+    return located.withColumns({"hour": F.hour(PICKUP_TIME), "fare_band": fare_band})
 
 
 def predict_later_tips(trips: DataFrame, zones: DataFrame, first_scored: date) -> DataFrame:

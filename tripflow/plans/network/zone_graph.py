@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.communities import modularity_communities
 from tripflow.operators.graphs import pagerank
-from tripflow.operators.zones import count_routes
+from tripflow.operators.zones import count_routes, listed_keys
 from tripflow.schemas import DROPOFF_KEY, PICKUP_KEY
 from tripflow.sources.tables import load_tables
 from tripflow.sources.workspace import checkpoint
@@ -19,14 +19,14 @@ def zone_edges(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def rank_zones(trips: DataFrame, zones: DataFrame, damping: float = 0.85) -> DataFrame:
     """Every zone's PageRank: high where trips arrive from zones that many trips arrive at."""
-    scores = pagerank(zones.select(F.col("locationid").alias("node")), zone_edges(trips, zones), damping)
+    scores = pagerank(listed_keys(zones, "node"), zone_edges(trips, zones), damping)
     return scores.withColumnRenamed("node", "location_id")
 
 
 def group_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The zones that exchange trips with others, in communities at least as cohesive as the boroughs."""
     borough = F.min("locationid").over(Window.partitionBy("borough"))
-    boroughs = zones.select(F.col("locationid").alias("node"), borough.alias("label"))
+    boroughs = zones.select(F.col("locationid").alias("node"), borough.alias("label")).dropna()
     communities = modularity_communities(checkpoint(zone_edges(trips, zones)), boroughs)
     return communities.withColumnsRenamed(
         {"node": "location_id", "community": "community_id", "degree": "linked_trips"}

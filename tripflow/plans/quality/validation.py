@@ -8,7 +8,7 @@ from tripflow.functions.common import is_positive, present
 from tripflow.functions.money import sum_totals
 from tripflow.functions.trips import sums_of, total_revenue, total_trips
 from tripflow.operators.joins import lookup_join
-from tripflow.operators.zones import ZONE_KEYS
+from tripflow.operators.zones import ZONE_KEYS, listed_keys
 from tripflow.schemas import DROPOFF_TIME, PICKUP_TIME, ROUTE
 from tripflow.sources.filesystem import child
 from tripflow.sources.sinks import write_table
@@ -38,10 +38,9 @@ def _failures() -> dict[str, Column]:
 
 def split_by_rules(trips: DataFrame, zones: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The trips that fail no rule, and the others with the names of their ``failed_rules``."""
-    checked, listed = trips, zones.select("locationid").distinct()
+    checked = trips
     for end, key in ZONE_KEYS.items():
-        lookup = listed.select(F.col("locationid").alias(key), F.lit(True).alias(f"{end}_listed"))
-        checked = lookup_join(checked, lookup, [key], "left")
+        checked = lookup_join(checked, listed_keys(zones, key).withColumn(f"{end}_listed", F.lit(True)), [key], "left")
     failures = _failures()
     fails_any = F.greatest(*failures.values())
     names = F.array_compact(F.array(*[F.when(fails, name) for name, fails in failures.items()]))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tripflow.functions.times import month_label, midnight
+from tripflow.functions.times import midnight, month_label
 from tripflow.functions.trips import total_revenue
 from tripflow.schemas import PICKUP_TIME, TRIPS_EXTENDED
 from tripflow.sources.filesystem import child

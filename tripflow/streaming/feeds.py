@@ -12,6 +12,9 @@ from tripflow.sources.versioned import VersionedTable
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+# A large backlog is worked off in steps of this size, so that a stop does not lose all progress.
+_BYTES_PER_BATCH = 512 << 30
+
 
 def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files under a path as a stream, at most ``files_per_batch`` of them at a time."""
@@ -30,7 +33,9 @@ def read_text_feed(spark: SparkSession, path: str, files_per_batch: int | None =
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark ignores a new file that is dated a week before the newest one it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
 
 
 def start(
