@@ -17,6 +17,8 @@ def spark():
         # A zone with daylight saving, so that a result that depends on the zone shows up as wrong.
         "spark.sql.session.timeZone": "America/New_York",
     }
+    # Short tests end before the optimizing compiler pays off.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     session = build_session("tripflow tests", "local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -1,5 +1,7 @@
 """Every query that SQL can state, against DuckDB: on the sample tables, on awkward rows and on no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.odd_tables import odd_tables
@@ -20,14 +22,22 @@ def data_dir(request, tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, started together: each is too small to keep the cores busy by itself."""
+    selected = {item.callspec.params["name"]: None for item in request.session.items if item.path == request.path}
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in selected}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), query_duckdb(data_dir, STATEMENTS[name]))
+def test_query_agrees_with_its_sql(results, data_dir, name):
+    assert_same_rows(results[name].result(), query_duckdb(data_dir, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
-def test_query_without_sql_gives_finite_numbers(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    doubles = [column for column, kind in result.dtypes if kind == "double"]
-    for row in result.toArrow().select(doubles).to_pylist():
+def test_query_without_sql_gives_finite_numbers(results, name):
+    result = results[name].result()
+    doubles = [field.name for field in result.schema if field.type == "double"]
+    for row in result.select(doubles).to_pylist():
         assert all(value is None or abs(value) < float("inf") for key, value in row.items() if key != "trip_distance")

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, TimestampNTZType
 
 from tests.support import GPS_HEADER, TRIPS_HEADER, ZONES_HEADER, bag, csv_line, frame, gps_trip, line_rows, rows, trip
-from tripflow.functions.fields import everyday_pattern, read_as, read_digits, read_strict_time
-from tripflow.schemas import LINES, MONEY, TRIPS_GPS_LAYOUT, TRIPS_LAYOUT, ZONES_LAYOUT
-from tripflow.sources.delimited import parse_lines, sort_out_lines
+from tripflow.functions.fields import read_as, read_digits, read_strict_time
+from tripflow.schemas import LINE_FAULTS, LINES, MONEY, TRIPS_GPS_LAYOUT, TRIPS_LAYOUT, ZONES_LAYOUT
+from tripflow.sources.delimited import check_lines, parse_lines
 
 SOME_EXAMPLES = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 NUMERAL = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
@@ -98,14 +98,16 @@ def test_numbers_read_as_exact_arithmetic_reads_them(spark, texts):
     assert found == {text: exact_readings(text) for text in texts}
 
 
-@pytest.mark.parametrize("data_type", READINGS, ids=str)
-def test_everyday_spellings_are_all_readable(spark, data_type):
+def test_exactly_the_days_of_the_calendar_are_readable(spark):
+    def real(text):
+        try:
+            return datetime.fromisoformat(text)
+        except ValueError:
+            return None
+
     days = [f"{month:02}-{day:02}" for month in range(14) for day in range(33)]
-    dates = [f"{year}-{day} 23:59:59" for year in (1900, 2024) for day in days]
-    numbers = [sign + "9" * digits + tail for sign in ("", "-") for digits in range(22) for tail in ("", ".", ".999")]
-    texts = frame(spark, "text string", [(text,) for text in [*dates, *numbers, *READINGS[data_type]]])
-    everyday = texts.where(F.col("text").rlike(rf"^{everyday_pattern(data_type)}\z"))
-    assert set(bag(everyday.select(read_as("text", data_type).isNotNull()))) == {(True,)}
+    texts = [f"{year}-{day} 23:59:59" for year in (1900, 2024) for day in days]
+    assert read(spark, texts, read_as("text", TimestampNTZType())) == {text: real(text) for text in texts}
 
 
 @SOME_EXAMPLES
@@ -136,12 +138,13 @@ def test_strict_parsing_names_the_leftmost_fault(spark):
     good = csv_line(gps_trip(pickup_longitude=0.0, passenger_count="1.0", extra="", tip_amount=" 2e0"))
     two_faults = csv_line(gps_trip(trip_distance="NaN", total_amount="?"))
     texts = [GPS_HEADER, good, "," * 18, two_faults, csv_line(gps_trip(extra=" ")), good + ",", "(2 rows)", ""]
-    accepted, rejected = sort_out_lines(lines(spark, *texts), TRIPS_GPS_LAYOUT)
+    checked = check_lines(lines(spark, *texts), TRIPS_GPS_LAYOUT)
+    accepted, rejected = checked.where("reason IS NULL"), checked.where("reason IS NOT NULL")
     assert rows(accepted.select("line_no", "passenger_count", "extra", "tip_amount")) == [
         (2, 1, None, Decimal(2)),
         (3, None, None, None),
     ]
-    assert rows(rejected.drop("file_name")) == [
+    assert rows(rejected.select("line_no", *LINE_FAULTS.fieldNames())) == [
         (4, "bad_value", "trip_distance", 19, texts[3]),
         (5, "bad_value", "extra", 19, texts[4]),
         (6, "field_count", None, 20, texts[5]),

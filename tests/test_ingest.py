@@ -88,17 +88,17 @@ def test_a_restarted_chain_redoes_only_what_was_unfinished(spark, tmp_path, deli
 
 def test_strict_loading_accounts_for_every_line(spark, tmp_path, delivered):
     for _ in range(2):
-        accepted = quarantine.run_normalize_trips_csv(spark, delivered[0], str(tmp_path / "trips"))
+        accepted = quarantine.run_normalize_trips_csv(spark, delivered[0], str(tmp_path))
     assert bag(accepted.select("line_no", "cbd_congestion_fee")) == bag([(2, None), (3, Decimal("0.75"))])
-    assert bag(spark.read.parquet(str(tmp_path / "trips" / "quarantine"))) == bag(
+    assert bag(quarantine.read_quarantined(spark, str(tmp_path), TRIPS_LAYOUT)) == bag(
         [
             ("trips.csv", 4, "bad_value", "fare_amount", 19, TRIP_LINES[3]),
             ("trips.csv", 6, "field_count", None, 1, TRIP_LINES[5]),
         ]
     )
-    rejected = quarantine.run_load_gps_csv_with_rejects(spark, delivered[1], str(tmp_path / "gps"))
+    rejected = quarantine.run_load_gps_csv_with_rejects(spark, delivered[1], str(tmp_path))
     assert bag(rejected.select("line_no", "bad_column")) == bag([(4, "total_amount"), (5, None)])
-    assert spark.read.parquet(str(tmp_path / "gps" / "accepted")).count() == 2
+    assert spark.read.parquet(str(tmp_path / "trips_gps" / "outcome=accepted")).count() == 2
 
 
 def test_files_are_inspected_by_their_own_first_line(spark, tmp_path, delivered):

@@ -11,7 +11,7 @@ from tripflow.plans.reports import calendar_counts, centroids, extracts, longest
 from tripflow.plans.revenue import breakdowns
 from tripflow.plans.routes import daily_records, travel_times
 from tripflow.schemas import TRIPS_GPS_LAYOUT, TRIPS_LAYOUT
-from tripflow.sources.delimited import parse_lines, sort_out_lines
+from tripflow.sources.delimited import check_lines, parse_lines
 from tripflow.sources.tables import load_tables, read_trips
 
 ENDS = "pickup_longitude pickup_latitude dropoff_longitude dropoff_latitude"
@@ -95,6 +95,6 @@ def test_the_code_that_converts_a_line_is_small_enough_to_be_compiled(spark, set
     """The JVM only interprets methods over 8000 bytes, which makes a conversion three times slower."""
     set_conf("spark.sql.adaptive.enabled", False)
     (lines,) = load_tables(spark, str(data_root / "sf0.001"), f"{layout.name}_csv")
-    for table in (parse_lines(lines, layout), *sort_out_lines(lines, layout)):
+    for table in (parse_lines(lines, layout), check_lines(lines, layout)):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", physical_plan(table, "codegen"))
         assert max(map(int, sizes)) < 8000

@@ -103,7 +103,9 @@ def test_validation_stores_each_row_once_with_its_failed_rules(spark, tmp_path):
     trips = write_parquet(tmp_path / "trips", TRIPS, [*valid, *failing.values()])
     zones = write_parquet(tmp_path / "zones", ZONES, ZONE_ROWS * 2)
     counts = {"vendor": 1, "rate_code": 1, "payment": 1, "flag": 1, "times": 2, "distance": 1, "zone": 2, "any": 4}
-    assert bag(run_validate_trips(spark, trips, zones, str(tmp_path))) == bag((*count, 7) for count in counts.items())
-    assert bag(spark.read.parquet(str(tmp_path / "valid"))) == bag(frame(spark, TRIPS, valid))
-    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).select("failed_rules")
+    target = tmp_path / "checked"
+    assert bag(run_validate_trips(spark, trips, zones, str(target))) == bag((*count, 7) for count in counts.items())
+    stored = spark.read.parquet(str(target / "outcome=valid")).select(*TRIPS.fieldNames())
+    assert bag(stored) == bag(frame(spark, TRIPS, valid))
+    quarantined = spark.read.parquet(str(target / "outcome=quarantined")).select("failed_rules")
     assert bag(tuple(names) for (names,) in rows(quarantined)) == bag(failing.keys())

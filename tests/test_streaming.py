@@ -20,7 +20,8 @@ from tests.support import (
 )
 from tripflow.catalog import entry_points
 from tripflow.crosscheck import duckdb_statements
-from tripflow.schemas import TABLE_SCHEMAS, TRIPS
+from tripflow.plans.ingest.quarantine import read_quarantined
+from tripflow.schemas import TABLE_SCHEMAS, TRIPS, TRIPS_LAYOUT
 from tripflow.streaming.feeds import read_feed
 from tripflow.streaming.ingest import run_stream_csv_ingest
 from tripflow.streaming.spells import busy_spells_table, start_zone_busy_spells
@@ -95,5 +96,5 @@ def test_text_files_are_ingested_with_their_line_numbers(spark, set_conf, tmp_pa
         write_lines(inbox / name, [TRIPS_HEADER, *[csv_line(trip())] * count, "1,cut"])
         summary = run_stream_csv_ingest(spark, str(inbox), str(output))
     assert bag(summary) == bag([("a.csv", 30, 1, 405), ("b.csv", 1, 1, 13.5)])
-    quarantined = spark.read.parquet(str(output / "quarantine")).select("file_name", "line_no", "line_text")
+    quarantined = read_quarantined(spark, str(output), TRIPS_LAYOUT).select("file_name", "line_no", "line_text")
     assert bag(quarantined) == bag([("a.csv", 32, "1,cut"), ("b.csv", 3, "1,cut")])

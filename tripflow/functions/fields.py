@@ -36,7 +36,6 @@ _WITHIN_PLACES = (
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _TIME_OF_DAY = rf"[ T]{_CLOCK}(?:\.\d{{1,6}})?"
-_DAY_OF_ANY_YEAR = r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
 
 
 def _matches(field: str, pattern: str) -> str:
@@ -106,19 +105,3 @@ def read_as(field: str, data_type: DataType) -> Column:
         case TimestampNTZType():
             return read_time(field)
     raise TypeError(f"no reader for fields of type {data_type.simpleString()}")
-
-
-def everyday_pattern(data_type: DataType) -> str:
-    """A pattern for the usual spellings of a type. All it matches is readable; the reverse is not so."""
-    match data_type:
-        case StringType():
-            return r"[^,]++"
-        case IntegerType() | LongType():
-            return r"-?+\d{1,9}+(?:\.0*+)?+"
-        case DoubleType():
-            return _FINITE_NUMBER
-        case DecimalType():
-            return rf"-?+\d{{1,{data_type.precision - data_type.scale - 1}}}+(?:\.\d*+)?+"
-        case TimestampNTZType():
-            return rf"[12]\d{{3}}-{_DAY_OF_ANY_YEAR}{_TIME_OF_DAY}"
-    raise TypeError(f"no pattern for fields of type {data_type.simpleString()}")

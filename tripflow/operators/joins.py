@@ -95,11 +95,19 @@ def measure_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def salt_count(spark: SparkSession) -> int:
+    """Into how many parts a busy key is split: enough to reach every task of a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def origin_salt(spark: SparkSession) -> Column:
+    """A salt by input partition. Unlike a hash it parts identical rows, and unlike ``rand`` it survives a retry."""
+    return F.spark_partition_id() % salt_count(spark)
+
+
 def _salt(rows: DataFrame, other: DataFrame, is_busy: Column) -> tuple[DataFrame, DataFrame]:
-    """Salt by input partition: unlike a hash it parts identical rows, and a retried task repeats it."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own_salt = F.when(is_busy, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0))
+    own_salt = F.when(is_busy, origin_salt(rows.sparkSession)).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(is_busy, salt_count(rows.sparkSession) - 1).otherwise(0))
     return rows.withColumn(_SALT, own_salt), other.withColumn(_SALT, F.explode(every_salt))
 
 

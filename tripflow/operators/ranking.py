@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.common import ColumnOrName
-from tripflow.operators.joins import join_by_size
+from tripflow.operators.joins import join_by_size, origin_salt
+from tripflow.sources.workspace import checkpoint
 
 
 def top_rows(table: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
@@ -27,14 +28,13 @@ def top_per_group(table: DataFrame, by: Sequence[str], order: Sequence[ColumnOrN
 def greatest_per_group(table: DataFrame, by: Sequence[str], value: str, k: int = 1) -> DataFrame:
     """The rows that fewer than ``k`` rows of their group exceed in ``value``; ties share a place.
 
-    A rank window would send every tied row of a group to one task, and ties are unbounded. So a
-    first pass finds only the winning values, and a second picks up their rows where they lie.
-    Null is a group of its own, and rows without a value never win.
+    One rank window would send every tied row of a group to one task, and ties are unbounded. So rows
+    are ranked within salted parts of their group. The survivors tell the winning values, and a join
+    picks out the rows that have them. Null is a group of its own; rows without a value never win.
     """
-    values = table.where(F.isnotnull(value)).select(*by, value)
-    if k == 1:
-        winners = values.groupBy(*by).agg(F.max(value).alias(value), F.lit(1).alias("place"))
-    else:
-        leaders = top_per_group(values, by, [F.desc(value)], k)
-        winners = leaders.groupBy(*by, value).agg(F.min("place").alias("place"))
-    return join_by_size(table, winners, [*by, value], null_safe=True).select(*table.columns, "place")
+    salted = table.where(F.isnotnull(value)).withColumn("salt", origin_salt(table.sparkSession))
+    in_part = F.rank().over(Window.partitionBy(*by, "salt").orderBy(F.desc(value)))
+    survivors = checkpoint(salted.withColumn("place", in_part).where(F.col("place") <= k).select(*table.columns))
+    leaders = top_per_group(survivors, by, [F.desc(value)], k)
+    winners = leaders.groupBy(*by, value).agg(F.min("place").alias("place"))
+    return join_by_size(survivors, winners, [*by, value], null_safe=True).select(*table.columns, "place")

@@ -70,7 +70,10 @@ def infer_columns(lines: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    headers = lines.groupBy("file_name").agg(F.min_by("line_text", "line_no").alias("header"))
+    """The line numbers alone tell how far down any header lies, so the text below can be skipped."""
+    starts = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    near_top = lines.where(F.col("line_no") <= starts.agg(F.max("line_no")).first()[0])
+    headers = near_top.groupBy("file_name").agg(F.min_by("line_text", "line_no").alias("header"))
     return headers.withColumn("header_fields", count_fields("header"))
 
 

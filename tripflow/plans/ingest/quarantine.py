@@ -1,40 +1,57 @@
-"""Strict loading: well-formed lines become a typed table, and all others are set aside with a reason."""
+"""Strict loading: well-formed lines become a typed table, and all others are set aside with a reason.
+
+The two tables are the folders ``outcome=accepted`` and ``outcome=quarantined`` under
+``<target>/<layout name>``. Written as partitions, they take one pass over the lines and one commit.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tripflow.schemas import TRIPS_GPS_LAYOUT, TRIPS_LAYOUT, Layout
-from tripflow.sources.delimited import sort_out_lines
+from tripflow.schemas import LINE_FAULTS, LINES, TRIPS_GPS_LAYOUT, TRIPS_LAYOUT, Layout
+from tripflow.sources.delimited import check_lines
 from tripflow.sources.filesystem import child
 from tripflow.sources.lines import read_numbered_lines
-from tripflow.sources.sinks import write_table
+from tripflow.sources.sinks import read_partition, write_table
 from tripflow.sources.tables import table_path
 from tripflow.sources.workspace import scratch_folder
 
-ACCEPTED = "accepted"
-QUARANTINE = "quarantine"
+OUTCOME = "outcome"
+
+
+def with_outcome(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Every line but the blank ones and the headers, checked, and marked accepted or quarantined."""
+    outcome = F.when(F.isnull("reason"), "accepted").otherwise("quarantined")
+    return check_lines(lines, layout).withColumn(OUTCOME, outcome)
+
+
+def load_strictly(lines: DataFrame, layout: Layout, target_dir: str) -> None:
+    """Write the accepted and the quarantined table of numbered lines, in place of earlier ones."""
+    write_table(with_outcome(lines, layout), child(target_dir, layout.name), [OUTCOME], overwrite=True)
+
 
+def read_accepted(spark: SparkSession, target_dir: str, layout: Layout) -> DataFrame:
+    """The typed rows of a strict load, each with its file name and line number."""
+    schema = StructType([LINES["file_name"], LINES["line_no"], *layout.schema])
+    return read_partition(spark, child(target_dir, layout.name), OUTCOME, "accepted", schema)
 
-def load_strictly(lines: DataFrame, layout: Layout, target_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write the tables ``accepted`` and ``quarantine`` under a folder, and return both as stored.
 
-    Every line but the blank ones and the headers ends up in exactly one of them, with its file name
-    and line number. Earlier tables are overwritten.
-    """
-    accepted, rejected = sort_out_lines(lines, layout)
-    stored = write_table(accepted, child(target_dir, ACCEPTED), overwrite=True)
-    return stored, write_table(rejected, child(target_dir, QUARANTINE), overwrite=True)
+def read_quarantined(spark: SparkSession, target_dir: str, layout: Layout) -> DataFrame:
+    """The rejected lines of a strict load, each with its file name, line number, reason and text."""
+    schema = StructType([LINES["file_name"], LINES["line_no"], *LINE_FAULTS])
+    return read_partition(spark, child(target_dir, layout.name), OUTCOME, "quarantined", schema)
 
 
 def run_normalize_trips_csv(spark: SparkSession, trips_path: str, target_dir: str) -> DataFrame:
-    """Load zone-coded trip files into ``accepted`` and ``quarantine`` tables; returns the accepted rows."""
-    accepted, _ = load_strictly(read_numbered_lines(spark, trips_path), TRIPS_LAYOUT, target_dir)
-    return accepted
+    """Load zone-coded trip files into an accepted and a quarantined table; returns the accepted rows."""
+    load_strictly(read_numbered_lines(spark, trips_path), TRIPS_LAYOUT, target_dir)
+    return read_accepted(spark, target_dir, TRIPS_LAYOUT)
 
 
 def run_load_gps_csv_with_rejects(spark: SparkSession, trips_gps_path: str, target_dir: str) -> DataFrame:
-    """Load coordinate trip files into ``accepted`` and ``quarantine`` tables; returns the rejected lines."""
-    _, rejected = load_strictly(read_numbered_lines(spark, trips_gps_path), TRIPS_GPS_LAYOUT, target_dir)
-    return rejected
+    """Load coordinate trip files into an accepted and a quarantined table; returns the rejected lines."""
+    load_strictly(read_numbered_lines(spark, trips_gps_path), TRIPS_GPS_LAYOUT, target_dir)
+    return read_quarantined(spark, target_dir, TRIPS_GPS_LAYOUT)
 
 
 def normalize_trips_csv(spark: SparkSession, data_dir: str) -> DataFrame:

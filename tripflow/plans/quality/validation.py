@@ -36,24 +36,27 @@ def _failures() -> dict[str, Column]:
     }
 
 
-def split_by_rules(trips: DataFrame, zones: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The trips that fail no rule, and the others with the names of their ``failed_rules``."""
+def check_rules(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Every trip with its ``outcome``, valid or quarantined, and if the latter the names of its ``failed_rules``."""
     checked = trips
     for end, key in ZONE_KEYS.items():
         checked = lookup_join(checked, listed_keys(zones, key).withColumn(f"{end}_listed", F.lit(True)), [key], "left")
     failures = _failures()
     fails_any = F.greatest(*failures.values())
-    names = F.array_compact(F.array(*[F.when(fails, name) for name, fails in failures.items()]))
-    valid = checked.where(~fails_any).select(*trips.columns)
-    return valid, checked.where(fails_any).select(*trips.columns, names.alias("failed_rules"))
+    # array_compact would do, but takes the whole row out of generated code.
+    names = F.split(F.concat_ws(",", *[F.when(fails, name) for name, fails in failures.items()]), ",")
+    return checked.select(
+        *trips.columns,
+        F.when(fails_any, names).alias("failed_rules"),
+        F.when(fails_any, "quarantined").otherwise("valid").alias("outcome"),
+    )
 
 
-def count_failures(valid: DataFrame, quarantined: DataFrame) -> DataFrame:
+def count_failures(checked: DataFrame) -> DataFrame:
     """One row per rule and one for ``any``, with the rows that fail it and the rows checked."""
     counts = {name: F.count_if(F.array_contains("failed_rules", name)) for name in _failures()}
     counts["any"] = F.count("failed_rules")
-    rows = quarantined.select("failed_rules").unionByName(valid.select(), allowMissingColumns=True)
-    totals = rows.agg(F.count("*").alias("checked_rows"), *[count.alias(name) for name, count in counts.items()])
+    totals = checked.agg(F.count("*").alias("checked_rows"), *[count.alias(name) for name, count in counts.items()])
     listed = totals.unpivot("checked_rows", list(counts), "rule_name", "failed_rows")
     return listed.select("rule_name", "failed_rows", "checked_rows")
 
@@ -74,17 +77,18 @@ def find_orphan_keys(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def run_validate_trips(spark: SparkSession, trips_path: str, zones_path: str, target_dir: str) -> DataFrame:
-    """Split trips into the new tables ``valid`` and ``quarantine`` under a folder, and count failures per rule."""
-    valid, failing = split_by_rules(read_trips(spark, trips_path), read_zones(spark, zones_path))
-    return count_failures(
-        write_table(valid, child(target_dir, "valid")), write_table(failing, child(target_dir, "quarantine"))
-    )
+    """Split trips into a valid and a quarantined table, and count the failures of each rule.
+
+    The tables are written in one pass, as ``outcome=valid`` and ``outcome=quarantined`` in a new folder.
+    """
+    checked = check_rules(read_trips(spark, trips_path), read_zones(spark, zones_path))
+    return count_failures(write_table(checked, target_dir, ["outcome"]))
 
 
 def validate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the trips into valid and quarantined ones, and count the failures of each rule."""
     sources = table_path(data_dir, "trips"), table_path(data_dir, "zones")
-    return run_validate_trips(spark, *sources, scratch_folder(spark, "validation"))
+    return run_validate_trips(spark, *sources, child(scratch_folder(spark, "validation"), "trips"))
 
 
 def orphan_zone_keys(spark: SparkSession, data_dir: str) -> DataFrame:

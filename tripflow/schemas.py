@@ -90,6 +90,9 @@ ZONES = _schema(
 # One line of a delivered file, kept as it came.
 LINES = _schema(file_name=StringType(), line_no=LongType(), line_text=StringType())
 
+# What is wrong with a rejected line.
+LINE_FAULTS = _schema(reason=StringType(), bad_column=StringType(), field_count=IntegerType(), line_text=StringType())
+
 # The tables of a data folder, each stored as <name>.parquet.
 TABLE_SCHEMAS = {
     "trips": TRIPS,

@@ -1,7 +1,7 @@
 """Turn lines of CSV text into typed columns, by position, against a declared layout.
 
-``parse_lines`` is lenient and reads whatever it can of every line. ``sort_out_lines`` is strict and
-sets aside each line that does not fit. Neither ever fails on bad text.
+``parse_lines`` is lenient and reads whatever it can of every line. ``check_lines`` also tells
+what is wrong with each line that does not fit. Neither ever fails on bad text.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.fields import everyday_pattern, read_as
+from tripflow.functions.fields import read_as
 from tripflow.operators.columns import compute_once
 from tripflow.schemas import Layout
 
@@ -66,34 +66,26 @@ def parse_lines(lines: DataFrame, layout: Layout, columns: Sequence[str] | None
     return compute_once(fields, typed=typed).select(*_origin(lines), "typed.*")
 
 
-def sort_out_lines(lines: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
-    """Split the data lines of an unquoted layout into accepted rows and rejected lines.
+def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """``parse_lines`` for an unquoted layout, plus the columns of ``LINE_FAULTS``, which are null on a good line.
 
-    A line is accepted if it has a number of fields that the layout allows and every field that is
-    not empty is readable. Accepted rows have typed columns in place of ``line_text``. Rejected
-    lines keep their text and gain ``reason``, ``bad_column`` (the leftmost) and ``field_count``.
+    A line is good if it has a number of fields that the layout allows and every field that is not
+    empty is readable. ``bad_column`` is the leftmost unreadable one of a line with the right count.
     """
     if layout.quoted:
         raise ValueError(f"lines of the quoted layout {layout.name!r} cannot be checked by comma count")
-    typed = F.struct(*_typed_fields(layout, layout.columns))
-    unreadable = [f"WHEN typed.{name} IS NULL AND {name} != '' THEN '{name}'" for name in layout.columns]
-    bad_column = F.expr(f"CASE {' '.join(unreadable)} END")
-    fits = F.col("field_count").between(len(layout.required_columns), len(layout.columns))
-    is_good = fits & F.isnull("bad_column")
-
-    def check(candidates: DataFrame) -> DataFrame:
-        converted = compute_once(text_fields(candidates, layout), typed=typed)
-        return compute_once(converted, bad_column=bad_column, field_count=count_fields())
+    unreadable = " ".join(f"WHEN typed.{name} IS NULL AND {name} != '' THEN '{name}'" for name in layout.columns)
+    converted = compute_once(text_fields(lines, layout), typed=F.struct(*_typed_fields(layout, layout.columns)))
+    checked = compute_once(converted, bad_column=F.expr(f"CASE {unreadable} END"), field_count=count_fields())
 
-    accepted = check(lines).where(is_good).select(*_origin(lines), "typed.*")
-    # One pattern clears nearly every line, so finding the rejects does not convert them all again.
-    faulty = check(lines.where(~F.col("line_text").rlike(_everyday_line(layout)))).where(~is_good)
-    return accepted, faulty.select(
+    fits = F.col("field_count").between(len(layout.required_columns), len(layout.columns))
+    reason = F.when(~fits, WRONG_FIELD_COUNT).when(F.isnotnull("bad_column"), BAD_VALUE)
+    return checked.select(
         *_origin(lines),
-        F.when(fits, BAD_VALUE).otherwise(WRONG_FIELD_COUNT).alias("reason"),
+        "typed.*",
+        reason.alias("reason"),
         F.when(fits, F.col("bad_column")).alias("bad_column"),
-        "field_count",
-        "line_text",
+        *[F.when(reason.isNotNull(), F.col(name)).alias(name) for name in ("field_count", "line_text")],
     )
 
 
@@ -103,12 +95,3 @@ def _origin(lines: DataFrame) -> list[str]:
 
 def _typed_fields(layout: Layout, columns: Sequence[str]) -> list[Column]:
     return [read_as(name, layout.schema[name].dataType).alias(name) for name in columns]
-
-
-def _everyday_line(layout: Layout) -> str:
-    fields = [f"(?:{everyday_pattern(field.dataType)})?+" for field in layout.schema]
-    required = len(layout.required_columns)
-    optional = ""
-    for field in reversed(fields[required:]):
-        optional = f"(?:,{field}{optional})?+"
-    return rf"^{','.join(fields[:required])}{optional}\z"

@@ -71,6 +71,11 @@ def read_table(spark: SparkSession, folder: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
 
 
+def read_partition(spark: SparkSession, folder: str, column: str, value: str, schema: StructType) -> DataFrame:
+    """One partition of a Parquet table as a table of its own, with only the columns of ``schema``."""
+    return read_table(spark, child(folder, f"{column}={value}"), schema)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to have no rows."""
     return spark.createDataFrame([], schema).limit(0)

@@ -1,6 +1,8 @@
 """Read files as a stream, and run a query that can be stopped and resumed."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -14,6 +16,9 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 # A large backlog is worked off in steps of this size, so that a stop does not lose all progress.
 _BYTES_PER_BATCH = 512 << 30
+# A cluster that is still starting up reports fewer cores than it will have.
+_FEW_CORES = 8
+_STARTING = threading.Lock()
 
 
 def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -53,7 +58,8 @@ def start(
 
 def keep_whole(totals: DataFrame, table: VersionedTable, output_dir: str, every: str | None) -> StreamingQuery:
     """Publish a small streaming aggregate in full after each batch."""
-    return start(totals, lambda rows, _: table.replace(rows), output_dir, every, "complete")
+    with _state_partitions(totals.sparkSession, at_most=2):
+        return start(totals, lambda rows, _: table.replace(rows), output_dir, every, "complete")
 
 
 def keep_current(
@@ -64,4 +70,22 @@ def keep_current(
     def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
         return stored.join(changed, list(keys), "left_anti").unionByName(changed)
 
-    return start(totals, lambda rows, _: table.merge(rows, upsert), output_dir, every, "update")
+    with _state_partitions(totals.sparkSession, at_most=256):
+        return start(totals, lambda rows, _: table.merge(rows, upsert), output_dir, every, "update")
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
+    """Size the state of a query started in here by its keys and the cores, not by the volume of trips.
+
+    A query keeps one state store per shuffle partition of the session it first starts in, and
+    writes a file for each in every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    with _STARTING:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, min(at_most, max(spark.sparkContext.defaultParallelism, _FEW_CORES)))
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)

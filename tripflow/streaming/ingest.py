@@ -3,24 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tripflow.functions.trips import total_revenue
-from tripflow.plans.ingest.quarantine import ACCEPTED, QUARANTINE
+from tripflow.plans.ingest.quarantine import OUTCOME, read_accepted, read_quarantined, with_outcome
 from tripflow.schemas import LINES, TRIPS_LAYOUT
-from tripflow.sources.delimited import sort_out_lines
 from tripflow.sources.filesystem import child
 from tripflow.sources.lines import holds_parquet, number_lines, with_serial
-from tripflow.sources.sinks import read_table, write_table
+from tripflow.sources.sinks import replace_folders
 from tripflow.sources.tables import table_path
 from tripflow.sources.workspace import scratch_folder
 from tripflow.streaming.feeds import read_feed, read_text_feed, start
 
-_ACCEPTED_SCHEMA = StructType([LINES["file_name"], LINES["line_no"], *TRIPS_LAYOUT.schema])
-
 
 def start_csv_ingest(lines: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Append well-formed lines to the table ``accepted`` and all others to ``quarantine``.
+    """Append lines to the accepted and the quarantined table of a strict load.
 
     ``lines`` is a feed of line tables or a ``read_text_feed``. Each batch has a folder of its own
     in both tables, which a repeat of the batch replaces.
@@ -28,16 +24,16 @@ def start_csv_ingest(lines: DataFrame, output_dir: str, every: str | None = None
 
     def load(batch: DataFrame, batch_id: int) -> None:
         numbered = batch if "line_no" in batch.columns else number_lines(with_serial(batch))
-        for rows, table in zip(sort_out_lines(numbered, TRIPS_LAYOUT), (ACCEPTED, QUARANTINE)):
-            write_table(rows, child(output_dir, table, f"batch_id={batch_id}"), overwrite=True)
+        checked = with_outcome(numbered, TRIPS_LAYOUT).withColumn("batch_id", F.lit(batch_id))
+        replace_folders(checked, child(output_dir, TRIPS_LAYOUT.name), [OUTCOME, "batch_id"])
 
     return start(lines, load, output_dir, every)
 
 
 def summarize_ingest(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per file, the rows that ``start_csv_ingest`` has stored and rejected, and the stored revenue."""
-    accepted = read_table(spark, child(output_dir, ACCEPTED), _ACCEPTED_SCHEMA)
-    quarantined = read_table(spark, child(output_dir, QUARANTINE), LINES)
+    accepted = read_accepted(spark, output_dir, TRIPS_LAYOUT)
+    quarantined = read_quarantined(spark, output_dir, TRIPS_LAYOUT)
     return (
         accepted.groupBy("file_name")
         .agg(F.count("*").alias("stored_rows"), total_revenue())
