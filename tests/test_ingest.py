@@ -58,6 +58,13 @@ def test_conversion_can_partition_its_table(spark, tmp_path, delivered):
     assert len(data_files(tmp_path / "out" / "vendorid=1")) == 1
 
 
+def test_files_of_any_layout_convert_with_inferred_types(spark, tmp_path):
+    source = write_lines(tmp_path / "cabs.csv", ["Cab No.,Owner,Miles", '7,"Quay, Ltd",1.5'])
+    stored = convert.run_convert_with_inferred_types(spark, source, str(tmp_path / "cabs"))
+    assert stored.dtypes == [("Cab No.", "int"), ("Owner", "string"), ("Miles", "double")]
+    assert rows(stored) == [(7, "Quay, Ltd", 1.5)]
+
+
 def test_archived_lines_load_like_the_files_themselves(spark, tmp_path, delivered):
     archive = str(tmp_path / "archive")
     assert bag(convert.run_archive_lines(spark, delivered[0], archive)) == bag(line_rows({"trips.csv": TRIP_LINES}))

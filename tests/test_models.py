@@ -177,3 +177,11 @@ def test_trips_whose_measures_do_not_go_together_stand_out(spark):
     assert bag(verdicts) == bag([(name, True) for name in planted] * 6)
     assert rows(scored.where("vendor_id = 2").select("distance_km", "is_anomaly")) == [(None, False)]
     assert scored.where((F.col("vendor_id") == 1) & F.col("is_anomaly")).count() <= 6
+
+
+def test_learned_scores_find_what_hand_set_bounds_find(spark, data_root):
+    scored = trip_anomaly_scores(spark, str(data_root / "sf0.01"))
+    faults = ["distance_km > 50", "duration_min <= 0", "duration_min >= 1000", "total_amount < 0", "trip_distance <= 0"]
+    shares = [F.avg(F.when(F.expr(group), F.col("is_anomaly").cast("int"))) for group in ["true", *faults]]
+    overall, *among_faults = scored.agg(*shares).first()
+    assert overall < 0.08 and min(among_faults) > 0.95

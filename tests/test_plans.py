@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support import physical_plan
+from tripflow.operators import ranking
 from tripflow.plans.demand import fleet, hotspots
 from tripflow.plans.quality import billing, plausibility
 from tripflow.plans.reports import calendar_counts, centroids, extracts, longest_trips, revenue, zone_traffic
@@ -13,6 +14,7 @@ from tripflow.plans.routes import daily_records, travel_times
 from tripflow.schemas import TRIPS_GPS_LAYOUT, TRIPS_LAYOUT
 from tripflow.sources.delimited import check_lines, parse_lines
 from tripflow.sources.tables import load_tables, read_trips
+from tripflow.sources.workspace import checkpoint
 
 ENDS = "pickup_longitude pickup_latitude dropoff_longitude dropoff_latitude"
 TIMES = "tpep_pickup_datetime tpep_dropoff_datetime"
@@ -70,8 +72,6 @@ def test_zone_names_are_joined_to_totals_not_to_trips(plan_of):
         (extracts.describe_routes, "trips zones"),
         (extracts.join_first_zones, "trips zones"),
         (extracts.derive_metrics, "trips_gps"),
-        (longest_trips.longest_with_ties, "trips_gps"),
-        (daily_records.longest_per_day, "trips"),
         (billing.find_fare_outliers, "trips"),
     ],
 )
@@ -79,6 +79,17 @@ def test_results_at_trip_level_do_not_shuffle_the_trips(plan_of, job, tables):
     assert "Exchange" not in operators(plan_of(job, tables))
 
 
+@pytest.mark.parametrize(
+    ("job", "table"), [(longest_trips.longest_with_ties, "trips_gps"), (daily_records.longest_per_day, "trips")]
+)
+def test_ties_are_found_in_one_scan_that_shuffles_only_each_tasks_best_rows(plan_of, monkeypatch, job, table):
+    stored = []
+    monkeypatch.setattr(ranking, "checkpoint", lambda rows: stored.append(physical_plan(rows)) or checkpoint(rows))
+    assert "Scan parquet" not in plan_of(job, table)
+    (steps,) = map(operators, stored)
+    assert steps.count("Scan") == 1 and steps[steps.index("Exchange") - 1] == "WindowGroupLimit"
+
+
 def test_top_rows_are_cut_off_before_the_shuffle(plan_of):
     assert operators(plan_of(hotspots.busiest_cells_by_hour, "trips_gps")).count("WindowGroupLimit") == 2
     assert "TakeOrderedAndProject" in operators(plan_of(zone_traffic.busiest_zone_pairs, "trips zones"))

@@ -20,19 +20,22 @@ from pyspark.sql.types import (
 
 from tripflow.schemas import MONEY
 
+# Quantifiers are possessive, so that a long run of junk is turned down without backtracking.
+_DIGITS = r"[+-]?+\d++"
+_WHOLE = _DIGITS + r"(?:\.0*+)?"
 _MANTISSA = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
 _NUMBER = _MANTISSA + r"(?:[eE][+-]?+\d++)?"
+# The usual spelling, which is known to fit a double without converting it.
+_FINITE_NUMBER = r"[+-]?+\d{1,300}+(?:\.\d*+)?"
 # Rescaling a decimal takes time in proportion to its exponent, so absurd exponents are refused.
 _DECIMAL = _MANTISSA + r"(?:[eE][+-]?+0*\d{1,4})?"
-_FINITE_NUMBER = r"[+-]?+\d{1,300}+(?:\.\d*+)?"
-_DIGITS = r"[+-]?+\d++"
-_WHOLE = _DIGITS + r"(?:\.0*+)?"
-# Numerals that have at most this many decimal places once written out, so that a decimal holds them exactly.
+
+# Numerals with at most this many decimal places once written out, so that a decimal holds them exactly.
 _PLACES = 19
-_WITHIN_PLACES = (
-    r"[+-]?+(?=\.?\d)\d*+"
-    rf"(?:(?:\.\d{{0,{_PLACES}}}+0*+)?(?:[eE]\+?0*\d{{1,4}})?|(?:\.0*+)?[eE]-0*1?\d)"
-)
+_SCALED_UP = rf"(?:\.\d{{0,{_PLACES}}}+0*+)?(?:[eE]\+?0*\d{{1,4}})?"
+_SCALED_DOWN = r"(?:\.0*+)?[eE]-0*1?\d"
+_WITHIN_PLACES = rf"[+-]?+(?=\.?\d)\d*+(?:{_SCALED_UP}|{_SCALED_DOWN})"
+
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _TIME_OF_DAY = rf"[ T]{_CLOCK}(?:\.\d{{1,6}})?"

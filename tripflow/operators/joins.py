@@ -58,7 +58,7 @@ def join_by_size(
     """
     summary = checkpoint(summary)
     if measure_bytes(summary) <= broadcast_limit(rows.sparkSession):
-        return _join(rows, F.broadcast(summary), keys, how, null_safe)
+        return join_on(rows, F.broadcast(summary), keys, how, null_safe)
     return skewed_join(rows, summary, keys, how, null_safe)
 
 
@@ -73,7 +73,7 @@ def skewed_join(
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     busiest = rows.groupBy(key_hash.alias("key_hash")).count().orderBy(F.desc("count")).take(_BUSY_KEYS)
     rows, other = _salt(rows, other, key_hash.isin([row.key_hash for row in busiest]))
-    return _join(rows, other.hint("merge"), [*keys, _SALT], how, null_safe).drop(_SALT)
+    return join_on(rows, other.hint("merge"), [*keys, _SALT], how, null_safe).drop(_SALT)
 
 
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
@@ -111,7 +111,10 @@ def _salt(rows: DataFrame, other: DataFrame, is_busy: Column) -> tuple[DataFrame
     return rows.withColumn(_SALT, own_salt), other.withColumn(_SALT, F.explode(every_salt))
 
 
-def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
+def join_on(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False
+) -> DataFrame:
+    """A plain inner or left join on columns of the same name. With ``null_safe``, null matches null."""
     if not null_safe:
         return rows.join(other, list(keys), how)
     renamed = {key: f"other_{key}" for key in keys}

@@ -11,7 +11,7 @@ from tripflow.plans.reports.zone_traffic import run_intra_borough_trips, run_zon
 from tripflow.schemas import TRIPS_GPS_LAYOUT, TRIPS_LAYOUT, ZONES_LAYOUT, Layout
 from tripflow.sources.lines import read_numbered_lines
 from tripflow.sources.sinks import is_finished, read_csv_report, run_folder, spread_over_folders, write_table
-from tripflow.sources.tables import read_source, table_path
+from tripflow.sources.tables import read_headed_csv, read_source, table_path
 from tripflow.sources.workspace import scratch_folder
 
 
@@ -84,6 +84,11 @@ def run_convert_and_run_reports(
     )
 
 
+def run_convert_with_inferred_types(spark: SparkSession, source_path: str, target_dir: str) -> DataFrame:
+    """Convert CSV files of any layout to a new Parquet table, with the header's names and inferred types."""
+    return write_table(read_headed_csv(spark, source_path, infer_types=True), target_dir)
+
+
 def run_archive_lines(spark: SparkSession, source_path: str, target_dir: str) -> DataFrame:
     """Store text files as a new line table, so that later jobs need not number their lines again."""
     return write_table(read_numbered_lines(spark, source_path), target_dir)

@@ -68,7 +68,7 @@ def read_table(spark: SparkSession, folder: str, schema: StructType) -> DataFram
     """A Parquet table of known schema. It is empty if nothing was written yet."""
     if not exists(spark, folder):
         return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(folder).select(*[f"`{name}`" for name in schema.fieldNames()])
 
 
 def read_partition(spark: SparkSession, folder: str, column: str, value: str, schema: StructType) -> DataFrame:

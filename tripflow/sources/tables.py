@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import IntegralType, StringType, StructField
 
 from tripflow.functions.common import ColumnOrName
 from tripflow.functions.fields import read_as
@@ -89,7 +89,10 @@ def _converted(stored: StructField, wanted: StructField) -> ColumnOrName:
         return wanted.name if stored.name == wanted.name else F.col(stored.name).alias(wanted.name)
     if stored.dataType == StringType():
         return read_as(stored.name, wanted.dataType).alias(wanted.name)
-    return F.col(stored.name).try_cast(wanted.dataType).alias(wanted.name)
+    value = F.col(stored.name)
+    if isinstance(wanted.dataType, IntegralType):
+        value = F.when(value % 1 == 0, value)
+    return value.try_cast(wanted.dataType).alias(wanted.name)
 
 
 def _column_name(heading: str) -> str:

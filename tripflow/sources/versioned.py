@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.functions.times import month_label, month_start
-from tripflow.sources.filesystem import NewFolder, child, list_names, publish_text, read_text
+from tripflow.sources.filesystem import NewFolder, child, exists, list_names, publish_text, read_text
 from tripflow.sources.sinks import empty_table, spread_over_folders
 
 _PART = "table_part"
@@ -30,6 +30,10 @@ class _Version:
     notes: dict = field(default_factory=dict)
 
 
+def _file_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 class VersionedTable:
     """The table under ``root``.
 
@@ -44,6 +48,7 @@ class VersionedTable:
         self._versions = child(root, "versions")
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._by_month = by_month
+        self._latest = 0
         self._written: list[NewFolder] = []
         self._recent: deque[_Version] = deque(maxlen=_READABLE_VERSIONS)
 
@@ -88,10 +93,15 @@ class VersionedTable:
         self._commit(_Version(current.number + 1, kept | written, notes or {}))
 
     def _current(self) -> _Version:
-        names = list_names(self._spark, self._versions)
-        if not names:
+        """A stream piles up versions, so they are listed once, and from then on followed one by one."""
+        if not self._latest:
+            names = list_names(self._spark, self._versions)
+            self._latest = max((int(name.removesuffix(".json")) for name in names), default=0)
+        while exists(self._spark, child(self._versions, _file_name(self._latest + 1))):
+            self._latest += 1
+        if not self._latest:
             return _Version()
-        return _Version(**json.loads(read_text(self._spark, child(self._versions, names[-1]))))
+        return _Version(**json.loads(read_text(self._spark, child(self._versions, _file_name(self._latest)))))
 
     def _parts_of(self, rows: DataFrame) -> set[str]:
         if self._by_month is None:
@@ -118,7 +128,7 @@ class VersionedTable:
         return {name.removeprefix(f"{_PART}="): child(folder.name, name) for name in names}
 
     def _commit(self, version: _Version) -> None:
-        publish_text(self._spark, self._versions, f"{version.number:012d}.json", json.dumps(asdict(version)))
+        publish_text(self._spark, self._versions, _file_name(version.number), json.dumps(asdict(version)))
         self._recent.append(version)
         in_use = {path.split("/")[0] for recent in self._recent for path in recent.folders.values()}
         for folder in [folder for folder in self._written if folder.name not in in_use]:
