@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NOON, ZONE_ROWS, bag, frame, gps_trip, query_duckdb, rows, trip
 from tripflow.operators.outliers import Profile
-from tripflow.plans.models.anomalies import score_anomalies
+from tripflow.plans.models.anomalies import score_anomalies, trip_anomaly_scores
 from tripflow.plans.models.duration import modelled_trips, predict_later_durations, trip_duration_model
 from tripflow.plans.models.forecast import backtest_forecast, zone_demand_forecast
 from tripflow.plans.models.staging_points import cluster_pickups, pickup_clusters

@@ -20,6 +20,7 @@ from tests.support import (
     write_parquet,
 )
 from tripflow.plans.quality.validation import run_validate_trips
+from tripflow.plans.storage import monthly_store
 from tripflow.plans.storage.amount_store import charged_over, store_by_amount
 from tripflow.plans.storage.daily_totals import run_merge_late_trips
 from tripflow.plans.storage.monthly_store import read_store, run_monthly_trip_store
@@ -64,6 +65,17 @@ def test_a_month_is_replaced_without_touching_the_others(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(pickup_month" in physical_plan(stored.where("pickup_month = '2024-04'"))
 
 
+@pytest.mark.parametrize(("few_files", "files_per_month"), [(1000, 4), (0, 1)])
+def test_scattered_months_are_gathered_only_if_they_would_make_many_files(
+    spark, tmp_path, monkeypatch, few_files, files_per_month
+):
+    monkeypatch.setattr(monthly_store, "_FEW_FILES", few_files)
+    trips = frame(spark, TRIPS, [trip(datetime(2024, month, 1)) for month in range(1, 7)] * 4)
+    monthly_store.store_by_month(trips, str(tmp_path / "store"))
+    assert len(data_files(tmp_path)) == 6 * files_per_month
+    assert bag(read_store(spark, str(tmp_path / "store")).select(*trips.columns)) == bag(trips)
+
+
 AMOUNTS = [Decimal(cents) / 100 for cents in range(-500, 20_000, 53)] + [Decimal(100), None] + [Decimal(70)] * 600
 
 

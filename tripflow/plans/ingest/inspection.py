@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.fields import is_number, read_digits, read_time
+from tripflow.operators.columns import compute_once
 from tripflow.operators.joins import join_by_size
 from tripflow.schemas import TRIPS, TRIPS_EXTENDED, TRIPS_GPS
 from tripflow.sources.delimited import count_fields, split_at_commas
@@ -48,11 +49,11 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     Only lines with as many fields as the header count. A column without values is a string.
     """
     headers = checkpoint(_headers(lines))
-    is_record = (F.col("line_text") != F.col("header")) & (count_fields() == F.col("header_fields"))
+    is_record = (F.col("line_text") != F.col("header")) & (F.size("fields") == F.col("header_fields"))
     observed = (
-        join_by_size(lines, headers, ["file_name"])
+        compute_once(join_by_size(lines, headers, ["file_name"]), fields=split_at_commas())
         .where(is_record)
-        .select("file_name", F.posexplode(split_at_commas()).alias("position", "value"))
+        .select("file_name", F.posexplode("fields").alias("position", "value"))
         .where(F.col("value") != "")
         .select("file_name", "position", _fitting_types("value").alias("types"))
         .groupBy("file_name", "position")

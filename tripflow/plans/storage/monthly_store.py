@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tripflow.functions.times import midnight, month_label
+from tripflow.functions.times import midnight, month_label, month_start
 from tripflow.functions.trips import total_revenue
 from tripflow.schemas import PICKUP_TIME, TRIPS_EXTENDED
 from tripflow.sources.filesystem import child
@@ -17,6 +17,9 @@ from tripflow.sources.workspace import scratch_folder
 MONTH = "pickup_month"
 NO_MONTH = "unknown"
 
+_FEW_FILES = 1000
+_FILES_PER_TASK = 4
+
 
 def with_month(trips: DataFrame) -> DataFrame:
     """Add ``pickup_month``: ``yyyy-MM``, or ``unknown`` for a trip without a pickup time."""
@@ -25,7 +28,7 @@ def with_month(trips: DataFrame) -> DataFrame:
 
 def store_by_month(trips: DataFrame, store: str) -> None:
     """Write all trips, unchanged, to a new folder."""
-    write_table(spread_over_folders(with_month(trips), [MONTH]), store, [MONTH])
+    write_table(_arranged(trips), store, [MONTH])
 
 
 def replace_month(trips: DataFrame, store: str, month: str) -> None:
@@ -33,8 +36,16 @@ def replace_month(trips: DataFrame, store: str, month: str) -> None:
 
     Their other rows are left out on purpose: a stray clock must not wipe out another month.
     """
-    delivered = with_month(trips.where(_picked_up_in(month)))
-    replace_folders(spread_over_folders(delivered, [MONTH]), store, [MONTH])
+    replace_folders(_arranged(trips.where(_picked_up_in(month))), store, [MONTH])
+
+
+def _arranged(trips: DataFrame) -> DataFrame:
+    """A task writes one file per month that it has rows of. Shuffle first only if that makes too many."""
+    files = trips.select(F.spark_partition_id().alias("task"), month_start(PICKUP_TIME)).distinct()
+    file_count, task_count = files.agg(F.count("*"), F.count_distinct("task")).first()
+    if file_count <= max(_FEW_FILES, task_count * _FILES_PER_TASK):
+        return with_month(trips)
+    return spread_over_folders(with_month(trips), [MONTH])
 
 
 def _picked_up_in(month: str) -> Column:

@@ -32,17 +32,20 @@ def start_dedupe_trips(trips: DataFrame, output_dir: str, every: str | None = No
     """Append the first copy of each record to a table. Null equals null, and NaN equals NaN."""
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        rows = with_month(batch).withColumn(_HASH, F.xxhash64(*batch.columns))
-        records = rows.distinct()
+        records = _labelled(batch.distinct())
         if batch_id > 0:
             stored = _read_records(batch.sparkSession, output_dir, trips.schema)
-            seen = _possible_originals(stored.where(F.col(_BATCH) < batch_id), rows)
+            seen = _possible_originals(stored.where(F.col(_BATCH) < batch_id), _labelled(batch))
             records = records.subtract(seen.select(*records.columns))
         write_table(records, child(output_dir, "records", f"{_BATCH}={batch_id}"), [MONTH], overwrite=True)
 
     return start(trips, append_new, output_dir, every)
 
 
+def _labelled(trips: DataFrame) -> DataFrame:
+    return with_month(trips).withColumn(_HASH, F.xxhash64(*trips.columns))
+
+
 def _read_records(spark: SparkSession, output_dir: str, schema: StructType) -> DataFrame:
     stored = StructType([*schema]).add(_HASH, "long").add(_BATCH, "long").add(MONTH, "string")
     return read_table(spark, child(output_dir, "records"), stored)
