@@ -124,6 +124,11 @@ def test_broken_quoting_does_not_run_on_into_the_next_line(spark):
     assert rows(zones.where("line_no = 3")) == [("file.csv", 3, 2, "South", "Mill", "Outer")]
 
 
+def test_a_quoted_line_may_have_any_number_of_surplus_fields(spark):
+    zones = parse_lines(lines(spark, '1,"North","Harbour","Core"' + ",x" * 50_000), ZONES_LAYOUT)
+    assert rows(zones) == [("file.csv", 1, 1, "North", "Harbour", "Core")]
+
+
 def test_lenient_parsing_keeps_every_data_line(spark):
     texts = [TRIPS_HEADER, "", "   ", "vendorid", "2", " VendorID,x", csv_line(trip(vendorid="two")) + ",0.75,surplus"]
     parsed = parse_lines(lines(spark, *texts), TRIPS_LAYOUT)

@@ -18,7 +18,7 @@ from tests.support import (
     trip,
     write_lines,
 )
-from tripflow.plans.ingest import convert, incremental, inspection, quarantine
+from tripflow.plans.ingest import convert, incremental, inspection, quarantine, resends
 from tripflow.schemas import TRIPS_EXTENDED, TRIPS_GPS, TRIPS_LAYOUT, ZONES
 from tripflow.sources.sinks import write_table
 
@@ -128,6 +128,14 @@ def test_files_are_inspected_by_their_own_first_line(spark, tmp_path, delivered)
     ]
 
 
+def test_a_resent_line_is_traced_to_the_first_file_that_had_it(spark, tmp_path):
+    one, two, three = (csv_line(trip(vendorid=vendor)) for vendor in (1, 2, 6))
+    for name, lines in {"a.csv": [one, one], "b.csv": [one, two], "c.csv": [one, one, two, three]}.items():
+        write_lines(tmp_path / name, [TRIPS_HEADER, *lines, "", "(end of export)"])
+    expected = [("b.csv", "a.csv", 1, 0.5), ("c.csv", "a.csv", 2, 0.5), ("c.csv", "b.csv", 1, 0.25)]
+    assert bag(resends.run_resent_file_lines(spark, str(tmp_path))) == bag(expected)
+
+
 @pytest.mark.parametrize("names_in_filter", [1000, 0], ids=["filtered", "joined"])
 def test_each_file_is_loaded_once(spark, tmp_path, monkeypatch, names_in_filter):
     monkeypatch.setattr(incremental, "_NAMES_IN_FILTER", names_in_filter)

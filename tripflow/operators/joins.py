@@ -100,14 +100,15 @@ def salt_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def origin_salt(spark: SparkSession) -> Column:
+def origin_salt(salts: int) -> Column:
     """A salt by input partition. Unlike a hash it parts identical rows, and unlike ``rand`` it survives a retry."""
-    return F.spark_partition_id() % salt_count(spark)
+    return F.spark_partition_id() % salts
 
 
 def _salt(rows: DataFrame, other: DataFrame, is_busy: Column) -> tuple[DataFrame, DataFrame]:
-    own_salt = F.when(is_busy, origin_salt(rows.sparkSession)).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_busy, salt_count(rows.sparkSession) - 1).otherwise(0))
+    salts = salt_count(rows.sparkSession)
+    own_salt = F.when(is_busy, origin_salt(salts)).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0))
     return rows.withColumn(_SALT, own_salt), other.withColumn(_SALT, F.explode(every_salt))
 
 

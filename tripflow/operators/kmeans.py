@@ -54,7 +54,11 @@ def fit_centres(points: DataFrame, k: int, span: float, tolerance: float, seed:
 
 
 def _grid_summary(points: DataFrame, span: float, enough: int) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and count per occupied cell. The grid gets finer only while few cells are occupied."""
+    """Mean and count per occupied cell.
+
+    The first grid has at most 513 by 513 cells, and a finer one is taken only while fewer than
+    ``enough`` are occupied, so the summary is small for any number of points.
+    """
     mixed = (F.min("x") < F.max("x")) | (F.min("y") < F.max("y"))
     for zooms in range(_MOST_ZOOMS):
         scale = _GRID_SIDE * _ZOOM**zooms / span

@@ -70,6 +70,7 @@ def table_medians(table: DataFrame, ranges: Mapping[str, tuple[float, float]]) -
 
 
 def _count_bins(table: DataFrame, ranges: Mapping[str, tuple[float, float]]) -> DataFrame:
+    """At most one row per bin and column, whatever the size of the table."""
     binned = []
     for name, (low, high) in ranges.items():
         value = F.col(name)

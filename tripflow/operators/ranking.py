@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.common import ColumnOrName
-from tripflow.operators.joins import join_on, origin_salt
+from tripflow.operators.joins import join_on, origin_salt, salt_count
 from tripflow.sources.workspace import checkpoint
 
 
@@ -32,7 +32,7 @@ def greatest_per_group(table: DataFrame, by: Sequence[str], value: str, k: int =
     are ranked within salted parts of their group. The survivors tell the winning values, and a join
     picks out the rows that have them. Null is a group of its own; rows without a value never win.
     """
-    salted = table.where(F.isnotnull(value)).withColumn("salt", origin_salt(table.sparkSession))
+    salted = table.where(F.isnotnull(value)).withColumn("salt", origin_salt(salt_count(table.sparkSession)))
     in_part = F.rank().over(Window.partitionBy(*by, "salt").orderBy(F.desc(value)))
     survivors = checkpoint(salted.withColumn("place", in_part).where(F.col("place") <= k).select(*table.columns))
     leaders = top_per_group(survivors, by, [F.desc(value)], k)

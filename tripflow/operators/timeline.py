@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import calendar_date, seconds_interval, wall_seconds
-from tripflow.sources.workspace import checkpoint
+from tripflow.sources.workspace import stage
 
 _UP_TO_CURRENT = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE_CURRENT = (Window.unboundedPreceding, -1)
@@ -82,7 +82,7 @@ def next_event(arrivals: DataFrame, events: DataFrame, key: str, crowded: int =
     moments = tagged(arrivals.select(key, "time"), False).union(tagged(events.select(key, "time"), True))
     first_event = F.min(F.when(F.col("is_event"), F.col("time")))
     slot_seconds = 3600
-    slots = checkpoint(summarize(slot_seconds))
+    slots = stage(summarize(slot_seconds), "slots")
     fullest = slots.agg(F.max("rows")).first()[0] or 0
     if fullest > crowded:
         slot_seconds = max(1, slot_seconds * crowded // fullest)

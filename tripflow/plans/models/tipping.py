@@ -43,7 +43,9 @@ def fit_tip_model(trips: DataFrame, zones: DataFrame) -> PipelineModel | None:
     hasher = FeatureHasher(
         inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES
     )
-    regression = LogisticRegression(family="binomial", weightCol="trips", regParam=_RIDGE_PENALTY, tol=1e-4)
+    regression = LogisticRegression(
+        family="binomial", weightCol="trips", regParam=_RIDGE_PENALTY, tol=1e-4, rawPredictionCol=""
+    )
     return Pipeline(stages=[hasher, regression]).fit(groups)
 
 

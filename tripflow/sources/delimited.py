@@ -13,6 +13,11 @@ from tripflow.functions.fields import read_as
 from tripflow.operators.columns import compute_once
 from tripflow.schemas import Layout
 
+# Standard CSV: an inner quote is doubled, and no other character is special.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+# Spark's CSV parser fails on a line with more fields than this, so it leaves room for lines run together.
+_MOST_FIELDS = 1 << 20
+
 # Why a line is rejected.
 WRONG_FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
@@ -44,7 +49,7 @@ def text_fields(lines: DataFrame, layout: Layout, columns: Sequence[str] | None
     lines, columns = data_lines(lines, layout), columns or layout.columns
     if layout.quoted:
         strings = ", ".join(f"{name} string" for name in layout.columns)
-        fields = F.from_csv("line_text", strings, {"escape": '"'})
+        fields = F.from_csv("line_text", strings, {**CSV_QUOTING, "maxColumns": str(_MOST_FIELDS)})
         picked = [f"fields.{name}" for name in columns]
     else:
         positions = {name: layout.columns.index(name) for name in columns}

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.functions.common import ColumnOrName
+from tripflow.sources.delimited import CSV_QUOTING
 from tripflow.sources.filesystem import child, exists
 
-# Standard CSV that reads back unchanged: inner quotes doubled, spaces and microseconds kept.
+# CSV that reads back unchanged, with spaces and microseconds kept.
 _CSV_OPTIONS = {
+    **CSV_QUOTING,
     "header": True,
-    "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -101,7 +102,7 @@ def read_csv_report(spark: SparkSession, folder: str, schema: StructType | str)
 
 
 def publish_tuples(report: DataFrame, folder: str) -> DataFrame:
-    """Write a text key and two numbers per row as one text file of ``('key', (a, b))`` lines.
+    """Write a one-line key and two numbers per row as one text file of ``('key', (a, b))`` lines.
 
     Lines are sorted by key. An existing folder is an error. Returns the report as read from the file.
     """

@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField
 from tripflow.functions.common import ColumnOrName
 from tripflow.functions.fields import read_as
 from tripflow.schemas import TABLE_SCHEMAS, TRIPS_GPS_LAYOUT, TRIPS_LAYOUT, ZONES_LAYOUT, Layout
-from tripflow.sources.delimited import parse_lines
+from tripflow.sources.delimited import CSV_QUOTING, parse_lines
 from tripflow.sources.filesystem import child, first_data_file, is_parquet_file
 from tripflow.sources.lines import text_lines
 
@@ -69,7 +69,7 @@ def read_source(
 
 def read_headed_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
     """CSV files of no declared layout, named by their header. Inferring types costs one more pass."""
-    return spark.read.csv(path, header=True, inferSchema=infer_types, escape='"')
+    return spark.read.csv(path, header=True, inferSchema=infer_types, **CSV_QUOTING)
 
 
 def normalize(table: DataFrame, layout: Layout) -> DataFrame:
