@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 from typing import Literal, get_args
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tripflow.functions.common import add_up, all_of
 from tripflow.sources.workspace import checkpoint
@@ -16,8 +16,8 @@ JOIN_STRATEGIES = get_args(JoinStrategy)
 BROADCAST_LIMIT_SETTING = "spark.tripflow.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
 _BYTES_PER_VALUE = 16
-_BUSY_KEYS = 256
-_SALT = "join_salt"
+_PARTS_PER_TASK = 8
+_KEY_HASH, _PARTS, _SALT = "join_key_hash", "join_parts", "join_salt"
 
 
 def lookup_join(
@@ -38,7 +38,7 @@ def lookup_join(
         return rows.join(lookup, list(keys), how)
     if strategy == "broadcast":
         return join_by_size(rows, lookup, keys, how)
-    rows, lookup = _salt(rows, lookup, F.lit(True))
+    rows, lookup = _salt(rows, lookup, F.lit(salt_count(rows.sparkSession)))
     return rows.join(lookup.hint(strategy), [*keys, _SALT], how).drop(_SALT)
 
 
@@ -63,19 +63,38 @@ def join_by_size(
 
 
 def skewed_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+    counted_in: str | None = None,
 ) -> DataFrame:
-    """Inner or left shuffle join that spreads the busiest keys of ``rows`` over all tasks.
+    """Inner or left shuffle join that splits every key of ``rows`` that could fill a task.
 
-    Finding those keys takes one more pass over the key columns. Only their matches in ``other``
-    are copied, so ``other`` may be large as long as it has few rows per key.
+    Finding those keys takes one more pass over the key columns, unless ``counted_in`` names a
+    column of ``other`` with the number of rows per key. Only the matches of split keys are copied,
+    so ``other`` may be large as long as it has few rows per key.
     """
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    busiest = rows.groupBy(key_hash.alias("key_hash")).count().orderBy(F.desc("count")).take(_BUSY_KEYS)
-    rows, other = _salt(rows, other, key_hash.isin([row.key_hash for row in busiest]))
+    counted, weight = (other, F.max(counted_in)) if counted_in else (rows, F.count("*"))
+    split = F.broadcast(_split_keys(counted.groupBy(key_hash.alias(_KEY_HASH)).agg(weight.alias("rows"))))
+    rows, other = [side.join(split, key_hash == F.col(_KEY_HASH), "left") for side in (rows, other)]
+    rows, other = [side.drop(_KEY_HASH, _PARTS) for side in _salt(rows, other, F.coalesce(_PARTS, F.lit(1)))]
     return join_on(rows, other.hint("merge"), [*keys, _SALT], how, null_safe).drop(_SALT)
 
 
+def _split_keys(counts: DataFrame) -> DataFrame:
+    """Into how many parts each busy key is cut, so that no part exceeds one ``limit``-th of all rows.
+
+    No more than ``limit`` keys can be that large, which bounds the result.
+    """
+    limit = _PARTS_PER_TASK * salt_count(counts.sparkSession)
+    busiest = counts.orderBy(F.desc("rows"), _KEY_HASH).limit(limit)
+    parts = F.ceil(F.col("rows") / F.sum("rows").over(Window.partitionBy()) * limit)
+    return checkpoint(busiest.select(_KEY_HASH, parts.cast("int").alias(_PARTS)).where(F.col(_PARTS) > 1))
+
+
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     """Mark a table of fixed-width columns for broadcast if its known row count is within the limit."""
     size = row_count * len(table.columns) * _BYTES_PER_VALUE
@@ -89,7 +108,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def measure_bytes(table: DataFrame) -> int:
     """The size in memory of a table of flat columns, found by scanning it."""
-    texts = [field.name for field in table.schema if field.dataType == StringType()]
+    texts = [field.name for field in table.schema if field.dataType in (StringType(), BinaryType())]
     fixed = F.lit(len(table.columns) * _BYTES_PER_VALUE)
     row_bytes = add_up([fixed, *[F.zeroifnull(F.octet_length(name)) for name in texts]])
     return table.agg(F.sum(row_bytes)).first()[0] or 0
@@ -105,11 +124,11 @@ def origin_salt(salts: int) -> Column:
     return F.spark_partition_id() % salts
 
 
-def _salt(rows: DataFrame, other: DataFrame, is_busy: Column) -> tuple[DataFrame, DataFrame]:
-    salts = salt_count(rows.sparkSession)
-    own_salt = F.when(is_busy, origin_salt(salts)).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0))
-    return rows.withColumn(_SALT, own_salt), other.withColumn(_SALT, F.explode(every_salt))
+def _salt(rows: DataFrame, other: DataFrame, parts: Column) -> tuple[DataFrame, DataFrame]:
+    """Part different rows by their values and identical ones by where they come from. Both survive a retry."""
+    values = [rows[place] for place, field in enumerate(rows.schema) if isinstance(field.dataType, AtomicType)]
+    own_salt = F.when(parts > 1, F.pmod(F.hash(F.spark_partition_id(), *values), parts)).otherwise(0)
+    return rows.withColumn(_SALT, own_salt), other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
 
 
 def join_on(

@@ -1,4 +1,4 @@
-"""A Spark session for the command line. Library functions use whichever session they are given."""
+"""Spark sessions. Library functions use whichever session they are given, and never change its settings."""
 
 from collections.abc import Mapping
 
@@ -20,3 +20,15 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def derived_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A second session of the same application, set up like ``spark`` but for ``settings``."""
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    changed = {key: value for key, value in spark.conf.getAll.items() if defaults.get(key) != value}
+    # A builder can leave settings behind that no running session accepts, so these go in unchecked.
+    target = session._jsparkSession.sessionState().conf()
+    for key, value in {**changed, **settings}.items():
+        target.setConfString(key, str(value))
+    return session

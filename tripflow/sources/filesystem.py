@@ -1,8 +1,10 @@
 """The few file operations that jobs need, through Hadoop so that they work wherever Spark can read."""
 
+import re
 import uuid
 from collections.abc import Iterable
 from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -20,6 +22,18 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def default_temporary_folder(spark: SparkSession) -> str:
+    """The full URI of Hadoop's folder for temporary files on the session's default file system."""
+    folder = spark._jsparkSession.sessionState().newHadoopConf().get("hadoop.tmp.dir")
+    filesystem, location = _resolve(spark, folder)
+    return filesystem.makeQualified(location).toString()
+
+
+def literal_path(uri: str) -> str:
+    """A path under which Spark reads exactly the file that it reported as ``_metadata.file_path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     filesystem, location = _resolve(spark, path)
@@ -79,12 +93,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def publish_file(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. Fails if the name is taken."""
     filesystem, final = _resolve(spark, child(folder, name))
     _, draft = _resolve(spark, child(folder, f".{name}.{uuid.uuid4().hex}"))
     with closing(filesystem.create(draft, False)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     if filesystem.exists(final) or not filesystem.rename(draft, final):
         raise FileExistsError(child(folder, name))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.functions.times import month_label, month_start
-from tripflow.sources.filesystem import NewFolder, child, exists, list_names, publish_text, read_text
+from tripflow.sources.filesystem import NewFolder, child, exists, list_names, publish_file, read_text
 from tripflow.sources.sinks import empty_table, spread_over_folders
 
 _PART = "table_part"
@@ -128,7 +128,7 @@ class VersionedTable:
         return {name.removeprefix(f"{_PART}="): child(folder.name, name) for name in names}
 
     def _commit(self, version: _Version) -> None:
-        publish_text(self._spark, self._versions, _file_name(version.number), json.dumps(asdict(version)))
+        publish_file(self._spark, self._versions, _file_name(version.number), json.dumps(asdict(version)).encode())
         self._recent.append(version)
         in_use = {path.split("/")[0] for recent in self._recent for path in recent.folders.values()}
         for folder in [folder for folder in self._written if folder.name not in in_use]:

@@ -3,28 +3,31 @@
 Nothing lives only on an executor, so losing one costs no more than its running tasks.
 """
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.sources.filesystem import NewFolder
+from tripflow.sources.filesystem import NewFolder, default_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a single-machine session may leave it unset."""
+    """The folder that all executors can reach. If none is named, one is made on the default file system."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tripflow-")
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir() or _own_folder(spark)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
 
 
+def _own_folder(spark: SparkSession) -> str:
+    parent = default_temporary_folder(spark)
+    if parent.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    folder = NewFolder(spark, parent, "tripflow")
+    folder.remove_on_exit()
+    return folder.path
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder inside the shared one. It lasts until the application ends."""
     folder = NewFolder(spark, shared_folder(spark), f"tripflow-{label}")
