@@ -84,6 +84,11 @@ def csv_line(row: Mapping) -> str:
     return ",".join("" if row[name] is None else str(row[name]) for name in schema.fieldNames())
 
 
+def reversed_fields(line: str) -> str:
+    """An unquoted line with its fields in the opposite order."""
+    return ",".join(reversed(line.split(",")))
+
+
 def line_rows(files: Mapping[str, Sequence[str]]) -> list[tuple]:
     """The rows of a line table."""
     return [(name, number, text) for name, lines in files.items() for number, text in enumerate(lines, 1)]

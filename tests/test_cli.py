@@ -28,6 +28,9 @@ def test_options_take_the_types_of_their_parameters():
     options = parse("query zone_demand_forecast --data-dir d --last 2024-06-30 --days 3 --conf a.b=c=d".split())
     assert (options.first, options.last, options.days) == (date(2024, 1, 1), date(2024, 6, 30), 3)
     assert options.conf == [("a.b", "c=d")]
+    assert parse("run load_csv_by_header --source-paths a b --target-dir d".split()).source_paths == ["a", "b"]
+    paths = "--trips-path a --trips-gps-path b --zones-path c --output-dir d"
+    assert parse(f"run sql_reports_on_csv {paths} --statements x=y".split()).statements == {"x": "y"}
     for wrong in (
         "query trips_with_route --data-dir d --strategy fastest",
         "query night_trips --data-dir d --conf x",
@@ -50,3 +53,9 @@ def test_a_query_can_save_its_whole_result(spark, tmp_path):
     data_dir = write_data_folder(tmp_path / "data", trips=[trip()] * 30, zones=ZONE_ROWS)
     main(["query", "trips_with_route", "--data-dir", data_dir, "--strategy", "merge", "--save", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 30
+
+
+def test_explain_shows_the_joins_of_a_saved_report(spark, tmp_path, capsys):
+    data_dir = write_data_folder(tmp_path, trips=[trip()], zones=ZONE_ROWS)
+    main(["query", "intra_borough_trips", "--data-dir", data_dir, "--explain"])
+    assert "BroadcastHashJoin" in capsys.readouterr().out

@@ -33,11 +33,15 @@ READINGS = {
     },
     LongType(): {
         **{"9223372036854775807.0": 2**63 - 1, "-9223372036854775808": -(2**63), "9.007199254740993e15": 2**53 + 1},
-        **dict.fromkeys(["9223372036854775808", "1e19"]),
+        **{"100000000000000000000e-20": 1, "0.00000000000000000001e20": 1, "1" + "0" * 20_000 + "e-20000": 1},
+        **{"0e50": 0, "-0.0e-99999999999": 0, "12.50e+00000000000001": 125},
+        **dict.fromkeys(["9223372036854775808", "1e19", "1e2147483647", "1.00000000000000000000001e1"]),
     },
     MONEY: {
         **{"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "1.0049": Decimal("1.00"), "2e3": Decimal(2000)},
         **{"9999999999.994": Decimal("9999999999.99"), " 36. ": Decimal(36), "1e-50": Decimal(0)},
+        **{"0e50": Decimal(0), "1e-10000": Decimal(0), "0." + "0" * 20_000 + "5e19998": Decimal("0.01")},
+        **dict.fromkeys(["1e2147483647", "1e99999999999"]),
         **dict.fromkeys(["", "9999999999.995", "12.50 USD", "NaN", "٣"]),
     },
     TimestampNTZType(): {
@@ -87,6 +91,7 @@ def exact_readings(text):
 @given(
     st.lists(
         st.from_regex(r" ?[+-]?[0-9]{0,20}(\.[059]{0,4})?(e-?[0-9])? ?", fullmatch=True)
+        | st.from_regex(r"-?[015]{0,2}0{0,25}(\.0{0,25}[015]{0,2})?e[+-]?0{0,5}[12]?[0-9]{1,4}", fullmatch=True)
         | st.text("01.+- dN", max_size=5),
         min_size=100,
         max_size=100,
@@ -125,17 +130,18 @@ def test_broken_quoting_does_not_run_on_into_the_next_line(spark):
 
 
 def test_a_quoted_line_may_have_any_number_of_surplus_fields(spark):
-    zones = parse_lines(lines(spark, '1,"North","Harbour","Core"' + ",x" * 50_000), ZONES_LAYOUT)
+    zones = parse_lines(lines(spark, '1,"North","Harbour","Core"' + ",x" * 1_100_000), ZONES_LAYOUT)
     assert rows(zones) == [("file.csv", 1, 1, "North", "Harbour", "Core")]
 
 
 def test_lenient_parsing_keeps_every_data_line(spark):
     texts = [TRIPS_HEADER, "", "   ", "vendorid", "2", " VendorID,x", csv_line(trip(vendorid="two")) + ",0.75,surplus"]
-    parsed = parse_lines(lines(spark, *texts), TRIPS_LAYOUT)
+    parsed = parse_lines(lines(spark, *texts, csv_line(trip(vendorid="VendorID"))), TRIPS_LAYOUT)
     assert rows(parsed.select("line_no", "vendorid", "pulocationid", "cbd_congestion_fee")) == [
         (5, 2, None, None),
         (6, None, None, None),
         (7, None, 1, Decimal("0.75")),
+        (8, None, 1, None),
     ]
 
 

@@ -8,19 +8,20 @@ import numpy as np
 import pytest
 
 from tests.support import ZONE_ROWS, frame, query_duckdb, rows, trip
+from tripflow.operators import graphs
+from tripflow.operators.communities import modularity_communities
 from tripflow.operators.graphs import connected_components, least_costs, pagerank
 from tripflow.operators.joins import BROADCAST_LIMIT_SETTING
-from tripflow.operators.summaries import SUMMARY_LIMIT_SETTING
 from tripflow.plans.network.zone_graph import group_zones, rank_zones, zone_communities, zone_flow_rank
 from tripflow.schemas import TRIPS, ZONES
-
-IN_MEMORY_AND_BY_JOINS = pytest.mark.parametrize("limit", [1000, 0], ids=["in memory", "by joins"])
+from tripflow.sources.workspace import checkpoint
 
 
 @pytest.mark.parametrize("broadcast_limit", [1 << 20, 0])
 def test_least_costs_match_dijkstra(spark, set_conf, broadcast_limit):
     set_conf(BROADCAST_LIMIT_SETTING, broadcast_limit)
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     dice = random.Random(9)
     edges = [(dice.randrange(40), dice.randrange(40), dice.randrange(20)) for _ in range(120)] + [(50, 0, 1), (0, 0, 0)]
     settled, queue = {}, [(0, 0)]
@@ -35,9 +36,16 @@ def test_least_costs_match_dijkstra(spark, set_conf, broadcast_limit):
     assert dict(rows(least_costs(graph, frame(spark, "node long, cost int", [(0, 0)])))) == settled
 
 
-@IN_MEMORY_AND_BY_JOINS
-def test_components_are_named_by_their_smallest_node(spark, set_conf, limit):
-    set_conf(SUMMARY_LIMIT_SETTING, limit)
+def test_a_long_chain_takes_a_checkpoint_per_block_not_per_edge(spark, set_conf, monkeypatch):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    checkpoints = []
+    monkeypatch.setattr(graphs, "checkpoint", lambda table: checkpoints.append(table) or checkpoint(table))
+    chain = frame(spark, "source long, target long, length long", [(node + 1, node, 2) for node in range(200)])
+    costs = least_costs(chain, frame(spark, "node long, cost int", [(200, 0)]))
+    assert dict(rows(costs)) == {node: 2 * (200 - node) for node in range(201)} and len(checkpoints) <= 6
+
+
+def test_components_are_named_by_their_smallest_node(spark):
     expected = {-7: -7, 9: -7, 3: -7, 8: -7, 5: -7, 1: 1, 2: 1, 4: 4}
     nodes = frame(spark, "node long", [(node,) for node in expected])
     edges = frame(spark, "source long, target long", [(9, 3), (8, 3), (8, 5), (5, -7), (2, 1), (1, 2)])
@@ -50,9 +58,7 @@ def stationary_scores(weights, damping):
     return np.linalg.solve(np.eye(size) - damping * moves.T, np.full(size, (1 - damping) / size))
 
 
-@IN_MEMORY_AND_BY_JOINS
-def test_pagerank_solves_its_equation_with_dead_ends_and_lone_nodes(spark, set_conf, limit):
-    set_conf(SUMMARY_LIMIT_SETTING, limit)
+def test_pagerank_solves_its_equation_with_dead_ends_and_lone_nodes(spark):
     edges = [(0, 1, 3), (0, 2, 1), (1, 0, 2), (1, 2, 5), (3, 2, 1)]
     weights = np.zeros((5, 5))
     for source, target, weight in edges:
@@ -98,7 +104,7 @@ def test_communities_beat_boroughs_and_no_move_or_merger_improves_them(spark, da
     assert max(map(modularity, [boroughs, *moves, *mergers])) <= modularity(labels) + 1e-9
 
 
-def test_only_trips_between_different_listed_zones_link_them(spark, set_conf):
+def test_only_trips_between_different_listed_zones_link_them(spark):
     zones = frame(spark, ZONES, ZONE_ROWS)
     ignored = [(6, 6), (6, None), (6, 99)]
     routes = [(1, 3), (3, 1), (7, 2), (7, 2)] * 3 + [(1, 2), *ignored]
@@ -110,6 +116,10 @@ def test_only_trips_between_different_listed_zones_link_them(spark, set_conf):
     ranks = rank_zones(unlinked, untidy)
     assert ranks.dtypes == [("location_id", "bigint"), ("score", "double")]
     assert rows(ranks) == [(key, pytest.approx(1 / 8)) for key in range(1, 9)]
-    set_conf(SUMMARY_LIMIT_SETTING, 2)
-    with pytest.raises(ValueError, match=SUMMARY_LIMIT_SETTING):
-        group_zones(trips, zones)
+
+
+def test_communities_are_found_among_more_than_a_million_edges(spark):
+    edges = spark.range(1100 * 1100).selectExpr("id div 1100 AS source", "id % 1100 AS target")
+    edges = edges.where("source != target").selectExpr("*", "if(source % 2 = target % 2, 9, 1) AS weight")
+    communities = modularity_communities(edges, spark.range(1100).selectExpr("id AS node", "0 AS label"))
+    assert dict(rows(communities.drop("degree"))) == {node: node % 2 for node in range(1100)}

@@ -1,5 +1,6 @@
 """Loading delivered files: what is written, and what a second run or a restart does to it."""
 
+import gzip
 from datetime import datetime
 from decimal import Decimal
 
@@ -8,6 +9,7 @@ import pytest
 from tests.support import (
     GPS_HEADER,
     TRIPS_HEADER,
+    ZONE_ROWS,
     ZONES_HEADER,
     bag,
     csv_line,
@@ -17,8 +19,10 @@ from tests.support import (
     rows,
     trip,
     write_lines,
+    write_parquet,
 )
-from tripflow.plans.ingest import convert, incremental, inspection, quarantine, resends
+from tripflow.operators.joins import BROADCAST_LIMIT_SETTING
+from tripflow.plans.ingest import by_header, convert, incremental, inspection, publish, quarantine, resends
 from tripflow.schemas import TRIPS_EXTENDED, TRIPS_GPS, TRIPS_LAYOUT, ZONES
 from tripflow.sources.sinks import write_table
 
@@ -136,9 +140,7 @@ def test_a_resent_line_is_traced_to_the_first_file_that_had_it(spark, tmp_path):
     assert bag(resends.run_resent_file_lines(spark, str(tmp_path))) == bag(expected)
 
 
-@pytest.mark.parametrize("names_in_filter", [1000, 0], ids=["filtered", "joined"])
-def test_each_file_is_loaded_once(spark, tmp_path, monkeypatch, names_in_filter):
-    monkeypatch.setattr(incremental, "_NAMES_IN_FILTER", names_in_filter)
+def test_each_file_is_loaded_once(spark, tmp_path):
     inbox, target = tmp_path / "in", tmp_path / "out"
     write_lines(inbox / "b.csv", GPS_LINES)
     incremental.run_incremental_file_load(spark, str(inbox), str(target))
@@ -151,6 +153,17 @@ def test_each_file_is_loaded_once(spark, tmp_path, monkeypatch, names_in_filter)
     assert first_load < set(data_files(target))
 
 
+def test_equal_names_in_two_folders_both_load_and_old_files_are_not_opened(spark, tmp_path):
+    source, target = str(tmp_path / "in" / "*" / "*"), str(tmp_path / "out")
+    for month in ("01", "02"):
+        file = tmp_path / "in" / month / "trips.csv.gz"
+        file.parent.mkdir(parents=True)
+        file.write_bytes(gzip.compress("\n".join(GPS_LINES).encode()))
+        summary = incremental.run_incremental_file_load(spark, source, target)
+        file.write_bytes(b"damaged on purpose, so that reading it again would fail")
+    assert bag(summary.drop("total_revenue")) == bag([("01/trips.csv.gz", 1, 3), ("02/trips.csv.gz", 2, 3)])
+
+
 @pytest.mark.parametrize("stopped_in", ["records", "loaded_files"])
 def test_a_stopped_load_neither_loses_nor_doubles_a_file(spark, tmp_path, monkeypatch, stopped_in):
     source, target = write_lines(tmp_path / "a.csv", GPS_LINES), tmp_path / "out"
@@ -166,3 +179,62 @@ def test_a_stopped_load_neither_loses_nor_doubles_a_file(spark, tmp_path, monkey
         incremental.run_incremental_file_load(spark, source, str(target))
     assert incremental.FileLoader(spark, str(target)).records().count() == 0
     assert rows(incremental.run_incremental_file_load(spark, source, str(target))) == [("a.csv", 1, 3, Decimal(27))]
+
+
+def test_files_of_different_layouts_unite_by_name_with_the_types_of_most_values(spark, tmp_path):
+    files = {
+        "a.csv": ["VendorID,At,Miles", *["1,2024-03-10 02:30:00,2"] * 8, "VendorID,At,Miles", "1,cut"],
+        "b.csv": ["miles,Cab `No.`,VENDORID,at,void", "2.0,7,two,noon,", "x,x, -3 ,,"],
+        "no vendor.csv": ["cab,miles", "1,2"],
+        "twice.csv": ["vendorid,a,A", "1,2,3"],
+        "unnamed.csv": ["vendorid,", "1,2"],
+    }
+    sources = [write_lines(tmp_path / name, lines) for name, lines in files.items()]
+    skipped_hour = datetime(2024, 3, 10, 2, 30)
+    assert bag(by_header.run_load_csv_by_header(spark, sources, str(tmp_path), min_share=0.85)) == bag(
+        [
+            ("vendorid", "bigint", 10, 1, -3, 1, None, None),
+            ("at", "timestamp_ntz", 10, 2, None, None, skipped_hour, skipped_hour),
+            ("miles", "double", 10, 1, 2, 2, None, None),
+            ("cab `no.`", "string", 10, 8, None, None, None, None),
+            ("void", "string", 10, 10, None, None, None, None),
+        ]
+    )
+    refused = spark.read.parquet(str(tmp_path / "refused_files.parquet")).select("file_name", "reason")
+    assert bag(refused) == bag(zip(list(files)[2:], ["no_vendorid", "repeated_name", "empty_name"]))
+    stricter = by_header.run_load_csv_by_header(spark, sources[:2], str(tmp_path))
+    assert {("vendorid", "bigint"), ("at", "string")} < set(rows(stricter.select("column_name", "inferred_type")))
+
+
+def test_publishing_gives_each_line_the_first_outcome_that_applies(spark, set_conf, tmp_path):
+    set_conf(BROADCAST_LIMIT_SETTING, 0)
+    charge = trip(vendorid=None)
+    refund = charge | {"total_amount": Decimal("-13.50"), "payment_type": 3}
+    files = {
+        "a.csv": [
+            (TRIPS_HEADER, "skipped"),
+            (csv_line(charge) + ",junk", "malformed"),
+            (csv_line(refund), "cancelled"),
+            (csv_line(charge), "cancelled"),
+            (csv_line(trip(route=(1, 99))), "invalid"),
+            (csv_line(trip(minutes=-1)), "invalid"),
+            ("  ", "skipped"),
+        ],
+        "b.csv": [
+            (csv_line(charge | {"passenger_count": "1.0"}) + ",0.75", "repeat"),
+            (csv_line(trip(route=(1, 99))), "repeat"),
+            (csv_line(charge | {"payment_type": 2}), "published"),
+            (csv_line(refund | {"vendorid": 2}), "open_refund"),
+            (csv_line(trip(minutes=0, total_amount=0)), "published"),
+        ],
+    }
+    for name, lines in files.items():
+        write_lines(tmp_path / "in" / name, [text for text, _ in lines])
+    zones = write_parquet(tmp_path / "zones", ZONES, ZONE_ROWS)
+    totals = publish.run_publish_clean_trips(spark, str(tmp_path / "in"), zones, str(tmp_path))
+    some_totals = {("a.csv", "cancelled", 2, 0), ("a.csv", "malformed", 1, None), ("b.csv", "repeat", 2, 27)}
+    assert some_totals < set(rows(totals))
+    judged = [(name, number, *line) for name, number, line in line_rows(files)]
+    trips, set_aside = (spark.read.parquet(str(tmp_path / f"{name}.parquet")) for name in ("trips", "set_aside"))
+    assert bag(trips.select("file_name", "line_no")) == bag(row[:2] for row in judged if row[3] == "published")
+    assert bag(set_aside.drop("total_amount")) == bag(row for row in judged if row[3] != "published")

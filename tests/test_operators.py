@@ -21,7 +21,7 @@ from tripflow.operators.joins import (
 )
 from tripflow.operators.quantiles import lower_median, percentiles, table_medians
 from tripflow.operators.ranking import greatest_per_group, top_per_group, top_rows
-from tripflow.operators.timeline import daily_peak_overlap, merge_spells, next_event, short_spells
+from tripflow.operators.timeline import daily_peak_overlap, merge_within_days, next_event, short_spells, stitch_days
 
 FACTS = [(key, number % 3) for number, key in enumerate([1] * 40 + [2, 2, 3, 9, None])]
 LOOKUP = [(1, "one"), (2, "two"), (2, "twice"), (4, "unused"), (None, "no key")]
@@ -145,23 +145,25 @@ def test_peak_overlap_counts_what_is_open_at_each_instant(spark):
     assert bag(found.select("date", "peak", "time")) == bag((day, *peak) for day, peak in peaks.items())
 
 
-@pytest.mark.parametrize("crowded", [0, 3, 1000])
-def test_the_next_event_is_the_earliest_strictly_later_one_at_any_slot_length(spark, crowded):
+@pytest.mark.parametrize("steps", [4, 150, 20_000])
+def test_the_next_event_is_the_earliest_strictly_later_one_across_slots_and_days(spark, steps):
     dice = random.Random(5)
-    arrivals = [(dice.choice([1, 1, 2, 3]), moment) for moment in some_times(dice, 300, 150)]
-    events = [(dice.choice([1, 1, 2]), moment) for moment in some_times(dice, 70, 150)]
+    arrivals = [(dice.choice([1, 1, 2, 3]), moment) for moment in some_times(dice, 300, steps)]
+    events = [(dice.choice([1, 1, 2]), moment) for moment in some_times(dice, 70, steps)]
     expected = []
     for (key, moment), count in bag(arrivals).items():
         later = [other for own, other in events if own == key and other > moment]
         expected.append((key, moment, min(later, default=None), count))
-    tables = [frame(spark, "key long, time timestamp_ntz", side) for side in (arrivals, events)]
-    matched = next_event(*tables, "key", crowded).groupBy("key", "time", "next_time").sum("arrivals")
+    moments = [(*moment, side is events) for side in (arrivals, events) for moment in side]
+    matched = next_event(frame(spark, "key long, time timestamp_ntz, is_event boolean", moments), "key")
+    matched = matched.select("key", "time", "next_time", "arrivals")
     assert bag(matched) == bag(expected)
 
 
 def test_spells_break_only_at_longer_gaps_however_they_are_batched(spark):
     dice = random.Random(6)
     events = [(dice.choice([1, 1, 2]), moment) for moment in some_times(dice, 300, 200)]
+    events += [(3, NOON + timedelta(minutes=15 * step)) for step in range(300)]
     spells = []
     for key, moment in sorted(events):
         if spells and spells[-1][0] == key and moment - spells[-1][2] <= timedelta(minutes=15):
@@ -172,4 +174,5 @@ def test_spells_break_only_at_longer_gaps_however_they_are_batched(spark):
         short_spells(frame(spark, "key long, time timestamp_ntz", half), "key", "time", 900)
         for half in (events[:200], events[200:])
     )
-    assert bag(merge_spells(merge_spells(early, "key", 900).union(late), "key", 900)) == bag(spells)
+    days = merge_within_days(merge_within_days(early, "key", 900).union(late), "key", 900)
+    assert bag(stitch_days(days, "key", 900)) == bag(spells)

@@ -90,6 +90,20 @@ def test_ties_are_found_in_one_scan_that_shuffles_only_each_tasks_best_rows(plan
     assert steps.count("Scan") == 1 and steps[steps.index("Exchange") - 1] == "WindowGroupLimit"
 
 
+@pytest.mark.parametrize(("job", "table"), [(fleet.count_shareable, "trips_gps"), (fleet.waits_after_dropoff, "trips")])
+def test_the_fleet_reports_scan_their_source_once(spark, data_root, job, table):
+    (source,) = load_tables(spark, str(data_root / "sf0.001"), table)
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    job(source.mapInArrow(counted, source.schema)).collect()
+    assert scanned.value == source.count()
+
+
 def test_top_rows_are_cut_off_before_the_shuffle(plan_of):
     assert operators(plan_of(hotspots.busiest_cells_by_hour, "trips_gps")).count("WindowGroupLimit") == 2
     assert "TakeOrderedAndProject" in operators(plan_of(zone_traffic.busiest_zone_pairs, "trips zones"))

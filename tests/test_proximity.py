@@ -6,10 +6,9 @@ from datetime import timedelta
 import pytest
 
 from tests.support import KM_PER_DEGREE, NOON, bag, frame, great_circle_km
-from tripflow.operators.proximity import RIDE, Reach, rides_with_partner
+from tripflow.operators.proximity import RIDE, Reach, rides_without_partner
 
 RIDES = ", ".join(f"{name} {'double' if place else 'timestamp_ntz'}" for place, name in enumerate(RIDE))
-BOTH_SEARCHES = pytest.mark.parametrize("crowded", [0, 10**6], ids=["thinned", "direct"])
 
 # Centres, with the degrees of longitude and latitude that rides scatter around them.
 PLACES = {
@@ -31,9 +30,8 @@ def with_partner(rides, reach):
     return [one for one in distinct if any(one != other and close(one, other) for other in distinct)]
 
 
-@BOTH_SEARCHES
 @pytest.mark.parametrize("place", PLACES)
-def test_search_finds_exactly_the_rides_with_a_partner(spark, place, crowded):
+def test_search_finds_exactly_the_rides_with_a_partner(spark, place):
     dice, (longitude, latitude, east, north) = random.Random(8), PLACES[place]
 
     def point():
@@ -43,11 +41,10 @@ def test_search_finds_exactly_the_rides_with_a_partner(spark, place, crowded):
     rides += [(rides[0][0] + timedelta(microseconds=step), *rides[0][1:]) for step in range(200)] + rides[:50]
     expected = with_partner(rides, Reach())
     assert 300 < len(expected) < 550
-    assert bag(rides_with_partner(frame(spark, RIDES, rides), Reach(), crowded)) == bag(expected)
+    assert bag(rides_without_partner(frame(spark, RIDES, set(rides)), Reach())) == bag(set(rides) - set(expected))
 
 
-@BOTH_SEARCHES
-def test_limits_are_inclusive_and_a_copy_is_no_partner(spark, crowded):
+def test_limits_are_inclusive_and_a_copy_is_no_partner(spark):
     cases = [
         (300, 0.1999, 0.4999, True),
         (300.000001, 0, 0, False),
@@ -62,7 +59,7 @@ def test_limits_are_inclusive_and_a_copy_is_no_partner(spark, crowded):
         pair = [(start, -41.3, 36.2, -41.2, 36.3), (start + timedelta(seconds=seconds), *moved)]
         rides += pair
         expected += pair * partners
-    assert bag(rides_with_partner(frame(spark, RIDES, rides), Reach(), crowded)) == bag(expected)
+    assert bag(rides_without_partner(frame(spark, RIDES, set(rides)), Reach())) == bag(set(rides) - set(expected))
 
 
 def test_a_reach_must_be_positive():

@@ -19,13 +19,17 @@ from tests.support import (
     frame,
     gps_trip,
     line_rows,
+    reversed_fields,
     rows,
     trip,
+    write_data_folder,
     write_lines,
 )
+from tripflow.catalog import folder_queries
 from tripflow.operators.joins import JOIN_STRATEGIES
 from tripflow.plans.reports import calendar_counts, centroids, extracts, longest_trips, revenue, zone_traffic
-from tripflow.plans.reports.spark_sql import run_sql
+from tripflow.plans.reports.join_study import run_join_strategy_study
+from tripflow.plans.reports.spark_sql import run_sql, run_sql_reports_on_csv, sql_limited_lookup_join
 from tripflow.schemas import LINES, TRIPS, TRIPS_GPS, ZONES
 
 
@@ -170,3 +174,69 @@ def test_sql_runs_straight_on_csv_files(spark, sources):
     assert bag(run_sql(spark, "night_trips", sources["trips"])) == bag([(1, 1), (2, 2)])
     assert to_metres(run_sql(spark, "longest_trip_bounded", **paths)) == bag([(1, 3, 15), (2, 3, 15)])
     assert rows(run_sql(spark, "SELECT count(*) FROM zones", zones_path=sources["zones"])) == [(3,)]
+
+
+def test_the_callers_sql_runs_on_views_that_each_file_binds_by_its_own_header(spark, tmp_path, sources):
+    files = {
+        "reversed.csv": [reversed_fields(line) for line in (TRIPS_HEADER, csv_line(trip(vendorid=6)))],
+        "few.csv": ["x,VENDORID,vendorid", "0,7,8,9"],
+    }
+    trips = write_data_folder(tmp_path / "data", trips_csv=line_rows(files)) + "/trips_csv.parquet"
+    statements = {"fares": "SELECT vendorid, fare_amount FROM trips WHERE vendorid > 0 ORDER BY 1 DESC"}
+    run_sql_reports_on_csv(spark, trips, sources["trips_gps"], sources["zones"], str(tmp_path), "7", statements)
+    (file,) = data_files(tmp_path / "fares_7")
+    assert file.read_text() == "vendorid,fare_amount\n7,\n6,10.00\n"
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("night_trips_from_csv", (None, 1)),
+        ("monthly_trip_stats", (1, 1, 2.5)),
+        ("hourly_centroid_from_text", ("23", -41.3, 36.2)),
+        ("intra_borough_trips_from_csv", ("North", 1)),
+        ("zone_pair_flows_from_csv", ("Harbour", "Mill", 1)),
+        ("convert_and_run_reports", ("night", None, None, 1)),
+        ("sql_reports_on_csv", ("night", None, 1, None, None)),
+        ("csv_to_parquet", ("trips", "vendorid", 0, 0)),
+    ],
+)
+def test_a_readable_line_that_starts_like_a_header_counts_in_reports_but_not_in_loads(spark, tmp_path, name, expected):
+    values = {"start": datetime(2024, 1, 1, 23, 30), "vendorid": "VendorID"}
+    delivered = {
+        "trips_csv": [TRIPS_HEADER, csv_line(trip(**values))],
+        "trips_gps_csv": [GPS_HEADER, csv_line(gps_trip(**values))],
+        "zones_csv": [ZONES_HEADER, "1,North,Harbour", "2,North,Mill"],
+    }
+    tables = {table: line_rows({"a.csv": lines}) for table, lines in delivered.items()}
+    assert expected in rows(folder_queries()[name](spark, write_data_folder(tmp_path, **tables)))
+
+
+@pytest.mark.parametrize("strategy", JOIN_STRATEGIES)
+@pytest.mark.parametrize("query", [extracts.limited_lookup_join, sql_limited_lookup_join])
+def test_null_keys_take_no_place_among_the_first_zones(spark, tmp_path, query, strategy):
+    trips = [trip(route=(key, 1)) for key in (1, 2, 2, 3, None)]
+    data_dir = write_data_folder(tmp_path, trips=trips, zones=[(None, "North", "Keyless", None), *ZONE_ROWS])
+    joined = query(spark, data_dir, n=2, strategy=strategy)
+    assert joined.columns == TRIPS.names + ZONES.names
+    assert bag(joined.select(*ZONES.names)) == bag([ZONE_ROWS[0], ZONE_ROWS[1], ZONE_ROWS[1]])
+
+
+@pytest.mark.parametrize(
+    ("threshold", "alternative", "ran"),
+    [("10m", "shuffle_hash", ["broadcast", "shuffle_hash"]), ("-1", "merge", ["merge", "shuffle_hash"])],
+)
+def test_the_join_study_records_what_really_ran(spark, set_conf, tmp_path, threshold, alternative, ran):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", threshold)
+    trips = [trip(route=route) for route in [(1, 2), (1, 2), (3, 1), (3, 3), (5, 5), (None, 1)]]
+    data_dir = write_data_folder(tmp_path / "data", trips=trips, zones=ZONE_ROWS)
+    sources = f"{data_dir}/trips.parquet", f"{data_dir}/zones.parquet"
+    runs = run_join_strategy_study(spark, *sources, str(tmp_path), "7", n=1, alternative=alternative)
+    counts = {"limited_lookup": (2, 2), "intra_borough": (2, 3), "zone_pairs": (2, 3)}
+    assert rows(runs.where("seconds > 0").drop("seconds")) == [
+        (job, setting, strategy, None if job == "limited_lookup" else strategy, *counts[job])
+        for job in counts
+        for setting, strategy in zip(["default", "alternative"], ran)
+    ]
+    plan = (tmp_path / "join_strategy_study_7" / "plans" / "zone_pairs_alternative.txt").read_text()
+    assert plan.split("== Initial Plan ==")[0].count("ShuffledHashJoin") == 2

@@ -65,14 +65,10 @@ def test_a_month_is_replaced_without_touching_the_others(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(pickup_month" in physical_plan(stored.where("pickup_month = '2024-04'"))
 
 
-@pytest.mark.parametrize(("few_files", "files_per_month"), [(1000, 4), (0, 1)])
-def test_scattered_months_are_gathered_only_if_they_would_make_many_files(
-    spark, tmp_path, monkeypatch, few_files, files_per_month
-):
-    monkeypatch.setattr(monthly_store, "_FEW_FILES", few_files)
+def test_a_month_that_is_scattered_over_tasks_is_gathered_in_one_file(spark, tmp_path):
     trips = frame(spark, TRIPS, [trip(datetime(2024, month, 1)) for month in range(1, 7)] * 4)
     monthly_store.store_by_month(trips, str(tmp_path / "store"))
-    assert len(data_files(tmp_path)) == 6 * files_per_month
+    assert len(data_files(tmp_path)) == 6
     assert bag(read_store(spark, str(tmp_path / "store")).select(*trips.columns)) == bag(trips)
 
 

@@ -1,5 +1,7 @@
 """Streams fed in pieces, stopped and resumed, against the SQL for all their rows at once."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -11,7 +13,10 @@ from tests.support import (
     assert_same_rows,
     bag,
     csv_line,
+    data_files,
+    line_rows,
     query_duckdb,
+    reversed_fields,
     rows,
     trip,
     write_data_folder,
@@ -21,10 +26,16 @@ from tests.support import (
 from tripflow.catalog import entry_points
 from tripflow.crosscheck import duckdb_statements
 from tripflow.plans.ingest.quarantine import read_quarantined
-from tripflow.schemas import TABLE_SCHEMAS, TRIPS, TRIPS_LAYOUT
+from tripflow.schemas import LINES, TABLE_SCHEMAS, TRIPS, TRIPS_LAYOUT
+from tripflow.streaming.dedupe import run_stream_dedupe_trips
 from tripflow.streaming.feeds import read_feed
 from tripflow.streaming.ingest import run_stream_csv_ingest
-from tripflow.streaming.spells import busy_spells_table, start_zone_busy_spells
+from tripflow.streaming.spells import (
+    daily_spells_table,
+    read_busy_spells,
+    run_stream_zone_busy_spells,
+    start_zone_busy_spells,
+)
 
 # Each stream with its tables; the first is the one that arrives in pieces.
 STREAMS = {
@@ -75,15 +86,16 @@ def test_a_late_trip_joins_two_spells_of_a_running_stream(spark, tmp_path):
     deliver("first", 0)
     deliver("second", 30)
     feed = read_feed(spark, str(tmp_path / "feed"), TRIPS, files_per_batch=1)
-    table, half_past = busy_spells_table(spark, str(tmp_path / "out")), NOON + timedelta(minutes=30)
-    query = start_zone_busy_spells(feed, str(tmp_path / "out"), every="100 milliseconds")
+    output = str(tmp_path / "out")
+    table, half_past = daily_spells_table(spark, output), NOON + timedelta(minutes=30)
+    query = start_zone_busy_spells(feed, output, every="100 milliseconds")
     try:
         query.processAllAvailable()
-        assert bag(table.read()) == bag([(1, NOON, NOON, 1), (1, half_past, half_past, 1)])
+        assert sorted(rows(read_busy_spells(spark, output))) == [(1, NOON, NOON, 1), (1, half_past, half_past, 1)]
         deliver("late", 15, 15)
         while table.notes()["last_batch"] < 2:
             query.processAllAvailable()
-        assert rows(table.read()) == [(1, NOON, half_past, 4)]
+        assert rows(read_busy_spells(spark, output)) == [(1, NOON, half_past, 4)]
     finally:
         query.stop()
 
@@ -98,3 +110,46 @@ def test_text_files_are_ingested_with_their_line_numbers(spark, set_conf, tmp_pa
     assert bag(summary) == bag([("a.csv", 30, 1, 405), ("b.csv", 1, 1, 13.5)])
     quarantined = read_quarantined(spark, str(output), TRIPS_LAYOUT).select("file_name", "line_no", "line_text")
     assert bag(quarantined) == bag([("a.csv", 32, "1,cut"), ("b.csv", 3, "1,cut")])
+
+
+def test_a_text_file_with_another_column_order_is_quarantined_whole(spark, tmp_path):
+    write_lines(tmp_path / "in" / "a.csv", [reversed_fields(TRIPS_HEADER), csv_line(trip())])
+    assert rows(run_stream_csv_ingest(spark, str(tmp_path / "in"), str(tmp_path / "out"))) == [("a.csv", 0, 2, None)]
+    assert set(rows(read_quarantined(spark, str(tmp_path / "out"), TRIPS_LAYOUT).select("reason"))) == {("header",)}
+
+
+def test_a_stream_started_on_an_empty_inbox_takes_the_format_of_what_arrives(spark, tmp_path):
+    inbox, output = tmp_path / "in", tmp_path / "out"
+    inbox.mkdir()
+    assert rows(run_stream_csv_ingest(spark, str(inbox), str(output))) == []
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(run_stream_csv_ingest, spark, str(inbox), str(output), "100 milliseconds")
+        time.sleep(1)
+        write_parquet(inbox / ".lines", LINES, line_rows({"a.csv": [csv_line(trip())] * 10}))
+        (inbox / ".lines").rename(inbox / "lines")
+        while not (running.done() or (output / "_checkpoint" / "commits" / "0").exists()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.stop()
+    assert rows(running.result()) == [("a.csv", 10, 0, 135)]
+    with pytest.raises(ValueError, match="format line_table"):
+        run_stream_csv_ingest(spark, str(inbox), str(output), source_format="text")
+
+
+@pytest.mark.parametrize(
+    ("run", "own_folder", "results"),
+    [(run_stream_dedupe_trips, "=2024-03-05", 25), (run_stream_zone_busy_spells, "=2024-03", 24)],
+)
+def test_a_small_batch_neither_reads_nor_rewrites_the_rest_of_a_year(spark, tmp_path, run, own_folder, results):
+    feed, output = tmp_path / "feed", tmp_path / "out"
+    write_parquet(feed / "year", TRIPS, [trip(NOON + timedelta(days=15 * step)) for step in range(24)])
+    run(spark, str(feed), str(output))
+    others = {file: file.read_bytes() for file in data_files(output) if own_folder not in str(file)}
+    for file in others:
+        file.write_bytes(b"damaged on purpose, so that reading it would fail")
+    write_parquet(feed / "late", TRIPS, [trip(NOON), trip(NOON + timedelta(minutes=1))])
+    run(spark, str(feed), str(output))
+    assert {file for file in data_files(output) if own_folder not in str(file)} == others.keys()
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert run(spark, str(feed), str(output)).count() == results

@@ -2,12 +2,13 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Literal, get_args, get_origin
 
 from tripflow.catalog import Job, entry_points, folder_queries
-from tripflow.session import build_session
+from tripflow.session import build_session, derived_session
+from tripflow.sources.sinks import EXPLAIN_SETTING
 
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
@@ -16,6 +17,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the command line names, and print the first rows of its result."""
     options = build_parser().parse_args(argv)
     spark = build_session(f"tripflow {options.name}", options.master, dict(options.conf))
+    if options.explain:
+        spark = derived_session(spark, {EXPLAIN_SETTING: "true"})
     result = options.job(spark, **{name: getattr(options, name) for name in _parameters(options.job)})
     if options.explain:
         result.explain("formatted")
@@ -56,7 +59,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
         "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )
     general.add_argument("--rows", type=int, default=20, help="how many rows to print (default: 20)")
-    general.add_argument("--explain", action="store_true", help="print the plan of the returned result first")
+    general.add_argument("--explain", action="store_true", help="print the plan of each output and of the result")
     general.add_argument("--save", metavar="PATH", help="also write the whole result to a new Parquet folder")
 
 
@@ -66,11 +69,21 @@ def _describe(parameter: inspect.Parameter) -> dict:
         return {"action": "store_true"}
     if get_origin(kind) is Literal:
         option = {"choices": get_args(kind)}
+    elif get_origin(kind) is Sequence:
+        option = {"nargs": "+"}
+    elif get_origin(kind) is Mapping:
+        option = {"nargs": "+", "type": _setting, "metavar": "KEY=VALUE", "action": _StoreMapping}
     else:
         option = {"type": _PARSERS[next(iter(get_args(kind)), kind)]}
     if parameter.default is parameter.empty:
         return option | {"required": True}
-    return option | {"default": parameter.default, "help": parameter.default and "default: %(default)s"}
+    is_short = parameter.default and not isinstance(parameter.default, Mapping)
+    return option | {"default": parameter.default, "help": "default: %(default)s" if is_short else None}
+
+
+class _StoreMapping(argparse.Action):
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        setattr(namespace, self.dest, dict(values))
 
 
 def _setting(text: str) -> tuple[str, str]:

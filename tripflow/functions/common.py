@@ -2,6 +2,7 @@
 
 import math
 import operator
+import string
 from collections.abc import Iterable
 from functools import reduce
 
@@ -45,3 +46,8 @@ def strictly_between(column: ColumnOrName, low: float, high: float) -> Column:
     """Like ``Column.between``, with both ends excluded."""
     value = as_column(column)
     return (value > low) & (value < high)
+
+
+def ascii_lower(text: ColumnOrName) -> Column:
+    """The text with A-Z, and nothing else, lower-cased."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

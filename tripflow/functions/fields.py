@@ -27,14 +27,10 @@ _MANTISSA = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
 _NUMBER = _MANTISSA + r"(?:[eE][+-]?+\d++)?"
 # The usual spelling, which is known to fit a double without converting it.
 _FINITE_NUMBER = r"[+-]?+\d{1,300}+(?:\.\d*+)?"
-# Rescaling a decimal takes time in proportion to its exponent, so absurd exponents are refused.
-_DECIMAL = _MANTISSA + r"(?:[eE][+-]?+0*\d{1,4})?"
-
-# Numerals with at most this many decimal places once written out, so that a decimal holds them exactly.
+_ZERO = r"(?=[+-]?+[0.]++(?!\d))" + _NUMBER
+# A 64-bit integer has at most this many digits between its first and last that are not 0.
 _PLACES = 19
-_SCALED_UP = rf"(?:\.\d{{0,{_PLACES}}}+0*+)?(?:[eE]\+?0*\d{{1,4}})?"
-_SCALED_DOWN = r"(?:\.0*+)?[eE]-0*1?\d"
-_WITHIN_PLACES = rf"[+-]?+(?=\.?\d)\d*+(?:{_SCALED_UP}|{_SCALED_DOWN})"
+_FEW_DIGITS = rf"(?=[+-]?+[0.]*+(?:\d\.?+){{0,{_PLACES}}}+[0.]*+(?!\d))" + _NUMBER
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
@@ -71,17 +67,33 @@ def read_digits(field: str) -> Column:
 
 def read_integer(field: str, data_type: IntegerType | LongType) -> Column:
     """A number with a whole value that fits the type: ``1``, ``1.0`` or ``2e3``, but not ``1.5``."""
-    written_out = f"try_cast(try_cast(`{field}` AS decimal(38, {_PLACES})) AS string)"
+    written_out = f"try_cast(try_cast({_tamed(field, '0.5')} AS decimal(38, {_PLACES})) AS string)"
     digits = f"""CASE
         WHEN {_matches(field, _WHOLE)} THEN substring_index(`{field}`, '.', 1)
-        WHEN {_matches(field, _WITHIN_PLACES)} THEN replace({written_out}, '.{"0" * _PLACES}')
+        WHEN {_matches(field, _ZERO)} THEN '0'
+        WHEN {_matches(field, _FEW_DIGITS)} THEN replace({written_out}, '.{"0" * _PLACES}')
     END"""
-    return F.expr(f"try_cast({digits} AS {data_type.simpleString()})")
+    return _cast_apart(digits, data_type)
 
 
 def read_money(field: str, data_type: DecimalType = MONEY) -> Column:
     """A number taken to the nearest cent, halves away from zero, if it then fits the type."""
-    return _cast_if(_matches(field, _DECIMAL), field, data_type.simpleString())
+    numeral = f"""CASE
+        WHEN {_matches(field, _MANTISSA)} THEN `{field}`
+        WHEN {_matches(field, _NUMBER)} THEN {_tamed(field, "0")}
+    END"""
+    return _cast_apart(numeral, data_type)
+
+
+def _tamed(field: str, if_tiny: str) -> str:
+    """The numeral, unless it is tiny or huge: rescaling those would take time in proportion to their exponent."""
+    size = f"abs(try_cast(`{field}` AS double))"
+    return f"CASE WHEN {size} < 1e-9 THEN '{if_tiny}' WHEN {size} < 1e30 THEN `{field}` END"
+
+
+def _cast_apart(text: str, data_type: DataType) -> Column:
+    """Naming the text twice makes Spark compute it in a method of its own, which the JVM can still compile."""
+    return F.expr(f"try_cast(greatest({text}, {text}) AS {data_type.simpleString()})")
 
 
 def read_time(field: str) -> Column:

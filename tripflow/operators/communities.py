@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tripflow.operators.summaries import SUMMARY_LIMIT_SETTING, collect_if_small, from_arrays
+from tripflow.operators.summaries import from_arrays, to_arrays
 
 _LEAST_GAIN = 1e-12
 
@@ -43,16 +43,13 @@ def modularity_communities(edges: DataFrame, first_guess: DataFrame) -> DataFram
     ``first_guess`` gives every ``node`` an integer ``label``, and the result scores at least as high
     as that grouping. No move of one node and no merger of two communities improves the result.
     """
-    links = collect_if_small(edges.select("source", "target", "weight"))
-    guess = collect_if_small(first_guess.select("node", "label"))
-    if links is None or guess is None:
-        raise ValueError(f"the graph has more rows than {SUMMARY_LIMIT_SETTING} allows")
-    ids, ends = np.unique(np.concatenate([links["source"], links["target"]]), return_inverse=True)
-    graph = _Graph(len(ids), ends, np.roll(ends, len(links["source"])), np.tile(links["weight"], 2))
+    sources, targets, weights = to_arrays(edges, "source", "target", "weight")
+    ids, ends = np.unique(np.concatenate([sources, targets]), return_inverse=True)
+    graph = _Graph(len(ids), ends, np.roll(ends, len(sources)), np.tile(weights, 2))
 
     best = np.arange(graph.size)
     if graph.size:
-        guessed = dict(zip(guess["node"], guess["label"]))
+        guessed = dict(zip(*to_arrays(first_guess, "node", "label")))
         grouped = np.unique([guessed[node] for node in ids], return_inverse=True)[1]
         best = max((_improve(graph, start) for start in (grouped, best)), key=graph.modularity)
     _, smallest, groups = np.unique(best, return_index=True, return_inverse=True)

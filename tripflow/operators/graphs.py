@@ -1,37 +1,48 @@
 """Graph algorithms on a table of nodes (``node``) and one of edges (``source``, ``target``).
 
-Node ids are 64-bit integers. The loops checkpoint after every step, which keeps their plans short
-and lets them survive the loss of an executor.
+Node ids are 64-bit integers. ``least_costs`` takes graphs of any size. Components and PageRank are
+solved in memory, and are for graphs with a bound that holds at any number of trips: the zones of
+the lookup, or the cells that each have a fixed share of all pickups.
 """
 
 import math
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.joins import broadcast_if_small, join_by_size
-from tripflow.operators.summaries import collect_if_small, from_arrays
+from tripflow.operators.joins import broadcast_if_small
+from tripflow.operators.summaries import from_arrays, to_arrays
 from tripflow.sources.workspace import checkpoint, stage
 
+_BATCHES_AT_ONCE = 100
+_UNREACHED = 2**62
+
 
 def least_costs(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """The least ``cost`` of reaching each ``node`` from any start, over any number of edges.
 
-    ``starts`` has a ``node`` and its initial ``cost``; edges have an integer ``length`` of 0 or more
-    and are scanned once per step, so they should be stored. Each step follows only the edges out
-    of nodes that just got cheaper, until there are none. Unreachable nodes give no row.
+    ``starts`` has a ``node`` and its initial ``cost``; edges have an integer ``length`` of 0 or more.
+    They are laid out in blocks by source. A round reads the blocks around the nodes that just got
+    cheaper, and follows paths for as long as they stay in a block. So it takes a round, and one
+    checkpoint, per change of block rather than per edge. Unreachable nodes give no row.
     """
+    by_source = edges.select("source", "target", "length").repartitionByRange("source", "target")
+    edges = stage(by_source.sortWithinPartitions("source").withColumn("block", F.spark_partition_id()), "edges")
+    blocks = edges.groupBy("block").agg(F.min("source"), F.max("source")).collect()
     costs = starts.select("node", F.col("cost").cast("long"), F.lit(True).alias("improved"))
+    frontier = F.when(F.col("improved"), F.col("node"))
     while True:
         costs = checkpoint(costs)
-        frontier = costs.where("improved").select(F.col("node").alias("source"), "cost")
-        frontier_size = frontier.count()
-        if not frontier_size:
+        reached, lowest, highest = costs.agg(F.count("*"), F.min(frontier), F.max(frontier)).first()
+        touched = [block for block, first, last in blocks if lowest is not None and first <= highest and lowest <= last]
+        if not touched:
             return costs.drop("improved")
-        offers = edges.join(broadcast_if_small(frontier, frontier_size), "source").select(
-            F.col("target").alias("node"), (F.col("cost") + F.col("length")).alias("cost")
-        )
+        known = broadcast_if_small(costs.select(F.col("node").alias("source"), "cost"), reached)
+        offers = _follow_paths(edges.where(F.col("block").between(min(touched), max(touched))), known)
         costs = (
             costs.select("node", "cost", F.col("cost").alias("before"))
             .unionByName(offers, allowMissingColumns=True)
@@ -40,18 +51,30 @@ def least_costs(edges: DataFrame, starts: DataFrame) -> DataFrame:
         )
 
 
+def _follow_paths(edges: DataFrame, known: DataFrame) -> DataFrame:
+    """The costs that each task can reach from the ``known`` ones, over a bounded lot of its edges at a time."""
+
+    # A closure is shipped by value, so executors do not need this package.
+    def relax(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _BATCHES_AT_ONCE)):
+            lot = pa.Table.from_batches(some)
+            ids, ends = np.unique(np.concatenate([lot["source"], lot["target"]]), return_inverse=True)
+            (sources, targets), lengths = ends.reshape(2, -1), lot["length"].to_numpy()
+            before, costs = np.full((2, len(ids)), _UNREACHED)
+            costs[sources] = lot["cost"].fill_null(_UNREACHED)
+            while len(live := np.flatnonzero((costs < before)[sources])):
+                before = costs.copy()
+                np.minimum.at(costs, targets[live], before[sources[live]] + lengths[live])
+            yield pa.record_batch({"node": ids, "cost": costs}).filter(costs < _UNREACHED)
+
+    return edges.drop("block").join(known, "source", "left").mapInArrow(relax, "node long, cost long")
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``: the smallest node that edges, either way, link it to."""
-    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
-    links = checkpoint(edges.select("source", "target").unionByName(loops))
-    if (graph := collect_if_small(links)) is not None:
-        ids = np.unique(graph["source"])
-        roots = _smallest_linked(len(ids), ids.searchsorted(graph["source"]), ids.searchsorted(graph["target"]))
-        return from_arrays(nodes.sparkSession, node=ids, component=ids[roots])
-    # Over edges of no length, the cheapest start to reach a node from is the smallest linked id.
-    both_ways = links.union(links.select("target", "source")).withColumn("length", F.lit(0))
-    labels = least_costs(both_ways, nodes.select("node", F.col("node").alias("cost")))
-    return labels.withColumnRenamed("cost", "component")
+    ids = np.unique(*to_arrays(nodes, "node"))
+    sources, targets = map(ids.searchsorted, to_arrays(edges, "source", "target"))
+    return from_arrays(nodes.sparkSession, node=ids, component=ids[_smallest_linked(len(ids), sources, targets)])
 
 
 def _smallest_linked(size: int, sources: np.ndarray, targets: np.ndarray) -> list[int]:
@@ -80,15 +103,11 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
         raise ValueError(f"damping must lie strictly between 0 and 1, not {damping}")
     # The change shrinks at least by the damping factor per step, so this many always suffice.
     steps = math.ceil(math.log(tolerance / 2, damping)) + 1
-    edges = checkpoint(edges.select("source", "target", "weight"))
-    graph, listed = collect_if_small(edges), collect_if_small(nodes.select("node"))
-    if graph is None or listed is None:
-        return _pagerank_by_joins(nodes, edges, damping, tolerance, steps)
-
-    ids = np.sort(listed["node"])
+    ids = np.unique(*to_arrays(nodes, "node"))
     size = len(ids)
-    sources, targets = ids.searchsorted(graph["source"]), ids.searchsorted(graph["target"])
-    shares = damping * graph["weight"] / np.bincount(sources, graph["weight"], size)[sources]
+    *ends, weights = to_arrays(edges, "source", "target", "weight")
+    sources, targets = map(ids.searchsorted, ends)
+    shares = damping * weights / np.bincount(sources, weights, size)[sources]
     scores = np.ones(size) / size
     for _ in range(steps if size else 0):
         followed = np.bincount(targets, scores[sources] * shares, size)
@@ -96,28 +115,3 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
         if np.abs(scores - before).sum() < tolerance:
             break
     return from_arrays(nodes.sparkSession, node=ids, score=scores)
-
-
-def _pagerank_by_joins(
-    nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float, steps: int
-) -> DataFrame:
-    size = nodes.count()
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    share = (F.col("weight") / F.col("outgoing") * damping).alias("share")
-    shares = stage(join_by_size(edges, outgoing, ["source"]).select("source", "target", share), "shares")
-    scores = nodes.select("node", F.lit(1 / size).alias("score"))
-    for _ in range(steps):
-        senders = broadcast_if_small(scores.withColumnRenamed("node", "source"), size)
-        sent = shares.join(senders, "source").select(
-            F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("followed")
-        )
-        step = checkpoint(
-            scores.unionByName(sent, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.max("score").alias("before"), F.zeroifnull(F.sum("followed")).alias("followed"))
-        )
-        score = F.col("followed") + (1 - step.agg(F.sum("followed")).first()[0]) / size
-        scores = step.select("node", score.alias("score"))
-        if step.agg(F.sum(F.abs(score - F.col("before")))).first()[0] < tolerance:
-            break
-    return scores

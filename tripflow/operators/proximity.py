@@ -1,4 +1,4 @@
-"""Find the rides that have a partner: another ride close in time, origin and destination.
+"""Find the rides that have no partner: no other ride close in time, origin and destination.
 
 A ride is a point on seven axes: its time, and x, y and z of each end. Rides are filed in blocks of
 that space, and each looks only in the blocks within its reach. Where blocks are crowded, comparing
@@ -23,10 +23,8 @@ from tripflow.sources.workspace import stage
 RIDE = [PICKUP_TIME, *END_POINTS]
 
 # Block sides, in reaches. Wider search blocks mean fewer copies of a ride but more comparisons.
-_SPARSE_BLOCK = 10
-_DENSE_BLOCK = 5
+_SEARCH_BLOCK = 5
 _NEIGHBOUR_BLOCK = 3
-_CROWDED_BLOCK_RIDES = 2000
 # Room for floating-point error at the edges of blocks and cells.
 _SLACK = 1.001
 
@@ -48,27 +46,15 @@ class Reach:
         return [(PICKUP_POINT, self.pickup_km), (DROPOFF_POINT, self.dropoff_km)]
 
 
-def rides_with_partner(rides: DataFrame, reach: Reach, crowded: int = _CROWDED_BLOCK_RIDES) -> DataFrame:
-    """The distinct rides that have at least one different ride within reach.
+def rides_without_partner(rides: DataFrame, reach: Reach) -> DataFrame:
+    """The rides that have no other ride within reach.
 
-    ``rides`` needs valid values in the ``RIDE`` columns, and may repeat. If a block holds more than
-    ``crowded`` rows, the search is thinned out first; the result is the same.
+    ``rides`` has distinct rows of valid values in the ``RIDE`` columns. It is scanned several times, so store it.
     """
-    rides = rides.select(*RIDE)
-    candidates = _filed(rides, reach, _SPARSE_BLOCK)
-    fullest = candidates.groupBy("block").count().agg(F.max("count")).first()[0] or 0
-    if fullest <= crowded:
-        seekers = _seeking_nearby(rides, reach, _SPARSE_BLOCK)
-        same_block = seekers["block"] == candidates["block"]
-        found = seekers.join(candidates.hint("merge"), same_block & _are_partners(reach), "left_semi")
-        return found.select(*RIDE).distinct()
-
-    rides = stage(rides.distinct(), "rides")
     unsettled = stage(_without_close_partner(rides, reach), "unsettled-rides")
-    seekers = _seeking_nearby(unsettled, reach, _DENSE_BLOCK)
-    meetings = skewed_join(_filed(rides, reach, _DENSE_BLOCK), seekers, ["block"])
-    found = meetings.where(_are_partners(reach)).select(*RIDE).distinct()
-    return rides.join(unsettled.join(found, RIDE, "left_anti"), RIDE, "left_anti")
+    seekers = _seeking_nearby(unsettled, reach, _SEARCH_BLOCK)
+    meetings = skewed_join(_filed(rides, reach, _SEARCH_BLOCK), seekers, ["block"])
+    return unsettled.join(meetings.where(_are_partners(reach)).select(*RIDE).distinct(), RIDE, "left_anti")
 
 
 def _without_close_partner(rides: DataFrame, reach: Reach) -> DataFrame:

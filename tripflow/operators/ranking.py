@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.common import ColumnOrName
-from tripflow.operators.joins import join_on, origin_salt, salt_count
+from tripflow.operators.joins import join_by_size, origin_salt, salt_count
 from tripflow.sources.workspace import checkpoint
 
 
@@ -37,4 +37,4 @@ def greatest_per_group(table: DataFrame, by: Sequence[str], value: str, k: int =
     survivors = checkpoint(salted.withColumn("place", in_part).where(F.col("place") <= k).select(*table.columns))
     leaders = top_per_group(survivors, by, [F.desc(value)], k)
     winners = leaders.groupBy(*by, value).agg(F.min("place").alias("place"))
-    return join_on(survivors, winners, [*by, value], null_safe=True).select(*table.columns, "place")
+    return join_by_size(survivors, winners, [*by, value], null_safe=True).select(*table.columns, "place")

@@ -1,4 +1,4 @@
-"""Move a summary of checked size between Spark and numpy.
+"""Move a summary whose size does not depend on the number of trips between Spark and numpy.
 
 An iterative solver on a few thousand aggregated rows takes milliseconds in memory, and a job per
 step on a cluster. The aggregation that yields those rows always runs on Spark.
@@ -8,17 +8,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-SUMMARY_LIMIT_SETTING = "spark.tripflow.summaryLimitRows"
-_DEFAULT_SUMMARY_LIMIT = 1_000_000
 
-
-def collect_if_small(summary: DataFrame) -> dict[str, np.ndarray] | None:
-    """The columns of a numeric table without nulls, or None if it has more rows than the limit."""
-    limit = int(summary.sparkSession.conf.get(SUMMARY_LIMIT_SETTING, str(_DEFAULT_SUMMARY_LIMIT)))
-    if summary.count() > limit:
-        return None
-    rows = summary.toArrow()
-    return {name: rows[name].to_numpy() for name in rows.column_names}
+def to_arrays(summary: DataFrame, *columns: str) -> list[np.ndarray]:
+    """Numeric columns without nulls, of a table that is bounded by construction."""
+    return [column.to_numpy() for column in summary.select(*columns).toArrow().columns]
 
 
 def from_arrays(spark: SparkSession, **columns: np.ndarray) -> DataFrame:

@@ -4,6 +4,8 @@ None of them sorts all the rows of a day or a key in one place. They cut time in
 within each slot, and link the slots through one summary row apiece.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from tripflow.sources.workspace import stage
 
 _UP_TO_CURRENT = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE_CURRENT = (Window.unboundedPreceding, -1)
-_CROWDED_SLOT_ROWS = 500_000
+_DAY_SECONDS = 86_400
+_SLOT_SECONDS = (600, _DAY_SECONDS)
 
 
 def _slot(time: str, seconds: int) -> Column:
@@ -62,65 +65,67 @@ def _first_highest() -> tuple[Column, Column]:
     return (-best["depth"]).alias("level"), best["time"].alias("time")
 
 
-def next_event(arrivals: DataFrame, events: DataFrame, key: str, crowded: int = _CROWDED_SLOT_ROWS) -> DataFrame:
-    """A forward as-of join of two tables with the columns ``key`` and ``time``, neither of them null.
-
-    Gives each arrival the ``next_time`` of its key's earliest strictly later event, or null. Equal
-    arrivals may come back as one row; ``arrivals`` says how many a row stands for.
+def next_event(moments: DataFrame, key: str) -> DataFrame:
+    """A forward as-of join of the arrivals with the events among rows of ``key``, ``time`` and ``is_event``.
 
-    Each hour of a key is matched on its own, after it has been told the first event that follows
-    it. If one holds more than ``crowded`` rows, equal times are collapsed and the slots made shorter.
+    Gives each key and time that has ``arrivals`` their number, and the ``next_time`` of that key's
+    earliest strictly later event, or null. No value may be null. The rows are scanned once.
     """
-
-    def tagged(table: DataFrame, is_event: bool) -> DataFrame:
-        return table.withColumns({"is_event": F.lit(is_event), "arrivals": F.lit(int(not is_event))})
-
-    def summarize(seconds: int) -> DataFrame:
-        slots = moments.groupBy(key, _slot("time", seconds).alias("slot"))
-        return slots.agg(first_event.alias("first_event"), F.count("*").alias("rows"))
-
-    moments = tagged(arrivals.select(key, "time"), False).union(tagged(events.select(key, "time"), True))
-    first_event = F.min(F.when(F.col("is_event"), F.col("time")))
-    slot_seconds = 3600
-    slots = stage(summarize(slot_seconds), "slots")
-    fullest = slots.agg(F.max("rows")).first()[0] or 0
-    if fullest > crowded:
-        slot_seconds = max(1, slot_seconds * crowded // fullest)
-        slots = summarize(slot_seconds)
-        moments = moments.groupBy(key, "time", "is_event").agg(F.sum("arrivals").alias("arrivals"))
-
-    later_slots = Window.partitionBy(key).orderBy(F.desc("slot")).rowsBetween(*_BEFORE_CURRENT)
-    following = slots.select(key, "slot", F.min("first_event").over(later_slots).alias("time")).dropna()
-    later_rows = Window.partitionBy("slot", key).orderBy(F.desc("time"), "is_event").rowsBetween(*_BEFORE_CURRENT)
-    return (
-        moments.withColumn("slot", _slot("time", slot_seconds))
-        .unionByName(tagged(following, True))
-        .withColumn("next_time", first_event.over(later_rows))
-        .where(~F.col("is_event"))
-        .select(key, "time", "arrivals", "next_time")
+    collapsed = moments.groupBy(key, "time").agg(
+        F.count_if(~F.col("is_event")).alias("arrivals"), F.when(F.bool_or("is_event"), F.col("time")).alias("event")
     )
+    matched = _with_next_time(stage(collapsed, "moments"), key, _SLOT_SECONDS)
+    return matched.where(F.col("arrivals") > 0).select(key, "time", "arrivals", "next_time")
+
+
+def _with_next_time(rows: DataFrame, key: str, slot_seconds: Sequence[int]) -> DataFrame:
+    """Add the least ``event`` of the key's rows with a later ``time``.
+
+    Each slot is matched on its own, once it is handed the first event after it. Finding those is
+    the same task again, with one row per slot and the next longer slots.
+    """
+    rows = rows.withColumn("slot", _slot("time", slot_seconds[0]) if slot_seconds else F.lit(0))
+    if slot_seconds:
+        slots = rows.groupBy(key, "slot").agg(F.min("time").alias("time"), F.min("event").alias("event"))
+        handed = _with_next_time(slots, key, slot_seconds[1:]).select(
+            key, _slot("time", slot_seconds[0]).alias("slot"), F.col("next_time").alias("event")
+        )
+        rows = rows.unionByName(handed, allowMissingColumns=True)
+    later = Window.partitionBy(key, "slot").orderBy(F.desc_nulls_first("time")).rowsBetween(*_BEFORE_CURRENT)
+    return rows.withColumn("next_time", F.min("event").over(later)).where(F.isnotnull("time"))
 
 
 def short_spells(events: DataFrame, key: str, time: str, gap_seconds: int) -> DataFrame:
-    """Collapse events to one spell (``first``, ``last``, ``events``) per key and slot of the gap's length.
+    """Collapse events to one spell (``first``, ``last``, ``events``) per key, day and slot of the gap's length.
 
-    The events of a slot cannot be more than the gap apart. Pass the result to ``merge_spells``.
+    The events of a slot cannot be more than the gap apart. Pass the result to ``merge_within_days``.
     """
     return (
-        events.groupBy(key, _slot(time, gap_seconds).alias("slot"))
+        events.groupBy(key, _slot(time, _DAY_SECONDS).alias("day"), _slot(time, gap_seconds).alias("slot"))
         .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("events"))
-        .drop("slot")
+        .drop("day", "slot")
     )
 
 
-def merge_spells(spells: DataFrame, key: str, gap_seconds: int) -> DataFrame:
-    """Join up the spells of each key that overlap or are at most the gap apart."""
-    in_order = Window.partitionBy(key).orderBy("first", "last")
+def merge_within_days(spells: DataFrame, key: str, gap_seconds: int) -> DataFrame:
+    """Join up the spells of each key and day that overlap or are at most the gap apart. None may span midnight."""
+    return _merge_spells(spells.withColumn("day", calendar_date("first")), [key, "day"], gap_seconds).drop("day")
+
+
+def stitch_days(spells: DataFrame, key: str, gap_seconds: int) -> DataFrame:
+    """Join up across midnight what ``merge_within_days`` gave. Only a day's first and last spell can take part."""
+    gap = seconds_interval(gap_seconds)
+    at_edge = calendar_date(F.col("first") - gap) != calendar_date(F.col("last") + gap)
+    return spells.where(~at_edge).unionByName(_merge_spells(spells.where(at_edge), [key], gap_seconds))
+
+
+def _merge_spells(spells: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("first", "last")
     reached = F.max("last").over(in_order.rowsBetween(*_BEFORE_CURRENT))
     return (
         spells.withColumn("after_break", F.col("first") > reached + seconds_interval(gap_seconds))
         .withColumn("spell", F.count_if("after_break").over(in_order))
-        .groupBy(key, "spell")
+        .groupBy(*keys, "spell")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events"))
         .drop("spell")
     )

@@ -49,6 +49,6 @@ def attach_route(
     return attach_zone(attach_zone(trips, zones, "pickup", how, strategy), zones, "dropoff", how, strategy)
 
 
-def count_routes(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def count_routes(trips: DataFrame, zones: DataFrame, strategy: JoinStrategy = "auto") -> DataFrame:
     """``total_trips`` per directed pair of listed zone keys, with the names of both ends."""
-    return attach_route(trips.groupBy(*ROUTE).agg(total_trips()), zones)
+    return attach_route(trips.groupBy(*ROUTE).agg(total_trips()), zones, strategy=strategy)

@@ -1,15 +1,16 @@
 """How many cabs the demand takes: trips under way at once, waits between trips, and rides that could be shared."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.common import present
 from tripflow.functions.times import seconds_interval
 from tripflow.functions.trips import MAX_TRIP_MINUTES, pickup_date, valid_ends
-from tripflow.operators.proximity import RIDE, Reach, rides_with_partner
+from tripflow.operators.proximity import RIDE, Reach, rides_without_partner
 from tripflow.operators.timeline import daily_peak_overlap, next_event
 from tripflow.schemas import DROPOFF_KEY, DROPOFF_TIME, PICKUP_KEY, PICKUP_TIME
 from tripflow.sources.tables import load_table
+from tripflow.sources.workspace import stage
 
 
 def daily_peaks(trips: DataFrame, max_minutes: int = MAX_TRIP_MINUTES) -> DataFrame:
@@ -29,14 +30,15 @@ def waits_after_dropoff(trips: DataFrame, max_wait_minutes: int = 60) -> DataFra
     One pickup may serve many dropoffs, so this is the wait of a cab that is first in line.
     """
 
-    def ends(key: str, time: str) -> DataFrame:
-        return trips.where(present(key, time)).select(F.col(key).alias("location_id"), F.col(time).alias("time"))
+    def end(key: str, time: str, is_event: bool) -> Column:
+        return F.struct(F.col(key).alias("location_id"), F.col(time).alias("time"), F.lit(is_event).alias("is_event"))
 
-    dropoffs, pickups = ends(DROPOFF_KEY, DROPOFF_TIME), ends(PICKUP_KEY, PICKUP_TIME)
+    ends = F.array(end(DROPOFF_KEY, DROPOFF_TIME, False), end(PICKUP_KEY, PICKUP_TIME, True))
+    moments = trips.select(F.inline(ends)).where(present("location_id", "time"))
     in_time = F.col("next_time") <= F.col("time") + seconds_interval(max_wait_minutes * 60)
     # A cast gives an interval's whole seconds, so it is stretched first to keep the microseconds.
     minutes = ((F.col("next_time") - F.col("time")) * 1_000_000).cast("long") / 60e6
-    waits = next_event(dropoffs, pickups, "location_id").withColumn("wait", F.when(in_time, minutes))
+    waits = next_event(moments, "location_id").withColumn("wait", F.when(in_time, minutes))
     served = F.sum(F.when(present("wait"), F.col("arrivals")).otherwise(0))
     return waits.groupBy("location_id").agg(
         F.sum("arrivals").alias("dropoffs"),
@@ -47,10 +49,11 @@ def waits_after_dropoff(trips: DataFrame, max_wait_minutes: int = 60) -> DataFra
 
 def count_shareable(trips_gps: DataFrame, reach: Reach = Reach()) -> DataFrame:
     """Per date, the distinct rides between valid points, and those with another ride within reach."""
-    rides = trips_gps.where(present(PICKUP_TIME) & valid_ends()).select(*RIDE)
-    totals = rides.distinct().groupBy(pickup_date()).agg(F.count("*").alias("rides"))
-    shareable = rides_with_partner(rides, reach).groupBy(pickup_date()).agg(F.count("*").alias("shareable_rides"))
-    return totals.join(shareable, "pickup_date", "left").fillna(0, "shareable_rides")
+    rides = stage(trips_gps.where(present(PICKUP_TIME) & valid_ends()).select(*RIDE).distinct(), "rides")
+    lone = rides_without_partner(rides, reach).withColumn("lone", F.lit(True))
+    total, lone_rides = F.count_if(F.isnull("lone")), F.count("lone")
+    days = rides.unionByName(lone, allowMissingColumns=True).groupBy(pickup_date())
+    return days.agg(total.alias("rides"), (total - lone_rides).alias("shareable_rides"))
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Convert delivered CSV data sets to typed Parquet as they are, and run the reports that read the result."""
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def convert(
 
     Nothing is cleaned: a field that cannot be read is stored as null. Returns the stored table.
     """
-    rows = spread_over_folders(read_source(spark, source_path, layout), partition_by)
+    rows = spread_over_folders(read_source(spark, source_path, layout, only_data_lines=True), partition_by)
     return write_table(rows, target, partition_by, overwrite=True)
 
 
@@ -38,12 +40,15 @@ def run_csv_to_parquet(
     spark: SparkSession, trips_path: str, trips_gps_path: str, zones_path: str, target_dir: str
 ) -> DataFrame:
     """Write the tables ``trips``, ``trips_gps`` and ``zones`` under a folder, and count their nulls."""
-    sources = [(TRIPS_LAYOUT, trips_path), (TRIPS_GPS_LAYOUT, trips_gps_path), (ZONES_LAYOUT, zones_path)]
-    profiles = []
-    for layout, path in sources:
+
+    @inheritable_thread_target(spark)
+    def profile(layout: Layout, path: str) -> DataFrame:
         stored = convert(spark, path, table_path(target_dir, layout.name), layout)
-        profiles.append(count_nulls(stored).select(F.lit(layout.name).alias("dataset"), "*"))
-    return reduce(DataFrame.unionByName, profiles)
+        return count_nulls(stored).select(F.lit(layout.name).alias("dataset"), "*")
+
+    layouts, paths = (TRIPS_LAYOUT, TRIPS_GPS_LAYOUT, ZONES_LAYOUT), (trips_path, trips_gps_path, zones_path)
+    with ThreadPoolExecutor(len(layouts)) as together:
+        return reduce(DataFrame.unionByName, together.map(profile, layouts, paths))
 
 
 def run_convert_and_run_reports(
@@ -58,7 +63,7 @@ def run_convert_and_run_reports(
     trips, zones = table_path(tables_dir, "trips"), table_path(tables_dir, "zones")
     for source, table, layout in [(trips_path, trips, TRIPS_LAYOUT), (zones_path, zones, ZONES_LAYOUT)]:
         if not is_finished(spark, table):
-            convert(spark, source, table, layout)
+            write_table(read_source(spark, source, layout), table, overwrite=True)
 
     def finished_report(job: str, run: Callable, tables: Sequence[str], schema: str) -> DataFrame:
         folder = run_folder(spark, output_dir, job, run_id)

@@ -7,18 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.functions.trips import total_revenue
-from tripflow.operators.joins import join_by_size
 from tripflow.schemas import LINES, TRIPS_GPS_LAYOUT, Layout
-from tripflow.sources.delimited import count_fields, parse_lines
+from tripflow.sources.delimited import count_fields, data_lines, parse_lines
 from tripflow.sources.filesystem import child, list_names
-from tripflow.sources.lines import read_file_names, read_lines
-from tripflow.sources.sinks import empty_table, is_finished, write_table
+from tripflow.sources.lines import read_file_names, read_lines_of
+from tripflow.sources.sinks import is_finished, read_table, write_table
 from tripflow.sources.tables import table_path
 from tripflow.sources.workspace import checkpoint, scratch_folder
 
 _RUN_PREFIX = "load_run="
-# Up to this many new names become a filter, which lets the scan skip the other files unread.
-_NAMES_IN_FILTER = 1000
 
 
 class FileLoader:
@@ -35,21 +32,19 @@ class FileLoader:
         self._records = child(root, "records")
         self._ledger = child(root, "loaded_files")
 
-    def load(self, lines: DataFrame, offered: DataFrame) -> int:
-        """Load those of the ``offered`` file names that are new, and return how many they were.
+    def load(self, path: str, offered: DataFrame | None = None) -> int:
+        """Load the new files of a source, or only those of the ``offered`` names, and return how many they were.
 
         A file's records are its data lines with a field count that the layout allows.
         """
+        offered = read_file_names(self._spark, path) if offered is None else offered
         new_files = checkpoint(offered.select("file_name").subtract(self.loaded_files().select("file_name")))
         count = new_files.count()
         if not count:
             return 0
-        if count <= _NAMES_IN_FILTER:
-            lines = lines.where(F.col("file_name").isin([name for (name,) in new_files.collect()]))
-        else:
-            lines = join_by_size(lines, new_files, ["file_name"])
+        lines = data_lines(read_lines_of(self._spark, path, new_files, self._layout), self._layout)
         whole = count_fields().between(len(self._layout.required_columns), len(self._layout.columns))
-        records = parse_lines(lines.select("file_name", "line_text").where(whole), self._layout)
+        records = parse_lines(lines.where(whole), self._layout)
 
         run = f"{_RUN_PREFIX}{self._finished_runs() + 1}"
         write_table(records, child(self._records, run), overwrite=True)
@@ -77,26 +72,23 @@ class FileLoader:
         return latest
 
     def _read(self, table: str, stored: StructType) -> DataFrame:
-        schema = stored.add("load_run", "integer")
-        folders = [child(table, f"{_RUN_PREFIX}{run}") for run in range(1, self._finished_runs() + 1)]
-        if not folders:
-            return empty_table(self._spark, schema)
-        return self._spark.read.schema(schema).option("basePath", table).parquet(*folders)
+        runs = read_table(self._spark, table, stored.add("load_run", "integer"))
+        return runs.where(F.col("load_run") <= self._finished_runs())
 
 
 def run_incremental_file_load(spark: SparkSession, trips_gps_path: str, target_dir: str) -> DataFrame:
     """Add the coordinate trip files not loaded before to a table, and summarize all loaded files."""
     loader = FileLoader(spark, target_dir)
-    loader.load(read_lines(spark, trips_gps_path), read_file_names(spark, trips_gps_path))
+    loader.load(trips_gps_path)
     return loader.summary()
 
 
 def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the earlier half of the coordinate trip files, then offer all of them twice; none loads twice."""
     source = table_path(data_dir, "trips_gps_csv")
-    lines, names = read_lines(spark, source), checkpoint(read_file_names(spark, source))
+    names = checkpoint(read_file_names(spark, source))
     earlier_half = names.orderBy("file_name").limit(math.ceil(names.count() / 2))
     loader = FileLoader(spark, scratch_folder(spark, "load"))
     for offered in (earlier_half, names, names):
-        loader.load(lines, offered)
+        loader.load(source, offered)
     return loader.summary()

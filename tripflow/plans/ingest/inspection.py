@@ -14,6 +14,7 @@ from tripflow.operators.columns import compute_once
 from tripflow.operators.joins import join_by_size
 from tripflow.schemas import TRIPS, TRIPS_EXTENDED, TRIPS_GPS
 from tripflow.sources.delimited import count_fields, split_at_commas
+from tripflow.sources.headers import headers_of
 from tripflow.sources.lines import read_numbered_lines
 from tripflow.sources.tables import table_path
 from tripflow.sources.workspace import checkpoint
@@ -71,11 +72,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """The line numbers alone tell how far down any header lies, so the text below can be skipped."""
-    starts = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    near_top = lines.where(F.col("line_no") <= starts.agg(F.max("line_no")).first()[0])
-    headers = near_top.groupBy("file_name").agg(F.min_by("line_text", "line_no").alias("header"))
-    return headers.withColumn("header_fields", count_fields("header"))
+    return headers_of(lines).withColumn("header_fields", count_fields("header"))
 
 
 def _layout_name(header: str) -> Column:

@@ -4,7 +4,7 @@ The two tables are the folders ``outcome=accepted`` and ``outcome=quarantined``
 ``<target>/<layout name>``. Written as partitions, they take one pass over the lines and one commit.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,10 +19,10 @@ from tripflow.sources.workspace import scratch_folder
 OUTCOME = "outcome"
 
 
-def with_outcome(lines: DataFrame, layout: Layout) -> DataFrame:
+def with_outcome(lines: DataFrame, layout: Layout, wrong_header: Column | bool = False) -> DataFrame:
     """Every line but the blank ones and the headers, checked, and marked accepted or quarantined."""
     outcome = F.when(F.isnull("reason"), "accepted").otherwise("quarantined")
-    return check_lines(lines, layout).withColumn(OUTCOME, outcome)
+    return check_lines(lines, layout, wrong_header).withColumn(OUTCOME, outcome)
 
 
 def load_strictly(lines: DataFrame, layout: Layout, target_dir: str) -> None:
@@ -44,13 +44,13 @@ def read_quarantined(spark: SparkSession, target_dir: str, layout: Layout) -> Da
 
 def run_normalize_trips_csv(spark: SparkSession, trips_path: str, target_dir: str) -> DataFrame:
     """Load zone-coded trip files into an accepted and a quarantined table; returns the accepted rows."""
-    load_strictly(read_numbered_lines(spark, trips_path), TRIPS_LAYOUT, target_dir)
+    load_strictly(read_numbered_lines(spark, trips_path, TRIPS_LAYOUT), TRIPS_LAYOUT, target_dir)
     return read_accepted(spark, target_dir, TRIPS_LAYOUT)
 
 
 def run_load_gps_csv_with_rejects(spark: SparkSession, trips_gps_path: str, target_dir: str) -> DataFrame:
     """Load coordinate trip files into an accepted and a quarantined table; returns the rejected lines."""
-    load_strictly(read_numbered_lines(spark, trips_gps_path), TRIPS_GPS_LAYOUT, target_dir)
+    load_strictly(read_numbered_lines(spark, trips_gps_path, TRIPS_GPS_LAYOUT), TRIPS_GPS_LAYOUT, target_dir)
     return read_quarantined(spark, target_dir, TRIPS_GPS_LAYOUT)
 
 

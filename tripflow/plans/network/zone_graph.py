@@ -1,4 +1,4 @@
-"""The network of zones, weighted by trips. Its size is set by the lookup, not by the number of trips."""
+"""The network of zones, weighted by trips. It has at most one edge per pair of listed zones, at any volume."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,6 @@ from tripflow.operators.graphs import pagerank
 from tripflow.operators.zones import count_routes, listed_keys
 from tripflow.schemas import DROPOFF_KEY, PICKUP_KEY
 from tripflow.sources.tables import load_tables
-from tripflow.sources.workspace import checkpoint
 
 
 def zone_edges(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -27,7 +26,7 @@ def group_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The zones that exchange trips with others, in communities at least as cohesive as the boroughs."""
     borough = F.min("locationid").over(Window.partitionBy("borough"))
     boroughs = zones.select(F.col("locationid").alias("node"), borough.alias("label")).dropna()
-    communities = modularity_communities(checkpoint(zone_edges(trips, zones)), boroughs)
+    communities = modularity_communities(zone_edges(trips, zones), boroughs)
     return communities.withColumnsRenamed(
         {"node": "location_id", "community": "community_id", "degree": "linked_trips"}
     )

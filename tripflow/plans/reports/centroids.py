@@ -58,7 +58,7 @@ def run_hourly_centroid_from_text(
     spark: SparkSession, trips_gps_path: str, output_dir: str, run_id: str | None = None
 ) -> DataFrame:
     """Save ``(hour, (longitude, latitude))`` lines computed from raw text. Fails if the run's folder exists."""
-    report = mean_pickup_by_hour_text(read_lines(spark, trips_gps_path))
+    report = mean_pickup_by_hour_text(read_lines(spark, trips_gps_path, TRIPS_GPS_LAYOUT))
     return publish_tuples(report, run_folder(spark, output_dir, "hourly_centroid_from_text", run_id))
 
 

@@ -15,7 +15,8 @@ def join_first_zones(
     trips: DataFrame, zones: DataFrame, n: int = 50, strategy: JoinStrategy = "auto"
 ) -> DataFrame:
     """All columns of the trips that start in the ``n`` zones with the smallest keys, and of those zones."""
-    first_zones = zones.orderBy("locationid").limit(n).withColumn(PICKUP_KEY, F.col("locationid"))
+    keyed = zones.where(F.isnotnull("locationid"))
+    first_zones = keyed.orderBy("locationid").limit(n).withColumn(PICKUP_KEY, F.col("locationid"))
     joined = lookup_join(trips, first_zones, [PICKUP_KEY], strategy=strategy)
     return joined.select(*trips.columns, *zones.columns)
 
@@ -45,9 +46,9 @@ def derive_metrics(trips_gps: DataFrame) -> DataFrame:
     return measured.withColumn("speed_km_per_min", speed("distance_km", "duration_min"))
 
 
-def limited_lookup_join(spark: SparkSession, data_dir: str, strategy: JoinStrategy = "auto") -> DataFrame:
+def limited_lookup_join(spark: SparkSession, data_dir: str, n: int = 50, strategy: JoinStrategy = "auto") -> DataFrame:
     """All columns of the trips that start in the first 50 zones of the lookup."""
-    return join_first_zones(*load_tables(spark, data_dir, "trips", "zones"), strategy=strategy)
+    return join_first_zones(*load_tables(spark, data_dir, "trips", "zones"), n, strategy)
 
 
 def trips_with_route(spark: SparkSession, data_dir: str, strategy: JoinStrategy = "auto") -> DataFrame:

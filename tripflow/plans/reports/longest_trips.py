@@ -137,7 +137,7 @@ def run_longest_trip_from_text(
 
     The file holds the full values; ``display`` returns them in the short form of ``for_display``.
     """
-    report = longest_in_text(read_lines(spark, trips_gps_path))
+    report = longest_in_text(read_lines(spark, trips_gps_path, TRIPS_GPS_LAYOUT))
     saved = publish_tuples(report, run_folder(spark, output_dir, "longest_trip_from_text", run_id))
     return for_display(saved) if display else saved
 

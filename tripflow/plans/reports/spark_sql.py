@@ -3,13 +3,24 @@
 They give the same rows as the DataFrame forms, and are a starting point for ad hoc SQL.
 """
 
+from collections.abc import Mapping
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.codes import PLACEHOLDER_BOROUGHS
 from tripflow.functions.sql import register_functions
 from tripflow.functions.times import NIGHT_END_HOUR, NIGHT_START_HOUR
 from tripflow.functions.trips import MAX_TRIP_KM, MAX_TRIP_MINUTES
-from tripflow.sources.tables import load_table, read_gps_trips, read_trips, read_zones
+from tripflow.operators.joins import JoinStrategy, check_strategy, salt_count
+from tripflow.schemas import TRIPS_GPS_LAYOUT, TRIPS_LAYOUT, ZONES_LAYOUT, Layout
+from tripflow.session import derived_session
+from tripflow.sources.filesystem import child
+from tripflow.sources.lines import holds_parquet, read_numbered_lines, write_text_files
+from tripflow.sources.sinks import publish_csv, run_folder
+from tripflow.sources.tables import load_table, read_by_header, read_gps_trips, read_trips, read_zones, table_path
+from tripflow.sources.workspace import scratch_folder
 
 LONGEST_TRIP_BOUNDED = f"""
     WITH measured AS (
@@ -48,17 +59,32 @@ NIGHT_TRIPS = f"""
     GROUP BY ALL
 """
 
-LIMITED_LOOKUP_JOIN = """
-    WITH first_zones AS (SELECT * FROM zones ORDER BY locationid LIMIT 50)
-    SELECT trips.*, first_zones.*
-    FROM trips JOIN first_zones ON first_zones.locationid = trips.pulocationid
-"""
+STANDARD_REPORTS = {"night": NIGHT_TRIPS, "intra_borough": INTRA_BOROUGH_TRIPS, "longest": LONGEST_TRIP_BOUNDED}
+
+
+def limited_lookup_statement(n: int = 50, strategy: JoinStrategy = "auto", salts: int = 1) -> str:
+    """All columns of the trips that start in the ``n`` zones with the smallest keys, and of those zones.
+
+    A strategy that shuffles the trips splits each zone's into ``salts`` parts.
+    """
+    check_strategy(strategy)
+    lookup, condition = "first_zones", "locationid = pulocationid"
+    if strategy in ("merge", "shuffle_hash"):
+        lookup = f"(SELECT *, explode(sequence(0, {salts - 1:d})) AS salt FROM first_zones)"
+        condition += f" AND salt = pmod(hash(tpep_pickup_datetime, tpep_dropoff_datetime), {salts:d})"
+    hint = "" if strategy == "auto" else f"/*+ {strategy}(lookup) */"
+    return f"""
+        WITH first_zones AS (SELECT * FROM zones WHERE locationid IS NOT NULL ORDER BY locationid LIMIT {n:d})
+        SELECT {hint} trips.*, locationid, borough, zone_name, service_zone
+        FROM trips JOIN {lookup} AS lookup ON {condition}
+    """
+
 
 STATEMENTS = {
     "longest_trip_bounded": LONGEST_TRIP_BOUNDED,
     "intra_borough_trips": INTRA_BOROUGH_TRIPS,
     "night_trips": NIGHT_TRIPS,
-    "limited_lookup_join": LIMITED_LOOKUP_JOIN,
+    "limited_lookup_join": limited_lookup_statement(),
 }
 
 
@@ -86,14 +112,69 @@ def run_sql(
     return spark.sql(STATEMENTS.get(statement, statement))
 
 
+def run_sql_reports_on_csv(
+    spark: SparkSession,
+    trips_path: str,
+    trips_gps_path: str,
+    zones_path: str,
+    output_dir: str,
+    run_id: str | None = None,
+    statements: Mapping[str, str] = STANDARD_REPORTS,
+) -> DataFrame:
+    """Run named SQL statements over views of CSV files, and save each result as CSV. Overwrites the run's folders.
+
+    Each file's columns are bound by its own header; what it lacks is null. A line table is first
+    written out as text files. Returns the rows of all results: each has the name of its ``report``,
+    and its values in a struct of that name.
+    """
+    if not statements:
+        raise ValueError("there is no statement to run")
+    session = _session_for_views(spark)
+    sources = [(TRIPS_LAYOUT, trips_path), (TRIPS_GPS_LAYOUT, trips_gps_path), (ZONES_LAYOUT, zones_path)]
+    register_views(**{layout.name: _csv_view(session, path, layout) for layout, path in sources})
+    reports = []
+    for name, statement in statements.items():
+        saved = publish_csv(session.sql(statement), run_folder(spark, output_dir, name, run_id), [], overwrite=True)
+        reports.append(saved.select(F.lit(name).alias("report"), F.struct("*").alias(name)))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), reports)
+
+
+def _csv_view(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    if not holds_parquet(spark, path):
+        return read_by_header(spark, path, layout)
+    files = child(scratch_folder(spark, "text"), layout.name)
+    write_text_files(read_numbered_lines(spark, path), files)
+    return read_by_header(spark, files, layout, line_end="\n")
+
+
+def _session_for_views(spark: SparkSession) -> SparkSession:
+    """A session in which views replace none of the caller's, and the trip functions are known."""
+    session = derived_session(spark, {})
+    register_functions(session)
+    return session
+
+
 def _query(spark: SparkSession, data_dir: str, statement: str, *tables: str) -> DataFrame:
-    register_views(**{name: load_table(spark, data_dir, name) for name in tables})
-    return spark.sql(statement)
+    session = _session_for_views(spark)
+    register_views(**{name: load_table(session, data_dir, name) for name in tables})
+    return session.sql(statement)
+
+
+def sql_reports_on_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The night, intra-borough and longest-trip reports, from SQL straight on the delivered files."""
+    sources = [table_path(data_dir, name) for name in ("trips_csv", "trips_gps_csv", "zones_csv")]
+    vendor = F.coalesce("night.vendor_id", "longest.vendor_id").cast("string")
+    return run_sql_reports_on_csv(spark, *sources, scratch_folder(spark, "reports")).select(
+        "report",
+        F.coalesce("intra_borough.borough", vendor).alias("label"),
+        F.coalesce("night.night_trips", "intra_borough.total_trips").alias("total_trips"),
+        "longest.distance_km",
+        "longest.duration_min",
+    )
 
 
 def sql_longest_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``longest_trip_bounded``, from SQL that calls the distance by name."""
-    register_functions(spark)
     return _query(spark, data_dir, LONGEST_TRIP_BOUNDED, "trips_gps")
 
 
@@ -107,6 +188,8 @@ def sql_night_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return _query(spark, data_dir, NIGHT_TRIPS, "trips")
 
 
-def sql_limited_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def sql_limited_lookup_join(
+    spark: SparkSession, data_dir: str, n: int = 50, strategy: JoinStrategy = "auto"
+) -> DataFrame:
     """The rows of ``limited_lookup_join``, from SQL over views."""
-    return _query(spark, data_dir, LIMITED_LOOKUP_JOIN, "trips", "zones")
+    return _query(spark, data_dir, limited_lookup_statement(n, strategy, salt_count(spark)), "trips", "zones")

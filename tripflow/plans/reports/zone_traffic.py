@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.common import ColumnOrName
 from tripflow.functions.trips import is_real_borough, sums_of
+from tripflow.operators.joins import JoinStrategy
 from tripflow.operators.ranking import top_rows
 from tripflow.operators.zones import count_routes
 from tripflow.schemas import ROUTE
@@ -13,20 +14,20 @@ from tripflow.sources.tables import load_tables, read_trips, read_zones, table_p
 from tripflow.sources.workspace import scratch_folder
 
 
-def count_within_boroughs(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def count_within_boroughs(trips: DataFrame, zones: DataFrame, strategy: JoinStrategy = "auto") -> DataFrame:
     """Per real borough, the trips that both start and end in it."""
     stays = (F.col("pickup_borough") == F.col("dropoff_borough")) & is_real_borough("pickup_borough")
-    routes = count_routes(trips, zones).where(stays)
+    routes = count_routes(trips, zones, strategy).where(stays)
     return routes.groupBy(F.col("pickup_borough").alias("borough")).agg(*sums_of("total_trips"))
 
 
-def count_zone_pairs(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def count_zone_pairs(trips: DataFrame, zones: DataFrame, strategy: JoinStrategy = "auto") -> DataFrame:
     """Trips per directed pair of different zone names, out of a real borough and into any.
 
     Zones go by name here: keys that share one merge, and trips between them do not count.
     """
     leaves = (F.col("pickup_zone") != F.col("dropoff_zone")) & is_real_borough("pickup_borough")
-    routes = count_routes(trips, zones).where(leaves)
+    routes = count_routes(trips, zones, strategy).where(leaves)
     return routes.groupBy("pickup_zone", "dropoff_zone").agg(*sums_of("total_trips"))
 
 

@@ -53,7 +53,8 @@ def run_zone_lookup_upsert(
     lookup = zone_lookup(spark, target_dir)
     if initial_zones_path and not lookup.exists():
         lookup.replace(read_zones(spark, initial_zones_path))
-    merged = checkpoint(merge_edition(lookup.read(), read_edition(read_numbered_lines(spark, edition_path))))
+    edition = read_edition(read_numbered_lines(spark, edition_path, ZONES_LAYOUT))
+    merged = checkpoint(merge_edition(lookup.read(), edition))
     lookup.replace(merged)
     return merged
 

@@ -121,6 +121,10 @@ class Layout:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def positions(self) -> dict[str, int]:
+        return {name: position for position, name in enumerate(self.columns)}
+
     @property
     def required_columns(self) -> list[str]:
         return self.columns[: len(self.schema) - self.optional_fields]

@@ -1,8 +1,9 @@
 """Spark sessions. Library functions use whichever session they are given, and never change its settings."""
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -32,3 +33,13 @@ def derived_session(spark: SparkSession, settings: Mapping[str, object]) -> Spar
     for key, value in {**changed, **settings}.items():
         target.setConfString(key, str(value))
     return session
+
+
+def in_session(table: DataFrame, session: SparkSession) -> DataFrame:
+    """The same table or stream, to be run with the settings of another session."""
+    view = f"handed_over_{uuid.uuid4().hex}"
+    table.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}").select("*")
+    finally:
+        session.catalog.dropGlobalTempView(view)

@@ -1,10 +1,10 @@
-"""Turn lines of CSV text into typed columns, by position, against a declared layout.
+"""Turn lines of CSV text into the typed columns of a declared layout, by position or by a header.
 
 ``parse_lines`` is lenient and reads whatever it can of every line. ``check_lines`` also tells
 what is wrong with each line that does not fit. Neither ever fails on bad text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +15,14 @@ from tripflow.schemas import Layout
 
 # Standard CSV: an inner quote is doubled, and no other character is special.
 CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-# Spark's CSV parser fails on a line with more fields than this, so it leaves room for lines run together.
-_MOST_FIELDS = 1 << 20
+# A field that is properly quoted, or else whatever stands before the next comma.
+_QUOTED_FIELD = r'"(?:[^"]++|"")*+"(?=,|\z)'
+_ANY_FIELD = rf"(?>{_QUOTED_FIELD}|[^,]*+)"
 
 # Why a line is rejected.
 WRONG_FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
+WRONG_HEADER = "header"
 
 
 def split_at_commas(line: str = "line_text") -> Column:
@@ -33,58 +35,79 @@ def count_fields(line: str = "line_text") -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
 
 
-def data_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Drop blank lines and headers, wherever in a file they are."""
+def is_blank_or_header(layout: Layout) -> Column:
+    """True for a line of spaces only, and for any whose first field is the layout's first heading."""
     first_heading = f"(?i:{layout.columns[0]})"
     if layout.quoted:
         first_heading = f'(?:{first_heading}|"{first_heading}")'
-    return lines.where(~F.col("line_text").rlike(rf"^(?: *+\z|{first_heading}(?:,|\z))"))
+    return F.col("line_text").rlike(rf"^(?: *+\z|{first_heading}(?:,|\z))")
+
+
+def data_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Drop blank lines and headers, wherever in a file they are."""
+    return lines.where(~is_blank_or_header(layout))
 
 
-def text_fields(lines: DataFrame, layout: Layout, columns: Sequence[str] | None = None) -> DataFrame:
-    """The data lines, with a string column added for each of the layout's columns, or the given ones.
+def text_fields(
+    lines: DataFrame, layout: Layout, columns: Sequence[str] | None = None, positions: Mapping[str, int] | None = None
+) -> DataFrame:
+    """All lines, with a string column added for each of the layout's columns, or the given ones.
 
-    A field that the line lacks is null, and surplus fields are ignored.
+    Fields stand in the layout's order, unless ``positions`` says where. One that a line lacks is
+    null or empty, and surplus fields are never looked at.
     """
-    lines, columns = data_lines(lines, layout), columns or layout.columns
+    columns = columns or layout.columns
+    positions = layout.positions if positions is None else positions
+    wanted = {name: positions[name] for name in columns if name in positions}
+    absent = [f"string(NULL) AS {name}" for name in columns if name not in wanted]
     if layout.quoted:
-        strings = ", ".join(f"{name} string" for name in layout.columns)
-        fields = F.from_csv("line_text", strings, {**CSV_QUOTING, "maxColumns": str(_MOST_FIELDS)})
-        picked = [f"fields.{name}" for name in columns]
+        fields, wanted = F.array(*map(_quoted_field, wanted.values())), dict(zip(wanted, range(len(wanted))))
     else:
-        positions = {name: layout.columns.index(name) for name in columns}
-        fields = F.split("line_text", ",", max(positions.values()) + 2)
-        picked = [f"get(fields, {position}) AS {name}" for name, position in positions.items()]
-    return compute_once(lines, fields=fields).selectExpr(*lines.columns, *picked)
+        fields = F.split("line_text", ",", max(wanted.values(), default=0) + 2)
+    picked = [f"get(fields, {position}) AS {name}" for name, position in wanted.items()]
+    return compute_once(lines, fields=fields).selectExpr(*lines.columns, *picked, *absent)
+
+
+def _quoted_field(position: int) -> Column:
+    field = F.regexp_extract("line_text", rf"^(?:{_ANY_FIELD},){{{position}}}({_ANY_FIELD})", 1)
+    inside_quotes = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.rlike(f"^{_QUOTED_FIELD}"), inside_quotes).otherwise(field)
 
 
-def parse_lines(lines: DataFrame, layout: Layout, columns: Sequence[str] | None = None) -> DataFrame:
-    """The data lines, with the layout's typed columns in place of ``line_text``.
+def parse_lines(
+    lines: DataFrame, layout: Layout, columns: Sequence[str] | None = None, positions: Mapping[str, int] | None = None
+) -> DataFrame:
+    """The lines with the layout's typed columns in place of ``line_text``; see ``text_fields``.
 
+    Blank lines and headers are left out, but no line with a digit, of which something may be readable.
     Missing, empty and unreadable fields are null. Only the columns that a query uses are converted.
     Naming them is quicker still: lines are split no further than needed, and filters convert nothing twice.
     """
-    fields = text_fields(lines, layout, columns)
+    filled = lines.where(~is_blank_or_header(layout) | F.col("line_text").rlike("[0-9]"))
+    fields = text_fields(filled, layout, columns, positions)
     if columns is None:
         return fields.select(*_origin(lines), *_typed_fields(layout, layout.columns))
     typed = F.struct(*_typed_fields(layout, columns))
     return compute_once(fields, typed=typed).select(*_origin(lines), "typed.*")
 
 
-def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """``parse_lines`` for an unquoted layout, plus the columns of ``LINE_FAULTS``, which are null on a good line.
+def check_lines(lines: DataFrame, layout: Layout, wrong_header: Column | bool = False) -> DataFrame:
+    """The typed ``data_lines`` of an unquoted layout, plus the ``LINE_FAULTS``, which are null on a good line.
 
     A line is good if it has a number of fields that the layout allows and every field that is not
     empty is readable. ``bad_column`` is the leftmost unreadable one of a line with the right count.
+    No line is good where ``wrong_header`` holds.
     """
     if layout.quoted:
         raise ValueError(f"lines of the quoted layout {layout.name!r} cannot be checked by comma count")
     unreadable = " ".join(f"WHEN typed.{name} IS NULL AND {name} != '' THEN '{name}'" for name in layout.columns)
-    converted = compute_once(text_fields(lines, layout), typed=F.struct(*_typed_fields(layout, layout.columns)))
+    fields = text_fields(data_lines(lines, layout), layout)
+    converted = compute_once(fields, typed=F.struct(*_typed_fields(layout, layout.columns)))
     checked = compute_once(converted, bad_column=F.expr(f"CASE {unreadable} END"), field_count=count_fields())
 
     fits = F.col("field_count").between(len(layout.required_columns), len(layout.columns))
-    reason = F.when(~fits, WRONG_FIELD_COUNT).when(F.isnotnull("bad_column"), BAD_VALUE)
+    reason = F.when(F.lit(wrong_header), WRONG_HEADER).when(~fits, WRONG_FIELD_COUNT)
+    reason = reason.when(F.isnotnull("bad_column"), BAD_VALUE)
     return checked.select(
         *_origin(lines),
         "typed.*",

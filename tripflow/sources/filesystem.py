@@ -2,14 +2,18 @@
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from itertools import takewhile
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_PARQUET_MAGIC = b"PAR1"
+PARQUET_MAGIC = b"PAR1"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_FILES_OPEN_AT_ONCE = 32
 
 
 def child(folder: str, *names: str) -> str:
@@ -31,7 +35,7 @@ def default_temporary_folder(spark: SparkSession) -> str:
 
 def literal_path(uri: str) -> str:
     """A path under which Spark reads exactly the file that it reported as ``_metadata.file_path``."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -46,6 +50,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location) and filesystem.getFileStatus(location).isFile()
 
 
+def root_depth(spark: SparkSession, path: str) -> int:
+    """How many folders lead to the root of a source: its own folder, or the last one before any wildcard."""
+    filesystem, location = _resolve(spark, path)
+    names = filter(None, filesystem.makeQualified(location).toUri().getPath().split("/"))
+    return len(list(takewhile(lambda name: not _GLOB_CHARACTER.search(name), names))) - is_file(spark, path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark hides; none if there is no folder."""
     filesystem, location = _resolve(spark, folder)
@@ -83,7 +94,24 @@ def is_parquet_file(spark: SparkSession, path: str) -> bool:
     """Whether a file starts like Parquet, whatever its name."""
     filesystem, location = _resolve(spark, path)
     with closing(filesystem.open(location)) as stream:
-        return all(stream.read() == byte for byte in _PARQUET_MAGIC)
+        return all(stream.read() == byte for byte in PARQUET_MAGIC)
+
+
+def first_lines(spark: SparkSession, uris: Sequence[str], line_end: str | None = None) -> list[str | None]:
+    """The first line of each text file, compressed or not; None for an empty one. Nothing else is read."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsparkSession.sessionState().newHadoopConf()
+    new_path, new_reader, new_text = hadoop.fs.Path, hadoop.util.LineReader, hadoop.io.Text
+    codecs = hadoop.io.compress.CompressionCodecFactory(settings)
+
+    def first_line(uri: str) -> str | None:
+        location, line = new_path(unquote(uri)), new_text()
+        stream, codec = location.getFileSystem(settings).open(location), codecs.getCodec(location)
+        stream = codec.createInputStream(stream) if codec else stream
+        with closing(new_reader(stream, line_end.encode()) if line_end else new_reader(stream)) as reader:
+            return line.toString().removeprefix("\ufeff") if reader.readLine(line) else None
+
+    with ThreadPoolExecutor(_FILES_OPEN_AT_ONCE) as pool:
+        return list(pool.map(first_line, uris))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

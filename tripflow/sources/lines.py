@@ -1,15 +1,19 @@
 """Delivered files as rows of text.
 
 A source of lines is either the text files themselves or a line table: Parquet with the columns
-``file_name``, ``line_no`` and ``line_text``.
+``file_name``, ``line_no`` and ``line_text``. A text file is named by its path below the source's
+root, so ``in/*/trips.csv`` has files such as ``01/trips.csv``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators.joins import join_by_size
-from tripflow.schemas import LINES
-from tripflow.sources.filesystem import first_data_file, is_parquet_file
+from tripflow.schemas import LINES, Layout
+from tripflow.sources.filesystem import first_data_file, is_parquet_file, literal_path, root_depth
+from tripflow.sources.headers import files_by_header, fits_by_position, headers_of
 from tripflow.sources.workspace import stage
 
 
@@ -19,35 +23,64 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
     return sample is not None and is_parquet_file(spark, sample)
 
 
-def source_file_name() -> Column:
-    """The column ``file_name`` of a file scan. Spark escapes the name as in a URI, where + is no space."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+def _file_name(spark: SparkSession, path: str) -> Column:
+    """The column ``file_name`` of a scan of the source. Spark escapes paths as in a URI, where + is no space."""
+    root = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{root_depth(spark, path)}}}/"
+    below_root = F.regexp_replace("_metadata.file_path", root, "")
+    return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
 
+def _scan_text(spark: SparkSession, paths: Sequence[str], layout: Layout | None) -> DataFrame:
+    scan = spark.read.text(list(paths))
+    if layout:
+        for header, files in files_by_header(spark, scan.inputFiles()).items():
+            if not fits_by_position(header, layout):
+                raise ValueError(f"the header of {files[0]} does not have the column order of {layout.name}")
+    return scan
 
-def text_lines(scan: DataFrame) -> DataFrame:
-    """``file_name`` and ``line_text`` of a text scan."""
-    return scan.select(source_file_name(), F.col("value").alias("line_text"))
 
+def read_lines(spark: SparkSession, path: str, layout: Layout | None = None) -> DataFrame:
+    """``file_name`` and ``line_text`` of every line, in one pass.
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``line_text`` of every line, in one pass."""
+    A job that reads fields by position names its ``layout``. A text file whose header has another order is refused.
+    """
     if holds_parquet(spark, path):
         return _read_line_table(spark, path).drop("line_no")
-    return text_lines(spark.read.text(path))
+    return _scan_text(spark, [path], layout).select(_file_name(spark, path), F.col("value").alias("line_text"))
+
+
+def read_lines_of(spark: SparkSession, path: str, names: DataFrame, layout: Layout | None = None) -> DataFrame:
+    """``read_lines`` for one or more of the source's files. Other text files are not opened."""
+    if holds_parquet(spark, path):
+        return join_by_size(read_lines(spark, path), names, ["file_name"])
+    files = _list_files(spark, path).join(names, "file_name", "left_semi").select("uri").collect()
+    scan = _scan_text(spark, [literal_path(uri) for (uri,) in files], layout)
+    return scan.select(_file_name(spark, path), F.col("value").alias("line_text"))
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with its ``file_name`` and its ``line_no`` in that file, from 1."""
+def read_numbered_lines(spark: SparkSession, path: str, layout: Layout | None = None) -> DataFrame:
+    """``read_lines``, with each line's ``line_no`` in its file, from 1."""
     if holds_parquet(spark, path):
         return _read_line_table(spark, path)
     # Two scans might cut the files differently, so the serial numbers are stored before they are used.
-    return number_lines(stage(with_serial(lines_by_split(spark.read.text(path))), "lines"))
+    return number_lines(stage(with_serial(lines_by_split(_scan_text(spark, [path], layout), path)), "lines"))
+
+
+def write_text_files(lines: DataFrame, folder: str, lines_per_file: int = 1_000_000) -> None:
+    """Write numbered lines as text files under a new folder. A long file becomes several, each with its header."""
+    parts = lines.withColumn("part", F.expr(f"line_no div {lines_per_file:d}"))
+    first_part = F.min("part").over(Window.partitionBy("file_name"))
+    later_parts = parts.select("file_name", "part").distinct().withColumn("is_later", F.col("part") > first_part)
+    headers = later_parts.where("is_later").join(headers_of(lines), "file_name")
+    headed = parts.unionByName(headers.withColumnRenamed("header", "line_text"), allowMissingColumns=True)
+    files = headed.withColumn("file", F.concat_ws("-", F.sha2("file_name", 256), "part")).repartition("file")
+    files.sortWithinPartitions("file", "line_no").select("file", "line_text").write.partitionBy("file").text(folder)
 
 
-def lines_by_split(scan: DataFrame) -> DataFrame:
-    """The lines of a batch or streaming text scan, each with the piece of a file that it was read from."""
+def lines_by_split(scan: DataFrame, path: str) -> DataFrame:
+    """The lines of a batch or streaming text scan of a source, each with the piece of a file that it was read from."""
     return scan.select(
-        source_file_name(),
+        _file_name(scan.sparkSession, path),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
@@ -80,7 +113,12 @@ def read_file_names(spark: SparkSession, path: str) -> DataFrame:
     """The distinct ``file_name`` values of a source. Text files are listed, not opened."""
     if holds_parquet(spark, path):
         return _read_line_table(spark, path).select("file_name").distinct()
-    return spark.read.format("binaryFile").load(path).select(source_file_name()).distinct()
+    return _list_files(spark, path).select("file_name")
+
+
+def _list_files(spark: SparkSession, path: str) -> DataFrame:
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(_file_name(spark, path), F.col("_metadata.file_path").alias("uri"))
 
 
 def _read_line_table(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Write Parquet tables, and deliver reports as single files in per-run folders."""
 
 import re
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -11,6 +12,8 @@ from tripflow.functions.common import ColumnOrName
 from tripflow.sources.delimited import CSV_QUOTING
 from tripflow.sources.filesystem import child, exists
 
+EXPLAIN_SETTING = "spark.tripflow.explainWrites"
+
 # CSV that reads back unchanged, with spaces and microseconds kept.
 _CSV_OPTIONS = {
     **CSV_QUOTING,
@@ -20,6 +23,7 @@ _CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+_ROW_NO = "report_row_no"
 _TUPLE_LINE = r"(?s)^\('(.*)', \(([^,]*), ([^,]*)\)\)\z"
 
 
@@ -28,6 +32,8 @@ def run_folder(spark: SparkSession, output_dir: str, job: str, run_id: str | Non
     run_id = spark.sparkContext.applicationId if run_id is None else run_id
     if not re.fullmatch(r"[\w.+-]+", run_id):
         raise ValueError(f"a run id consists of letters, digits and . _ + -, unlike {run_id!r}")
+    if not re.fullmatch(r"\w+", job):
+        raise ValueError(f"a report's name consists of letters, digits and _, unlike {job!r}")
     return child(output_dir, f"{job}_{run_id}")
 
 
@@ -37,6 +43,8 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 
 def _writer(table: DataFrame, overwrite: bool) -> DataFrameWriter:
+    if table.sparkSession.conf.get(EXPLAIN_SETTING, "false") == "true":
+        table.explain("formatted")
     writer = table.write.mode("overwrite" if overwrite else "errorifexists")
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
@@ -69,7 +77,7 @@ def read_table(spark: SparkSession, folder: str, schema: StructType) -> DataFram
     """A Parquet table of known schema. It is empty if nothing was written yet."""
     if not exists(spark, folder):
         return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(folder).select(*[f"`{name}`" for name in schema.fieldNames()])
+    return spark.read.schema(schema).parquet(folder).select(*[f"`{name.replace('`', '``')}`" for name in schema.names])
 
 
 def read_partition(spark: SparkSession, folder: str, column: str, value: str, schema: StructType) -> DataFrame:
@@ -88,7 +96,7 @@ def publish_csv(
     """Write a report as one sorted CSV file with a header, and return it as read from that file.
 
     The report is computed once and in parallel; only its finished rows meet in the writing task.
-    Unless ``overwrite`` is set, an existing folder is an error.
+    With no ``order_by`` it keeps its own order. Unless ``overwrite`` is set, an existing folder is an error.
     """
     _writer(_in_one_file(report, order_by), overwrite).options(**_CSV_OPTIONS).csv(folder)
     return read_csv_report(report.sparkSession, folder, report.schema)
@@ -97,7 +105,7 @@ def publish_csv(
 def read_csv_report(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows that ``publish_csv`` wrote."""
     # With the default null marker, the empty string, a quoted empty text would read as null too.
-    reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, mode="FAILFAST", nullValue="\0null")
+    reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
     return reader.csv(folder, schema=schema)
 
 
@@ -120,4 +128,6 @@ def publish_tuples(report: DataFrame, folder: str) -> DataFrame:
 
 
 def _in_one_file(report: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
+    if not order_by:
+        return _in_one_file(report.withColumn(_ROW_NO, F.monotonically_increasing_id()), [_ROW_NO]).drop(_ROW_NO)
     return report.repartition(1).sortWithinPartitions(*order_by)

@@ -1,20 +1,20 @@
 """Read trips and zones from a data folder, or from any Parquet or CSV source."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField
+from pyspark.sql.types import IntegralType, StringType, StructField, TimestampType
 
 from tripflow.functions.common import ColumnOrName
 from tripflow.functions.fields import read_as
 from tripflow.schemas import TABLE_SCHEMAS, TRIPS_GPS_LAYOUT, TRIPS_LAYOUT, ZONES_LAYOUT, Layout
-from tripflow.sources.delimited import CSV_QUOTING, parse_lines
-from tripflow.sources.filesystem import child, first_data_file, is_parquet_file
-from tripflow.sources.lines import text_lines
-
-# Headings in delivered files that differ from the column name by more than case.
-_COLUMN_FOR_HEADING = {"zone": "zone_name"}
+from tripflow.session import derived_session
+from tripflow.sources.delimited import CSV_QUOTING, data_lines, parse_lines
+from tripflow.sources.filesystem import child, literal_path
+from tripflow.sources.headers import checked_positions, column_name, files_by_header, named_positions
+from tripflow.sources.lines import holds_parquet
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -48,36 +48,65 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_source(
-    spark: SparkSession, path: str, layout: Layout, columns: Sequence[str] | None = None
+    spark: SparkSession, path: str, layout: Layout, columns: Sequence[str] | None = None, only_data_lines: bool = False
 ) -> DataFrame:
     """The layout's typed columns from a Parquet table, CSV files or a line table of CSV text.
 
-    The content decides which it is, not the name. The path may be a file, a folder or a glob.
-    Naming the ``columns`` that a job needs speeds up the reading of CSV text.
+    The content decides which it is, not the name. The path may be a file, a folder or a glob. Each
+    CSV file is bound by its own header, see ``checked_positions``; a line table is read by position.
+    Naming the ``columns`` that a job needs speeds up the reading of CSV text. With
+    ``only_data_lines``, a line that starts like a header is dropped even if it holds values.
     """
-    sample = first_data_file(spark, path)
-    if sample and is_parquet_file(spark, sample):
-        table = spark.read.parquet(path)
-    else:
-        if sample:
-            _refuse_other_layout(spark, sample, layout)
-        table = text_lines(spark.read.text(path))
+
+    def parse(lines: DataFrame, positions: dict[str, int]) -> DataFrame:
+        return parse_lines(data_lines(lines, layout) if only_data_lines else lines, layout, columns, positions)
+
+    if not holds_parquet(spark, path):
+        scans = _scans_by_header(spark, path)
+        parts = [parse(lines, checked_positions(header, file, layout, columns)) for header, file, lines in scans]
+        return reduce(DataFrame.unionByName, parts)
+    table = spark.read.parquet(path)
     if "line_text" in table.columns:
-        return parse_lines(table.select("line_text"), layout, columns)
+        return parse(table.select("line_text"), layout.positions)
     return normalize(table, layout).select(*(columns or ["*"]))
 
 
+def read_by_header(spark: SparkSession, path: str, layout: Layout, line_end: str | None = None) -> DataFrame:
+    """The layout's typed columns from CSV files with any headers. What a file's header does not name is null."""
+    scans = _scans_by_header(spark, path, line_end)
+    parts = [parse_lines(lines, layout, positions=named_positions(header, layout)) for header, _, lines in scans]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _scans_by_header(
+    spark: SparkSession, path: str, line_end: str | None = None
+) -> Iterator[tuple[str, str, DataFrame]]:
+    """Each header among some text files, one file that has it, and the lines of all that have the like."""
+    scan = spark.read.text(path, lineSep=line_end)
+    groups = files_by_header(spark, scan.inputFiles(), line_end) or {"": [path]}
+    for header, files in groups.items():
+        if len(groups) > 1:
+            scan = spark.read.text([literal_path(file) for file in files], lineSep=line_end)
+        yield header, files[0], scan.select(F.col("value").alias("line_text"))
+
+
 def read_headed_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
-    """CSV files of no declared layout, named by their header. Inferring types costs one more pass."""
-    return spark.read.csv(path, header=True, inferSchema=infer_types, **CSV_QUOTING)
+    """CSV files of no declared layout, named by their header, which must be the same in all of them.
+
+    Inferring types costs one more pass. A time without an offset is inferred as a wall-clock time.
+    """
+    inferring = derived_session(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"})
+    schema = inferring.read.csv(path, header=True, inferSchema=infer_types, **CSV_QUOTING).schema
+    return spark.read.csv(path, schema, header=True, enforceSchema=False, **CSV_QUOTING)
 
 
 def normalize(table: DataFrame, layout: Layout) -> DataFrame:
     """Give a table the names, order and types of a layout, finding its columns by name in any case.
 
     A value that does not fit its type becomes null. A required column that is absent is an error.
+    An instant becomes the wall-clock time in UTC.
     """
-    found = {_column_name(field.name): field for field in table.schema}
+    found = {column_name(field.name): field for field in table.schema}
     missing = [name for name in layout.required_columns if name not in found]
     if missing:
         raise ValueError(f"not a {layout.name} table: it lacks {', '.join(missing)}")
@@ -90,19 +119,8 @@ def _converted(stored: StructField, wanted: StructField) -> ColumnOrName:
     if stored.dataType == StringType():
         return read_as(stored.name, wanted.dataType).alias(wanted.name)
     value = F.col(stored.name)
+    if stored.dataType == TimestampType():
+        value = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.unix_micros(value) * F.expr("INTERVAL 1 MICROSECOND")
     if isinstance(wanted.dataType, IntegralType):
         value = F.when(value % 1 == 0, value)
     return value.try_cast(wanted.dataType).alias(wanted.name)
-
-
-def _column_name(heading: str) -> str:
-    return _COLUMN_FOR_HEADING.get(heading.lower(), heading.lower())
-
-
-def _refuse_other_layout(spark: SparkSession, file: str, expected: Layout) -> None:
-    """Both trip layouts have 19 fields, so reading one as the other would go unnoticed."""
-    header = spark.read.text(file).first()
-    names = [_column_name(heading.strip('"')) for heading in header.value.split(",")] if header else []
-    for layout in (TRIPS_LAYOUT, TRIPS_GPS_LAYOUT, ZONES_LAYOUT):
-        if layout != expected and names in (layout.columns, layout.required_columns):
-            raise ValueError(f"{file} has the header of {layout.name}, not of {expected.name}")

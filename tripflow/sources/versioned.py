@@ -39,7 +39,7 @@ class VersionedTable:
 
     If ``by_month`` names a date or time column, which must have no nulls, the table is kept in one
     part per month, and a merge rewrites only the months it touches. Folders that this object wrote
-    are removed a few versions after they are superseded; those of earlier runs are left alone.
+    are removed a few versions after they are superseded; those of earlier runs are only listed.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str, by_month: str | None = None):
@@ -64,6 +64,11 @@ class VersionedTable:
         """What the writer recorded together with the current version, such as the batches it holds."""
         return self._current().notes
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that the current version has no rows in. They may be deleted while no job uses the table."""
+        in_use = {path.split("/")[0] for path in self._current().folders.values()}
+        return [child(self._data, name) for name in list_names(self._spark, self._data) if name not in in_use]
+
     def replace(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._commit(_Version(self._current().number + 1, self._write(rows), notes or {}))

@@ -1,8 +1,8 @@
 """Deliver each distinct trip record of a live feed once, however long after its first copy it is re-sent.
 
 ``dropDuplicates`` would hold every trip ever seen in the state store, although the output table
-already has them. A repeat has the pickup month of its original, so a batch scans one column of
-hashes in its own months, and compares whole records only where a hash matches.
+already has them. A repeat has the pickup day of its original, so the table has one folder per day,
+and a batch opens only those of its own days. There it compares whole records only where a hash matches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,54 +10,58 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tripflow.functions.times import calendar_date
 from tripflow.operators.joins import broadcast_if_small
-from tripflow.plans.storage.monthly_store import MONTH, with_month
-from tripflow.schemas import TRIPS
-from tripflow.sources.filesystem import child
-from tripflow.sources.sinks import read_table, write_table
+from tripflow.schemas import PICKUP_TIME, TRIPS
+from tripflow.sources.filesystem import child, exists
+from tripflow.sources.sinks import read_table, replace_folders, spread_over_folders
 from tripflow.sources.tables import table_path
 from tripflow.sources.workspace import scratch_folder
 from tripflow.streaming.feeds import read_feed, start
 
 _HASH = "record_hash"
+_DAY = "pickup_day"
 _BATCH = "batch_id"
 
 
 def read_distinct_trips(spark: SparkSession, output_dir: str, schema: StructType = TRIPS) -> DataFrame:
     """The output of ``start_dedupe_trips``."""
-    return _read_records(spark, output_dir, schema).select(*schema.fieldNames())
+    return read_table(spark, child(output_dir, "records"), _stored(schema)).select(*schema.fieldNames())
 
 
 def start_dedupe_trips(trips: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Append the first copy of each record to a table. Null equals null, and NaN equals NaN."""
+    table = child(output_dir, "records")
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         records = _labelled(batch.distinct())
         if batch_id > 0:
-            stored = _read_records(batch.sparkSession, output_dir, trips.schema)
-            seen = _possible_originals(stored.where(F.col(_BATCH) < batch_id), _labelled(batch))
-            records = records.subtract(seen.select(*records.columns))
-        write_table(records, child(output_dir, "records", f"{_BATCH}={batch_id}"), [MONTH], overwrite=True)
+            records = records.subtract(_possible_originals(table, batch, batch_id))
+        records = spread_over_folders(records, [_DAY]).withColumn(_BATCH, F.lit(batch_id))
+        replace_folders(records, table, [_DAY, _BATCH])
 
     return start(trips, append_new, output_dir, every)
 
 
 def _labelled(trips: DataFrame) -> DataFrame:
-    return with_month(trips).withColumn(_HASH, F.xxhash64(*trips.columns))
+    day = F.coalesce(calendar_date(PICKUP_TIME).cast("string"), F.lit("unknown"))
+    return trips.withColumns({_HASH: F.xxhash64(*trips.columns), _DAY: day})
 
 
-def _read_records(spark: SparkSession, output_dir: str, schema: StructType) -> DataFrame:
-    stored = StructType([*schema]).add(_HASH, "long").add(_BATCH, "long").add(MONTH, "string")
-    return read_table(spark, child(output_dir, "records"), stored)
+def _stored(schema: StructType) -> StructType:
+    return StructType([*schema]).add(_HASH, "long").add(_DAY, "string").add(_BATCH, "long")
 
 
-def _possible_originals(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The stored records with a hash among ``rows``, read only from the batches that have any."""
-    rows_per_month = dict(rows.groupBy(MONTH).count().collect())
-    hashes = broadcast_if_small(rows.select(_HASH).distinct(), sum(rows_per_month.values()))
-    matching = stored.where(F.col(MONTH).isin(list(rows_per_month))).join(hashes, _HASH, "left_semi")
-    batches = [batch_id for (batch_id,) in matching.select(_BATCH).distinct().collect()]
-    return matching.where(F.col(_BATCH).isin(batches))
+def _possible_originals(table: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The records of earlier batches that have the day and the hash of a row in this one."""
+    spark, rows = batch.sparkSession, _labelled(batch)
+    rows_per_day = dict(rows.groupBy(_DAY).count().collect())
+    folders = [folder for day in rows_per_day if exists(spark, folder := child(table, f"{_DAY}={day}"))]
+    if not folders:
+        return rows.limit(0)
+    stored = spark.read.schema(_stored(batch.schema)).option("basePath", table).parquet(*folders)
+    hashes = broadcast_if_small(rows.select(_HASH).distinct(), sum(rows_per_day.values()))
+    return stored.where(F.col(_BATCH) < batch_id).join(hashes, _HASH, "left_semi").select(*rows.columns)
 
 
 def run_stream_dedupe_trips(

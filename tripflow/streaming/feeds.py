@@ -1,13 +1,12 @@
 """Read files as a stream, and run a query that can be stopped and resumed."""
 
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tripflow.session import derived_session, in_session
 from tripflow.sources.filesystem import child, is_file
 from tripflow.sources.lines import lines_by_split
 from tripflow.sources.versioned import VersionedTable
@@ -18,7 +17,6 @@ BatchWriter = Callable[[DataFrame, int], None]
 _BYTES_PER_BATCH = 512 << 30
 # A cluster that is still starting up reports fewer cores than it will have.
 _FEW_CORES = 8
-_STARTING = threading.Lock()
 
 
 def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -32,7 +30,7 @@ def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batc
 
 def read_text_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The text files under a path as a stream of ``lines_by_split``."""
-    return lines_by_split(_reader(spark, files_per_batch).text(path))
+    return lines_by_split(_reader(spark, files_per_batch).text(path), path)
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -58,8 +56,8 @@ def start(
 
 def keep_whole(totals: DataFrame, table: VersionedTable, output_dir: str, every: str | None) -> StreamingQuery:
     """Publish a small streaming aggregate in full after each batch."""
-    with _state_partitions(totals.sparkSession, at_most=2):
-        return start(totals, lambda rows, _: table.replace(rows), output_dir, every, "complete")
+    totals = _with_state_partitions(totals, at_most=2)
+    return start(totals, lambda rows, _: table.replace(rows), output_dir, every, "complete")
 
 
 def keep_current(
@@ -70,22 +68,16 @@ def keep_current(
     def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
         return stored.join(changed, list(keys), "left_anti").unionByName(changed)
 
-    with _state_partitions(totals.sparkSession, at_most=256):
-        return start(totals, lambda rows, _: table.merge(rows, upsert), output_dir, every, "update")
+    totals = _with_state_partitions(totals, at_most=256)
+    return start(totals, lambda rows, _: table.merge(rows, upsert), output_dir, every, "update")
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
-    """Size the state of a query started in here by its keys and the cores, not by the volume of trips.
+def _with_state_partitions(totals: DataFrame, at_most: int) -> DataFrame:
+    """Size the state of a query by its keys and the cores, not by the volume of trips.
 
     A query keeps one state store per shuffle partition of the session it first starts in, and
     writes a file for each in every batch.
     """
-    setting = "spark.sql.shuffle.partitions"
-    with _STARTING:
-        before = spark.conf.get(setting)
-        spark.conf.set(setting, min(at_most, max(spark.sparkContext.defaultParallelism, _FEW_CORES)))
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, before)
+    spark = totals.sparkSession
+    partitions = min(at_most, max(spark.sparkContext.defaultParallelism, _FEW_CORES))
+    return in_session(totals, derived_session(spark, {"spark.sql.shuffle.partitions": partitions}))

@@ -1,35 +1,55 @@
 """Convert zone-coded trip files to a typed table as they arrive, each line exactly once."""
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.trips import total_revenue
 from tripflow.plans.ingest.quarantine import OUTCOME, read_accepted, read_quarantined, with_outcome
 from tripflow.schemas import LINES, TRIPS_LAYOUT
-from tripflow.sources.filesystem import child
-from tripflow.sources.lines import holds_parquet, number_lines, with_serial
+from tripflow.sources.filesystem import child, exists, first_data_file, is_parquet_file, publish_file, read_text
+from tripflow.sources.headers import files_by_header, fits_by_position
+from tripflow.sources.lines import number_lines, with_serial
 from tripflow.sources.sinks import replace_folders
 from tripflow.sources.tables import table_path
 from tripflow.sources.workspace import scratch_folder
 from tripflow.streaming.feeds import read_feed, read_text_feed, start
 
+SourceFormat = Literal["auto", "text", "line_table"]
+
+_FORMAT_RECORD = "_source_format"
+_POLL_SECONDS = 0.5
+
 
 def start_csv_ingest(lines: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Append lines to the accepted and the quarantined table of a strict load.
 
-    ``lines`` is a feed of line tables or a ``read_text_feed``. Each batch has a folder of its own
-    in both tables, which a repeat of the batch replaces.
+    ``lines`` is a feed of line tables or a ``read_text_feed``. A text file whose header has another
+    column order is quarantined as a whole. Each batch has a folder of its own in both tables, which
+    a repeat of the batch replaces.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        numbered = batch if "line_no" in batch.columns else number_lines(with_serial(batch))
-        checked = with_outcome(numbered, TRIPS_LAYOUT).withColumn("batch_id", F.lit(batch_id))
+        if "line_no" in batch.columns:
+            checked = with_outcome(batch, TRIPS_LAYOUT)
+        else:
+            checked = with_outcome(number_lines(with_serial(batch)), TRIPS_LAYOUT, _has_wrong_header(batch))
+        checked = checked.withColumn("batch_id", F.lit(batch_id))
         replace_folders(checked, child(output_dir, TRIPS_LAYOUT.name), [OUTCOME, "batch_id"])
 
     return start(lines, load, output_dir, every)
 
 
+def _has_wrong_header(lines: DataFrame) -> Column:
+    names = dict(lines.select("file_path", "file_name").distinct().collect())
+    groups = files_by_header(lines.sparkSession, list(names))
+    misfits = [file for header, files in groups.items() if not fits_by_position(header, TRIPS_LAYOUT) for file in files]
+    return F.col("file_name").isin([names[file] for file in misfits])
+
+
 def summarize_ingest(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per file, the rows that ``start_csv_ingest`` has stored and rejected, and the stored revenue."""
     accepted = read_accepted(spark, output_dir, TRIPS_LAYOUT)
@@ -44,17 +64,39 @@ def summarize_ingest(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def run_stream_csv_ingest(
-    spark: SparkSession, trips_path: str, output_dir: str, every: str | None = None
+    spark: SparkSession,
+    trips_path: str,
+    output_dir: str,
+    every: str | None = None,
+    source_format: SourceFormat = "auto",
 ) -> DataFrame:
-    """Load a folder of arriving CSV trip files, or of line tables, and summarize each file."""
-    if holds_parquet(spark, trips_path):
-        lines = read_feed(spark, trips_path, LINES)
-    else:
-        lines = read_text_feed(spark, trips_path)
-    start_csv_ingest(lines, output_dir, every).awaitTermination()
+    """Load a folder of arriving CSV trip files, or of line tables, and summarize each file.
+
+    The format is recorded beside the checkpoint and holds for all later runs. ``auto`` goes by the
+    content of the first file, and waits for it if the stream is to keep running.
+    """
+    while not (settled := _settle_format(spark, trips_path, output_dir, source_format)) and every:
+        time.sleep(_POLL_SECONDS)
+    if settled:
+        lines = read_text_feed(spark, trips_path) if settled == "text" else read_feed(spark, trips_path, LINES)
+        start_csv_ingest(lines, output_dir, every).awaitTermination()
     return summarize_ingest(spark, output_dir)
 
 
+def _settle_format(spark: SparkSession, path: str, output_dir: str, wanted: SourceFormat) -> str | None:
+    if exists(spark, child(output_dir, _FORMAT_RECORD)):
+        recorded = read_text(spark, child(output_dir, _FORMAT_RECORD))
+        if wanted not in ("auto", recorded):
+            raise ValueError(f"{output_dir} is fed in the format {recorded}, not {wanted}")
+        return recorded
+    if wanted == "auto":
+        if not (sample := first_data_file(spark, path)):
+            return None
+        wanted = "line_table" if is_parquet_file(spark, sample) else "text"
+    publish_file(spark, output_dir, _FORMAT_RECORD, wanted.encode())
+    return wanted
+
+
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the delivered trip lines as a stream, and count each file's stored and rejected rows."""
     return run_stream_csv_ingest(spark, table_path(data_dir, "trips_csv"), scratch_folder(spark, "stream"))

@@ -1,7 +1,9 @@
 """Spells of unbroken demand in each pickup zone, over a live feed.
 
 Spark's session windows need a watermark to emit as they go, and would take all of a busy zone's
-pickups to one task. Here each batch is collapsed to short spells, which are merged with the stored ones.
+pickups to one task. Here the table holds the spells cut at midnight, in one part per month. A batch
+is collapsed to short spells, which are merged with the stored ones of their own zone and day, so it
+reads and rewrites only its own months. Their size is bounded by zones and calendar, not by trips.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,35 +11,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.common import present
-from tripflow.operators.timeline import merge_spells, short_spells
+from tripflow.operators.timeline import merge_within_days, short_spells, stitch_days
 from tripflow.schemas import PICKUP_KEY, PICKUP_TIME, TRIPS
 from tripflow.sources.tables import table_path
 from tripflow.sources.versioned import VersionedTable
 from tripflow.sources.workspace import scratch_folder
 from tripflow.streaming.feeds import read_feed, start
 
+_KEY = "location_id"
 
-def busy_spells_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    """The output of ``start_zone_busy_spells``."""
-    schema = "location_id long, first_pickup timestamp_ntz, last_pickup timestamp_ntz, pickups long"
-    return VersionedTable(spark, output_dir, schema)
+
+def daily_spells_table(spark: SparkSession, output_dir: str) -> VersionedTable:
+    """What ``start_zone_busy_spells`` stores: the spells, cut at midnight."""
+    schema = f"{_KEY} long, first timestamp_ntz, last timestamp_ntz, events long"
+    return VersionedTable(spark, output_dir, schema, by_month="first")
+
+
+def read_busy_spells(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The current spells of ``start_zone_busy_spells``, whole."""
+    table = daily_spells_table(spark, output_dir)
+    spells = stitch_days(table.read(), _KEY, table.notes().get("gap_seconds", 0))
+    return spells.toDF(_KEY, "first_pickup", "last_pickup", "pickups")
 
 
 def start_zone_busy_spells(
     trips: DataFrame, output_dir: str, every: str | None = None, gap_minutes: int = 15
 ) -> StreamingQuery:
     """Keep the runs of pickups at most the gap apart, per zone key. A late trip may join two into one."""
-    table, gap_seconds = busy_spells_table(trips.sparkSession, output_dir), gap_minutes * 60
+    table, gap_seconds = daily_spells_table(trips.sparkSession, output_dir), gap_minutes * 60
+
+    def merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return merge_within_days(arrived.union(stored), _KEY, gap_seconds)
 
     def add_pickups(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.notes().get("last_batch", -1):
-            return
-        stored, arrived = table.read(), short_spells(batch, "location_id", PICKUP_TIME, gap_seconds)
-        merged = merge_spells(arrived.union(stored), "location_id", gap_seconds)
-        table.replace(merged.toDF(*stored.columns), {"last_batch": batch_id})
+        if batch_id > table.notes().get("last_batch", -1):
+            notes = {"last_batch": batch_id, "gap_seconds": gap_seconds}
+            table.merge(short_spells(batch, _KEY, PICKUP_TIME, gap_seconds), merge, notes)
 
     pickups = trips.where(present(PICKUP_TIME, PICKUP_KEY))
-    return start(pickups.select(F.col(PICKUP_KEY).alias("location_id"), PICKUP_TIME), add_pickups, output_dir, every)
+    return start(pickups.select(F.col(PICKUP_KEY).alias(_KEY), PICKUP_TIME), add_pickups, output_dir, every)
 
 
 def run_stream_zone_busy_spells(
@@ -45,7 +57,7 @@ def run_stream_zone_busy_spells(
 ) -> DataFrame:
     """Keep each zone's spells of unbroken demand over a folder of arriving Parquet trips."""
     start_zone_busy_spells(read_feed(spark, trips_path, TRIPS), output_dir, every).awaitTermination()
-    return busy_spells_table(spark, output_dir).read()
+    return read_busy_spells(spark, output_dir)
 
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
