@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tripflow.llm.documents import id_rank, text_hash, texts_of
 from tripflow.llm.scratch import Scratch
+from tripflow.operators.joins import salt_count
 from tripflow.session import derived_session
 from tripflow.sources.filesystem import child, list_names, literal_path
 from tripflow.sources.sinks import empty_table, is_finished, write_table
@@ -28,7 +29,8 @@ Digest = Callable[[Column], Column]
 _SOURCE = "doc_id long, text string"
 _LEDGER = "doc_id long, text_hash long, digest string, file string, row long, first_id long, variant string"
 _LOCATOR = ("file", "row")
-_HITS_PER_COMPARISON = 256
+_HITS_PER_PART = 64
+_PARTS_PER_TASK = 8
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -141,7 +143,8 @@ def _record_batch(spark: SparkSession, state_dir: str, batch: DataFrame, number:
         entries = batch.where(F.isnotnull("seen")).select("digest", "seen", *first)
         met = scratch.join(arrivals, entries, ["digest"], "left", counted_in="seen")
         met = met.withColumn("hit", F.isnotnull("seen") & ~_lies_at("first"))
-        verdicts = met.where(~F.col("hit")).withColumns({"first_doc_id": F.col("doc_id"), "variant": F.lit(None)})
+        as_original = {"first_doc_id": F.col("doc_id"), "variant": F.lit(None).cast("string")}
+        verdicts = met.where(~F.col("hit")).withColumns(as_original)
         hits = met.where("hit")
         files = [name for (name,) in hits.select(F.explode(F.array("file", "first_file"))).distinct().collect()]
         if files:
@@ -154,12 +157,13 @@ def _record_batch(spark: SparkSession, state_dir: str, batch: DataFrame, number:
 def _compare(scratch: Scratch, hits: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``variant`` to the hits: null if the text equals that of the entry, and otherwise the text itself.
 
-    The hits on one entry are split into small parts, and each part gets its own copy of the entry's text.
+    Many hits on one entry are split over all tasks, and each part gets its own copy of the entry's text.
     """
-    hits = hits.withColumn("part", F.pmod(F.xxhash64(*_LOCATOR), F.ceil(F.col("seen") / _HITS_PER_COMPARISON)))
+    parts = F.least(F.ceil(F.col("seen") / _HITS_PER_PART), F.lit(_PARTS_PER_TASK * salt_count(hits.sparkSession)))
+    hits = hits.withColumn("part", F.pmod(F.xxhash64(*_LOCATOR), parts))
     originals = hits.select("digest", "part", *[F.col(f"first_{name}").alias(name) for name in _LOCATOR]).distinct()
     wanted = hits.drop("first_file", "first_row").unionByName(originals, allowMissingColumns=True)
-    fetched = scratch.join(stored.select(*_locator(), "text"), wanted, _LOCATOR).withColumn("text", _normalized())
+    fetched = scratch.fetch(stored.select(*_locator(), "text"), wanted, _LOCATOR).withColumn("text", _normalized())
     original_first = Window.partitionBy("digest", "part").orderBy(F.asc_nulls_first("hit"))
     original = F.first("text").over(original_first.rowsBetween(Window.unboundedPreceding, 0))
     return fetched.withColumn("variant", F.nullif("text", original)).where("hit").drop("text", "part")

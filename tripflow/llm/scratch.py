@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators.joins import broadcast_limit, join_on, measure_bytes, skewed_join
-from tripflow.session import derived_session
+from tripflow.session import derived_session, in_session
 from tripflow.sources.filesystem import NewFolder, child
 from tripflow.sources.workspace import shared_folder
 
@@ -42,13 +42,7 @@ class Scratch:
 
     def write(self, table: DataFrame, path: str) -> None:
         """Add the rows of a table to the Parquet files under a path."""
-        view = f"staged_{uuid.uuid4().hex}"
-        database = self._spark.conf.get("spark.sql.globalTempDatabase")
-        table.createGlobalTempView(view)
-        try:
-            self._writer.table(f"{database}.{view}").write.mode("append").parquet(path)
-        finally:
-            self._spark.catalog.dropGlobalTempView(view)
+        in_session(table, self._writer).write.mode("append").parquet(path)
 
     def stage(self, table: DataFrame) -> DataFrame:
         """Compute a table once and cut its lineage."""
@@ -67,6 +61,17 @@ class Scratch:
     ) -> DataFrame:
         """Join a summary of flat columns: broadcast if it measures small, else by ``skewed_join``."""
         summary = self.stage(summary)
-        if measure_bytes(summary) <= min(_BROADCAST_BYTES, broadcast_limit(self._spark)):
+        if self._is_small(summary):
             return join_on(rows, F.broadcast(summary), keys, how, null_safe)
         return skewed_join(rows, summary, keys, how, null_safe, counted_in)
+
+    def fetch(self, rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Inner join of bulky rows with unique keys. If few are wanted, the others are not even shuffled."""
+        wanted = self.stage(wanted)
+        hashes = wanted.select(F.xxhash64(*keys).alias("wanted_hash"))
+        if self._is_small(hashes):
+            rows = rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
+        return rows.join(wanted, list(keys))
+
+    def _is_small(self, table: DataFrame) -> bool:
+        return measure_bytes(table) <= min(_BROADCAST_BYTES, broadcast_limit(self._spark))
