@@ -2,7 +2,8 @@
 
 Only documents longer than a sequence are cut. The pieces are dealt at random into pools of bounded
 size, and each pool fills one sequence after another: the longest waiting piece opens it, and a
-subset-sum search over the waiting lengths finds the combination that leaves the least room.
+subset-sum search over the waiting lengths finds the combination that leaves the least room. That
+deal is the only shuffle, and pieces that fill a sequence by themselves stay out of it.
 """
 
 from bisect import bisect_left, bisect_right
@@ -12,9 +13,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripflow.llm.arrays import binary_array, offsets_of, owners, spread, text_blocks
 from tripflow.llm.documents import texts_of
@@ -40,20 +43,24 @@ def cut_into_pieces(
     return map_batches(texts_of(docs), cut, _PIECES)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_size: int = 20_000) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_size: int = 5000) -> DataFrame:
     """Give each row a ``sequence_id`` and an ``offset`` in that sequence, gapless from 0.
 
     The rows need a ``length`` from 1 to ``capacity``; any other is an error. Their columns are
     kept, but for earlier ones of those two names. Equal lengths are interchangeable, and no rows
-    give no rows. Pools hold about ``pool_size`` pieces, whatever their ids or lengths.
+    give no rows. Pools hold about ``pool_size`` pieces, whatever their ids or lengths. The pieces
+    of a sequence come out next to each other, in order.
     """
-    scratch = Scratch(pieces.sparkSession, "packing")
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
-    numbered = scratch.stage(rows.withColumn("no", F.monotonically_increasing_id()))
-    pools = max(1, -(-numbered.count() // pool_size))
-    lengths = numbered.select("no", "row.length", F.pmod(F.xxhash64("no"), F.lit(pools)).alias("pool"))
-    places = map_groups(lengths, "pool", partial(_pack_pool, capacity, pools), "no long, sequence_id long, offset long")
-    return scratch.join(numbered, places, ["no"]).select("row.*", "sequence_id", "offset")
+    numbered = Scratch(pieces.sparkSession, "packing").stage(rows.withColumn("no", F.monotonically_increasing_id()))
+    is_full = F.col("row.length").eqNullSafe(capacity)
+    alone = numbered.where(is_full).select("row", F.col("no").alias("sequence_id"), F.lit(0).alias("offset"))
+    short = numbered.where(~is_full)
+    pools = max(1, -(-short.count() // pool_size))
+    dealt = short.withColumn("pool", F.pmod(F.xxhash64("no"), F.lit(pools)))
+    schema = StructType([numbered.schema["row"]]).add("sequence_id", "long").add("offset", "long")
+    packed = map_groups(dealt, "pool", partial(_pack_pool, capacity), schema)
+    return packed.union(alone).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -128,13 +135,14 @@ def _cut(tokenizer: Broadcast, end_id: int, capacity: int, batches: Batches) ->
         yield pa.record_batch(columns)
 
 
-def _pack_pool(capacity: int, pools: int, pool: pa.Table) -> pa.Table:
-    pool = pool.sort_by("no")
-    lengths = pool["length"].to_pylist()
-    bins, offsets = np.empty((2, len(lengths)), np.int64)
-    for number, members in enumerate(fill_bins(lengths, capacity)):
-        used = 0
-        for member in members:
-            bins[member], offsets[member] = number, used
-            used += lengths[member]
-    return pa.table({"no": pool["no"], "sequence_id": bins * pools + pool["pool"][0].as_py(), "offset": offsets})
+def _pack_pool(capacity: int, pool: pa.Table) -> pa.Table:
+    """A sequence is named after the piece that opens it."""
+    by_number = pool["no"].to_numpy().argsort()
+    lengths = pc.struct_field(pool["row"], "length").take(by_number)
+    bins = list(fill_bins(lengths.to_pylist(), capacity))
+    members, sizes = np.concatenate(bins), list(map(len, bins))
+    openers = np.repeat(offsets_of(sizes)[:-1], sizes)
+    starts = offsets_of(lengths.to_numpy()[members])[:-1]
+    placed = pool.take(by_number[members])
+    columns = {"row": placed["row"], "sequence_id": placed["no"].take(openers), "offset": starts - starts[openers]}
+    return pa.table(columns)

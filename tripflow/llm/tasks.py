@@ -10,6 +10,7 @@ from weakref import WeakSet
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tripflow.sources.filesystem import child, publish_file
 from tripflow.sources.workspace import scratch_folder
@@ -28,7 +29,9 @@ def map_batches(table: DataFrame, function: Callable[[Batches], Batches], schema
     return table.mapInArrow(lambda batches: function(batches), schema)
 
 
-def map_groups(table: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+def map_groups(
+    table: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
     """Hand each group to ``function`` in one piece. The caller sees to it that groups are bounded."""
     _ship_package(table.sparkSession)
     return table.groupBy(key).applyInArrow(lambda group: function(group), schema)
