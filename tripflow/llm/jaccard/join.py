@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.arrays import list_array, offsets_of, text_blocks
@@ -31,6 +31,8 @@ from tripflow.llm.tasks import Batches, map_batches
 _SKETCHES = "doc_id long, text_hash long, size long, digest binary, spare int, tokens array<long>"
 _LEAST_SPARE_TOKENS = 16
 _SIZE_CLASS_RATIO = 1.25
+_SAMPLED_SHARE = 1 / 64
+_MOST_BUSY_TOKENS = 1 << 16
 # A member counts for at least this share of a block, so that a block of tiny documents is bounded too.
 _MEMBERS_PER_BLOCK = 1000
 
@@ -54,7 +56,8 @@ def group_near_duplicates(
         sketches = scratch.stage(sketches.withColumn("node", F.monotonically_increasing_id()))
         copies = scratch.stage(_equal_sets(scratch, sketches))
         distinct = scratch.join(sketches, copies.select("node"), ["node"], "left_anti")
-        search = _Search(scratch, similarity, block_shingles, _contenders(scratch, distinct, texts))
+        shared = _shared_tokens(scratch, distinct, _busy_tokens(scratch, sketches))
+        search = _Search(scratch, similarity, block_shingles, _contenders(scratch, distinct, shared, texts))
         groups = connected_components(scratch, search.meet_pivots())
         groups = connected_components(scratch, groups.union(search.meet_the_rest(groups)).union(copies))
         return Scratch(spark, "groups").stage(_name_groups(scratch, sketches, groups))
@@ -94,14 +97,35 @@ def _equal_sets(scratch: Scratch, sketches: DataFrame) -> DataFrame:
     return members.where(F.col("node") != F.col("root")).select("node", "root")
 
 
-def _contenders(scratch: Scratch, sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """The documents with shared tokens in their ``prefix`` by rarity, and the share of tokens that are their own."""
+def _busy_tokens(scratch: Scratch, sketches: DataFrame) -> DataFrame:
+    """The tokens that could fill a task, judged by a sample. Only so many can have that share of it."""
+    sample = sketches.sample(_SAMPLED_SHARE, seed=0).select(F.explode("tokens").alias("token"))
+    counts = scratch.stage(sample.groupBy("token").count())
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return counts.where(F.col("count") > max(1, total / _MOST_BUSY_TOKENS)).select("token")
+
+
+def _shared_tokens(scratch: Scratch, sketches: DataFrame, busy: DataFrame) -> DataFrame:
+    """Per ``node``, the tokens that it has ``shared`` with other sketches, the rarest first.
+
+    One shuffle by token both counts the holders and tells each of them. Busy tokens stay out of
+    it: they are counted where they lie, and their counts are broadcast. Both ways are exact.
+    """
     postings = sketches.select("node", F.explode("tokens").alias("token"))
-    shared = postings.groupBy("token").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "token")))["token"].alias("shared")
-    ranked = scratch.join(postings, shared, ["token"], counted_in="holders").groupBy("node").agg(by_rarity)
+    holders = F.count("*")
+    counts = postings.join(F.broadcast(busy), "token", "left_semi").groupBy("token").agg(holders.alias("holders"))
+    counts = F.broadcast(scratch.stage(counts))
+    rare = postings.join(counts, "token", "left_anti").withColumn("holders", holders.over(Window.partitionBy("token")))
+    counted = rare.unionByName(postings.join(counts, "token")).where(F.col("holders") > 1)
+    return counted.groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "token")))["token"].alias("shared")
+    )
+
+
+def _contenders(scratch: Scratch, sketches: DataFrame, shared: DataFrame, texts: DataFrame) -> DataFrame:
+    """The documents with shared tokens in their ``prefix`` by rarity, and the share of tokens that are their own."""
     prefixes = scratch.stage(
-        ranked.join(sketches.select("node", *ROW_KEY, "size", "spare", F.size("tokens").alias("sketched")), "node")
+        shared.join(sketches.select("node", *ROW_KEY, "size", "spare", F.size("tokens").alias("sketched")), "node")
         .where(F.size("shared") > F.col("spare"))
         .select(
             "node",
