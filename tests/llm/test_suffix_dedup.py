@@ -6,12 +6,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.corpora import bag, documents_frame, odd_documents, prose, rank, sample_rows
+from tests.llm.corpora import bag, documents_frame, edited, odd_documents, prose, rank, sample_rows
 from tripflow.llm.arrays import offsets_of
 from tripflow.llm.queries import repeated_spans
 from tripflow.llm.suffixes import loser_trees
 from tripflow.llm.suffixes.anchors import KeyLayout, Suffixes, anchored_keys
 from tripflow.llm.suffixes.dedup import remove_repeated_spans
+from tripflow.llm.suffixes.exchange import Exchange
 from tripflow.llm.suffixes.runs import as_strings, decode_runs, encode_runs, shared_prefixes
 
 
@@ -66,6 +67,17 @@ def test_a_passage_in_a_third_of_the_documents_cut_at_every_length(spark):
     assert_like_brute_force(spark, documents, 50, run_size=300)
 
 
+def test_three_levels_of_merging_settle_a_flood_of_copies_and_their_variants(spark):
+    texts = [edited(prose(number % 7, 40), number % 3, number) for number in range(400)]
+    documents = [*zip(random.Random(0).sample(range(400), 400), texts), *[(500, prose(9, 30) * 3)] * 40]
+    assert_like_brute_force(spark, documents, 50, run_size=300, fan_out=4)
+
+
+@pytest.mark.parametrize("groups, widths", [(1, [1]), (512, [1]), (900, [30, 1]), (20_000_000, [272**2, 272, 1])])
+def test_the_number_of_levels_grows_with_the_logarithm_of_the_corpus(groups, widths):
+    assert Exchange(KeyLayout(50), np.zeros(0), np.zeros(0), groups).widths(512) == widths
+
+
 def sorted_runs(count, width):
     draw = np.random.default_rng(count)
     runs = [draw.integers(0, 2, (draw.integers(1, 200), width), np.uint8) * 255 for _ in range(count)]

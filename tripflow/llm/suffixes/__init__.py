@@ -1,5 +1,6 @@
 """Remove passages that earlier documents hold, through a distributed merge sort of suffixes.
 
-``anchors`` picks the suffixes to sort, ``runs`` front-codes sorted runs of them for the exchange,
-``loser_trees`` merges those runs, and ``dedup`` is the Spark job that reads repeats off the result.
+``anchors`` picks the suffixes to sort, ``exchange`` says where each goes, ``runs`` front-codes
+sorted runs of them, ``loser_trees`` merges those runs, and ``findings`` reads repeats off the
+merged order. ``dedup`` is the Spark job.
 """

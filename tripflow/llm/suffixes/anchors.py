@@ -5,15 +5,17 @@ depends on the window's content alone, so equal windows have equal anchors, and
 mostly share one. Sorting only the suffixes at anchors, about one in fifteen, therefore misses nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, fields
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tripflow.llm.arrays import changes, number_at_every_byte, owners, spread
+from tripflow.llm.arrays import bytes_of, changes, number_at_every_byte, offsets_of, owners, slices_by_weight, spread
 
+_SCAN_BYTES = 64 << 10
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
@@ -88,6 +90,27 @@ class Suffixes:
         """The lead of each suffix's first window."""
         return self.keys[:, -1]
 
+    @property
+    def first_window(self) -> np.ndarray:
+        """Where each suffix's first window starts."""
+        return self.position - self.greatest_lead
+
+
+def scan_suffixes(layout: KeyLayout, crowded: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[Suffixes]:
+    """The suffixes of rows of ``rank``, ``twin`` and ``text``, from slices that hold each window exactly once."""
+    for batch in batches:
+        data, offsets = bytes_of(batch["text"])
+        ranks, twins, sizes = batch["rank"].to_numpy(), batch["twin"].to_numpy(), np.diff(offsets)
+        counts = np.maximum(0, (sizes - layout.window) // _SCAN_BYTES + 1)
+        rows, skipped = owners(counts), spread(0, counts) * _SCAN_BYTES
+        firsts, lengths = offsets[rows] + skipped, np.minimum(sizes[rows] - skipped, _SCAN_BYTES + layout.window - 1)
+        for part in slices_by_weight(lengths, _SCAN_BYTES):
+            bounds = offsets_of(lengths[part])
+            keys, anchors = anchored_keys(layout, data[spread(firsts[part], lengths[part])], bounds, crowded)
+            slices = bounds.searchsorted(anchors, "right") - 1
+            row = rows[part][slices]
+            yield Suffixes(keys, ranks[row], twins[row], anchors - bounds[slices] + skipped[part][slices])
+
 
 def hash_rows(rows: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of bytes."""

@@ -2,85 +2,65 @@
 
 Tasks sort their suffixes in runs of bounded size, split the runs at sampled splitters and send them
 front-coded to merge groups, whose number grows with the corpus. There equal windows end up in one
-stretch of the merged order. Equal keys are settled before the exchange, so that a run sends each
-only once however often a passage was copied. Bytes decide every match; hashes only steer the work.
+stretch of the merged order. As in any merge sort, many runs take several levels: a relay merges
+what it gets for a bundle of groups into one run, and splits that again. Every level settles equal
+keys and passes on only the earliest, so a passage in any number of documents overloads no group.
+Bytes decide every match; hashes only steer the work.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.arrays import (
-    binary_array,
-    bytes_of,
-    changes,
-    list_array,
-    offsets_of,
-    owners,
-    slices_by_weight,
-    spread,
-    text_blocks,
-)
+from tripflow.llm.arrays import changes, list_array
 from tripflow.llm.documents import text_hash, texts_of
 from tripflow.llm.scratch import Scratch
-from tripflow.llm.suffixes.anchors import KeyLayout, Suffixes, anchored_keys, hash_rows, is_crowded
+from tripflow.llm.suffixes import findings
+from tripflow.llm.suffixes.anchors import KeyLayout, Suffixes, scan_suffixes
+from tripflow.llm.suffixes.exchange import Exchange, plan_exchange
 from tripflow.llm.suffixes.loser_trees import merge_runs
 from tripflow.llm.suffixes.runs import as_strings, decode_runs, encode_runs
 from tripflow.llm.tasks import Batches, map_batches, map_groups
 
-_SCAN_BYTES = 64 << 10
-_CUT_BYTES = 1 << 20
-_SAMPLE_BYTES, _SLICE_BYTES = 2 << 20, 1 << 10
-_MOST_RANGES = 4096
-_NO_STEMS = np.zeros(0, np.uint64)
-# A finding is about ``count`` windows from ``start`` on. They repeat those from ``source`` on in the
-# same document and share their fate, or else an earlier document holds them.
-_FINDINGS = "rank long, twin long, start long, count long, source long"
-_EARLIER_DOCUMENT = -1
-_PARCELS = f"group long, heads binary, tails binary, findings array<struct<{_FINDINGS.replace(' long', ': long')}>>"
+_FINDINGS = ", ".join(f"{name} long" for name in findings.FIELDS)
+# A parcel is a front-coded run. One to a negative group holds instead what its sender has settled.
+_PARCELS = f"group long, heads binary, tails binary, settled array<struct<{_FINDINGS}>>"
+_CUTS = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
-@dataclass(frozen=True)
-class _Exchange:
-    """Which merge group a key goes to. Beyond a fixed number of ranges, each range is dealt to several."""
-
-    layout: KeyLayout
-    crowded: np.ndarray
-    splitters: np.ndarray
-    groups_per_range: int
-
-    def groups_of(self, sorted_keys: np.ndarray) -> np.ndarray:
-        cuts = as_strings(sorted_keys).searchsorted(self.splitters)
-        ranges = owners(np.diff(cuts, prepend=0, append=len(sorted_keys)))
-        hashes = hash_rows(_routing_keys(self.layout, sorted_keys, self.crowded))
-        return ranges * self.groups_per_range + (hashes % np.uint64(self.groups_per_range)).astype(np.int64)
-
-
-def remove_repeated_spans(docs: DataFrame, window: int = 50, run_size: int = 300_000) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, window: int = 50, run_size: int = 300_000, fan_out: int = 512) -> DataFrame:
     """Remove each byte that lies in ``window`` consecutive UTF-8 bytes also found in a document with a smaller id.
 
     Per document: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (bytes, end exclusive) and
     the ``kept`` bytes, which need not be valid UTF-8. Windows are judged on the input, never cross
-    documents, and may overlap. A task holds about ``run_size`` suffixes at a time.
+    documents, and may overlap. A task holds about ``run_size`` suffixes at a time, and sends them
+    on in at most ``fan_out`` parts.
 
     Texts that are null, empty or shorter than a window lose nothing; very long ones are scanned in
     overlapping slices. Repeats within a document stay. Rows that share an id do not count against
-    each other, and rows without one come after all others. No rows give no rows.
+    each other, and rows without one come after all others. No rows give no rows, and other columns
+    are ignored.
     """
-    layout = KeyLayout(window)
+    if run_size < 1 or fan_out < 2:
+        raise ValueError("a run needs a suffix or more, and is cut into two parts or more")
     scratch = Scratch(docs.sparkSession, "suffixes")
     texts = _keyed_texts(scratch, docs)
-    exchange = _plan_exchange(texts, layout, run_size)
-    parcels = map_batches(texts.drop("doc_id"), partial(_send_runs, exchange, run_size), _PARCELS)
-    findings = scratch.stage(map_groups(parcels, "group", partial(_merge_group, layout), _FINDINGS))
-    found = findings.groupBy("rank", "twin").agg(F.collect_set(F.struct("start", "count", "source")).alias("found"))
-    schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return map_batches(texts.join(found, ["rank", "twin"], "left"), partial(_cut, window), schema)
+    exchange = plan_exchange(scratch, texts, KeyLayout(window), run_size)
+    first_width, *widths = exchange.widths(fan_out)
+    parcels = map_batches(texts.drop("doc_id"), partial(_send_runs, exchange, first_width, run_size), _PARCELS)
+    for width in widths:
+        parcels = map_groups(parcels, "group", partial(_relay, exchange, width), _PARCELS)
+    found = (
+        scratch.stage(map_groups(parcels, "group", partial(_find_repeats, exchange.layout), _FINDINGS))
+        .groupBy("rank", "twin")
+        .agg(F.collect_set(F.struct("start", "count", "source")).alias("found"))
+    )
+    return map_batches(texts.join(found, ["rank", "twin"], "left"), partial(findings.cut_texts, window), _CUTS)
 
 
 def _keyed_texts(scratch: Scratch, docs: DataFrame) -> DataFrame:
@@ -92,171 +72,72 @@ def _keyed_texts(scratch: Scratch, docs: DataFrame) -> DataFrame:
     return marked.select("doc_id", "rank", twin.alias("twin"), F.col("text").cast("binary"))
 
 
-def _plan_exchange(texts: DataFrame, layout: KeyLayout, run_size: int) -> _Exchange:
-    """Estimate crowded stems and splitters from 2 MiB of random slices. They only share out the work."""
-    total = texts.agg(F.sum(F.length("text"))).first()[0] or 1
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    groups = max(cores, 2 * total // ((layout.leads + 1) * run_size) + 1)
-    ranges = min(groups, _MOST_RANGES)
-    sample = _random_slices(texts, _SAMPLE_BYTES / total, layout.window).toArrow().to_batches()
-
-    def sample_keys(crowded: np.ndarray) -> np.ndarray:
-        found = [suffixes.keys for suffixes in _scan(layout, crowded, sample)]
-        return np.vstack([np.zeros((1, layout.width), np.uint8), *found])
-
-    stems, counts = np.unique(hash_rows(sample_keys(_NO_STEMS)[:, : layout.stem]), return_counts=True)
-    crowded = stems[(counts > 1) & (counts * 4 * groups > counts.sum())]
-    keys = np.unique(as_strings(sample_keys(crowded))).view(np.uint8).reshape(-1, layout.width)
-    splitters = _routing_keys(layout, keys[np.arange(1, ranges) * len(keys) // ranges], crowded)
-    return _Exchange(layout, crowded, as_strings(splitters), -(-groups // ranges))
-
-
-def _random_slices(texts: DataFrame, fraction: float, window: int) -> DataFrame:
-    starts = F.sequence(F.lit(1), F.length("text"), F.lit(_SLICE_BYTES))
-    drawn = F.explode(F.filter(starts, lambda _: F.rand(0) < fraction))
-    slices = texts.where(F.length("text") >= window).withColumn("start", drawn)
-    return slices.select("rank", "twin", F.substr("text", "start", F.lit(_SLICE_BYTES)).alias("text"))
+def _send_runs(exchange: Exchange, width: int, run_size: int, batches: Batches) -> Batches:
+    scanned, number = scan_suffixes(exchange.layout, exchange.crowded, batches), 0
+    while run := _next_sorted_run(scanned, run_size):
+        run, settled = _settle_equal_keys(run)
+        number += 1
+        yield _parcels(exchange, width, hash((TaskContext.get().partitionId(), number)) % 2**62, run, settled)
 
 
-def _routing_keys(layout: KeyLayout, keys: np.ndarray, crowded: np.ndarray) -> np.ndarray:
-    """Keys with one stem must meet, so the rest of them is blanked, unless the stem is crowded."""
-    routing = keys * is_crowded(layout, keys, crowded).view(np.uint8)[:, None]
-    routing[:, : layout.stem] = keys[:, : layout.stem]
-    return routing
-
-
-def _scan(layout: KeyLayout, crowded: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[Suffixes]:
-    """The suffixes of all texts, from slices that overlap so that each window lies in exactly one."""
-    for batch in batches:
-        data, offsets = bytes_of(batch["text"])
-        ranks, twins, sizes = batch["rank"].to_numpy(), batch["twin"].to_numpy(), np.diff(offsets)
-        counts = np.maximum(0, (sizes - layout.window) // _SCAN_BYTES + 1)
-        rows, skipped = owners(counts), spread(0, counts) * _SCAN_BYTES
-        firsts, lengths = offsets[rows] + skipped, np.minimum(sizes[rows] - skipped, _SCAN_BYTES + layout.window - 1)
-        for part in slices_by_weight(lengths, _SCAN_BYTES):
-            bounds = offsets_of(lengths[part])
-            keys, anchors = anchored_keys(layout, data[spread(firsts[part], lengths[part])], bounds, crowded)
-            slices = bounds.searchsorted(anchors, "right") - 1
-            row = rows[part][slices]
-            yield Suffixes(keys, ranks[row], twins[row], anchors - bounds[slices] + skipped[part][slices])
-
-
-def _send_runs(exchange: _Exchange, run_size: int, batches: Batches) -> Batches:
-    waiting, size = [], 0
-    for suffixes in _scan(exchange.layout, exchange.crowded, batches):
-        waiting.append(suffixes)
-        size += len(suffixes)
-        if size >= run_size:
-            yield _parcels(exchange, waiting)
-            waiting, size = [], 0
-    if size:
-        yield _parcels(exchange, waiting)
-
-
-def _parcels(exchange: _Exchange, parts: list[Suffixes]) -> pa.RecordBatch:
-    """Sort one run, and pack for each merge group its share of the keys and of what is settled already."""
+def _next_sorted_run(scanned: Iterator[Suffixes], run_size: int) -> Suffixes | None:
+    """Equal keys are in the order of their documents."""
+    parts, size = [], 0
+    while size < run_size and (part := next(scanned, None)) is not None:
+        parts.append(part)
+        size += len(part)
+    if not size:
+        return None
     run = Suffixes.concat(parts)
     parts.clear()
     run = run[np.lexsort((run.twin, run.rank))]
-    run = run[as_strings(run.keys).argsort(kind="stable")]
-    groups = exchange.groups_of(run.keys)
-    by_group = groups.argsort(kind="stable")
-    run, groups = run[by_group], groups[by_group]
+    return run[as_strings(run.keys).argsort(kind="stable")]
 
-    new_key = changes(as_strings(run.keys))
-    held_earlier = run.rank > run.rank[new_key][new_key.cumsum() - 1]
-    sent = ~held_earlier & (new_key | changes(run.twin))
-    sources = (run.position - run.greatest_lead)[sent][sent.cumsum() - 1]
-    settled = _whole_findings(run[~sent], np.where(held_earlier, _EARLIER_DOCUMENT, sources)[~sent])
-
-    bounds = np.append(np.flatnonzero(changes(groups)), len(run))
-    heads, tails = zip(*encode_runs(exchange.layout, run[sent], offsets_of(sent)[bounds]))
-    findings = list_array(settled.to_struct_array(), offsets_of(~sent)[bounds])
-    return pa.record_batch({"group": groups[bounds[:-1]], "heads": heads, "tails": tails, "findings": findings})
-
-
-def _findings(suffixes: Suffixes, greatest_lead: np.ndarray, counts: np.ndarray, sources: np.ndarray) -> pa.RecordBatch:
-    columns = [suffixes.rank, suffixes.twin, suffixes.position - greatest_lead, counts.astype(np.int64), sources]
-    return pa.record_batch(columns, ["rank", "twin", "start", "count", "source"])
 
-
-def _whole_findings(suffixes: Suffixes, sources: np.ndarray) -> pa.RecordBatch:
-    return _findings(suffixes, suffixes.greatest_lead, suffixes.greatest_lead - suffixes.least_lead + 1, sources)
+def _settle_equal_keys(run: Suffixes) -> tuple[Suffixes, pa.RecordBatch]:
+    """The first suffix of each key in its earliest document, and findings about all others."""
+    new_key = changes(as_strings(run.keys))
+    later = findings.held_earlier(new_key.cumsum(), run.rank)
+    first = ~later & (new_key | changes(run.twin))
+    sources = np.where(later, findings.EARLIER_DOCUMENT, run.first_window[first][first.cumsum() - 1])
+    settled = sources != run.first_window
+    return run[first], findings.whole_findings(run[settled], sources[settled])
 
 
-def _merge_group(layout: KeyLayout, parcels: pa.Table) -> pa.Table:
+def _parcels(exchange: Exchange, width: int, sender: int, run: Suffixes, settled: pa.RecordBatch) -> pa.RecordBatch:
+    """Cut a sorted run by bundles of ``width`` groups. Each bundle has as many relays, and the sender picks one."""
+    groups = exchange.groups_of(run.keys) // width * width + sender % width
+    by_group = groups.argsort(kind="stable")
+    bounds = np.append(np.flatnonzero(changes(groups[by_group])), len(run))
+    heads, tails = zip(*encode_runs(exchange.layout, run[by_group], bounds))
+    columns = {
+        "group": np.append(groups[by_group[bounds[:-1]]], ~sender),
+        "heads": [*heads, None],
+        "tails": [*tails, None],
+        "settled": list_array(settled.to_struct_array(), np.append(np.zeros_like(bounds), settled.num_rows)),
+    }
+    return pa.record_batch(columns)
+
+
+def _merge(layout: KeyLayout, parcels: pa.Table) -> tuple[Suffixes, np.ndarray, np.ndarray, pa.RecordBatch]:
+    """Suffixes; the order and ``shared`` of those whose key no earlier document has; findings about the others."""
     suffixes, shared, bounds = decode_runs(layout, parcels["heads"].to_pylist(), parcels["tails"].to_pylist())
     order, shared = merge_runs(suffixes.keys, shared, bounds)
-    repeated = _held_earlier((shared < layout.width).cumsum(), suffixes.rank[order])
-    whole = _whole_findings(suffixes[order[repeated]], np.full(repeated.sum(), _EARLIER_DOCUMENT))
-
-    rest = np.flatnonzero(~repeated)
+    later = findings.held_earlier((shared < layout.width).cumsum(), suffixes.rank[order])
+    rest = np.flatnonzero(~later)
     shared = np.minimum.reduceat(shared[: rest[-1] + 1], np.append(0, rest[:-1] + 1))
-    reach = np.maximum(shared, np.append(shared[1:], 0))
-    related = reach >= layout.stem
-    partly = _partial_findings(layout, suffixes[order[rest[related]]], shared[related], reach[related])
-
-    settled = pa.RecordBatch.from_struct_array(parcels["findings"].combine_chunks().flatten())
-    return pa.Table.from_batches([whole, partly, settled]).sort_by([("rank", "ascending"), ("start", "ascending")])
-
-
-def _held_earlier(labels: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """Whether a smaller rank has the same label."""
-    least = np.full(len(labels) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, labels, ranks)
-    return ranks > least[labels]
-
-
-def _partial_findings(layout: KeyLayout, suffixes: Suffixes, shared: np.ndarray, reach: np.ndarray) -> pa.RecordBatch:
-    """The repeated windows of keys that agree only in part.
-
-    Two windows with the same lead are equal if their suffixes share the rest of a window, which
-    puts them in one stretch of the merged order, and the bytes before their anchors are equal too.
-    """
-    repeated = np.zeros((len(suffixes), layout.leads + 2), np.int8)
-    least, greatest = suffixes.least_lead.copy(), suffixes.greatest_lead.copy()
-    for lead in range(layout.leads):
-        needed = layout.window - lead
-        rows = np.flatnonzero((least <= lead) & (lead <= greatest) & (reach >= needed))
-        stretches = (shared < needed).cumsum()[rows].astype(">u4").view(np.uint8).reshape(-1, 4)
-        windows = as_strings(np.hstack([stretches, suffixes.keys[rows, layout.width - 2 - lead : -2]]))
-        by_window = windows.argsort(kind="stable")
-        rows = rows[by_window]
-        repeated[rows, lead + 1] = _held_earlier(changes(windows[by_window]).cumsum(), suffixes.rank[rows])
-    edges = np.diff(repeated, axis=1)
-    (rows, first_leads), (_, end_leads) = np.nonzero(edges > 0), np.nonzero(edges < 0)
-    return _findings(suffixes[rows], end_leads - 1, end_leads - first_leads, np.full(len(rows), _EARLIER_DOCUMENT))
+    return suffixes, order[rest], shared, findings.whole_findings(suffixes[order[later]])
 
 
-def _cut(window: int, batches: Batches) -> Batches:
-    for block in text_blocks(batches, _CUT_BYTES):
-        data, offsets = bytes_of(block["text"])
-        removed = _removed_bytes(window, block["found"], offsets)
-        edges = np.union1d(np.flatnonzero(changes(removed)), offsets)
-        starts, ends = edges[:-1][removed[edges[:-1]]], edges[1:][removed[edges[:-1]]]
-        span_offsets = starts.searchsorted(offsets)
-        origins = np.repeat(offsets[:-1], np.diff(span_offsets))
-        spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
-        columns = {
-            "doc_id": block["doc_id"],
-            "n_bytes": np.diff(offsets),
-            "spans": list_array(spans, span_offsets),
-            "kept": binary_array(data[~removed], offsets - offsets_of(ends - starts)[span_offsets]),
-        }
-        yield pa.record_batch(columns)
+def _relay(exchange: Exchange, width: int, parcels: pa.Table) -> pa.Table:
+    if (group := parcels["group"][0].as_py()) < 0:
+        return parcels
+    suffixes, order, _, settled = _merge(exchange.layout, parcels)
+    return pa.table(_parcels(exchange, width, group, suffixes[order], settled))
 
 
-def _removed_bytes(window: int, found: pa.ListArray, offsets: np.ndarray) -> np.ndarray:
-    starts, counts, sources = (column.to_numpy() for column in found.flatten().flatten())
-    origins = np.repeat(offsets[:-1], found.value_lengths().fill_null(0).to_numpy())
-    echo = sources != _EARLIER_DOCUMENT
-    marked = np.zeros(offsets[-1], bool)
-    marked[spread((origins + starts)[~echo], counts[~echo])] = True
-    echoed = marked[spread((origins + sources)[echo], counts[echo])]
-    marked[spread((origins + starts)[echo], counts[echo])[echoed]] = True
-    covered = 1
-    while covered < window:
-        step = min(covered, window - covered)
-        marked[step:] |= marked[:-step]
-        covered += step
-    return marked
+def _find_repeats(layout: KeyLayout, parcels: pa.Table) -> pa.Table:
+    if parcels["group"][0].as_py() < 0:
+        return pa.Table.from_struct_array(parcels["settled"].combine_chunks().flatten())
+    suffixes, order, shared, settled = _merge(layout, parcels)
+    return pa.Table.from_batches([settled, findings.partial_findings(layout, suffixes, order, shared)])
