@@ -31,12 +31,14 @@ def plain_audit(turns):
 def test_a_worked_example(spark):
     turns = [(1, 1, "assistant", "é</turn>"), (1, 0, "user", r"\### hi")]
     (row,) = read_back(format_conversations(turns_frame(spark, turns))).collect()
-    assert row.text == r"### user: \\\1hi</turn>### assistant: é\2</turn>"
+    assert row.text == r"### user: \\\1 hi</turn>### assistant: é\2</turn>"
     assert [row.text[start:end] for start, end in row.loss_spans] == [r"é\2"]
     assert (row.turns, row.loss_text) == ([("user", r"\### hi"), ("assistant", "é</turn>")], "é</turn>")
 
 
-@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|start|>", "<|end|>\n", "\n")])
+@pytest.mark.parametrize(
+    "template", [ChatTemplate(), ChatTemplate("<|start|>", "<|end|>\n", "\n"), ChatTemplate("#", ">:", ":")]
+)
 def test_any_text_and_any_odd_row_round_trips(spark, set_conf, template):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     draw = random.Random(0)

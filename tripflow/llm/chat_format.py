@@ -34,7 +34,8 @@ class ChatTemplate:
     r"""The control strings around a turn.
 
     Inside roles and texts a backslash is doubled, the opener becomes ``\1`` and the closer ``\2``;
-    inside roles the separator becomes ``\3``. So no text can pose as a turn, and none is changed for good.
+    inside roles the separator becomes ``\3``. They count with or without the white space at their
+    ends, as a tokenizer would see them. So no text can pose as a turn, and none is changed for good.
     """
 
     opener: str = "### "
@@ -52,20 +53,23 @@ class ChatTemplate:
     def escape(self, text: Column, is_role: bool = False) -> Column:
         """The text without control strings."""
         text = F.replace(text, F.lit(_ESCAPE), F.lit(2 * _ESCAPE))
-        for code, marker in enumerate(astuple(self) if is_role else (self.opener, self.closer), 1):
-            text = F.replace(text, F.lit(marker), F.lit(f"{_ESCAPE}{code}"))
+        for control, code in self._codes()[: 3 if is_role else 2]:
+            text = F.replace(text, F.lit(control), F.lit(code))
         return text
 
     def unescape(self, text: Column) -> Column:
         """The inverse of ``escape``."""
 
         def restore(stretch: Column) -> Column:
-            for code, marker in enumerate(astuple(self), 1):
-                stretch = F.replace(stretch, F.lit(f"{_ESCAPE}{code}"), F.lit(marker))
+            for control, code in self._codes():
+                stretch = F.replace(stretch, F.lit(code), F.lit(control))
             return stretch
 
         return F.array_join(F.transform(F.split(text, r"\\\\"), restore), _ESCAPE)
 
+    def _codes(self) -> list[tuple[str, str]]:
+        return [(marker.strip() or marker, f"{_ESCAPE}{code}") for code, marker in enumerate(astuple(self), 1)]
+
 
 def format_conversations(
     turns: DataFrame,
@@ -106,19 +110,15 @@ def format_conversations(
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Add to formatted rows their unescaped ``turns`` (role, text), and the ``loss_text`` under their mask."""
 
-    def parse(turn: Column) -> Column:
-        body = F.substr(turn, F.lit(len(template.opener) + 1))
-        role = F.substring_index(body, template.separator, 1)
-        text = F.substr(body, F.length(role) + len(template.separator) + 1)
-        return F.struct(template.unescape(role).alias("role"), template.unescape(text).alias("text"))
+    def of_each_turn(group: int) -> Column:
+        turn = rf"(?s)\G\Q{template.opener}\E(.*?)\Q{template.separator}\E(.*?)\Q{template.closer}\E"
+        return F.transform(F.regexp_extract_all("text", F.lit(turn), group), lambda found: template.unescape(found))
 
     def masked(span: Column) -> Column:
         return template.unescape(F.substr("text", span["start"] + 1, span["end"] - span["start"]))
 
-    closed = F.filter(F.split("text", rf"\Q{template.closer}\E"), lambda turn: turn != "")
-    return formatted.withColumns(
-        {"turns": F.transform(closed, parse), "loss_text": F.array_join(F.transform("loss_spans", masked), "")}
-    )
+    turns = F.arrays_zip(of_each_turn(1).alias("role"), of_each_turn(2).alias("text"))
+    return formatted.withColumns({"turns": turns, "loss_text": F.array_join(F.transform("loss_spans", masked), "")})
 
 
 def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
