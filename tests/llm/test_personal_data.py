@@ -5,8 +5,10 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tests.llm.corpora import documents_frame, odd_documents, sample_rows
-from tripflow.llm.personal_data import find_personal_data
+from tripflow.llm.personal_data import find_personal_data, redact
 from tripflow.llm.queries import personal_data_spans
 
 PLAIN_FORMS = {
@@ -84,3 +86,17 @@ def test_the_caller_may_add_seeds(spark):
     texts = [f"patient number PN-{number:05d}." for number in range(9)] + ["order OR-00001"]
     seeds = ["PN-00001", "PN-00002", "PN-00003"]
     assert discoveries(spark, texts, seeds=seeds) == {f"PN-{number:05d}" for number in range(9)}
+
+
+def test_a_cue_needs_no_seeds_but_must_be_pure(spark):
+    texts = [f'password = "hunter_{number}"' for number in range(4)]
+    texts += [f"token tok_{number}" for number in range(4)] + ["a token of thanks"] * 9
+    assert discoveries(spark, texts, rounds=1) == {f"hunter_{number}" for number in range(4)}
+
+
+def test_redaction_covers_spans_that_overlap_or_touch(spark):
+    spans = [("email", 9, 11), ("card", 3, 9), ("phone", 2, 6)]
+    schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
+    texts = spark.createDataFrame([("😀 0123456ab é", spans), ("clean", []), (None, [])], schema)
+    redacted = texts.select(redact(F.col("text"), F.col("spans"))).collect()
+    assert redacted == [("😀 [phone][email] é",), ("clean",), (None,)]

@@ -27,25 +27,37 @@ FORMS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
     DISCOVERED: r"(?<![\w@])(?<![\w@][./-])(?:[A-Za-z]++[./-]?+)*+[0-9_@](?:[./-]?+[\w@])*+",
 }
+# Words after which an identifier is private, whether or not a seed ever stands there.
+CUES = ("account", "api key", "passport", "password", "secret", "token", "user id", "username")
 
+# What a text must hold to be worth searching for each form.
+_MARKS = {"email": "@", "ip": ".", "card": "", "phone": "+", DISCOVERED: ""}
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_BY_PLACE = ("start", "end", "kind")
 _CONTEXT_CHARS = 64
 _DAMPING = 0.9
+_CUE_SUPPORT = 5.0
 _PHRASE_SLOTS = 1 << 20
 
 
 def find_personal_data(
-    docs: DataFrame, seeds: Sequence[str] = (), min_confidence: float = 0.7, rounds: int = 3
+    docs: DataFrame,
+    seeds: Sequence[str] = (),
+    cues: Sequence[str] = CUES,
+    min_confidence: float = 0.7,
+    rounds: int = 3,
 ) -> DataFrame:
     """Per document: ``doc_id``, its ``spans`` (``kind``, ``start``, ``end``), and ``text_hash``.
 
     Spans count code points, end exclusive, and are sorted by kind as in ``FORMS``, then by start.
     Each kind is matched on its own, leftmost and without overlap; a match that fails its check is
     dropped. Spans of the kind ``identifier`` are added, and overlap no other: they are the further
-    values named in ``seeds``, and the tokens beside a trusted pattern.
+    values named in ``seeds``, and the tokens beside a trusted pattern. A pattern among the ``cues``
+    (one or two lower-case words) starts with the support of a few seeds, and must be as pure as any.
 
     A null or empty text has no spans, and a very long one is searched whole. Repeated rows get the
-    same spans, and a value supports a pattern once however often it is repeated. No rows give none.
+    same spans, and a value supports a pattern once however often it is repeated. No rows give no
+    rows, and other columns are ignored.
     """
     spark = docs.sparkSession
     texts = texts_of(docs, text_hash())
@@ -53,7 +65,7 @@ def find_personal_data(
         is_seed = (F.col("kind") != DISCOVERED) | F.col("value").isin(list(seeds))
         mentions = scratch.stage(_mentions(texts).withColumn("is_seed", is_seed))
         uses = mentions.select("*", F.inline(_patterns())).where(F.isnotnull("phrase")).drop("before", "after")
-        trusted = _trusted_patterns(scratch, texts, uses, min_confidence, rounds)
+        trusted = _trusted_patterns(scratch, texts, uses, cues, min_confidence, rounds)
         discovered = scratch.join(uses.where(~F.col("is_seed")), trusted, ["side", "phrase"])
 
         span = ["kind", "start", "end"]
@@ -63,6 +75,22 @@ def find_personal_data(
         return Scratch(spark, "spans").stage(_for_every_row(texts, spans))
 
 
+def redact(text: Column, spans: Column) -> Column:
+    """The text with ``[kind]`` in place of each of its spans. Spans that overlap give way to the first one's label."""
+    in_order = F.sort_array(F.transform(spans, lambda span: F.struct(*[span[name].alias(name) for name in _BY_PLACE])))
+    outset = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("reached"))
+
+    def cover(state: Column, span: Column) -> Column:
+        gap = span["start"] - state["reached"]
+        added = F.when(gap >= 0, F.format_string("%s[%s]", F.substr(text, state["reached"] + 1, gap), span["kind"]))
+        return F.struct(
+            F.concat_ws("", state["done"], added).alias("done"),
+            F.greatest(state["reached"], span["end"]).alias("reached"),
+        )
+
+    return F.aggregate(in_order, outset, cover, lambda end: F.concat(end["done"], F.substr(text, end["reached"] + 1)))
+
+
 def _for_every_row(texts: DataFrame, spans: DataFrame) -> DataFrame:
     key = F.struct(*ROW_KEY).alias("key")
     joined = texts.select(key).join(spans.select(key, "spans"), "key", "left")
@@ -76,16 +104,16 @@ def _mentions(texts: DataFrame) -> DataFrame:
     places. Rows that are equal in id and text are folded into one and counted as ``copies``.
     """
 
-    def pieces(kind: str, form: str) -> Column:
-        gaps, matches = F.split("text", form).alias("gap"), F.regexp_extract_all("text", F.lit(form), 0).alias("value")
-        return F.struct(F.lit(kind).alias("kind"), F.arrays_zip(gaps, matches).alias("all"))
+    def matches(kind: str) -> Column:
+        found = F.when(F.col("text").contains(_MARKS[kind]), F.regexp_extract_all("text", F.lit(FORMS[kind]), 0))
+        return F.struct(F.lit(kind).alias("kind"), found.alias("value"))
 
-    by_kind = texts.where(F.col("text").rlike("[0-9_@]")).select(
-        *ROW_KEY, F.inline(F.array(*[pieces(kind, form) for kind, form in FORMS.items()]))
-    )
+    gaps = F.coalesce(*[F.when(F.col("kind") == kind, F.split("text", form)) for kind, form in FORMS.items()])
     steps = (
-        by_kind.where(F.size("all") > 1)
-        .select(*ROW_KEY, "kind", F.posexplode("all").alias("step", "piece"))
+        texts.where(F.col("text").rlike("[0-9_@]"))
+        .select("*", F.inline(F.array(*map(matches, FORMS))))
+        .where(F.size("value") > 0)
+        .select(*ROW_KEY, "kind", F.posexplode(F.arrays_zip(gaps.alias("gap"), "value")).alias("step", "piece"))
         .groupBy(
             *ROW_KEY,
             "kind",
@@ -148,7 +176,7 @@ def _patterns() -> Column:
 
 
 def _trusted_patterns(
-    scratch: Scratch, texts: DataFrame, uses: DataFrame, min_confidence: float, rounds: int
+    scratch: Scratch, texts: DataFrame, uses: DataFrame, cues: Sequence[str], min_confidence: float, rounds: int
 ) -> DataFrame:
     """A pattern's confidence is its purity times ``support / (support + 1)``.
 
@@ -167,7 +195,8 @@ def _trusted_patterns(
     graph = scratch.stage(scratch.join(edges, pure, pattern, counted_in="values"))
 
     def trust(scored: DataFrame) -> DataFrame:
-        support = F.sum(F.when(F.col("is_seed"), 1.0).otherwise(F.col("score")))
+        head_start = F.when((F.col("side") == "before") & F.col("phrase").isin(list(cues)), _CUE_SUPPORT).otherwise(0)
+        support = head_start + F.sum(F.when(F.col("is_seed"), 1.0).otherwise(F.col("score")))
         confidence = (F.first("purity") * support / (support + 1)).alias("confidence")
         return scored.groupBy(*pattern).agg(confidence).where(F.col("confidence") >= min_confidence)
 
