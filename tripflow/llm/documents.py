@@ -1,5 +1,7 @@
 """Take the columns that operators need from a table of documents, and apply their decisions to it."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +33,10 @@ def keep_rows(docs: DataFrame, decisions: DataFrame, stays: Column) -> DataFrame
     apart: if their decisions differ, one of them stays. Only the keys of the rows that go are
     joined, so the texts are not shuffled as long as those are few.
     """
-    verdicts = decisions.groupBy(*ROW_KEY).agg(F.bool_and(stays).alias("all_stay"), F.bool_or(stays).alias("one_stays"))
-    losses = verdicts.where(~F.col("all_stay")).drop("all_stay")
+    scratch = Scratch(docs.sparkSession, "losses")
+    verdicts = decisions.groupBy(*ROW_KEY).agg(F.count("*").alias("rows"), F.count_if(stays).alias("staying"))
+    losses = scratch.stage(verdicts.where(F.col("staying") < F.col("rows")))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash(), F.struct("*").alias("row"))
-    judged = Scratch(docs.sparkSession, "losses").join(rows, losses, ROW_KEY, "left", null_safe=True)
-    thinned = judged.where("one_stays").dropDuplicates(list(ROW_KEY))
-    return judged.where(F.isnull("one_stays")).unionByName(thinned).select("row.*")
+    join = partial(scratch.join, rows, keys=ROW_KEY, null_safe=True, counted_in="rows")
+    thinned = join(losses.where(F.col("staying") > 0), how="left_semi").dropDuplicates(list(ROW_KEY))
+    return join(losses, how="left_anti").unionByName(thinned).select("row.*")
