@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_COMPUTED = "computed_once"
+
 
 def compute_once(table: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are evaluated once per row, however often later filters mention them.
@@ -11,5 +13,6 @@ def compute_once(table: DataFrame, **columns: Column) -> DataFrame:
     it. It cannot do so through a generator, here one that yields exactly one row. Filters on the
     other columns still reach the scan.
     """
-    named = [column.alias(name) for name, column in columns.items()]
-    return table.select("*", F.inline(F.array(F.struct(*named))))
+    # A projection computes a repeated subexpression once, in a method of its own. A generator would not.
+    computed = table.withColumn(_COMPUTED, F.struct(*[column.alias(name) for name, column in columns.items()]))
+    return computed.select("*", F.inline(F.array(_COMPUTED))).drop(_COMPUTED)
