@@ -46,7 +46,7 @@ def count_values(table: DataFrame) -> DataFrame:
     ]
     stacked = values.selectExpr(f"stack({len(rows)}, {', '.join(rows)})")
     name = F.lit(table.columns)[stacked[0]].alias("column_name")
-    counts = stacked.groupBy(*stacked.columns).count()
+    counts = stacked.dropna(how="all", subset=stacked.columns[1:]).groupBy(*stacked.columns).count()
     return counts.groupBy(name).agg(F.count("*").alias("distinct_values"), F.max("count").alias("top_count"))
 
 
