@@ -18,6 +18,8 @@ CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 # A field that is properly quoted, or else whatever stands before the next comma.
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"(?=,|\z)'
 _ANY_FIELD = rf"(?>{_QUOTED_FIELD}|[^,]*+)"
+# The start of a field that could be a number or a time.
+_NUMERAL = r'(?:^|,)"? *+[+-]?\.?[0-9]'
 
 # Why a line is rejected.
 WRONG_FIELD_COUNT = "field_count"
@@ -35,17 +37,18 @@ def count_fields(line: str = "line_text") -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
 
 
-def is_blank_or_header(layout: Layout) -> Column:
-    """True for a line of spaces only, and for any whose first field is the layout's first heading."""
-    first_heading = f"(?i:{layout.columns[0]})"
+def is_blank_or_header(layout: Layout, positions: Mapping[str, int] | None = None) -> Column:
+    """True for a line of spaces only, and for any with the layout's first heading where that column stands."""
+    name, position = next(iter((positions or layout.positions).items()))
+    heading, field = f"(?i:{name})", "[^,]*+"
     if layout.quoted:
-        first_heading = f'(?:{first_heading}|"{first_heading}")'
-    return F.col("line_text").rlike(rf"^(?: *+\z|{first_heading}(?:,|\z))")
+        heading, field = f'(?:{heading}|"{heading}")', _ANY_FIELD
+    return F.col("line_text").rlike(rf"^(?: *+\z|(?:{field},){{{position}}}{heading}(?:,|\z))")
 
 
-def data_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+def data_lines(lines: DataFrame, layout: Layout, positions: Mapping[str, int] | None = None) -> DataFrame:
     """Drop blank lines and headers, wherever in a file they are."""
-    return lines.where(~is_blank_or_header(layout))
+    return lines.where(~is_blank_or_header(layout, positions))
 
 
 def text_fields(
@@ -79,11 +82,11 @@ def parse_lines(
 ) -> DataFrame:
     """The lines with the layout's typed columns in place of ``line_text``; see ``text_fields``.
 
-    Blank lines and headers are left out, but no line with a digit, of which something may be readable.
+    Blank lines and headers are left out, but no line with a numeral, of which something may be readable.
     Missing, empty and unreadable fields are null. Only the columns that a query uses are converted.
     Naming them is quicker still: lines are split no further than needed, and filters convert nothing twice.
     """
-    filled = lines.where(~is_blank_or_header(layout) | F.col("line_text").rlike("[0-9]"))
+    filled = lines.where(~is_blank_or_header(layout, positions) | F.col("line_text").rlike(_NUMERAL))
     fields = text_fields(filled, layout, columns, positions)
     if columns is None:
         return fields.select(*_origin(lines), *_typed_fields(layout, layout.columns))

@@ -59,7 +59,8 @@ def read_source(
     """
 
     def parse(lines: DataFrame, positions: dict[str, int]) -> DataFrame:
-        return parse_lines(data_lines(lines, layout) if only_data_lines else lines, layout, columns, positions)
+        lines = data_lines(lines, layout, positions) if only_data_lines else lines
+        return parse_lines(lines, layout, columns, positions)
 
     if not holds_parquet(spark, path):
         scans = _scans_by_header(spark, path)
