@@ -1,10 +1,9 @@
 WITH lines AS (
     SELECT * FROM ($field_readings) WHERE source_table <> 'zones_csv'
 ), headers AS (
-    SELECT source_table, file_name, min_by(line_text, line_no) AS header, string_split(lower(header), ',') AS names
-    FROM lines
-    GROUP BY source_table, file_name
-    HAVING 'vendorid' IN names AND '' NOT IN names AND list_unique(names) = len(names)
+    SELECT *, string_split(lower(header), ',') AS names
+    FROM (SELECT source_table, file_name, min_by(line_text, line_no) AS header FROM lines GROUP BY ALL)
+    WHERE list_contains(names, 'vendorid') AND NOT list_contains(names, '') AND list_unique(names) = len(names)
 ), records AS (
     SELECT * FROM lines JOIN headers USING (source_table, file_name)
     WHERE len(fields) = len(names) AND line_text <> header
