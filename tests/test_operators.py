@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import statistics
 from collections import defaultdict
 from datetime import datetime, time, timedelta
@@ -59,7 +60,9 @@ def test_an_unknown_strategy_is_refused(sides):
 def test_a_summary_is_broadcast_only_within_the_limit(sides, set_conf, room, null_safe):
     set_conf(BROADCAST_LIMIT_SETTING, measure_bytes(sides[1]) + room)
     joined = join_by_size(*sides, ["key"], "left", null_safe)
-    assert ("BroadcastHashJoin" in physical_plan(joined)) == (room == 0)
+    broadcasts = re.findall(r"\) BroadcastExchange\nInput.*", physical_plan(joined))
+    assert any("name#" in columns for columns in broadcasts) == (room == 0)
+    assert ("SortMergeJoin" in physical_plan(joined)) == (room < 0)
     assert bag(joined) == nested_loop_join("left", null_safe)
 
 
