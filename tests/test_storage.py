@@ -1,6 +1,7 @@
 """Stored tables: upserts that can be repeated, and layouts that let a read skip data."""
 
 import math
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -21,7 +22,7 @@ from tests.support import (
 )
 from tripflow.plans.quality.validation import run_validate_trips
 from tripflow.plans.storage import monthly_store
-from tripflow.plans.storage.amount_store import charged_over, store_by_amount
+from tripflow.plans.storage.amount_store import search_store, store_by_amount
 from tripflow.plans.storage.daily_totals import run_merge_late_trips
 from tripflow.plans.storage.monthly_store import read_store, run_monthly_trip_store
 from tripflow.plans.storage.zone_lookup import run_zone_lookup_upsert, zone_lookup
@@ -79,7 +80,7 @@ AMOUNTS = [Decimal(cents) / 100 for cents in range(-500, 20_000, 53)] + [Decimal
 def amount_store(spark, tmp_path_factory):
     trips = frame(spark, TRIPS, [trip(total_amount=amount) for amount in AMOUNTS]).repartition(2)
     folder = tmp_path_factory.mktemp("store") / "by_amount"
-    return folder, store_by_amount(trips, str(folder))
+    return folder, store_by_amount(trips, str(folder), rows_per_block=38)
 
 
 def test_statistics_let_a_search_skip_most_blocks(amount_store):
@@ -88,14 +89,16 @@ def test_statistics_let_a_search_skip_most_blocks(amount_store):
     blocks = [file.row_group(index) for file in files for index in range(file.num_row_groups)]
     position = TRIPS.fieldNames().index("total_amount")
     to_read = [block for block in blocks if block.column(position).statistics.max > 180]
-    assert len(blocks) == 32 and len(to_read) == 2
+    matching = sum(amount is not None and amount > 180 for amount in AMOUNTS)
+    assert len(blocks) >= 32 and sum(block.num_rows for block in to_read) < matching + 2 * 38
     assert max(block.num_rows for block in blocks) < 40
-    assert "GreaterThan(total_amount,99.99)" in physical_plan(charged_over(stored, 99.999))
+    assert "GreaterThan(total_amount,99.99)" in physical_plan(search_store(stored, 99.999))
+    assert re.search(r"PartitionFilters: .*amount_band#\d+ >= 4", physical_plan(search_store(stored, 100)))
 
 
 @pytest.mark.parametrize("threshold", [100, 99.999, 70, -0.235, 1e30, -1e30, math.inf])
 def test_a_search_finds_the_same_rows_as_a_full_scan(amount_store, threshold):
-    found = charged_over(amount_store[1], threshold).select("total_amount")
+    found = search_store(amount_store[1], threshold).select("total_amount")
     assert bag(found) == bag((amount,) for amount in AMOUNTS if amount is not None and amount > threshold)
 
 

@@ -1,11 +1,12 @@
 """Trips stored in order of the amount charged, so that a search by amount skips most of the data."""
 
-import math
+from bisect import bisect_right
 from decimal import ROUND_FLOOR, Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions.common import add_up
 from tripflow.schemas import MONEY
 from tripflow.sources.filesystem import child
 from tripflow.sources.sinks import write_table
@@ -14,18 +15,25 @@ from tripflow.sources.workspace import scratch_folder
 
 _CENT = Decimal("0.01")
 _LARGEST_AMOUNT = (10**MONEY.precision - 1) * _CENT
+_BAND = "amount_band"
+# A trip's band is the number of these amounts that its own exceeds.
+_BAND_EDGES = (10, 20, 50, 100, 200)
 
 
-def store_by_amount(trips: DataFrame, store: str, blocks_per_file: int = 16) -> DataFrame:
-    """Write all trips so that each Parquet row group and page covers a narrow range of ``total_amount``.
+def store_by_amount(trips: DataFrame, store: str, rows_per_block: int = 100_000) -> DataFrame:
+    """Write all trips in a folder per band of ``total_amount``, with row groups that each cover a narrow range.
 
-    Every task sorts its own rows and cuts them into up to ``blocks_per_file`` row groups. A search
-    has to open each file's footer in any case, so this lets it skip nearly as much as one global
-    order would, with no shuffle and no trouble from a common amount. Returns the stored table.
+    Every task sorts only its own rows. That lets a search skip nearly as much as one global order
+    would, with one scan, no shuffle and no trouble from a common amount. Returns the stored table.
     """
-    largest_file = trips.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 1
-    options = {"parquet.block.row.count.limit": math.ceil(largest_file / blocks_per_file)}
-    return write_table(trips.sortWithinPartitions("total_amount"), store, options=options)
+    band = add_up([F.when(F.col("total_amount") > edge, 1).otherwise(0) for edge in _BAND_EDGES])
+    in_order = trips.withColumn(_BAND, band).sortWithinPartitions(_BAND, "total_amount")
+    return write_table(in_order, store, [_BAND], options={"parquet.block.row.count.limit": rows_per_block})
+
+
+def search_store(stored: DataFrame, threshold: Decimal | float) -> DataFrame:
+    """``charged_over`` for a table of ``store_by_amount``. The files of lower bands are not opened."""
+    return charged_over(stored.where(F.col(_BAND) >= bisect_right(_BAND_EDGES, threshold)), threshold).drop(_BAND)
 
 
 def charged_over(trips: DataFrame, threshold: Decimal | float) -> DataFrame:
@@ -44,7 +52,7 @@ def run_high_amount_scan(
     spark: SparkSession, trips_path: str, target_dir: str, threshold: float = 100
 ) -> DataFrame:
     """Store trips by amount in a new folder, and fetch from it those charged over the threshold."""
-    return charged_over(store_by_amount(read_trips(spark, trips_path), target_dir), threshold)
+    return search_store(store_by_amount(read_trips(spark, trips_path), target_dir), threshold)
 
 
 def high_amount_scan(spark: SparkSession, data_dir: str) -> DataFrame:
