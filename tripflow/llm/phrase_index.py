@@ -30,7 +30,7 @@ from tripflow.llm.arrays import (
     text_blocks,
 )
 from tripflow.llm.documents import text_hash, texts_of
-from tripflow.llm.scratch import Scratch
+from tripflow.llm.scratch import Scratch, writer_of
 from tripflow.llm.tasks import Batches, map_batches, map_groups
 
 # A document's address in the index.
@@ -57,7 +57,7 @@ class PhraseIndex:
     @classmethod
     def build(cls, docs: DataFrame, folder: str) -> "PhraseIndex":
         """Index whole texts, without a shuffle, into a folder that must be new. A null text has no words."""
-        map_batches(texts_of(docs, text_hash()), _index_segments, _INDEX).write.parquet(folder, compression="zstd")
+        writer_of(map_batches(texts_of(docs, text_hash()), _index_segments, _INDEX)).parquet(folder)
         return cls(docs.sparkSession, folder)
 
     def documents(self) -> DataFrame:

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators.joins import broadcast_limit, join_on, measure_bytes, skewed_join
@@ -21,6 +21,11 @@ _WRITER_SETTINGS = {
 }
 
 
+def writer_of(table: DataFrame) -> DataFrameWriter:
+    """A writer whose job hands bulky rows to Python in small batches, and compresses them well."""
+    return in_session(table, derived_session(table.sparkSession, _WRITER_SETTINGS)).write
+
+
 class Scratch:
     """A folder of intermediate tables. It goes at the end of a ``with`` block, or else with the application."""
 

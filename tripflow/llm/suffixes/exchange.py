@@ -47,7 +47,7 @@ class Exchange:
 
 
 def plan_exchange(scratch: Scratch, texts: DataFrame, layout: KeyLayout, run_size: int) -> Exchange:
-    """Groups of about ``run_size`` suffixes. The driver sees 2 MiB of text, and as many bytes of crowded stems."""
+    """Groups of about ``run_size`` suffixes. Only 2 MiB of text and at most as much of stems are collected."""
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 1
     suffixes = 2 * total // (layout.leads + 1)
     groups = max(texts.sparkSession.sparkContext.defaultParallelism, suffixes // run_size + 1)
