@@ -15,6 +15,7 @@ from tripflow.llm.jaccard.shingles import Similarity
 from tripflow.llm.language_id import identify_languages, train_language_model
 from tripflow.llm.packing import cut_into_pieces, pack_pieces
 from tripflow.llm.personal_data import DISCOVERED, FORMS, find_personal_data
+from tripflow.llm.scratch import Scratch
 from tripflow.llm.suffixes.dedup import remove_repeated_spans
 from tripflow.llm.tasks import Batches, map_batches
 from tripflow.llm.token_store import read_token_store, write_token_store
@@ -47,7 +48,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "tokens")
     write_token_store(load_corpus_table(spark, data_dir), folder, end_id=1)
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    return map_batches(read_token_store(spark, folder), _with_checksums, schema)
+    return Scratch(spark, "checksums").stage(map_batches(read_token_store(spark, folder), _with_checksums, schema))
 
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:

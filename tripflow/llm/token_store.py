@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.arrays import list_array, text_blocks
 from tripflow.llm.documents import text_hash, texts_of
+from tripflow.llm.scratch import writer_of
 from tripflow.llm.tasks import Batches, map_batches
 from tripflow.llm.tokens import BLOCK_BYTES, encode_documents, share_tokenizer
 from tripflow.operators.joins import broadcast_if_small
@@ -59,8 +60,8 @@ def write_token_store(
         "parquet.page.size.row.check.min": 1,
         "parquet.page.row.count.limit": 512,
     }
-    writer = map_batches(shards, encode, _TOKENS).write.options(**layout, **_ENCODINGS[encoding])
-    writer.parquet(child(folder, "tokens"), compression="zstd")
+    writer = writer_of(map_batches(shards, encode, _TOKENS)).options(**layout, **_ENCODINGS[encoding])
+    writer.parquet(child(folder, "tokens"))
     _shard_bounds(_read_tokens(docs.sparkSession, folder)).write.parquet(child(folder, "shards"))
 
 
