@@ -12,6 +12,7 @@ WITH lines AS (
         times[list_position(names, 'tpep_dropoff_datetime')] AS tpep_dropoff_datetime,
         integers[list_position(names, 'pulocationid')] AS pulocationid,
         integers[list_position(names, 'dolocationid')] AS dolocationid,
+        amounts[list_position(names, 'total_amount')] AS total_amount,
         numbers[list_position(names, 'pickup_longitude')] AS pickup_longitude,
         numbers[list_position(names, 'pickup_latitude')] AS pickup_latitude,
         numbers[list_position(names, 'dropoff_longitude')] AS dropoff_longitude,
