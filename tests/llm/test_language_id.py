@@ -68,6 +68,12 @@ def test_odd_documents(spark, model):
     assert identify_languages(documents_frame(spark, []), model).count() == 0
 
 
+def test_a_low_score_rejects_an_unknown_script_but_not_a_mix_of_known_languages(spark, model):
+    documents = [(1, f"{sentence('north-a', 1)} {sentence('south-b', 1)}"), (2, "ქართული ანბანი 漢字 かな ελληνικά")]
+    predictions = identify_languages(documents_frame(spark, documents), model, min_score=0.9)
+    assert bag(predictions.where("score < 0.9"), "doc_id", "accepted") == {(1, True): 1, (2, False): 1}
+
+
 def test_the_end_of_a_long_text_counts(model):
     assert model.predict(f"{sentence('isle', 0, 2000)} {sentence('north-a', 0, 200_000)}")[0] == "north-a"
 

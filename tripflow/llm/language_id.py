@@ -38,6 +38,7 @@ _BLOCK_BYTES = 1 << 20
 _EXCERPT_WORDS = (1, 2, 4, 12)
 _EPOCHS = 6
 _PENALTY = 2.0
+_FAMILIAR_SHARE = 0.8
 
 
 class _Example(NamedTuple):
@@ -65,9 +66,10 @@ class Family:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Its size depends on the number of languages alone: 64 KiB for each family and each pair."""
+    """Its size depends on the number of languages alone: at most 64 KiB for each family, pair and language."""
 
     families: tuple[Family, ...]
+    usual_grams: np.ndarray
 
     def predict(self, text: str) -> tuple[str, float]:
         """The language of a whole text, and a score from 0 to 1 that grows with the narrowest margin."""
@@ -80,6 +82,12 @@ class LanguageModel:
         language, margin = self.families[best].vote(profile)
         return language, math.tanh(max(0.0, min(family_margin, margin)))
 
+    def is_familiar(self, text: str) -> bool:
+        """Whether most of a text's grams are usual in the two languages that cover it best."""
+        shares = _profile(text) ** 2
+        best = (self.usual_grams @ shares).argsort()[-2:]
+        return bool(self.usual_grams[best].any(axis=0) @ shares >= _FAMILIAR_SHARE)
+
 
 def train_language_model(
     docs: DataFrame, sample_size: int = 2000, family_of: Mapping[str, str] | None = None
@@ -92,22 +100,25 @@ def train_language_model(
     """
     examples = _sample_examples(docs, sample_size)
     languages = sorted({example.language for example in examples})
+    means = _mean_profiles(examples, languages)
     if family_of is None:
-        groups = _cluster(examples, languages)
+        groups = _cluster(means, languages)
     else:
         named: dict[str, list[str]] = {}
         for language in languages:
             named.setdefault(family_of.get(language, language), []).append(language)
         groups = list(named.values())
-    return LanguageModel(tuple(_fit_family(examples, group, languages) for group in groups))
+    families = tuple(_fit_family(examples, group, languages) for group in groups)
+    return LanguageModel(families, means > means.mean(axis=1, keepdims=True))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.05) -> DataFrame:
     """Per document: ``doc_id``, ``lang_pred``, ``score``, ``accepted`` and ``text_hash``.
 
     Only the text is looked at, so equal texts fare alike. One that is null or has no letter is
-    ``und`` with score 0 and is rejected, as is one that scores below ``min_score``. A model that
-    knows no language gives ``und`` throughout, but has no ground to reject a text with letters.
+    ``und`` with score 0 and is rejected. So is one that scores below ``min_score``, unless it
+    ``is_familiar``: a mix of two known languages is hard to name, but clean. A model that knows
+    no language gives ``und`` throughout, but has no ground to reject a text with letters.
     """
     predict = partial(_predict, docs.sparkSession.sparkContext.broadcast(model), min_score)
     schema = "doc_id long, lang_pred string, score double, accepted boolean, text_hash long"
@@ -135,11 +146,12 @@ def _predict(model: Broadcast, min_score: float, batches: Batches) -> Batches:
     for block in text_blocks(batches, _BLOCK_BYTES):
         texts = block["text"].to_pylist()
         languages, scores = zip(*map(model.value.predict, texts))
+        fitting = (score >= needed or model.value.is_familiar(text) for text, score in zip(texts, scores))
         columns = {
             "doc_id": block["doc_id"],
             "lang_pred": languages,
             "score": scores,
-            "accepted": [score >= needed and _has_letter(text) for text, score in zip(texts, scores)],
+            "accepted": [fits and _has_letter(text) for text, fits in zip(texts, fitting)],
             "text_hash": block["text_hash"],
         }
         yield pa.record_batch(columns)
@@ -182,12 +194,15 @@ def _sparse_profiles(batches: Batches) -> Batches:
         yield pa.record_batch(columns)
 
 
-def _cluster(examples: Sequence[_Example], languages: Sequence[str]) -> list[list[str]]:
-    """Join the most similar groups, by average linkage, until the root of their number is left."""
+def _mean_profiles(examples: Sequence[_Example], languages: Sequence[str]) -> np.ndarray:
     means = np.zeros((len(languages), _FEATURES))
     for example in examples:
         means[languages.index(example.language), example.features] += example.values
-    means /= np.linalg.norm(means, axis=1, keepdims=True)
+    return means / np.linalg.norm(means, axis=1, keepdims=True)
+
+
+def _cluster(means: np.ndarray, languages: Sequence[str]) -> list[list[str]]:
+    """Join the most similar groups, by average linkage, until the root of their number is left."""
     similarity = means @ means.T
     membership = np.eye(len(languages))
     while len(membership) > math.ceil(math.sqrt(len(languages))):
