@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpora import bag, with_clashing_columns
 from tripflow.llm.chat_format import ChatTemplate, audit_conversations, format_conversations, read_back
+from tripflow.operators.joins import BROADCAST_LIMIT_SETTING
 
 
 def turns_frame(spark, turns):
@@ -57,6 +58,19 @@ def test_any_text_and_any_odd_row_round_trips(spark, set_conf, template):
     assert bag(audited) == dict.fromkeys(plain_audit(turns), 1)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_only_a_conversation_of_one_row_is_whole(spark, set_conf, broadcast_bytes):
+    set_conf(BROADCAST_LIMIT_SETTING, broadcast_bytes)
+    numbers = {1: (0, 1), 2: (16, 17), 3: (7, 8), None: (0, None)}
+    turns = [(conv_id, turn, "assistant", "hi") for conv_id in numbers for turn in numbers[conv_id]]
+    turns += [(4, turn, "assistant", "long " * 30) for turn in (0, 1)]
+    formatted = format_conversations(turns_frame(spark, turns), section_turns=8, part_bytes=100)
+    expected = {(1, True): 1, (2, True): 1, (3, False): 2, (4, False): 2, (None, False): 2}
+    assert bag(formatted.select("conv_id", "whole")) == expected
+    scattered = formatted.repartition(3, "section", "part")
+    assert bag(audit_conversations(scattered).drop("formatted_chars")) == dict.fromkeys(plain_audit(turns), 1)
+
+
 def test_no_turns_give_no_conversations(spark):
     assert audit_conversations(format_conversations(turns_frame(spark, []))).count() == 0
 

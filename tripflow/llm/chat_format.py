@@ -19,14 +19,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.arrays import bytes_of, list_array, offsets_of, spread, text_blocks
+from tripflow.llm.scratch import Scratch
 from tripflow.llm.tasks import Batches, map_batches, rows_of
 
 _ESCAPE = "\\"
 _BLOCK_BYTES = 2 << 20
-_PARTS = "conv_id long, section long, part long, text string, loss_spans array<struct<start: long, end: long>>"
+_SPANS = "array<struct<start: long, end: long>>"
+_PARTS = f"conv_id long, section long, part long, whole boolean, text string, loss_spans {_SPANS}"
 _SUMMARIES = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
+_DIGESTED = ("transcript", "loss_text")
 
 
 @dataclass(frozen=True)
@@ -65,7 +68,8 @@ class ChatTemplate:
                 stretch = F.replace(stretch, F.lit(code), F.lit(control))
             return stretch
 
-        return F.array_join(F.transform(F.split(text, r"\\\\"), restore), _ESCAPE)
+        restored = F.array_join(F.transform(F.split(text, r"\\\\"), restore), _ESCAPE)
+        return F.when(text.contains(_ESCAPE), restored).otherwise(text)
 
     def _codes(self) -> list[tuple[str, str]]:
         return [(marker.strip() or marker, f"{_ESCAPE}{code}") for code, marker in enumerate(astuple(self), 1)]
@@ -82,8 +86,8 @@ def format_conversations(
 
     Returns ``conv_id``, ``section``, ``part``, the formatted ``text``, and ``loss_spans``: the code
     points, end exclusive, of each content by one of ``loss_roles``. An ordinary conversation is one
-    row. An endless one spreads over tasks in sections of ``section_turns`` turn numbers, each cut
-    between turns into parts of about ``part_bytes``; its text is theirs in that order.
+    row, marked ``whole``. An endless one spreads over tasks in sections of ``section_turns`` turn
+    numbers, each cut between turns into parts of about ``part_bytes``; its text is theirs in that order.
 
     A null role or text is empty. Turns without a number come last; equal numbers are ordered by role
     and text, and repeated rows repeat. Rows without an id form one conversation. No rows give none.
@@ -93,13 +97,16 @@ def format_conversations(
         *[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")],
     ).withColumn("section", F.coalesce(F.expr(f"turn div {section_turns:d}"), F.lit(2**63 - 1)))
     order = [F.asc_nulls_last("turn"), "role", "text"]
-    so_far = Window.partitionBy("conv_id", "section").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    section = Window.partitionBy("conv_id", "section")
+    so_far = section.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     size = F.octet_length("role") + F.octet_length("text") + len("".join(astuple(template)))
-    placed = rows.withColumn("part", F.floor((F.sum(size).over(so_far) - size) / part_bytes))
+    placed = _with_spread_turns(rows).withColumn("part", F.floor((F.sum(size).over(so_far) - size) / part_bytes))
+    placed = placed.withColumn("whole", F.isnull("spread_turns") & (F.max("part").over(section) == 0))
     escaped = placed.sortWithinPartitions("conv_id", "section", *order, "part").select(
         "conv_id",
         "section",
         "part",
+        "whole",
         F.col("role").isin(*loss_roles).alias("has_loss"),
         template.escape(F.col("role"), is_role=True).alias("role"),
         template.escape(F.col("text")).alias("text"),
@@ -110,33 +117,52 @@ def format_conversations(
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Add to formatted rows their unescaped ``turns`` (role, text), and the ``loss_text`` under their mask."""
 
-    def of_each_turn(group: int) -> Column:
-        turn = rf"(?s)\G\Q{template.opener}\E(.*?)\Q{template.separator}\E(.*?)\Q{template.closer}\E"
-        return F.transform(F.regexp_extract_all("text", F.lit(turn), group), lambda found: template.unescape(found))
+    def parted(turn: Column) -> Column:
+        role = F.substring_index(turn, template.separator, 1)
+        text = F.substr(turn, F.length(role) + len(template.separator) + 1)
+        return F.struct(template.unescape(role).alias("role"), template.unescape(text).alias("text"))
 
     def masked(span: Column) -> Column:
         return template.unescape(F.substr("text", span["start"] + 1, span["end"] - span["start"]))
 
-    turns = F.arrays_zip(of_each_turn(1).alias("role"), of_each_turn(2).alias("text"))
+    form = rf"(?s)\G\Q{template.opener}\E(.*?\Q{template.separator}\E.*?)\Q{template.closer}\E"
+    turns = F.transform(F.regexp_extract_all("text", F.lit(form)), parted)
     return formatted.withColumns({"turns": turns, "loss_text": F.array_join(F.transform("loss_spans", masked), "")})
 
 
 def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Per conversation, counts and SHA-256 digests of the turns and the loss text that ``read_back`` finds.
 
-    A turn is hashed as its role and its text, each followed by a line feed. A digest cannot be
-    split, so the parts of a conversation stream through one task, in constant memory.
+    A turn is hashed as its role and its text, each followed by a line feed. Every row is read back
+    where it lies, and a ``whole`` one is digested there too, so its text is not shuffled. A digest
+    cannot be split, so the parts of a longer conversation stream through one task, in constant memory.
     """
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    parts = read_back(in_order, template).select(
+    parts = read_back(formatted, template).select(
         "conv_id",
+        "section",
+        "part",
+        "whole",
         F.size("turns").alias("n_turns"),
         F.array_join(lines, "").alias("transcript"),
         "loss_text",
+        F.length("loss_text").alias("loss_chars"),
         F.length("text").alias("formatted_chars"),
     )
-    return map_batches(parts, _audit, _SUMMARIES)
+    for name in _DIGESTED:
+        parts = parts.withColumn(name, F.when(F.col("whole"), F.sha2(name, 256)).otherwise(F.col(name)))
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    return map_batches(in_order, _audit, _SUMMARIES)
+
+
+def _with_spread_turns(rows: DataFrame) -> DataFrame:
+    """Add ``spread_turns``: the length of a conversation with several sections, else null. Counting reads no text."""
+    extents = rows.groupBy("conv_id").agg(
+        F.count("*").alias("spread_turns"), (F.min("section") < F.max("section")).alias("is_spread")
+    )
+    spread_out = extents.where("is_spread").drop("is_spread")
+    scratch = Scratch(rows.sparkSession, "conversations")
+    return scratch.join(rows, spread_out, ["conv_id"], "left", null_safe=True, counted_in="spread_turns")
 
 
 def _format_parts(template: ChatTemplate, batches: Batches) -> Batches:
@@ -180,7 +206,7 @@ def _assemble(template: ChatTemplate, turns: pa.RecordBatch, bounds: np.ndarray)
     edges = [(char_offsets[edge::per_turn] - part_starts)[has_loss] for edge in (content, content + 1)]
     spans = list_array(pa.StructArray.from_arrays(edges, ["start", "end"]), offsets_of(has_loss)[bounds])
 
-    keys = turns.select(["conv_id", "section", "part"]).take(bounds[:-1])
+    keys = turns.select(["conv_id", "section", "part", "whole"]).take(bounds[:-1])
     return keys.append_column("text", text).append_column("loss_spans", spans)
 
 
@@ -193,19 +219,20 @@ def _audit(batches: Batches) -> Batches:
 
 
 def _summarize(conv_id: int | None, parts: Iterable[dict]) -> dict:
+    """A whole conversation brings its digests in place of its texts."""
     transcript, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     for part in parts:
         transcript.update(part["transcript"].encode())
         loss.update(part["loss_text"].encode())
         n_turns += part["n_turns"]
-        loss_chars += len(part["loss_text"])
+        loss_chars += part["loss_chars"]
         formatted_chars += part["formatted_chars"]
     return {
         "conv_id": conv_id,
         "n_turns": n_turns,
-        "turns_sha256": transcript.hexdigest(),
+        "turns_sha256": part["transcript"] if part["whole"] else transcript.hexdigest(),
         "loss_chars": loss_chars,
-        "loss_sha256": loss.hexdigest(),
+        "loss_sha256": part["loss_text"] if part["whole"] else loss.hexdigest(),
         "formatted_chars": formatted_chars,
     }
