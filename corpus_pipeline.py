@@ -5,6 +5,10 @@ whatever columns they came with. A null text is an empty one, very long texts ar
 null id ranks last, and no rows give no rows.
 """
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,11 @@ from tripflow.llm.jaccard.shingles import Similarity
 from tripflow.llm.language_id import identify_languages, train_language_model
 from tripflow.llm.packing import cut_into_pieces, pack_pieces
 from tripflow.llm.queries import load_corpus_table
-from tripflow.llm.scratch import Scratch
+from tripflow.llm.scratch import writer_of
+from tripflow.session import build_session
+from tripflow.sources.filesystem import child, list_names
+from tripflow.sources.sinks import is_finished
+from tripflow.sources.workspace import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +64,50 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of a data folder. Each result is written as Parquet and read again."""
-    scratch = Scratch(spark, "pipeline")
-    docs = load_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = scratch.stage(stage(spark, docs, sf_dir))
+    return run_into(spark, sf_dir, scratch_folder(spark, "pipeline"))
+
+
+def run_into(spark: SparkSession, data_dir: str, target_dir: str) -> DataFrame:
+    """``run``, with each stage's result kept under ``<target_dir>/<stage>``.
+
+    A later run with the same target goes on after the last stage that finished, so a target serves
+    one corpus. Every attempt at a stage writes a new folder, and nothing is removed or replaced.
+    """
+    docs, pending = None, []
+    for name, stage in reversed(STAGES):
+        if folder := result_folder(spark, target_dir, name):
+            docs = spark.read.parquet(folder)
+            break
+        pending.insert(0, (name, stage))
+    if docs is None:
+        docs = load_corpus_table(spark, data_dir)
+    for name, stage in pending:
+        folder = child(target_dir, name, uuid.uuid4().hex)
+        writer = writer_of(stage(spark, docs, data_dir))
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+def result_folder(spark: SparkSession, target_dir: str, stage_name: str) -> str | None:
+    """The Parquet folder with the result of a stage, or None if no attempt at it has finished."""
+    stage_dir = child(target_dir, stage_name)
+    attempts = (child(stage_dir, attempt) for attempt in list_names(spark, stage_dir))
+    return next((folder for folder in attempts if is_finished(spark, folder)), None)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's number of rows and its folder."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target_dir", help="folder for the results; stages finished there are not run again")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus pipeline")
+    run_into(spark, options.data_dir, options.target_dir)
+    for name, _ in STAGES:
+        if folder := result_folder(spark, options.target_dir, name):
+            print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

@@ -41,3 +41,30 @@ def test_an_empty_corpus_passes_through_all_stages(spark, data_dir):
     empty = documents_table([]).append_column("lang", pa.array([], pa.string()))
     pq.write_table(empty, f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).count() == 0
+
+
+def test_a_stopped_run_goes_on_after_the_last_finished_stage(spark, data_dir, tmp_path, monkeypatch, capsys):
+    pq.write_table(documents_table([(1, "a"), (2, "b"), (3, "c")]), f"{data_dir}/documents.parquet")
+    target, calls = tmp_path / "results", []
+
+    def dropping(doc_id):
+        def stage(spark, docs, data_dir):
+            calls.append(doc_id)
+            if calls == [1, 2]:
+                raise ConnectionError("the cluster is gone")
+            return docs.where(F.col("doc_id") != doc_id)
+
+        return stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", dropping(1)), ("second", dropping(2))])
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.run_into(spark, data_dir, str(target))
+    # Made up for the test: what a writer leaves behind when it is stopped.
+    leftover = target / "second" / "0" / "part-0.parquet"
+    leftover.parent.mkdir(parents=True)
+    leftover.write_bytes(b"PAR1")
+
+    assert bag(corpus_pipeline.run_into(spark, data_dir, str(target)).select("doc_id")) == {(3,): 1}
+    corpus_pipeline.main([data_dir, str(target)])
+    assert calls == [1, 2, 2] and leftover.exists()
+    assert [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()] == [["first", "2"], ["second", "1"]]
