@@ -61,6 +61,14 @@ def test_position_filters_reach_the_scan_and_the_distance_is_computed_once(plan_
     assert plan.count("ASIN(") == 1
 
 
+@pytest.mark.parametrize(
+    "job", [longest_trips.longest_of_all, longest_trips.longest_within_bounds, longest_trips.longest_or_zero]
+)
+def test_the_longest_trip_is_found_without_sorting_the_trips(plan_of, job):
+    steps = operators(plan_of(job, "trips_gps"))
+    assert "Sort" not in steps[: steps.index("Exchange")]
+
+
 def test_zone_names_are_joined_to_totals_not_to_trips(plan_of):
     steps = operators(plan_of(revenue.revenue_by_borough, "trips zones"))
     assert steps.index("HashAggregate") < steps.index("BroadcastHashJoin")

@@ -51,16 +51,21 @@ def pick_longest(measured: DataFrame, with_pickup_time: bool = False) -> DataFra
     )
 
 
+def _longest_per_vendor(measured: DataFrame) -> DataFrame:
+    """``pick_longest`` sorts its input, so a hash aggregate first leaves one trip per vendor and duration."""
+    return pick_longest(measured.groupBy("vendor_id", "duration_min").agg(F.max("distance_km").alias("distance_km")))
+
+
 def longest_of_all(trips_gps: DataFrame) -> DataFrame:
     """One longest trip per vendor, however implausible. Null is a vendor of its own."""
-    return pick_longest(measure_trips(trips_gps))
+    return _longest_per_vendor(measure_trips(trips_gps))
 
 
 def longest_within_bounds(
     trips_gps: DataFrame, max_km: float = MAX_TRIP_KM, max_minutes: float = MAX_TRIP_MINUTES
 ) -> DataFrame:
     """One longest trip per vendor among those ``within_bounds``. Null is a vendor of its own."""
-    return pick_longest(measure_trips(trips_gps).where(within_bounds(max_km, max_minutes)))
+    return _longest_per_vendor(measure_trips(trips_gps).where(within_bounds(max_km, max_minutes)))
 
 
 def longest_with_ties(
@@ -82,7 +87,7 @@ def longest_or_zero(
     """
     plausible = (F.col("distance_km") <= max_km) & (F.col("duration_min") >= min_minutes)
     scores = {name: F.when(plausible, F.col(name)).otherwise(0.0) for name in ("distance_km", "duration_min")}
-    return pick_longest(measure_trips(trips_gps.where(valid_ends())).withColumns(scores))
+    return _longest_per_vendor(measure_trips(trips_gps.where(valid_ends())).withColumns(scores))
 
 
 def longest_in_text(lines: DataFrame) -> DataFrame:
