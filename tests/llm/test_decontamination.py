@@ -87,3 +87,16 @@ def test_phrases_and_proximity_in_several_blocks_agree_with_brute_force(spark, t
     index = PhraseIndex.build(documents_frame(spark, documents), str(tmp_path / "index"))
     matches = index.search(spark.createDataFrame(phrases, "phrase_id string, text string"), 4, slop, block_bytes=150)
     assert set(bag(matches.join(index.documents(), list(SLOT)), "doc_id", "phrase_id", "start", "end")) == expected
+
+
+def test_a_benchmark_with_more_windows_than_are_spelled_out_at_once(spark):
+    items = [(seed, prose(seed, 500)) for seed in range(300)]
+    documents = [(seed, " ".join(text.split()[seed:])) for seed, text in items[::7]] + [(-1, prose(-1000, 50_000))]
+    assert_like_brute_force(spark, documents, items)
+
+
+def test_a_window_that_a_phrase_repeats_is_found_once_per_place_and_phrase(spark, tmp_path):
+    index = PhraseIndex.build(documents_frame(spark, [(1, "ha ha ha")]), str(tmp_path / "index"))
+    phrases = spark.createDataFrame([("a", "ha " * 9), ("b", "ha ha"), ("c", "?")], "phrase_id string, text string")
+    assert bag(index.search(phrases, 2), "phrase_id", "start") == {("a", 0): 1, ("a", 1): 1, ("b", 0): 1, ("b", 1): 1}
+    assert index.search(phrases.where("phrase_id = 'c'"), 2).count() == 0

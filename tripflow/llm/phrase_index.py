@@ -9,7 +9,7 @@ Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -42,6 +42,7 @@ _MATCHES = "segment long, slot long, phrase_id string, start long, end long"
 # The empty term stands at the first position of each document, and its row lists the documents.
 _DOCUMENT_STARTS = b""
 _SEGMENT_BYTES = 9 << 20
+_WINDOWS_AT_ONCE = 1 << 16
 _CANDIDATES_AT_ONCE = 1 << 19
 # Each byte as it stands in a word, or 0 if it parts words.
 _WORD_BYTES = np.uint8([byte if byte > 127 or chr(byte).isalnum() else 0 for byte in bytes(range(256)).lower()])
@@ -65,13 +66,14 @@ class PhraseIndex:
         lists = self._rows.where(F.col("term") == F.lit(_DOCUMENT_STARTS))
         return lists.select("segment", F.posexplode("documents").alias("slot", "document")).select(*SLOT, "document.*")
 
-    def search(self, phrases: DataFrame, window: int = 13, slop: int = 0, block_bytes: int = 1 << 20) -> DataFrame:
+    def search(self, phrases: DataFrame, window: int = 13, slop: int = 0, block_bytes: int = 16 << 20) -> DataFrame:
         """Where any ``window`` consecutive words of a phrase (``phrase_id``, ``text``) occur; a shorter one whole.
 
         Returns ``segment``, ``slot``, ``phrase_id`` as text, and ``start`` and ``end`` in words of the
         document, end exclusive. With ``slop``, so many other words may stand in between in all, and
         each start is returned with its earliest end. A phrase without words is found nowhere.
-        Phrases may be any number: they are sent to the executors in blocks of about ``block_bytes``.
+        Phrases may be any number: they are sent to the executors in blocks of about ``block_bytes``,
+        and each block takes one pass over the index.
         """
         scratch = Scratch(self._spark, "matches")
         phrases = phrases.select(F.col("phrase_id").cast("string"), F.col("text").cast("string"))
@@ -126,24 +128,51 @@ def _index_segments(batches: Batches) -> Batches:
 
 @dataclass(frozen=True)
 class _Windows:
-    """The distinct windows of some phrases, as rows of numbers in ``terms``. A short row ends in -1."""
+    """The distinct windows of each of some phrases, as stretches of ``words``, which are numbers in ``terms``.
+
+    Windows overlap, so they are spelled out only a bounded lot at a time.
+    """
 
     terms: pa.Array
     words: np.ndarray
+    width: int
+    starts: np.ndarray
+    ends: np.ndarray
     phrase_ids: pa.DictionaryArray
 
     @classmethod
-    def of(cls, phrases: pa.Table, window: int) -> "_Windows":
+    def of(cls, phrases: pa.Table, width: int) -> "_Windows":
         words, offsets = _words(phrases["text"].combine_chunks())
         lengths = np.diff(offsets)
-        counts = np.maximum(lengths - window + 1, np.minimum(lengths, 1))
-        phrase = owners(counts)
-        places = spread(offsets[:-1], counts)[:, None] + np.arange(window)
-        numbers = np.append(words.indices.to_numpy(), -1)[np.where(places < offsets[phrase + 1, None], places, -1)]
-        distinct = np.unique(np.column_stack([phrase, numbers]).astype(np.int32), axis=0)
+        counts = np.maximum(lengths - width + 1, np.minimum(lengths, 1))
+        phrase = owners(counts).astype(np.int32)
+        starts = spread(offsets[:-1], counts).astype(np.int32)
+        ends = np.minimum(starts + width, offsets[phrase + 1]).astype(np.int32)
         terms = pa.concat_arrays([words.dictionary, pa.array([_DOCUMENT_STARTS])])
-        ids = pa.DictionaryArray.from_arrays(distinct[:, 0].copy(), phrases["phrase_id"].combine_chunks())
-        return cls(terms, distinct[:, 1:], ids)
+        ids = pa.DictionaryArray.from_arrays(phrase, phrases["phrase_id"].combine_chunks())
+        with_repeats = cls(terms, words.indices.to_numpy(), width, starts, ends, ids)
+
+        first_rows, is_new = offsets_of(counts), np.zeros(len(starts), bool)
+        for lot in slices_by_weight(counts, _WINDOWS_AT_ONCE):
+            rows = np.arange(first_rows[lot.start], first_rows[lot.stop])
+            is_new[rows[_distinct_rows(np.column_stack([phrase[rows], with_repeats.spelled(rows)]))]] = True
+        return replace(with_repeats, starts=starts[is_new], ends=ends[is_new], phrase_ids=ids.filter(is_new))
+
+    def spelled(self, rows: np.ndarray) -> np.ndarray:
+        """Some of the windows as rows of term numbers. A short row ends in -1."""
+        places = self.starts[rows, None] + np.arange(self.width)
+        return np.where(places < self.ends[rows, None], self.words.take(places, mode="clip"), -1)
+
+    def made_of(self, has_term: np.ndarray) -> np.ndarray:
+        """The numbers of the windows that need no other terms than those marked."""
+        lacking = offsets_of(~has_term[self.words])
+        return np.flatnonzero(lacking[self.starts] == lacking[self.ends])
+
+
+def _distinct_rows(matrix: np.ndarray) -> np.ndarray:
+    """Where each distinct row first occurs. Hashing the rows is much faster than sorting them."""
+    rows = binary_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+    return np.unique(rows.dictionary_encode().indices.to_numpy(), return_index=True)[1]
 
 
 class _Postings:
@@ -173,7 +202,7 @@ class _Postings:
 def _search_segment(shared: Broadcast, slop: int, lists: pa.Table) -> pa.Table:
     windows: _Windows = shared.value
     postings = _Postings(lists, windows.terms)
-    found = [np.zeros((3, 0), np.int64), *_occurrences(postings, windows.words, slop)]
+    found = [np.zeros((3, 0), np.int64), *_occurrences(postings, windows, slop)]
     rows, firsts, lasts = np.hstack(found)
     starts = postings.positions(np.array([len(windows.terms) - 1]))
     slots = starts.searchsorted(firsts, "right") - 1
@@ -187,14 +216,16 @@ def _search_segment(shared: Broadcast, slop: int, lists: pa.Table) -> pa.Table:
     return pa.table(columns).filter(starts.searchsorted(lasts, "right") - 1 == slots)
 
 
-def _occurrences(postings: _Postings, words: np.ndarray, slop: int) -> Iterator[np.ndarray]:
-    """Rows of ``words`` with the first and last position of each of their occurrences, a bounded lot at a time."""
-    counts = np.where(words < 0, np.iinfo(np.int64).max, postings.counts[words])
-    possible = np.flatnonzero(counts.min(axis=1) > 0)
-    for lot in slices_by_weight(counts[possible].min(axis=1) * (slop + 1), _CANDIDATES_AT_ONCE):
-        rows = possible[lot]
-        found, firsts, lasts = _intersect(postings, words[rows], counts[rows].argsort(axis=1), slop)
-        yield np.stack([rows[found], firsts, lasts])
+def _occurrences(postings: _Postings, windows: _Windows, slop: int) -> Iterator[np.ndarray]:
+    """Numbers of windows with the first and last position of each of their occurrences, a bounded lot at a time."""
+    possible = windows.made_of(postings.counts > 0)
+    for first in range(0, len(possible), _WINDOWS_AT_ONCE):
+        rows = possible[first : first + _WINDOWS_AT_ONCE]
+        words = windows.spelled(rows)
+        counts = np.where(words < 0, np.iinfo(np.int64).max, postings.counts[words])
+        for lot in slices_by_weight(counts.min(axis=1) * (slop + 1), _CANDIDATES_AT_ONCE):
+            found, firsts, lasts = _intersect(postings, words[lot], counts[lot].argsort(axis=1), slop)
+            yield np.stack([rows[lot][found], firsts, lasts])
 
 
 def _intersect(postings: _Postings, words: np.ndarray, by_rarity: np.ndarray, slop: int) -> tuple[np.ndarray, ...]:
