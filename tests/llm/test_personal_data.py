@@ -100,3 +100,24 @@ def test_redaction_covers_spans_that_overlap_or_touch(spark):
     texts = spark.createDataFrame([("😀 0123456ab é", spans), ("clean", []), (None, [])], schema)
     redacted = texts.select(redact(F.col("text"), F.col("spans"))).collect()
     assert redacted == [("😀 [phone][email] é",), ("clean",), (None,)]
+
+
+def test_redaction_of_random_spans_and_of_a_long_list_agrees_with_a_plain_loop(spark):
+    draw = random.Random(0)
+    cases = [("é a@b.c " * 50_000, [("email", 8 * place + 2, 8 * place + 7) for place in range(50_000)])]
+    for _ in range(300):
+        starts = draw.choices(range(16), k=draw.randrange(6))
+        spans = [(draw.choice(list(PLAIN_FORMS)), start, start + draw.randint(1, 5)) for start in starts]
+        cases.append(("".join(draw.choices("ab é😀\0\ufeff\ufffe", k=20)), spans))
+    expected = []
+    for text, spans in cases:
+        pieces, reached = [], 0
+        for start, end, kind in sorted((start, end, kind) for kind, start, end in spans):
+            if start >= reached:
+                pieces.append(f"{text[reached:start]}[{kind}]")
+            reached = max(reached, end)
+        expected.append("".join(pieces) + text[reached:])
+    schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
+    texts = spark.createDataFrame([*cases, (None, [("ip", 0, 1)]), ("not searched", None)], schema)
+    redacted = [text for (text,) in texts.select(redact(F.col("text"), F.col("spans"))).collect()]
+    assert redacted == [*expected, None, None]

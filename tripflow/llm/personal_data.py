@@ -8,6 +8,7 @@ and lend a damped support to their other patterns. So ``reach me at`` comes to r
 that no expression describes, while ``the`` never reveals anything.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,6 +35,7 @@ CUES = ("account", "api key", "passport", "password", "secret", "token", "user i
 _MARKS = {"email": "@", "ip": ".", "card": "", "phone": "+", DISCOVERED: ""}
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _BY_PLACE = ("start", "end", "kind")
+_CHAR_BYTES = 4
 _CONTEXT_CHARS = 64
 _DAMPING = 0.9
 _CUE_SUPPORT = 5.0
@@ -76,19 +78,31 @@ def find_personal_data(
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with ``[kind]`` in place of each of its spans. Spans that overlap give way to the first one's label."""
+    """The text with ``[kind]`` in place of each of its spans. Spans that overlap give way to the first one's label.
+
+    A null text or list of spans gives null. The time is linear in the text, however many spans it
+    has: it is cut as UTF-32, where a place is found without counting from the start.
+    """
     in_order = F.sort_array(F.transform(spans, lambda span: F.struct(*[span[name].alias(name) for name in _BY_PLACE])))
-    outset = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("reached"))
-
-    def cover(state: Column, span: Column) -> Column:
-        gap = span["start"] - state["reached"]
-        added = F.when(gap >= 0, F.format_string("%s[%s]", F.substr(text, state["reached"] + 1, gap), span["kind"]))
-        return F.struct(
-            F.concat_ws("", state["done"], added).alias("done"),
-            F.greatest(state["reached"], span["end"]).alias("reached"),
-        )
+    # With the ends sorted on their own, the span after n others overlaps none of them if n ends precede it.
+    ends = F.array_prepend(F.sort_array(F.transform(spans, lambda span: span["end"])), 0)
+    parts = F.struct(F.encode(text, "UTF-32").alias("wide"), in_order.alias("spans"), ends.alias("ends"))
+
+    def cover(parts: Column) -> Column:
+        def stretch(start: Column, end: Column) -> Column:
+            cut = F.substr(parts["wide"], _CHAR_BYTES * start + 1, _CHAR_BYTES * (end - start))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), cut), "UTF-32")
+
+        def up_to_label(span: Column, place: Column) -> Column:
+            reached = F.get(parts["ends"], place)
+            labelled = F.concat(stretch(reached, span["start"]), F.lit("["), span["kind"], F.lit("]"))
+            return F.when(span["start"] >= reached, labelled)
+
+        rest = stretch(F.element_at(parts["ends"], -1), F.length(text))
+        return F.concat(F.array_join(F.transform(parts["spans"], up_to_label), ""), rest)
 
-    return F.aggregate(in_order, outset, cover, lambda end: F.concat(end["done"], F.substr(text, end["reached"] + 1)))
+    # As the element of an array, the parts are computed once and not for each span.
+    return F.when(F.size(spans) == 0, text).otherwise(F.transform(F.array(parts), cover)[0])
 
 
 def _for_every_row(texts: DataFrame, spans: DataFrame) -> DataFrame:
