@@ -177,6 +177,23 @@ def physical_plan(table: DataFrame, mode: str = "formatted") -> str:
     return table.sparkSession._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), mode)
 
 
+def shuffles(table: DataFrame) -> list[tuple[list[str], int]]:
+    """Compute a table, and give the columns and the number of rows of each shuffle that was written for it."""
+    table.collect()
+    found, pending = [], [table._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            found.append((list(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value()))
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        else:
+            pending += [node.children().apply(place) for place in range(node.children().size())]
+    return found
+
+
 def great_circle_km(lon1: float, lat1: float, lon2: float, lat2: float) -> float:
     """From the angle between the two points' unit vectors, independently of the haversine formula."""
     one, other = (

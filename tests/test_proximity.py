@@ -1,12 +1,17 @@
 """The partner search against a comparison of all pairs."""
 
+import math
 import random
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
-from tests.support import KM_PER_DEGREE, NOON, bag, frame, great_circle_km
+from tests.support import KM_PER_DEGREE, NOON, bag, frame, gps_trip, great_circle_km, shuffles
+from tripflow.operators import proximity
 from tripflow.operators.proximity import RIDE, Reach, rides_without_partner
+from tripflow.plans.demand.fleet import count_shareable
+from tripflow.schemas import TRIPS_GPS
+from tripflow.sources.workspace import stage
 
 RIDES = ", ".join(f"{name} {'double' if place else 'timestamp_ntz'}" for place, name in enumerate(RIDE))
 
@@ -30,8 +35,9 @@ def with_partner(rides, reach):
     return [one for one in distinct if any(one != other and close(one, other) for other in distinct)]
 
 
+@pytest.mark.parametrize("slot_rides", [1000, 1], ids=["quiet", "busy"])
 @pytest.mark.parametrize("place", PLACES)
-def test_search_finds_exactly_the_rides_with_a_partner(spark, place):
+def test_search_finds_exactly_the_rides_with_a_partner(spark, place, slot_rides):
     dice, (longitude, latitude, east, north) = random.Random(8), PLACES[place]
 
     def point():
@@ -41,7 +47,8 @@ def test_search_finds_exactly_the_rides_with_a_partner(spark, place):
     rides += [(rides[0][0] + timedelta(microseconds=step), *rides[0][1:]) for step in range(200)] + rides[:50]
     expected = with_partner(rides, Reach())
     assert 300 < len(expected) < 550
-    assert bag(rides_without_partner(frame(spark, RIDES, set(rides)), Reach())) == bag(set(rides) - set(expected))
+    lone = rides_without_partner(frame(spark, RIDES, set(rides)), Reach(), slot_rides)
+    assert bag(lone) == bag(set(rides) - set(expected))
 
 
 def test_limits_are_inclusive_and_a_copy_is_no_partner(spark):
@@ -62,6 +69,37 @@ def test_limits_are_inclusive_and_a_copy_is_no_partner(spark):
     assert bag(rides_without_partner(frame(spark, RIDES, set(rides)), Reach())) == bag(set(rides) - set(expected))
 
 
+def test_partners_meet_across_the_edges_of_quiet_and_busy_slots(spark):
+    rides = []
+    for day, busy_hours in enumerate([(), (-1,), (1,), (-1, 1)]):
+        edge = datetime(2024, 3, 1 + day)
+        pairs = [(-300, 0), (-0.5, 299.5), (-300.5, 0), (-0.5, 300), (-20, -10), (10, 20), (-500, -250), (250, 500)]
+        for place, pair in enumerate(pairs):
+            rides += [(edge + timedelta(seconds=seconds), 10.0 + place, 36.2, 10.0, 36.3) for seconds in pair]
+        for hour in busy_hours:
+            rides += [(edge + timedelta(hours=hour), 30.0 + place, 36.2, 10.0, 36.3) for place in range(30)]
+    expected = set(rides) - set(with_partner(rides, Reach()))
+    assert len(expected) == 4 * 4 + 4 * 30
+    assert bag(rides_without_partner(frame(spark, RIDES, rides), Reach(), slot_rides=20)) == bag(expected)
+
+
+def test_rides_of_quiet_slots_are_shuffled_once_and_before_they_are_copied(spark, monkeypatch):
+    staged = []
+    monkeypatch.setattr(proximity, "stage", lambda table, label: staged.append(table) or stage(table, label))
+    rides = [(NOON + timedelta(minutes=step), -41.3, 36.2 + step / 100, -41.2, 36.3) for step in range(1000)]
+    lone = rides_without_partner(stage(frame(spark, RIDES, rides), "rides"), Reach())
+    assert sum(rows for table in [*staged, lone] for _, rows in shuffles(table)) < 1.2 * len(rides)
+
+
+def test_repeated_rows_count_once_and_rows_without_time_or_place_not_at_all(spark):
+    faulty = [gps_trip(None), gps_trip(at=(0.0, 0.0)), gps_trip(at=(math.nan, 36.2)), gps_trip(dropoff_latitude=None)]
+    start = datetime(2024, 3, 1, 23, 59)
+    sound = [gps_trip(start + timedelta(minutes=minutes), vendorid=None) for minutes in (0, 2, 60)]
+    found = count_shareable(frame(spark, TRIPS_GPS, (faulty + sound) * 2))
+    assert bag(found) == bag([(date(2024, 3, 1), 1, 1), (date(2024, 3, 2), 2, 1)])
+    assert count_shareable(frame(spark, TRIPS_GPS, faulty)).count() == 0
+
+
 def test_a_reach_must_be_positive():
     with pytest.raises(ValueError, match="reach"):
         Reach(pickup_km=0)

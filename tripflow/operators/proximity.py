Shuffle rides by hour before copying them in shareable_trips

Symptom: shareable_trips wrote 550 MB of shuffle and read 599 MB for 0.03 GB of trips.
Evidence: Rides were copied into every block within reach before the shuffle, so 922,286 rides became 8,712,774 rows and 326 MB; the steps around that join shuffled all rides several times more.
Fix: Deal rides to tasks by hour, with a five-minute margin, and copy and compare them inside the task. The number of tasks follows the number of rides. Hours too busy for one task keep the salted search by block.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 529 -> 522 s, shuffle 6.87 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.60 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 206 -> 101 MB; at 6 GB of input CPU 2690 -> 1757 s, shuffle 37.60 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 3.45 GB, longest task 58 -> 10 s, peak JVM execution memory of a task 705 -> 503 MB; with hot keys, at 1 GB of input CPU 773 -> 368 s, shuffle 6.87 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.60 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 206 -> 101 MB.

@@ -1,7 +1,10 @@
 """Find the rides that have no partner: no other ride close in time, origin and destination.
 
 A ride is a point on seven axes: its time, and x, y and z of each end. Rides are filed in blocks of
-that space, and each looks only in the blocks within its reach. Where blocks are crowded, comparing
+that space, and each looks only in the blocks within its reach. That takes about ten copies of a
+ride, so rides are shuffled by slot of time, and copied only inside the task that searches the slot.
+
+A slot that is too busy for one task is shuffled by block instead. Where blocks are crowded, comparing
 within them would be quadratic, but there nearly every ride can be settled by a cheaper argument.
 The exact search is then left with a thin, evenly spaced remainder. No candidate is ever skipped.
 """
@@ -12,11 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.common import all_of
+from tripflow.functions.common import all_of, present
 from tripflow.functions.geo import EARTH_RADIUS_KM, cartesian_km, haversine_km
 from tripflow.functions.times import seconds_interval, wall_seconds
 from tripflow.operators.columns import compute_once
-from tripflow.operators.joins import skewed_join
+from tripflow.operators.joins import join_by_size, salt_count, skewed_join
 from tripflow.schemas import DROPOFF_POINT, END_POINTS, PICKUP_POINT, PICKUP_TIME
 from tripflow.sources.workspace import stage
 
@@ -27,6 +30,10 @@ _SEARCH_BLOCK = 5
 _NEIGHBOUR_BLOCK = 3
 # Room for floating-point error at the edges of blocks and cells.
 _SLACK = 1.001
+# The length of a slot, in reaches. The rides of one reach before and after it are shuffled with it.
+_SLOT = 12
+# The copies of so many rides take about 50 MB to sort.
+_SLOT_RIDES = 65_536
 
 
 @dataclass(frozen=True)
@@ -46,14 +53,45 @@ class Reach:
         return [(PICKUP_POINT, self.pickup_km), (DROPOFF_POINT, self.dropoff_km)]
 
 
-def rides_without_partner(rides: DataFrame, reach: Reach) -> DataFrame:
+def rides_without_partner(rides: DataFrame, reach: Reach, slot_rides: int = _SLOT_RIDES) -> DataFrame:
     """The rides that have no other ride within reach.
 
     ``rides`` has distinct rows of valid values in the ``RIDE`` columns. It is scanned several times, so store it.
+    A slot with more than ``slot_rides`` rides is spread over all tasks; the result is the same either way.
     """
-    unsettled = stage(_without_close_partner(rides, reach), "unsettled-rides")
+    slots_in_reach = F.sequence(_slot(reach, -reach.seconds), _slot(reach, reach.seconds))
+    slotted = rides.select(*RIDE, F.explode(slots_in_reach).alias("slot"))
+    busy = slotted.groupBy("slot").agg(F.count("*").alias("crowd")).where(F.col("crowd") > slot_rides)
+    slotted = join_by_size(slotted, busy, ["slot"], "left")
+    # The average task is only half filled, which leaves room in those that get the rush hours.
+    tasks = max(salt_count(rides.sparkSession), math.ceil(2 * rides.count() / slot_rides))
+    in_quiet_slots = _search_by_slot(slotted.where(F.isnull("crowd")), reach, tasks)
+    return _search_by_block(slotted.where(present("crowd")), reach).unionByName(in_quiet_slots)
+
+
+def _search_by_slot(slotted: DataFrame, reach: Reach, tasks: int) -> DataFrame:
+    """The rides of these slots that have no partner.
+
+    Slots are dealt to the tasks in turn. As the task is a key of the join, both sides read this one shuffle.
+    """
+    assigned = slotted.withColumn("task", F.pmod("slot", F.lit(tasks)).cast("int"))
+    # Left to Spark, these null checks go to one side of the join only, and each side writes its own shuffle.
+    dealt = assigned.where(present("task", *RIDE)).repartitionById(tasks, "task")
+    filed = _filed(dealt, reach, _SEARCH_BLOCK, "task", "slot")
+    sought = {key: f"sought_{key}" for key in ("block", "slot", "task")}
+    seekers = _seeking_nearby(dealt, reach, _SEARCH_BLOCK, "task", "slot").withColumnsRenamed(sought)
+    same_block = all_of(F.col(key) == F.col(name) for key, name in sought.items())
+    # Partnership is mutual, so a ride that nobody finds has no partner.
+    not_found = filed.join(seekers.hint("merge"), same_block & _are_partners(reach), "left_anti")
+    lone = stage(not_found.select("slot", *[F.col(f"other_{name}").alias(name) for name in RIDE]), "lone-rides")
+    return lone.where(F.col("slot") == _slot(reach)).select(*RIDE)
+
+
+def _search_by_block(slotted: DataFrame, reach: Reach) -> DataFrame:
+    """The rides of these slots that have no partner, however many share a slot or a block."""
+    unsettled = stage(_without_close_partner(slotted.where(F.col("slot") == _slot(reach)), reach), "unsettled-rides")
     seekers = _seeking_nearby(unsettled, reach, _SEARCH_BLOCK)
-    meetings = skewed_join(_filed(rides, reach, _SEARCH_BLOCK), seekers, ["block"])
+    meetings = skewed_join(_filed(slotted, reach, _SEARCH_BLOCK), seekers, ["block"])
     return unsettled.join(meetings.where(_are_partners(reach)).select(*RIDE).distinct(), RIDE, "left_anti")
 
 
@@ -73,10 +111,9 @@ def _without_close_partner(rides: DataFrame, reach: Reach) -> DataFrame:
         .select(*RIDE, _block(reach, _NEIGHBOUR_BLOCK).alias("block"))
         .repartition("block")
     )
-    others = alone.select(*[F.col(name).alias(f"other_{name}") for name in alone.columns])
+    others = alone.select(*[F.col(name).alias(f"other_{name}") for name in alone.columns], *_time_limits(reach))
     same_block = F.col("block") == F.col("other_block")
-    seekers = alone.select("*", *_time_limits(reach))
-    return seekers.join(others.hint("merge"), same_block & _are_partners(reach), "left_anti").select(*RIDE)
+    return alone.join(others.hint("merge"), same_block & _are_partners(reach), "left_anti").select(*RIDE)
 
 
 def _axes(reach: Reach) -> list[Column]:
@@ -85,25 +122,30 @@ def _axes(reach: Reach) -> list[Column]:
     return [wall_seconds(PICKUP_TIME) / reach.seconds, *space]
 
 
+def _slot(reach: Reach, seconds_later: int = 0) -> Column:
+    """The slot in which a ride starts, or would if it started so much later."""
+    return F.floor((wall_seconds(PICKUP_TIME) + seconds_later) / (reach.seconds * _SLOT))
+
+
 def _block(reach: Reach, side: int) -> Column:
     """Blocks whose hashes collide only add candidates, which the exact test then turns down."""
     return F.xxhash64(*[F.floor(axis / side) for axis in _axes(reach)])
 
 
-def _filed(rides: DataFrame, reach: Reach, side: int) -> DataFrame:
+def _filed(rides: DataFrame, reach: Reach, side: int, *kept: str) -> DataFrame:
     """Each ride once, as a candidate partner in the block where it lies."""
     others = [F.col(name).alias(f"other_{name}") for name in RIDE]
-    return rides.select(_block(reach, side).alias("block"), *others)
+    return rides.select(_block(reach, side).alias("block"), *others, *_time_limits(reach), *kept)
 
 
-def _seeking_nearby(rides: DataFrame, reach: Reach, side: int) -> DataFrame:
+def _seeking_nearby(rides: DataFrame, reach: Reach, side: int, *kept: str) -> DataFrame:
     """Each ride once for every block that its reach extends into."""
     axes = {f"axis_{number}": axis for number, axis in enumerate(_axes(reach))}
-    copies = compute_once(rides.select(*RIDE, *_time_limits(reach)), **axes)
+    copies = compute_once(rides.select(*RIDE, *kept), **axes)
     for name in axes:
         first, last = (F.floor((F.col(name) + step) / side) for step in (-_SLACK, _SLACK))
         copies = copies.withColumn(name, F.explode(F.sequence(first, last)))
-    return copies.select(F.xxhash64(*axes).alias("block"), *RIDE, "earliest", "latest")
+    return copies.select(F.xxhash64(*axes).alias("block"), *RIDE, *kept)
 
 
 def _time_limits(reach: Reach) -> tuple[Column, Column]:
@@ -113,7 +155,7 @@ def _time_limits(reach: Reach) -> tuple[Column, Column]:
 
 def _are_partners(reach: Reach) -> Column:
     """The exact test, with the plain comparisons ahead of the trigonometry."""
-    tests = [F.col(f"other_{PICKUP_TIME}").between(F.col("earliest"), F.col("latest"))]
+    tests = [F.col(PICKUP_TIME).between(F.col("earliest"), F.col("latest"))]
     for (_, latitude), km in reach.ends():
         degrees = math.degrees(km / EARTH_RADIUS_KM) * _SLACK
         tests.append(F.abs(F.col(latitude) - F.col(f"other_{latitude}")) <= degrees)
