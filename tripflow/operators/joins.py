Match refunds with one shuffle in net_trips_after_refunds

Symptom: net_trips_after_refunds wrote and read 178 MB of shuffle for 0.04 GB of trips.
Evidence: Nearly every row was shuffled twice, 123 MB to drop repeats and 55 MB to bring refunds to their charges, and neither aggregate removed even 1% of the rows.
Fix: Shuffle once by trip, and count distinct charges and refunds from one sort. A first scan of two columns finds pickup times too busy for one task; their rows keep the two aggregates. Nothing is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 322 -> 360 s, shuffle 1.81 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 1.07 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 1088 -> 981 s, shuffle 10.86 -> 7.01 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 6.46 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 338 -> 299 s, shuffle 1.81 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 1.07 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -95,6 +95,19 @@ def _split_keys(counts: DataFrame) -> DataFrame:
     return checkpoint(busiest.select(_KEY_HASH, parts.cast("int").alias(_PARTS)).where(F.col(_PARTS) > 1))
 
 
+def may_be_busy(rows: DataFrame, key: str) -> Column:
+    """A condition that holds for every value of ``key``, null included, with over a quarter of a task's share of rows.
+
+    Rows are counted by buckets of values, so what is collected grows with the number of tasks only.
+    The condition therefore also holds for the values that share a bucket with a busy one.
+    """
+    tasks = salt_count(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(key), F.lit(_PARTS_PER_TASK * tasks))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = sum(sizes.values()) / tasks / 4
+    return bucket.isin([number for number, size in sizes.items() if size > limit])
+
+
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     """Mark a table of fixed-width columns for broadcast if its known row count is within the limit."""
     size = row_count * len(table.columns) * _BYTES_PER_VALUE

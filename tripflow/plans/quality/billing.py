@@ -1,6 +1,6 @@
 """Whether the books add up: totals against their parts, refunds against charges, fares against the route's."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.codes import STANDARD_RATE
@@ -8,7 +8,7 @@ from tripflow.functions.common import add_up, present
 from tripflow.functions.money import sum_cents, to_cents
 from tripflow.functions.times import month_label, month_start
 from tripflow.functions.trips import pickup_time, route_keys, total_trips, vendor_id
-from tripflow.operators.joins import join_by_size
+from tripflow.operators.joins import join_by_size, may_be_busy, salt_count
 from tripflow.operators.quantiles import lower_median
 from tripflow.schemas import DROPOFF_TIME, MONEY_TOTAL, PICKUP_TIME, ROUTE
 from tripflow.sources.tables import load_table
@@ -25,6 +25,8 @@ _COMPONENTS = (
     "airport_fee",
     "cbd_congestion_fee",
 )
+# What a refund shares with its charge, besides the amount. The time comes first, as it settles most of a sort.
+_SAME_TRIP = (PICKUP_TIME, DROPOFF_TIME, *ROUTE, "vendorid")
 
 
 def reconcile_totals(trips: DataFrame) -> DataFrame:
@@ -53,14 +55,12 @@ def cancel_refunds(trips: DataFrame) -> DataFrame:
 
     A refund matches a charge of the opposite amount with the same vendor, times and zones. All
     rows that could match are interchangeable, so pairs are counted rather than formed.
+
+    A first pass over the pickup times finds the trips that may have too many records for one task.
     """
-    amount = F.col("total_amount")
-    matching = (
-        trips.where(amount != 0)
-        .distinct()
-        .groupBy(vendor_id(), PICKUP_TIME, DROPOFF_TIME, *ROUTE, F.abs(amount).alias("amount"))
-        .agg(F.count_if(amount > 0).alias("charges"), F.count_if(amount < 0).alias("refunds"))
-    )
+    records = trips.where(F.col("total_amount") != 0)
+    busy = may_be_busy(records, PICKUP_TIME)
+    matching = _count_by_trip(records.where(~busy)).unionByName(_count_spread_out(records.where(busy)))
     pairs = F.least("charges", "refunds")
     standing = F.col("charges") - pairs
     return matching.groupBy("vendor_id").agg(
@@ -71,6 +71,48 @@ def cancel_refunds(trips: DataFrame) -> DataFrame:
     )
 
 
+def _count_by_trip(records: DataFrame) -> DataFrame:
+    """The distinct charges and refunds of each trip and amount, from one shuffle and one sort.
+
+    Refunds sort ahead of charges and repeated records share a rank. So the rank of the last refund
+    counts the distinct refunds, and the rank of the last row all distinct records.
+    """
+    total = F.col("total_amount")
+    details = [name for name in records.columns if name not in (*_SAME_TRIP, "total_amount")]
+    matches = Window.partitionBy(*_SAME_TRIP, "unsigned_total")
+    in_order = matches.orderBy(total, *details)
+    # A task both sorts its records and adds them up, so it gets half the usual share of them.
+    by_trip = records.repartition(2 * salt_count(records.sparkSession), *_SAME_TRIP)
+    ranked = by_trip.withColumn("unsigned_total", F.abs(total)).select(
+        *_SAME_TRIP,
+        "unsigned_total",
+        (total < 0).alias("is_refund"),
+        F.dense_rank().over(in_order).alias("rank"),
+        F.isnull(F.lead(total).over(in_order)).alias("is_last"),
+    )
+    return (
+        ranked.withColumn("refunds", F.max(F.when(F.col("is_refund"), F.col("rank")).otherwise(0)).over(matches))
+        .where("is_last")
+        .select(
+            vendor_id(),
+            F.col("unsigned_total").alias("amount"),
+            (F.col("rank") - F.col("refunds")).alias("charges"),
+            "refunds",
+        )
+    )
+
+
+def _count_spread_out(records: DataFrame) -> DataFrame:
+    """The same counts from two shuffles, neither of which sends all records of a trip to one task."""
+    total = F.col("total_amount")
+    return (
+        records.distinct()
+        .groupBy(*_SAME_TRIP, F.abs(total).alias("amount"))
+        .agg(F.count_if(total > 0).alias("charges"), F.count_if(total < 0).alias("refunds"))
+        .select(vendor_id(), "amount", "charges", "refunds")
+    )
+
+
 def find_fare_outliers(trips: DataFrame, factor: float = 2) -> DataFrame:
     """The standard-rate trips whose fare is more than ``factor`` times the lower median of their route."""
     is_standard = (F.col("ratecodeid") == STANDARD_RATE) & (F.col("fare_amount") > 0)
