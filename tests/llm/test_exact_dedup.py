@@ -3,12 +3,16 @@ from collections import Counter, defaultdict
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import bag, documents_frame, documents_table, odd_documents, rank
-from tripflow.llm import statements
-from tripflow.llm.exact_dedup import find_copies, follow_documents, read_decisions
+from tests.support import shuffles
+from tripflow.llm import exact_dedup, statements
+from tripflow.llm.exact_dedup import find_copies, find_copies_in_files, follow_documents, read_decisions
 from tripflow.llm.queries import exact_copies
+from tripflow.llm.scratch import Scratch
+from tripflow.operators.joins import BROADCAST_LIMIT_SETTING
 
 
 def brute_force(documents):
@@ -23,6 +27,24 @@ def verdicts(decisions):
     return bag(decisions, "doc_id", "keep_id", "group_size", "kept")
 
 
+def length_digest(text):
+    return F.length(text).cast("string")
+
+
+@pytest.fixture
+def shuffled_texts(monkeypatch):
+    """The number of rows in each shuffle of texts, behind all tables that are written during a test."""
+    counts, write_scratch, write_ledger = [], Scratch.write, exact_dedup.write_table
+
+    def counted(table):
+        counts.extend(count for columns, count in shuffles(table) if "text" in columns)
+        return table
+
+    monkeypatch.setattr(Scratch, "write", lambda scratch, table, path: write_scratch(scratch, counted(table), path))
+    monkeypatch.setattr(exact_dedup, "write_table", lambda table, to, **how: write_ledger(counted(table), to, **how))
+    return counts
+
+
 def test_the_sample_corpus_agrees_with_sql(spark, sample_dir):
     database = duckdb.connect()
     database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
@@ -41,6 +63,36 @@ def test_colliding_digests_merge_nothing(spark):
     assert verdicts(copies) == brute_force(documents)
 
 
+def test_odd_documents_and_floods_stay_apart_when_their_digests_collide(spark):
+    floods = [(100 + number, ("a b", "a\t b", "a c", "one")[number % 4]) for number in range(600)]
+    documents = odd_documents() * 2 + floods
+    assert verdicts(find_copies(documents_frame(spark, documents), length_digest)) == brute_force(documents)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 3000], ids=["one pass", "several passes"])
+def test_only_the_texts_to_compare_are_shuffled_and_once(spark, set_conf, tmp_path, shuffled_texts, broadcast_bytes):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf(BROADCAST_LIMIT_SETTING, broadcast_bytes)
+    colliding = [(number, f"{number % 7}") for number in range(200)]
+    documents = colliding + [(number, "x" * number) for number in range(200, 600)]
+    inbox = tmp_path / "in box+50%"
+    inbox.mkdir()
+    for number in range(20):
+        pq.write_table(documents_table(documents[number::20]), inbox / f"é +%{number}.parquet")
+    assert verdicts(find_copies_in_files(spark, str(inbox), length_digest)) == brute_force(documents)
+    assert len(colliding) <= sum(shuffled_texts) < 1.1 * len(colliding)
+
+
+def test_a_hit_is_compared_with_the_text_of_an_earlier_batch(spark, tmp_path):
+    inbox, state = tmp_path / "inbox", str(tmp_path / "state")
+    inbox.mkdir()
+    deliveries = [[(7, "aa"), (8, "bb")], [(1, "bb"), (2, "aa"), (None, "cc")]]
+    for number, delivery in enumerate(deliveries):
+        pq.write_table(documents_table(delivery), inbox / f"{number}.parquet")
+        follow_documents(spark, str(inbox), state, digest=length_digest).awaitTermination()
+    assert verdicts(read_decisions(spark, state)) == brute_force(sum(deliveries, []))
+
+
 def test_no_documents(spark):
     assert find_copies(documents_frame(spark, [])).count() == 0
 

@@ -70,7 +70,7 @@ def follow_documents(
         .where(F.col("seen") > 1)
     )
     both = arrivals.unionByName(entries, allowMissingColumns=True)
-    return start(both, partial(_record_batch, spark, state_dir), state_dir, every, "update")
+    return start(both, partial(_record_batch, spark, state_dir, digest), state_dir, every, "update")
 
 
 def read_decisions(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def _lies_at(role: str) -> Column:
     return (F.col("file") == F.col(f"{role}_file")) & (F.col("row") == F.col(f"{role}_row"))
 
 
-def _record_batch(spark: SparkSession, state_dir: str, batch: DataFrame, number: int) -> None:
+def _record_batch(spark: SparkSession, state_dir: str, digest: Digest, batch: DataFrame, number: int) -> None:
     """A batch holds the new documents, and the entries that they touched and that were seen more than once."""
     with Scratch(spark, "batch") as scratch:
         batch = scratch.stage(batch)
@@ -143,27 +143,43 @@ def _record_batch(spark: SparkSession, state_dir: str, batch: DataFrame, number:
         entries = batch.where(F.isnotnull("seen")).select("digest", "seen", *first)
         met = scratch.join(arrivals, entries, ["digest"], "left", counted_in="seen")
         met = met.withColumn("hit", F.isnotnull("seen") & ~_lies_at("first"))
-        as_original = {"first_doc_id": F.col("doc_id"), "variant": F.lit(None).cast("string")}
-        verdicts = met.where(~F.col("hit")).withColumns(as_original)
+        verdicts = met.withColumn("variant", F.lit(None).cast("string"))
         hits = met.where("hit")
         files = [name for (name,) in hits.select(F.explode(F.array("file", "first_file"))).distinct().collect()]
         if files:
             stored = spark.read.schema(_SOURCE).parquet(*map(literal_path, files))
-            verdicts = verdicts.unionByName(_compare(scratch, hits, stored), allowMissingColumns=True)
-        ledger = verdicts.withColumnRenamed("first_doc_id", "first_id").select(StructType.fromDDL(_LEDGER).names)
+            verdicts = scratch.join(met, _compare(scratch, hits, stored, digest), _LOCATOR, "left")
+        first_id = F.when(F.col("hit"), F.col("first_doc_id")).otherwise(F.col("doc_id"))
+        ledger = verdicts.withColumn("first_id", first_id).select(StructType.fromDDL(_LEDGER).names)
         write_table(ledger, child(state_dir, "ledger", f"{number:012d}"), overwrite=True)
 
 
-def _compare(scratch: Scratch, hits: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``variant`` to the hits: null if the text equals that of the entry, and otherwise the text itself.
+def _compare(scratch: Scratch, hits: DataFrame, stored: DataFrame, digest: Digest) -> DataFrame:
+    """The locators of the hits whose text differs from that of their entry, with that text as ``variant``.
 
-    Many hits on one entry are split over all tasks, and each part gets its own copy of the entry's text.
+    A fetched text is digested again rather than joined to its hit, so one shuffle takes it to its entry.
     """
-    parts = F.least(F.ceil(F.col("seen") / _HITS_PER_PART), F.lit(_PARTS_PER_TASK * salt_count(hits.sparkSession)))
-    hits = hits.withColumn("part", F.pmod(F.xxhash64(*_LOCATOR), parts))
-    originals = hits.select("digest", "part", *[F.col(f"first_{name}").alias(name) for name in _LOCATOR]).distinct()
-    wanted = hits.drop("first_file", "first_row").unionByName(originals, allowMissingColumns=True)
+    entries = scratch.stage(hits.groupBy("digest", "first_file", "first_row").agg(F.count("*").alias("hits")))
+    pointers = entries.select("digest", *[F.col(f"first_{name}").alias(name) for name in _LOCATOR])
+    wanted = hits.select(*_LOCATOR).unionByName(pointers.select(*_LOCATOR))
     fetched = scratch.fetch(stored.select(*_locator(), "text"), wanted, _LOCATOR).withColumn("text", _normalized())
-    original_first = Window.partitionBy("digest", "part").orderBy(F.asc_nulls_first("hit"))
-    original = F.first("text").over(original_first.rowsBetween(Window.unboundedPreceding, 0))
-    return fetched.withColumn("variant", F.nullif("text", original)).where("hit").drop("text", "part")
+    rows = fetched.withColumn("digest", digest(F.col("text"))).unionByName(pointers, allowMissingColumns=True)
+    part = Window.partitionBy("digest", "part")
+    # The one row of a part that has no text points to the text of the entry.
+    first = {f"first_{name}": F.max(F.when(F.isnull("text"), F.col(name))).over(part) for name in _LOCATOR}
+    original = F.max(F.when(_lies_at("first"), F.col("text"))).over(part)
+    compared = _in_parts(rows, entries).withColumns(first).withColumn("original", original)
+    return compared.where(F.col("text") != F.col("original")).select(*_LOCATOR, F.col("text").alias("variant"))
+
+
+def _in_parts(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add ``part``: many hits on one entry are split over all tasks, and each part gets a copy of the entry's rows.
+
+    Only the ``limit`` busiest entries are split, which bounds the broadcast. No other has a ``limit``-th of the hits.
+    """
+    limit = _PARTS_PER_TASK * salt_count(rows.sparkSession)
+    busiest = entries.where(F.col("hits") > _HITS_PER_PART).orderBy(F.desc("hits"), "digest").limit(limit)
+    parts = F.least(F.ceil(F.coalesce("hits", F.lit(1)) / _HITS_PER_PART), F.lit(limit))
+    own_part = F.array(F.pmod(F.xxhash64(*_LOCATOR), parts))
+    part = F.explode(F.when(_lies_at("first"), F.sequence(F.lit(0), parts - 1)).otherwise(own_part))
+    return rows.join(F.broadcast(busiest), "digest", "left").select(*rows.columns, part.alias("part"))

@@ -1,5 +1,6 @@
 """Intermediate tables of an operator, written to the shared folder so that they outlive any executor."""
 
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -71,12 +72,31 @@ class Scratch:
         return skewed_join(rows, summary, keys, how, null_safe, counted_in)
 
     def fetch(self, rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Inner join of bulky rows with unique keys. If few are wanted, the others are not even shuffled."""
-        wanted = self.stage(wanted)
-        hashes = wanted.select(F.xxhash64(*keys).alias("wanted_hash"))
+        """The bulky rows whose keys are wanted. A collision of hashes may let another row through.
+
+        The first key names a row's file. If too many rows are wanted for one broadcast, the files are
+        shared out among several passes, so that each file is still read once and need not be shuffled.
+        """
+        wanted = self.stage(wanted.withColumn("wanted_hash", F.xxhash64(*keys)))
+        size, limit = measure_bytes(wanted.select("wanted_hash")), self._broadcast_limit()
+        # Files are hashed to passes, so the average pass is only half filled.
+        passes = min(math.ceil(2 * size / limit), len(rows.inputFiles())) if 0 < limit < size else 1
+        if passes <= 1:
+            return self._sift(rows, wanted, keys)
+        path = self.new_path()
+        for number in range(passes):
+            in_pass = F.pmod(F.xxhash64(keys[0]), F.lit(passes)) == number
+            self.write(self._sift(rows.where(in_pass), wanted.where(in_pass), keys), path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def _sift(self, rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        hashes = wanted.select("wanted_hash")
         if self._is_small(hashes):
-            rows = rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
-        return rows.join(wanted, list(keys))
+            return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
+        return rows.join(wanted, list(keys), "left_semi")
 
     def _is_small(self, table: DataFrame) -> bool:
-        return measure_bytes(table) <= min(_BROADCAST_BYTES, broadcast_limit(self._spark))
+        return measure_bytes(table) <= self._broadcast_limit()
+
+    def _broadcast_limit(self) -> int:
+        return min(_BROADCAST_BYTES, broadcast_limit(self._spark))
