@@ -32,12 +32,12 @@ def length_digest(text):
 
 
 @pytest.fixture
-def shuffled_texts(monkeypatch):
-    """The number of rows in each shuffle of texts, behind all tables that are written during a test."""
+def shuffled(monkeypatch):
+    """The columns and the number of rows of each shuffle, behind all tables that are written during a test."""
     counts, write_scratch, write_ledger = [], Scratch.write, exact_dedup.write_table
 
     def counted(table):
-        counts.extend(count for columns, count in shuffles(table) if "text" in columns)
+        counts.extend(shuffles(table))
         return table
 
     monkeypatch.setattr(Scratch, "write", lambda scratch, table, path: write_scratch(scratch, counted(table), path))
@@ -70,7 +70,7 @@ def test_odd_documents_and_floods_stay_apart_when_their_digests_collide(spark):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 3000], ids=["one pass", "several passes"])
-def test_only_the_texts_to_compare_are_shuffled_and_once(spark, set_conf, tmp_path, shuffled_texts, broadcast_bytes):
+def test_only_the_texts_to_compare_are_shuffled_and_once(spark, set_conf, tmp_path, shuffled, broadcast_bytes):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf(BROADCAST_LIMIT_SETTING, broadcast_bytes)
     colliding = [(number, f"{number % 7}") for number in range(200)]
@@ -80,7 +80,17 @@ def test_only_the_texts_to_compare_are_shuffled_and_once(spark, set_conf, tmp_pa
     for number in range(20):
         pq.write_table(documents_table(documents[number::20]), inbox / f"é +%{number}.parquet")
     assert verdicts(find_copies_in_files(spark, str(inbox), length_digest)) == brute_force(documents)
-    assert len(colliding) <= sum(shuffled_texts) < 1.1 * len(colliding)
+    assert len(colliding) <= sum(count for columns, count in shuffled if "text" in columns) < 1.1 * len(colliding)
+
+
+def test_documents_are_shuffled_to_their_entries_once(spark, no_broadcasts, tmp_path, shuffled):
+    documents = odd_documents() + [(number, f"text {number}") for number in range(100, 400)]
+    source, state = str(tmp_path / "documents.parquet"), str(tmp_path / "state")
+    pq.write_table(documents_table(documents), source)
+    follow_documents(spark, source, state).awaitTermination()
+    by_digest = [count for columns, count in shuffled if {"digest", "row"} <= set(columns) and "text" not in columns]
+    assert by_digest == [len(documents)]
+    assert verdicts(read_decisions(spark, state)) == brute_force(documents)
 
 
 def test_a_hit_is_compared_with_the_text_of_an_earlier_batch(spark, tmp_path):

@@ -142,7 +142,8 @@ def _record_batch(spark: SparkSession, state_dir: str, digest: Digest, batch: Da
         first = [F.col("first")[name].alias(f"first_{name}") for name in ("doc_id", *_LOCATOR)]
         entries = batch.where(F.isnotnull("seen")).select("digest", "seen", *first)
         met = scratch.join(arrivals, entries, ["digest"], "left", counted_in="seen")
-        met = met.withColumn("hit", F.isnotnull("seen") & ~_lies_at("first"))
+        # Several steps read this join, which shuffles the whole batch once the entries are too many to broadcast.
+        met = scratch.stage(met.withColumn("hit", F.isnotnull("seen") & ~_lies_at("first")))
         verdicts = met.withColumn("variant", F.lit(None).cast("string"))
         hits = met.where("hit")
         files = [name for (name,) in hits.select(F.explode(F.array("file", "first_file"))).distinct().collect()]
