@@ -93,6 +93,32 @@ def test_documents_are_shuffled_to_their_entries_once(spark, no_broadcasts, tmp_
     assert verdicts(read_decisions(spark, state)) == brute_force(documents)
 
 
+def test_unique_documents_are_decided_without_a_shuffle(spark, no_broadcasts, tmp_path, shuffled):
+    unique = [(number, f"text {number}") for number in range(100, 1100)]
+    documents = odd_documents() * 2 + unique
+    source, state = str(tmp_path / "documents.parquet"), str(tmp_path / "state")
+    pq.write_table(documents_table(documents), source)
+    follow_documents(spark, source, state).awaitTermination()
+    shuffled.clear()
+    decisions = read_decisions(spark, state)
+    assert sum(count for _, count in shuffled + shuffles(decisions)) < len(unique) / 5
+    assert verdicts(decisions) == brute_force(documents)
+
+
+def test_a_ledger_that_marks_no_unique_documents_is_read_and_continued(spark, tmp_path, monkeypatch):
+    inbox, state = tmp_path / "inbox", str(tmp_path / "state")
+    inbox.mkdir()
+    pq.write_table(documents_table(odd_documents()), inbox / "0.parquet")
+    with monkeypatch.context() as patch:
+        patch.setattr(exact_dedup, "_LEDGER", exact_dedup._LEDGER.removesuffix(", unique_in long"))
+        follow_documents(spark, str(inbox), state).awaitTermination()
+    assert verdicts(read_decisions(spark, state)) == brute_force(odd_documents())
+    later = [(1, "one"), (None, None), (None, "new"), (9, "newer")]
+    pq.write_table(documents_table(later), inbox / "1.parquet")
+    follow_documents(spark, str(inbox), state).awaitTermination()
+    assert verdicts(read_decisions(spark, state)) == brute_force(odd_documents() + later)
+
+
 def test_a_hit_is_compared_with_the_text_of_an_earlier_batch(spark, tmp_path):
     inbox, state = tmp_path / "inbox", str(tmp_path / "state")
     inbox.mkdir()

@@ -27,7 +27,10 @@ from tripflow.streaming.feeds import read_feed, start
 Digest = Callable[[Column], Column]
 
 _SOURCE = "doc_id long, text string"
-_LEDGER = "doc_id long, text_hash long, digest string, file string, row long, first_id long, variant string"
+# ``unique_in`` is the number of a document's batch, if no other document had its digest by the end of that batch.
+_LEDGER = (
+    "doc_id long, text_hash long, digest string, file string, row long, first_id long, variant string, unique_in long"
+)
 _LOCATOR = ("file", "row")
 _HITS_PER_PART = 64
 _PARTS_PER_TASK = 8
@@ -80,13 +83,17 @@ def read_decisions(spark: SparkSession, state_dir: str) -> DataFrame:
     of a group is kept, also if it is repeated; a row without an id only if no other has one. Null
     and empty texts form one group. Very long texts are compared whole, and no rows give no rows.
     """
-    folders = [child(state_dir, "ledger", name) for name in list_names(spark, child(state_dir, "ledger"))]
-    if folders and not is_finished(spark, folders[-1]):
-        folders.pop()
+    batches = list_names(spark, child(state_dir, "ledger"))
+    if batches and not is_finished(spark, child(state_dir, "ledger", batches[-1])):
+        batches.pop()
+    folders = [child(state_dir, "ledger", name) for name in batches]
     ledger = spark.read.schema(_LEDGER).parquet(*folders) if folders else empty_table(spark, _LEDGER)
+    # What was unique in the latest batch still is, and needs no shuffle. Earlier documents may have been copied since.
+    unique = F.col("unique_in").eqNullSafe(max(map(int, batches), default=0))
+    others = ledger.where(~unique)
     group = ["digest", "first_id", "variant"]
     groups = (
-        ledger.groupBy(*group)
+        others.groupBy(*group)
         .agg(F.min(id_rank(*_LOCATOR)).alias("keep"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
         .select(*group, "members", *[F.col("keep")[name].alias(f"keep_{name}") for name in ("doc_id", *_LOCATOR)])
@@ -94,7 +101,8 @@ def read_decisions(spark: SparkSession, state_dir: str) -> DataFrame:
     alone = F.isnull("members")
     return (
         Scratch(spark, "copies")
-        .join(ledger, groups, group, "left", null_safe=True, counted_in="members")
+        .join(others, groups, group, "left", null_safe=True, counted_in="members")
+        .unionByName(ledger.where(unique), allowMissingColumns=True)
         .select(
             "doc_id",
             F.when(alone, F.col("doc_id")).otherwise(F.col("keep_doc_id")).alias("keep_id"),
@@ -151,7 +159,9 @@ def _record_batch(spark: SparkSession, state_dir: str, digest: Digest, batch: Da
             stored = spark.read.schema(_SOURCE).parquet(*map(literal_path, files))
             verdicts = scratch.join(met, _compare(scratch, hits, stored, digest), _LOCATOR, "left")
         first_id = F.when(F.col("hit"), F.col("first_doc_id")).otherwise(F.col("doc_id"))
-        ledger = verdicts.withColumn("first_id", first_id).select(StructType.fromDDL(_LEDGER).names)
+        unique_in = F.when(F.isnull("seen"), F.lit(number).cast("long"))
+        verdicts = verdicts.withColumns({"first_id": first_id, "unique_in": unique_in})
+        ledger = verdicts.select(StructType.fromDDL(_LEDGER).names)
         write_table(ledger, child(state_dir, "ledger", f"{number:012d}"), overwrite=True)
 
 
